@@ -1,0 +1,216 @@
+"""Loading each file of a landing folder exactly once.
+
+Files lie under `<root>/<dataset>/<layout>/` and are kept. The stream's checkpoint remembers which
+load each file belongs to, and every load writes a table partition of its own, so a load that is
+repeated after a crash replaces itself.
+"""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from filinglake.datasets import DATASET_FIELDS
+from filinglake.functions.documents import field_names, field_value
+from filinglake.functions.expressions import aliased, literal, named, plain_name
+from filinglake.operators.records import (
+    column_name,
+    distinct_fields,
+    records_to_table,
+    with_found_fields,
+)
+from filinglake.reporting import log
+from filinglake.sinks.tables import add_missing_columns, ensure_table, overwrite_partitions
+from filinglake.sources.landing import LINEAGE, file_elements, line_records, read_text, with_lineage
+from filinglake.sources.tables import read_fresh
+from filinglake.streaming.runner import file_reader, stream_writer
+from filinglake.workspace import cached, ensure_folder, run_together
+
+LOAD_LOG_TABLE = "load_log"
+QUARANTINE_TABLE = "quarantine"
+
+DOCUMENT_COLUMNS = {
+    "raw_data": "variant",
+    "source_file": "string",
+    "loaded_at": "timestamp_ntz",
+    "file_id": "bigint",
+    "element_no": "bigint",
+    "load_no": "bigint",
+}
+
+LOAD_LOG_COLUMNS = {
+    "path": "string",
+    "file_id": "bigint",
+    "source_file": "string",
+    "dataset": "string",
+    "loaded_at": "timestamp_ntz",
+    "status": "string",
+    "rows_loaded": "bigint",
+    "load_no": "bigint",
+}
+
+# The order in which the rows of a document table arrived.
+LOADED_ORDER = ("loaded_at", "file_id", "source_file", "element_no")
+
+# A member that a sender may add to an NDJSON line to say which run fetched it.
+RUN_ID = "_run_id"
+
+# NDJSON is read by line, which spreads a large file over tasks but finds no trace of a compressed
+# file that is empty. Files up to this size are read whole, so that those get logged too.
+TINY_FILE_BYTES = 512
+
+# Each dataset gets a table, so a folder with more than this many is not laid out as expected.
+MAX_DATASETS = 1_000
+
+
+class MalformedFileError(ValueError):
+    """A strict load met a file that is not well-formed."""
+
+
+def document_table(database: str, dataset: str) -> str:
+    """The name of the table that holds a dataset's documents."""
+    return f"{database}.{plain_name(dataset)}_documents"
+
+
+def ensure_document_table(spark: SparkSession, database: str, dataset: str) -> str:
+    """Create a dataset's document table if it is absent, and return its name."""
+    table = document_table(database, dataset)
+    ensure_table(spark, table, DOCUMENT_COLUMNS, ["load_no"])
+    return table
+
+
+def load_documents(
+    spark: SparkSession,
+    root: str,
+    database: str,
+    strict: bool = False,
+    listing: DataFrame | None = None,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Append the elements of new files of either layout, whole, to their datasets' tables.
+
+    Every file gets a row in the table `load_log`. A malformed file adds no documents: its text
+    goes to the table `quarantine`, or with `strict` it aborts the load before anything is written.
+    """
+    ensure_folder(spark, root)
+    ensure_table(spark, f"{database}.{LOAD_LOG_TABLE}", LOAD_LOG_COLUMNS, ["load_no"])
+    layout = "split_part(path, '/', 2)"
+    lines = read_text(spark, file_reader(spark), root, by_line=True, below="*/ndjson")
+    wholes = read_text(spark, file_reader(spark), root, by_line=False)
+    by_line = f"{layout} = 'ndjson' AND file_size > {TINY_FILE_BYTES}"
+    arrivals = lines.where(by_line).unionByName(wholes.where(f"NOT ({by_line})"))
+
+    def load(batch: DataFrame, load_no: int) -> None:
+        row_in_task = f"monotonically_increasing_id() & {2**33 - 1}"
+        part_no = f"IF({layout} = 'ndjson', split_start + ({row_in_task}), 0)"
+        numbered = batch.selectExpr("path", "text", f"{part_no} AS part_no")
+        parts = with_lineage(numbered, listing).selectExpr(
+            "*", *aliased(load_no=f"{load_no}L", elements=file_elements(layout, "text"))
+        )
+        with cached(parts), cached(_file_verdicts(parts)) as files:
+            _store_load(parts, files, database, strict)
+
+    return stream_writer(arrivals, database, "documents", every).foreachBatch(load).start()
+
+
+def audited_load_log(spark: SparkSession, database: str) -> DataFrame:
+    """The load log, with each file's `rows_loaded` counted afresh in the document tables."""
+    files = read_fresh(spark, f"{database}.{LOAD_LOG_TABLE}")
+    entries = files.selectExpr("file_id", "source_file", "dataset", "status", "0 AS documents")
+    for (dataset,) in files.selectExpr("dataset").distinct().collect():
+        entries = entries.union(
+            read_fresh(spark, document_table(database, dataset)).selectExpr(
+                "file_id", "source_file", literal(dataset), "NULL", "1"
+            )
+        )
+    return entries.groupBy("file_id", "source_file", "dataset").agg(
+        *named(status="max(status)", rows_loaded="sum(documents)")
+    )
+
+
+def load_ndjson_columns(
+    spark: SparkSession, root: str, database: str, dataset: str, every: str | None = None
+) -> StreamingQuery:
+    """Append a dataset's new NDJSON files to the table of its name, with a column per field.
+
+    A field that the dataset does not declare widens the table by a text column. A line that is
+    not a JSON object aborts the load before anything is written.
+    """
+    table, declared = f"{database}.{dataset}", DATASET_FIELDS.get(dataset, {})
+    stamps = {
+        RUN_ID: "bigint",
+        "_source_file": "string",
+        "_loaded_at": "timestamp_ltz",
+        "_load_no": "bigint",
+    }
+    columns = {column_name(field): sql_type for field, sql_type in declared.items()}
+    ensure_table(spark, table, columns | stamps, ["_load_no"])
+    ensure_folder(spark, f"{root}/{dataset}/ndjson")
+
+    def load(batch: DataFrame, load_no: int) -> None:
+        records = line_records(batch)
+        names = f"coalesce({field_names('record')}, raise_error(concat('malformed file: ', path)))"
+        found = [field for field in distinct_fields(records, names) if field != RUN_ID]
+        stamped = aliased(
+            **{RUN_ID: field_value("element", RUN_ID, "bigint")},
+            _source_file="path",
+            _loaded_at="current_timestamp()",
+            _load_no=f"{load_no}L",
+        )
+        rows = records_to_table(records, with_found_fields(declared, found), keep=stamped)
+        add_missing_columns(batch.sparkSession, table, dict(rows.dtypes))
+        overwrite_partitions(rows, table)
+
+    lines = read_text(spark, file_reader(spark), root, by_line=True, below=f"{dataset}/ndjson")
+    return stream_writer(lines, database, dataset, every).foreachBatch(load).start()
+
+
+def _file_verdicts(parts: DataFrame) -> DataFrame:
+    well_formed = "bool_and(elements IS NOT NULL)"
+    return parts.groupBy("path", *LINEAGE, "load_no").agg(
+        *named(
+            status=f"IF({well_formed}, 'loaded', 'rejected')",
+            rows_loaded=f"IF({well_formed}, sum(array_size(elements)), 0)",
+        )
+    )
+
+
+def _store_load(parts: DataFrame, files: DataFrame, database: str, strict: bool) -> None:
+    """Write one load's documents and quarantine, and then the log rows that vouch for them."""
+    rejected_name = "IF(status = 'rejected', source_file, NULL)"
+    datasets = (
+        files.groupBy("dataset")
+        .agg(*named(rejected=f"count({rejected_name})", example=f"min({rejected_name})"))
+        .take(MAX_DATASETS + 1)
+    )
+    if len(datasets) > MAX_DATASETS:
+        raise ValueError(f"over {MAX_DATASETS} datasets in one landing folder")
+    problems = "; ".join(
+        f"{found.rejected} of {found.dataset}, such as {found.example}"
+        for found in datasets
+        if found.rejected
+    )
+    if problems and strict:
+        raise MalformedFileError(f"malformed files: {problems}")
+
+    outputs = {}
+    if problems:
+        log.warning("Malformed files that were quarantined: %s", problems)
+        rejected = files.where("status = 'rejected'").selectExpr("path")
+        held_back = parts.join(rejected, "path", "left_semi").drop("elements")
+        outputs[f"{database}.{QUARANTINE_TABLE}"] = held_back
+        parts = parts.join(rejected, "path", "left_anti")
+    documents = parts.selectExpr("*", "posexplode(elements) AS (position, raw_data)").selectExpr(
+        "*", "part_no + position AS element_no"
+    )
+    for found in datasets:
+        of_dataset = documents.where(f"dataset = {literal(found.dataset)}")
+        outputs[document_table(database, found.dataset)] = of_dataset.selectExpr(*DOCUMENT_COLUMNS)
+    writes = [partial(_write_load, rows, table) for table, rows in outputs.items()]
+    run_together(parts.sparkSession, *writes)
+    _write_load(files, f"{database}.{LOAD_LOG_TABLE}")
+
+
+def _write_load(rows: DataFrame, table: str) -> None:
+    ensure_table(rows.sparkSession, table, dict(rows.dtypes), ["load_no"])
+    overwrite_partitions(rows, table)

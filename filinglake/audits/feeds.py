@@ -11,7 +11,7 @@ from filinglake.plans.silver import SILVER_MEASURES
 from filinglake.plans.staging import HAS_KEYS, document_element
 from filinglake.sinks.tables import ensure_database, write_table
 from filinglake.sources.landing import file_elements
-from filinglake.sources.responses import fetch_outcomes
+from filinglake.sources.responses import fetch_outcomes, recorded_responses
 from filinglake.sources.tables import read_table, spread
 from filinglake.workspace import materialize
 
@@ -20,7 +20,7 @@ STAGED_NUMBERS = sorted(["CERT", *(raw.upper() for raw in SILVER_MEASURES.values
 
 def api_fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fetch, whether it was complete and how much it was retried and rate-limited."""
-    return fetch_outcomes(spread(read_table(spark, data_dir, "api_responses")))
+    return fetch_outcomes(recorded_responses(spark, data_dir))
 
 
 def landing_file_validation(

@@ -8,6 +8,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A row's number within its task, from 0: the lower 33 bits of Spark's increasing id.
+ROW_IN_TASK = f"(monotonically_increasing_id() & {2**33 - 1})"
+
 
 def quoted(name: str) -> str:
     """A column name that is safe to use in SQL, whatever characters it has."""

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from filinglake.datasets import DATASET_FIELDS
 from filinglake.functions.documents import field_count, field_value, members, whole_number
 from filinglake.functions.expressions import aliased, named
-from filinglake.jobs.extracts import recorded_responses
 from filinglake.operators.records import unwrap_records
 from filinglake.operators.unions import labelled_union
 from filinglake.plans.bronze import bronze_dataset
 from filinglake.sinks.landing import land_arrays, land_ndjson
 from filinglake.sinks.tables import database_folder, ensure_database, write_table
-from filinglake.sources.responses import Feed, read_feed
+from filinglake.sources.responses import Feed, read_feed, recorded_responses
 from filinglake.sources.tables import read_fresh
 from filinglake.streaming.landing import (
     RUN_ID,
@@ -53,8 +52,8 @@ def three_dataset_bronze_load(
     return labelled_union(totals, "table_name")
 
 
-def land_feed_as_ndjson(feed: Feed, root: str, dataset: str) -> str:
-    """Land a dataset's elements, each marked with the run that fetched it.
+def land_feed_as_ndjson(feed: Feed, root: str) -> None:
+    """Land a feed's elements, each marked with the run that fetched it.
 
     A line has to be an object, so any other element lands as the member `VALUE` of one.
     """
@@ -63,7 +62,7 @@ def land_feed_as_ndjson(feed: Feed, root: str, dataset: str) -> str:
         f"map_concat(map('{RUN_ID}', CAST(run_id AS VARIANT)),"
         f" map_filter({content}, (name, value) -> name <> '{RUN_ID}'))"
     )
-    return land_ndjson(feed.elements_of(dataset).selectExpr(f"{marked} AS element"), root, dataset)
+    land_ndjson(feed.elements.selectExpr("endpoint AS dataset", f"{marked} AS element"), root)
 
 
 def ndjson_bronze_load(
@@ -72,16 +71,15 @@ def ndjson_bronze_load(
     """Land four datasets as NDJSON, append the new files to bronze, and total each run's rows."""
     database = ensure_database(spark, database)
     root = landing or f"{database_folder(spark, database)}/landing"
-    feed = read_feed(recorded_responses(spark, data_dir), NDJSON_DATASETS)
+    land_feed_as_ndjson(read_feed(recorded_responses(spark, data_dir), NDJSON_DATASETS), root)
 
-    def land_and_load(dataset: str) -> DataFrame:
-        land_feed_as_ndjson(feed, root, dataset)
+    def load(dataset: str) -> DataFrame:
         # The second sweep picks up what other senders have landed while the first was loading.
         for _ in range(2):
             load_ndjson_columns(spark, root, database, dataset).awaitTermination()
         return read_fresh(spark, f"{database}.{dataset}")
 
-    tables = run_together(spark, *(partial(land_and_load, name) for name in NDJSON_DATASETS))
+    tables = run_together(spark, *(partial(load, name) for name in NDJSON_DATASETS))
     figures = {name: _run_figures(rows) for name, rows in zip(NDJSON_DATASETS, tables)}
     return _load_totals(labelled_union(figures, "dataset"), by=["dataset", "run_id"])
 
@@ -98,8 +96,7 @@ def document_bronze_load(
     for dataset in DATASET_FIELDS:
         ensure_document_table(spark, database, dataset)
     feed = read_feed(recorded_responses(spark, data_dir), DATASET_FIELDS)
-    landings = [partial(land_arrays, feed.elements_of(name), root, name) for name in DATASET_FIELDS]
-    run_together(spark, *landings)
+    land_arrays(feed.elements.selectExpr("endpoint AS dataset", "element"), root)
     # The second sweep picks up what other senders have staged while the first was loading.
     for _ in range(2):
         load_documents(spark, root, database, strict=True).awaitTermination()

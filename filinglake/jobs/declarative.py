@@ -7,14 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from filinglake.functions.expressions import aliased, literal
-from filinglake.jobs.extracts import recorded_responses
 from filinglake.jobs.layers import BRONZE_TABLE, GOLD_TABLE, SILVER_TABLE
 from filinglake.operators.quality import expect
 from filinglake.plans.bronze import FEED_ORDER, bronze_financials
 from filinglake.plans.gold import bank_metrics
 from filinglake.plans.silver import SILVER_EXPECTATIONS, silver_filings
 from filinglake.sinks.tables import append_rows, ensure_database, table_property, write_table
-from filinglake.sources.responses import read_feed
+from filinglake.sources.responses import read_feed, recorded_responses
 from filinglake.workspace import unique_name
 
 EVENT_LOG_TABLE = "event_log"

@@ -10,14 +10,11 @@ from filinglake.functions.documents import field_count, field_value, is_wrapped
 from filinglake.functions.expressions import aliased, literal
 from filinglake.operators.records import records_to_table, unwrap_records
 from filinglake.operators.top import newest_records
+from filinglake.reporting import warn
 from filinglake.sources.paged import PAGE_SIZE, PagedService, RecordedService
-from filinglake.sources.responses import Feed, read_feed
-from filinglake.sources.tables import read_table, spread
-
-
-def recorded_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data folder's response log, ready to be parsed."""
-    return spread(read_table(spark, data_dir, "api_responses"))
+from filinglake.sources.responses import Feed, fetch_outcomes, read_feed, recorded_responses
+from filinglake.sources.tables import read_table, table_path
+from filinglake.workspace import ensure_folder
 
 
 def feed_records(feed: Feed) -> DataFrame:
@@ -44,6 +41,27 @@ def extract_records(
     return records.selectExpr("run_id", "endpoint", "record_offset", "field_count", "record")
 
 
+def record_fetches(
+    service: PagedService, fetches: DataFrame, data_dir: str, max_records: int | None = None
+) -> bool:
+    """Pull `fetches` and append the replies to a data folder's response log, a Parquet folder.
+
+    Fetches that failed, or that fell short although there is no cap, are logged as a warning.
+    Returns whether there were none.
+    """
+    spark, path = fetches.sparkSession, table_path(data_dir, "api_responses")
+    responses = service.extract(fetches, max_records)
+    ensure_folder(spark, path)
+    logged = read_table(spark, data_dir, "api_responses")
+    next_id = logged.selectExpr("coalesce(max(response_id), 0) + 1").first()[0]
+    renumbered = responses.selectExpr(
+        f"response_id + {next_id}L AS response_id", "* EXCEPT (response_id)"
+    )
+    renumbered.write.parquet(path, mode="append")
+    incomplete = "outcome = 'failed'" if max_records else "outcome <> 'complete'"
+    return not warn("Incomplete fetches", fetch_outcomes(responses).where(incomplete))
+
+
 def extract_fields(
     responses: DataFrame, endpoint: str, fields: Sequence[str], equal_to: Mapping[str, str | float]
 ) -> DataFrame:

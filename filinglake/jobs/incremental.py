@@ -51,11 +51,10 @@ def backfill_silver(
     # Real dates sort as their text does, so the range can be pushed down to the bronze scan.
     low, high = (literal(day.isoformat().replace("-", "")) for day in (first, last))
     rows = standing_filings(bronze.where(f"repdte BETWEEN {low} AND {high}"))
+    gathered = rows.where("report_date IS NOT NULL").hint("rebalance", "report_date")
     written = Observation()
-    rows = rows.where("report_date IS NOT NULL").observe(
-        written, *named(days="collect_set(STRING(report_date))")
-    )
-    overwrite_partitions(rows, table, ["report_date"])
+    days = named(days="collect_set(STRING(report_date))")
+    overwrite_partitions(gathered.observe(written, *days), table)
 
     rebuilt = set(written.get["days"])
     for (partition,) in spark.sql(f"SHOW PARTITIONS {table}").collect():

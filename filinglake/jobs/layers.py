@@ -4,14 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filinglake.jobs.extracts import recorded_responses
 from filinglake.operators.quality import flag_summary
 from filinglake.plans.bronze import FEED_ORDER, bronze_financials
 from filinglake.plans.gold import bank_metrics, newest_periods
 from filinglake.plans.silver import ARRIVAL_ORDER, flagged_filings, silver_filings
 from filinglake.reporting import log, report
 from filinglake.sinks.tables import ensure_database, set_properties, table_property, write_table
-from filinglake.sources.responses import read_feed
+from filinglake.sources.responses import read_feed, recorded_responses
 from filinglake.sources.tables import read_fresh, read_table
 from filinglake.workspace import run_together, unique_name
 

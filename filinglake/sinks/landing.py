@@ -1,60 +1,67 @@
-"""Landing elements as JSON files, in `<root>/<dataset>/<layout>/<dataset>_<UTC time>/`.
+"""Landing elements as JSON files.
 
-Every landing gets a folder of its own, and files that have landed are never changed.
+One pass writes all datasets, each to `<root>/dataset=<name>/layout=<layout>/` and there to a new
+folder `landing=<name>_<UTC time>`. Files that have landed are never changed.
 """
 
 import datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+
+from filinglake.functions.expressions import aliased, literal
 
 ELEMENTS_PER_ARRAY = 50_000
 
 
-def land_ndjson(
-    elements: DataFrame, root: str, dataset: str, at: datetime.datetime | None = None
-) -> str:
-    """Write the column `element` as one line each and return the landing's folder.
+def land_ndjson(elements: DataFrame, root: str, at: datetime.datetime | None = None) -> None:
+    """Write each `element` as one line in the folder of its `dataset`.
 
     The files are not compressed, so that a reader can split them.
     """
-    folder = _landing_folder(root, dataset, "ndjson", at)
-    elements.selectExpr("to_json(element)").write.text(folder)
-    return folder
+    _writer(elements.selectExpr("dataset", "to_json(element) AS value"), "ndjson", at).text(root)
 
 
 def land_arrays(
     elements: DataFrame,
     root: str,
-    dataset: str,
     at: datetime.datetime | None = None,
     elements_per_file: int = ELEMENTS_PER_ARRAY,
-) -> str:
-    """Write the column `element` as gzip files of one JSON array each and return their folder.
+) -> None:
+    """Write the `element`s of each `dataset` as gzip files that hold one JSON array each.
 
     Such a file can only be read whole, so each task cuts its rows into arrays of bounded size
     as they pass. Nothing is shuffled.
     """
 
     def pack(batches):
-        def as_file(texts):
-            return pa.record_batch({"value": ["[" + ",".join(texts) + "]"]})
+        def as_file(dataset):
+            array = "[" + ",".join(held.pop(dataset)) + "]"
+            return pa.record_batch({"dataset": [dataset], "value": [array]})
 
-        held = []
+        held = {}
         for batch in batches:
-            held += batch.column(0).to_pylist()
-            while len(held) >= elements_per_file:
-                yield as_file(held[:elements_per_file])
-                del held[:elements_per_file]
-        if held:
-            yield as_file(held)
+            for dataset, text in zip(*(column.to_pylist() for column in batch.columns)):
+                held.setdefault(dataset, []).append(text)
+                if len(held[dataset]) == elements_per_file:
+                    yield as_file(dataset)
+        yield from map(as_file, list(held))
 
-    folder = _landing_folder(root, dataset, "array", at)
-    arrays = elements.selectExpr("to_json(element)").mapInArrow(pack, "value string")
-    arrays.write.option("maxRecordsPerFile", 1).text(folder, compression="gzip")
-    return folder
+    texts = elements.selectExpr("dataset", "to_json(element)")
+    arrays = texts.mapInArrow(pack, "dataset string, value string")
+    _writer(arrays, "array", at).option("maxRecordsPerFile", 1).text(root, compression="gzip")
 
 
-def _landing_folder(root: str, dataset: str, layout: str, at: datetime.datetime | None) -> str:
+def _writer(texts: DataFrame, layout: str, at: datetime.datetime | None) -> DataFrameWriter:
     moment = (at or datetime.datetime.now(datetime.UTC)).astimezone(datetime.UTC)
-    return f"{root}/{dataset}/{layout}/{dataset}_{moment:%Y%m%dT%H%M%S.%f}Z"
+    folders = aliased(
+        layout=literal(layout), landing=f"concat(dataset, '_{moment:%Y%m%dT%H%M%S.%f}Z')"
+    )
+    # The landing's folders are new, so nothing is overwritten. This mode moves each one into
+    # place when it is complete, and lets several senders write under one root at the same time.
+    return (
+        texts.selectExpr("*", *folders)
+        .write.partitionBy("dataset", "layout", "landing")
+        .mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+    )

@@ -74,10 +74,9 @@ def write_table(
     # table that the next run can replace, not an unclaimed folder that Spark refuses to reuse.
     if spark.catalog.tableExists(table):
         if schema_mode == "merge":
-            nulls = {name: f"CAST(NULL AS {kind})" for name, kind in spark.table(table).dtypes}
-            no_rows = spark.range(0).selectExpr(*aliased(**nulls))
-            rows = no_rows.unionByName(rows, allowMissingColumns=True)
-        rows.limit(0).write.saveAsTable(table, "parquet", "overwrite", list(partition_by) or None)
+            rows = _empty_like(spark.table(table)).unionByName(rows, allowMissingColumns=True)
+        definition = _empty_like(rows).write.format("parquet").mode("overwrite")
+        definition.saveAsTable(table, partitionBy=list(partition_by) or None)
     else:
         ensure_table(spark, table, dict(rows.dtypes), partition_by)
     stored_order = [name for name in rows.columns if name not in partition_by] + list(partition_by)
@@ -141,6 +140,12 @@ def table_property(spark: SparkSession, table: str, key: str) -> str | None:
     return describe_table(spark, table).get("table_properties", {}).get(key)
 
 
+def _empty_like(rows: DataFrame) -> DataFrame:
+    """The same columns with no rows, and no tie to where `rows` come from."""
+    nulls = {name: f"CAST(NULL AS {sql_type})" for name, sql_type in rows.dtypes}
+    return rows.sparkSession.range(0, numPartitions=1).selectExpr(*aliased(**nulls))
+
+
 def _comment(text: str | None) -> str:
     return f"COMMENT {literal(text)}" if text else ""
 

@@ -45,6 +45,11 @@ class Scan:
     malformed_files: DataFrame
 
 
+def folder_name(level: int, label: str) -> str:
+    """The folder at a level of `path`, from 1, less the `<label>=` that Spark's writer adds."""
+    return f"substring_index(split_part(path, '/', {level}), '{label}=', -1)"
+
+
 def file_elements(layout: str, content: str) -> str:
     """The elements of a file's text as an array of variants; null if the file is malformed."""
     lines = rf"filter(split({content}, r'\r?\n'), line -> NOT {is_blank('line')})"
@@ -88,7 +93,7 @@ def with_lineage(rows: DataFrame, listing: DataFrame | None = None) -> DataFrame
     unlisted = {
         "file_id": "BIGINT(NULL)",
         "source_file": "path",
-        "dataset": "split_part(path, '/', 1)",
+        "dataset": folder_name(1, "dataset"),
         "loaded_at": utc_clock(literal(datetime.datetime.now(datetime.UTC))),
     }
     if listing is None:

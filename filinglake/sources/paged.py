@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from filinglake.datasets import DATASET_FIELDS
-from filinglake.functions.expressions import literal, named
+from filinglake.functions.expressions import ROW_IN_TASK, literal, named
 from filinglake.operators.top import top_per_group
 from filinglake.sources import fetching
 from filinglake.sources.fetching import Fetcher, FetchPolicy, fetch_pages, replay_fetcher
 from filinglake.sources.responses import FETCH, PAGE
-from filinglake.workspace import materialize, materialize_measured
+from filinglake.workspace import materialize_measured
 
 # The fetch loop travels with its tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(fetching)
@@ -78,12 +78,17 @@ class PagedService:
         cap = f"{2**62 if max_records is None else max_records}L"
         spans = fetches.selectExpr("*", "0L AS _start", "1L AS _end")
         waves: list[DataFrame] = []
+        next_id = 0
         while True:
             requests = spans.selectExpr(
                 *fetches.columns, "explode(sequence(_start, _end - 1, page_size)) AS page_offset"
             ).selectExpr("*", f"INT(least(page_size, {cap} - page_offset)) AS page_limit")
-            response_id = f"shiftleft({len(waves)}L, 50) + monotonically_increasing_id()"
-            wave = materialize(self.send(requests).selectExpr(f"{response_id} AS response_id", "*"))
+            number = f"{next_id}L + {ROW_IN_TASK} * {self.policy.workers} + spark_partition_id()"
+            wave, ids = materialize_measured(
+                self.send(requests).selectExpr(f"{number} AS response_id", "*"),
+                following="max(response_id) + 1",
+            )
+            next_id = ids["following"]
             waves.append(wave.drop("records", "declared_total", "last_try"))
             spans, still = materialize_measured(_next_spans(fetches, wave, cap), open="count(*)")
             if not still["open"]:

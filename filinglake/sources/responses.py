@@ -9,12 +9,13 @@ one yields nothing, because half a dataset would look like banks that stopped fi
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from filinglake.functions.documents import strict_json
 from filinglake.functions.expressions import aliased, evaluated_once, literal, named
 from filinglake.operators.records import unwrap_records
 from filinglake.reporting import warn
+from filinglake.sources.tables import read_table, spread
 from filinglake.workspace import materialize
 
 FETCH = ("run_id", "endpoint")
@@ -41,6 +42,11 @@ class Feed:
         return unwrap_records(self.elements_of(endpoint))
 
 
+def recorded_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A data folder's response log, ready to be parsed."""
+    return spread(read_table(spark, data_dir, "api_responses"))
+
+
 def page_outcomes(responses: DataFrame) -> DataFrame:
     """One row per page, with counts of its replies and what the `used` one holds, if any."""
     page = strict_json("IF(status = 200, body, NULL)")

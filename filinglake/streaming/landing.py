@@ -1,8 +1,10 @@
 """Loading each file of a landing folder exactly once.
 
-Files lie under `<root>/<dataset>/<layout>/` and are kept. The stream's checkpoint remembers which
-load each file belongs to, and every load writes a table partition of its own, so a load that is
-repeated after a crash replaces itself.
+Files lie under `<root>/<dataset>/<layout>/` and are kept. The two folders may also be spelled as
+the landing sinks do it, `dataset=<dataset>/layout=<layout>`.
+
+The stream's checkpoint remembers which load each file belongs to, and every load writes a table
+partition of its own, so a load that is repeated after a crash replaces itself.
 """
 
 from functools import partial
@@ -12,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from filinglake.datasets import DATASET_FIELDS
 from filinglake.functions.documents import field_names, field_value
-from filinglake.functions.expressions import aliased, literal, named, plain_name
+from filinglake.functions.expressions import ROW_IN_TASK, aliased, literal, named, plain_name
 from filinglake.operators.records import (
     column_name,
     distinct_fields,
@@ -21,7 +23,14 @@ from filinglake.operators.records import (
 )
 from filinglake.reporting import log
 from filinglake.sinks.tables import add_missing_columns, ensure_table, overwrite_partitions
-from filinglake.sources.landing import LINEAGE, file_elements, line_records, read_text, with_lineage
+from filinglake.sources.landing import (
+    LINEAGE,
+    file_elements,
+    folder_name,
+    line_records,
+    read_text,
+    with_lineage,
+)
 from filinglake.sources.tables import read_fresh
 from filinglake.streaming.runner import file_reader, stream_writer
 from filinglake.workspace import cached, ensure_folder, run_together
@@ -94,15 +103,14 @@ def load_documents(
     """
     ensure_folder(spark, root)
     ensure_table(spark, f"{database}.{LOAD_LOG_TABLE}", LOAD_LOG_COLUMNS, ["load_no"])
-    layout = "split_part(path, '/', 2)"
-    lines = read_text(spark, file_reader(spark), root, by_line=True, below="*/ndjson")
+    layout = folder_name(2, "layout")
+    lines = read_text(spark, file_reader(spark), root, by_line=True, below=_ndjson_folders("*"))
     wholes = read_text(spark, file_reader(spark), root, by_line=False)
     by_line = f"{layout} = 'ndjson' AND file_size > {TINY_FILE_BYTES}"
     arrivals = lines.where(by_line).unionByName(wholes.where(f"NOT ({by_line})"))
 
     def load(batch: DataFrame, load_no: int) -> None:
-        row_in_task = f"monotonically_increasing_id() & {2**33 - 1}"
-        part_no = f"IF({layout} = 'ndjson', split_start + ({row_in_task}), 0)"
+        part_no = f"IF({layout} = 'ndjson', split_start + {ROW_IN_TASK}, 0)"
         numbered = batch.selectExpr("path", "text", f"{part_no} AS part_no")
         parts = with_lineage(numbered, listing).selectExpr(
             "*", *aliased(load_no=f"{load_no}L", elements=file_elements(layout, "text"))
@@ -145,7 +153,7 @@ def load_ndjson_columns(
     }
     columns = {column_name(field): sql_type for field, sql_type in declared.items()}
     ensure_table(spark, table, columns | stamps, ["_load_no"])
-    ensure_folder(spark, f"{root}/{dataset}/ndjson")
+    ensure_folder(spark, f"{root}/dataset={dataset}/layout=ndjson")
 
     def load(batch: DataFrame, load_no: int) -> None:
         records = line_records(batch)
@@ -161,10 +169,15 @@ def load_ndjson_columns(
         add_missing_columns(batch.sparkSession, table, dict(rows.dtypes))
         overwrite_partitions(rows, table)
 
-    lines = read_text(spark, file_reader(spark), root, by_line=True, below=f"{dataset}/ndjson")
+    folders = _ndjson_folders(f"{{{dataset},dataset={dataset}}}")
+    lines = read_text(spark, file_reader(spark), root, by_line=True, below=folders)
     return stream_writer(lines, database, dataset, every).foreachBatch(load).start()
 
 
+def _ndjson_folders(datasets: str) -> str:
+    return datasets + "/{ndjson,layout=ndjson}"
+
+
 def _file_verdicts(parts: DataFrame) -> DataFrame:
     well_formed = "bool_and(elements IS NOT NULL)"
     return parts.groupBy("path", *LINEAGE, "load_no").agg(

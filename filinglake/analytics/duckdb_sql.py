@@ -42,11 +42,13 @@ LARGEST_BANKS_SQL = f"""
         asset / sum(asset) OVER (PARTITION BY report_date) AS asset_share,
         sum(asset) OVER by_size / sum(asset) OVER (PARTITION BY report_date) AS cumulative_share
     FROM {CURRENT_FILINGS} WHERE asset > 0
-    WINDOW by_size AS (PARTITION BY report_date ORDER BY asset DESC, cert) QUALIFY size_rank <= 10"""
+    WINDOW by_size AS (PARTITION BY report_date ORDER BY asset DESC, cert)
+    QUALIFY size_rank <= 10"""
 
 DEPOSIT_CONCENTRATION_SQL = f"""
     WITH deposits AS (
-        SELECT coalesce(nullif(upper(trim(stname, ' ')), ''), 'UNKNOWN') AS state, report_date, f.dep
+        SELECT coalesce(nullif(upper(trim(stname, ' ')), ''), 'UNKNOWN') AS state,
+            report_date, f.dep
         FROM {CURRENT_FILINGS} f LEFT JOIN {MASTER_ROWS} USING (cert) WHERE f.dep > 0),
     shares AS (
         SELECT *, dep / sum(dep) OVER (PARTITION BY state, report_date) * 100 AS share,
@@ -150,7 +152,8 @@ FAILURE_COST_SQL = f"""
         sum(loss) FILTER (asset > 0) / sum(asset) FILTER (asset > 0 AND loss IS NOT NULL)
             AS loss_rate
     FROM (SELECT *, {finite("cost")} AS loss FROM bank_failures
-          QUALIFY row_number() OVER (PARTITION BY cert, name, faildate ORDER BY record_seq DESC) = 1)
+          QUALIFY row_number() OVER (
+              PARTITION BY cert, name, faildate ORDER BY record_seq DESC) = 1)
     GROUP BY ALL"""
 
 FAILURE_RATES_SQL = f"""
@@ -164,7 +167,8 @@ FAILURE_RATES_SQL = f"""
 FAILURE_RUN_UP_SQL = f"""
     WITH figures AS (
         SELECT *, avg(x) OVER (PARTITION BY report_date, measure) AS industry
-        FROM (SELECT cert, report_date, quarter_no, unnest(['nperfv', 'rbc1rwaj', 'roa']) AS measure,
+        FROM (SELECT cert, report_date, quarter_no,
+                  unnest(['nperfv', 'rbc1rwaj', 'roa']) AS measure,
                   unnest([nperfv, rbc1rwaj, roa]) AS x FROM {CURRENT_FILINGS})
         WHERE x IS NOT NULL)
     SELECT (year(fail_date) * 4 + quarter(fail_date) - quarter_no)::INT AS quarters_before, measure,
@@ -180,11 +184,13 @@ CLASS_AS_OF_SQL = f"""
         PARTITION BY f.cert, report_date ORDER BY event_date DESC, event_id DESC) = 1"""
 
 ENTRIES_AND_EXITS_SQL = f"""
-    SELECT *, (sum(net_change) OVER (PARTITION BY pstalp ORDER BY event_year))::BIGINT AS running_net
+    SELECT *,
+        (sum(net_change) OVER (PARTITION BY pstalp ORDER BY event_year))::BIGINT AS running_net
     FROM (
         SELECT pstalp, year(event_date)::INT AS event_year,
             count(*) FILTER (kind = 'ESTABLISHED') AS established,
-            count(*) FILTER (kind = 'MERGED') AS merged, count(*) FILTER (kind = 'FAILED') AS failed,
+            count(*) FILTER (kind = 'MERGED') AS merged,
+            count(*) FILTER (kind = 'FAILED') AS failed,
             established - merged - failed AS net_change
         FROM (SELECT *, upper(trim(action, ' ')) AS kind FROM {DATED_EVENTS}
               WHERE kind IN ('ESTABLISHED', 'MERGED', 'FAILED')
@@ -221,3 +227,33 @@ ADJUSTED_GROWTH_SQL = f"""
     SELECT cert, report_date, asset, banks_combined, base_assets,
         (asset - base_assets) / base_assets * 100 AS adjusted_growth
     FROM filings JOIN bases USING (cert, y)"""
+
+# The exact figures that the sketches estimate.
+BANK_COUNTS_SQL = f"""
+    SELECT period, count(*) AS row_count, count(DISTINCT cert) AS banks
+    FROM (
+        SELECT cert, unnest([year(report_date) || '-Q' || quarter(report_date),
+            year(report_date)::VARCHAR, 'all']) AS period
+        FROM {DELIVERIES} WHERE cert IS NOT NULL AND report_date IS NOT NULL)
+    GROUP BY period"""
+
+PEER_MARGINS_SQL = f"""
+    SELECT report_date, peer_group_sort, nim FROM {CURRENT_FILINGS} WHERE nim IS NOT NULL"""
+
+MARGIN_ATTRIBUTION_SQL = f"""
+    WITH filings AS (
+        SELECT *, intinc / asset * 400 / quarter(report_date) AS earned,
+            eintexp / asset * 400 / quarter(report_date) AS paid
+        FROM {CURRENT_FILINGS} WHERE nim IS NOT NULL),
+    industry AS (SELECT quarter_no, sum(nim * asset) / sum(asset) AS nim FROM filings GROUP BY ALL),
+    stayers AS (
+        SELECT f.report_date, f.quarter_no,
+            sum(p.asset * (f.earned - p.earned)) / sum(p.asset) AS yield_effect,
+            sum(p.asset * (p.paid - f.paid)) / sum(p.asset) AS cost_effect,
+            sum(f.asset * f.nim) / sum(f.asset) - sum(p.asset * f.nim) / sum(p.asset) AS mix_effect
+        FROM filings f JOIN filings p ON p.cert = f.cert AND p.quarter_no = f.quarter_no - 1
+        GROUP BY ALL)
+    SELECT report_date, i.nim AS margin, i.nim - p.nim AS margin_change, yield_effect, cost_effect,
+        mix_effect, margin_change - yield_effect - cost_effect - mix_effect AS turnover_effect
+    FROM stayers s JOIN industry i USING (quarter_no)
+    JOIN industry p ON p.quarter_no = s.quarter_no - 1"""

@@ -2,13 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filinglake.functions.dates import quarter_label, utc_day
+from filinglake.functions.dates import utc_day
 from filinglake.functions.expressions import aliased, label_or_unknown, named
+from filinglake.functions.registry import register_sql_functions
 from filinglake.operators.latest import keep_latest
 from filinglake.operators.top import top_per_group
 from filinglake.plans.banks import master_rows
 from filinglake.plans.gold import newest_periods
-from filinglake.plans.panel import current_filings, deliveries, latest_filings, quarterly
+from filinglake.plans.panel import (
+    BANK_SERIES,
+    current_filings,
+    deliveries,
+    latest_filings,
+    quarterly,
+)
 from filinglake.plans.silver import ARRIVAL_ORDER, FILING_KEY
 from filinglake.sources.tables import read_table
 
@@ -20,9 +27,14 @@ def latest_quarter_summary(spark: SparkSession, data_dir: str, periods: int = 5)
 
 
 def quarter_label_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total assets, deposits and loans under calendar quarter labels such as 2024-Q1."""
+    """Total assets, deposits and loans under calendar quarter labels such as 2024-Q1.
+
+    The label comes from the SQL function `quarter_label`, which stays available in the session.
+    """
+    register_sql_functions(spark, "quarter_label")
     filings = latest_filings(read_table(spark, data_dir, "financials"), "asset", "dep", "lnlsnet")
-    return filings.groupBy(*named(quarter_label=quarter_label("report_date"))).agg(
+    labelled = filings.selectExpr("*", "quarter_label(report_date) AS quarter_label")
+    return labelled.groupBy("quarter_label").agg(
         *named(
             filings="count(*)",
             bank_count="count(DISTINCT cert)",
@@ -110,3 +122,50 @@ def state_deposit_concentration(spark: SparkSession, data_dir: str) -> DataFrame
         "squares / deposit_total / deposit_total * 10000 AS hhi",
         "top_three / deposit_total * 100 AS top3_share",
     )
+
+
+def margin_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the industry's asset-weighted margin moved from one quarter to the next.
+
+    Four effects, in percentage points, add up to `margin_change`. For the banks with a margin in
+    both quarters, at their earlier sizes, `yield_effect` is what they earned more and `cost_effect`
+    what they paid less. `mix_effect` comes from assets shifting between them, and
+    `turnover_effect` from the banks that have a margin in only one of the two quarters.
+    """
+    filings = current_filings(
+        read_table(spark, data_dir, "financials"), "quarter_no", "asset", "nim", "asset_yield"
+    )
+    before = BANK_SERIES.earlier("struct(asset, nim, asset_yield)")
+
+    def weighted(value: str, weight: str) -> str:
+        return f"sum(({value}) * {weight}) / sum(DOUBLE({weight}))"
+
+    quarters = (
+        filings.where("nim IS NOT NULL")
+        .selectExpr("*", f"{before} AS before")
+        .groupBy("report_date", "quarter_no")
+        .agg(
+            *named(
+                margin=weighted("nim", "asset"),
+                stayers_before=weighted("before.nim", "before.asset"),
+                stayers_repriced=weighted("nim", "before.asset"),
+                stayers_now=weighted("nim", "IF(before IS NULL, NULL, asset)"),
+                yield_effect=weighted("asset_yield - before.asset_yield", "before.asset"),
+            )
+        )
+    )
+    # One row per quarter is left, so the calendar bounds this window.
+    change = "margin - lag(margin) OVER (ORDER BY quarter_no)"
+    return (
+        quarters.selectExpr("*", f"{change} AS margin_change")
+        .where("stayers_now IS NOT NULL")
+        .selectExpr(
+            "report_date",
+            "margin",
+            "margin_change",
+            "yield_effect",
+            "stayers_repriced - stayers_before - yield_effect AS cost_effect",
+            "stayers_now - stayers_repriced AS mix_effect",
+            "margin_change - (stayers_now - stayers_before) AS turnover_effect",
+        )
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from filinglake.functions.dates import quarter_label
-from filinglake.functions.expressions import aliased, literal, named
+from filinglake.functions.expressions import literal, named
 from filinglake.plans.panel import PEERS, current_filings, deliveries
 from filinglake.sinks.tables import ensure_database, write_table
 from filinglake.sources.tables import read_table
@@ -80,8 +80,9 @@ def approx_heavy_refilers(spark: SparkSession, data_dir: str, share: float = 0.0
         .groupBy("merge_group")
         .agg(*named(row_count="count(*)", sketch=f"approx_top_k_accumulate(cert, {tracked})"))
     )
-    merged = partial.selectExpr(
-        *aliased(total_rows="sum(row_count)", sketch=f"approx_top_k_combine(sketch, {tracked})")
+    # All rows share one key. Unlike a global aggregate, that gives no row for an empty table.
+    merged = partial.groupBy(*named(everything="merge_group >= 0")).agg(
+        *named(total_rows="sum(row_count)", sketch=f"approx_top_k_combine(sketch, {tracked})")
     )
     heaviest = f"approx_top_k_estimate(sketch, {int(2 / share)})"
     return merged.selectExpr(f"inline({heaviest}) AS (cert, approx_rows)", "total_rows").where(

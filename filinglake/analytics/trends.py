@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filinglake.functions.banking import funding_cost, net_interest_income
 from filinglake.functions.expressions import aliased, named
-from filinglake.functions.numbers import percent_change, safe_divide
+from filinglake.functions.numbers import percent_change
+from filinglake.functions.registry import register_sql_functions
 from filinglake.plans.panel import BANK_SERIES, current_filings, latest_filings, single_quarter
 from filinglake.plans.silver import FILING_KEY
 from filinglake.sources.tables import read_table
@@ -14,14 +15,18 @@ HORIZONS = {"qoq": 1, "yoy": 4}
 
 
 def balance_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each filing's liquidity and cost ratios, null where a division has no answer."""
+    """Each filing's liquidity and cost ratios, null where a division has no answer.
+
+    They are divided by the SQL function `safe_divide`, which stays available in the session.
+    """
+    register_sql_functions(spark, "safe_divide")
     bronze = read_table(spark, data_dir, "financials")
     return latest_filings(bronze, "asset", "dep", "lnlsnet", "intinc", "eintexp").selectExpr(
         *FILING_KEY,
         *aliased(
-            loans_to_deposits=safe_divide("lnlsnet", "dep"),
-            deposits_to_assets=safe_divide("dep", "asset"),
-            interest_cost_share=safe_divide("eintexp", "intinc"),
+            loans_to_deposits="safe_divide(lnlsnet, dep)",
+            deposits_to_assets="safe_divide(dep, asset)",
+            interest_cost_share="safe_divide(eintexp, intinc)",
             funding_cost=funding_cost("eintexp", "dep", "report_date"),
         ),
     )

@@ -3,11 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from filinglake.datasets import MEASURES
+from filinglake.functions.banking import annualize
 from filinglake.functions.dates import compact_date, is_quarter_end_text, quarter_end
 from filinglake.functions.expressions import aliased, listed, named, stacked
 from filinglake.functions.numbers import finite, safe_divide
+from filinglake.operators.latest import keep_earliest
 from filinglake.operators.unions import labelled_union
-from filinglake.plans.panel import BANK_SERIES, current_filings, deliveries, quarterly
+from filinglake.plans.banks import fail_dates, mergers
+from filinglake.plans.panel import (
+    BANK_SERIES,
+    current_filings,
+    deliveries,
+    quarterly,
+    single_quarter,
+)
 from filinglake.plans.silver import FILING_KEY, SILVER_MEASURES, silver_filings
 from filinglake.plans.staging import staged_filings
 from filinglake.sources.tables import read_table, spread
@@ -15,6 +24,10 @@ from filinglake.sources.tables import read_table, spread
 RELATIVE_TOLERANCE = 1e-9
 PUBLISHED_MEASURES = ("asset", "dep", "lnlsnet", "intinc", "netinc")
 
+# The reported return is on average assets, so it may differ by this many points from the return
+# on closing assets.
+MAX_RETURN_GAP = 0.5
+
 
 def variant_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per report date, whether silver from the wide table agrees with silver from documents."""
@@ -101,10 +114,9 @@ def summary_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of quarters that a bank skipped, across which its changes silently reach."""
-    bronze = quarterly(read_table(spark, data_dir, "financials"))
-    filed = deliveries(bronze, "quarter_no").selectExpr("cert", "quarter_no").distinct()
     return (
-        filed.selectExpr("*", f"{BANK_SERIES.over('lag(quarter_no)')} AS previous")
+        _filed_quarters(spark, data_dir)
+        .selectExpr("*", f"{BANK_SERIES.over('lag(quarter_no)')} AS previous")
         .where("quarter_no - previous > 1")
         .selectExpr(
             "cert",
@@ -115,3 +127,50 @@ def filing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
             ),
         )
     )
+
+
+def filing_contradictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filings whose figures cannot all be right, once for each `contradiction` in them."""
+    figures = ("asset", "dep", "lnlsnet", "intinc", "eintexp", "netinc", "roa")
+    implied_roa = annualize("netinc / asset * 100", "report_date")
+    contradictions = {
+        "deposits_exceed_assets": "asset > 0 AND dep > asset",
+        "loans_exceed_assets": "asset > 0 AND lnlsnet > asset",
+        "interest_income_fell_within_year": f"{single_quarter('intinc')} < 0",
+        "interest_expense_fell_within_year": f"{single_quarter('eintexp')} < 0",
+        "return_does_not_match_income": (
+            f"IF(asset > 0, abs(roa - {implied_roa}) > {MAX_RETURN_GAP}, false)"
+        ),
+    }
+    tests = stacked({name: [name] for name in contradictions}, ("contradiction", "found"))
+    return (
+        current_filings(read_table(spark, data_dir, "financials"), "quarter_no", *figures)
+        .selectExpr(*FILING_KEY, *aliased(**contradictions))
+        .selectExpr(*FILING_KEY, tests)
+        .where("found")
+        .drop("found")
+    )
+
+
+def filings_after_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Banks that filed for quarters after they failed or merged away, which inflates the totals."""
+    failed = fail_dates(read_table(spark, data_dir, "bank_failures"))
+    merged = mergers(read_table(spark, data_dir, "bank_history"))
+    endings = {
+        "failure": failed.selectExpr("cert", "fail_date AS closed_on"),
+        "merger": merged.selectExpr("cert", "merged_on AS closed_on"),
+    }
+    closures = labelled_union(endings, "closed_by").where("closed_on IS NOT NULL")
+    return (
+        _filed_quarters(spark, data_dir)
+        .join(keep_earliest(closures, ["cert"], ["closed_on"]), "cert")
+        .where("report_date > closed_on")
+        .groupBy("cert", "closed_by", "closed_on")
+        .agg(*named(later_filings="count(*)", last_report_date="max(report_date)"))
+    )
+
+
+def _filed_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The banks and quarters that have a filing, whatever it says."""
+    rows = deliveries(quarterly(read_table(spark, data_dir, "financials")), "quarter_no")
+    return rows.selectExpr(*FILING_KEY, "quarter_no").distinct()

@@ -7,10 +7,12 @@ from filinglake.plans.duckdb_sql import (
     CURRENT_FILINGS,
     DELIVERIES,
     DOCUMENTS,
+    FAIL_DATES,
     IS_QUARTER_END,
     LANDED_RECORDS,
     LATEST_FILINGS,
     MEASURES,
+    MERGERS,
     PAGES,
     RECORD,
     STAGED_FILINGS,
@@ -119,17 +121,18 @@ RESTATEMENT_IMPACT_SQL = f"""
     FROM numbered a JOIN numbered z USING (cert, report_date)
     WHERE a.n = 1 AND z.n = z.total GROUP BY report_date"""
 
-_SAME_FIGURES = " AND ".join(
-    [
-        *(f"w.{n} IS NOT DISTINCT FROM d.{n}" for n in ("total_assets", "total_deposits", "net_loans")),
-        *(
-            f"coalesce(abs(w.{n} - d.{n}) <= 1e-9 * greatest(abs(w.{n}), abs(d.{n})),"
-            f" w.{n} IS NULL AND d.{n} IS NULL)"
-            for n in """interest_income interest_expense net_income nonperforming_assets
-                        tier1_capital_ratio roa roe""".split()
-        ),
-    ]
-)
+
+def _close(name: str) -> str:
+    return f"""coalesce(abs(w.{name} - d.{name}) <= 1e-9 * greatest(abs(w.{name}), abs(d.{name})),
+        w.{name} IS NULL AND d.{name} IS NULL)"""
+
+
+_SAME_FIGURES = f"""w.total_assets IS NOT DISTINCT FROM d.total_assets
+    AND w.total_deposits IS NOT DISTINCT FROM d.total_deposits
+    AND w.net_loans IS NOT DISTINCT FROM d.net_loans
+    AND {_close("interest_income")} AND {_close("interest_expense")} AND {_close("net_income")}
+    AND {_close("nonperforming_assets")} AND {_close("tier1_capital_ratio")}
+    AND {_close("roa")} AND {_close("roe")}"""
 
 SILVER_AGREEMENT_SQL = f"""
     SELECT report_date,
@@ -178,3 +181,29 @@ FILLED_VALUES_SQL = " UNION ALL ".join(
               ON COLUMNS(*) INTO NAME column_name VALUE filled_count)"""
     for table in RAW_TABLE_SCHEMAS
 )
+
+CONTRADICTIONS_SQL = f"""
+    WITH filings AS {CURRENT_FILINGS},
+    steps AS (
+        SELECT f.*, CASE WHEN quarter(f.report_date) = 1 THEN 0 ELSE p.intinc END AS earned_before,
+            CASE WHEN quarter(f.report_date) = 1 THEN 0 ELSE p.eintexp END AS paid_before
+        FROM filings f LEFT JOIN filings p ON p.cert = f.cert AND p.quarter_no = f.quarter_no - 1)
+    SELECT cert, report_date, 'deposits_exceed_assets' AS contradiction
+        FROM steps WHERE asset > 0 AND dep > asset
+    UNION ALL SELECT cert, report_date, 'loans_exceed_assets'
+        FROM steps WHERE asset > 0 AND lnlsnet > asset
+    UNION ALL SELECT cert, report_date, 'interest_income_fell_within_year'
+        FROM steps WHERE intinc < earned_before
+    UNION ALL SELECT cert, report_date, 'interest_expense_fell_within_year'
+        FROM steps WHERE eintexp < paid_before
+    UNION ALL SELECT cert, report_date, 'return_does_not_match_income' FROM steps
+        WHERE asset > 0 AND abs(roa - netinc / asset * 100 * (4 / quarter(report_date))) > 0.5"""
+
+FILINGS_AFTER_CLOSURE_SQL = f"""
+    WITH closures AS (
+        SELECT cert, least(fail_date, merged_on) AS closed_on,
+            CASE WHEN fail_date = closed_on THEN 'failure' ELSE 'merger' END AS closed_by
+        FROM {FAIL_DATES} FULL JOIN {MERGERS} USING (cert))
+    SELECT cert, closed_by, closed_on, count(*) AS later_filings,
+        max(report_date) AS last_report_date
+    FROM {CURRENT_FILINGS} JOIN closures USING (cert) WHERE report_date > closed_on GROUP BY ALL"""

@@ -13,7 +13,7 @@ from filinglake.sinks.tables import ensure_database, write_table
 from filinglake.sources.landing import file_elements
 from filinglake.sources.responses import fetch_outcomes, recorded_responses
 from filinglake.sources.tables import read_table, spread
-from filinglake.workspace import materialize
+from filinglake.workspace import materialize, run_together
 
 STAGED_NUMBERS = sorted(["CERT", *(raw.upper() for raw in SILVER_MEASURES.values())])
 
@@ -44,12 +44,18 @@ def landing_file_validation(
             ),
         )
     )
-    write_table(
-        files.join(checked.where("record_count IS NULL"), "file_id", "left_semi"),
-        f"{ensure_database(spark, database)}.quarantined_files",
+    invalid = files.join(checked.where("record_count IS NULL"), "file_id", "left_semi")
+    quarantine = f"{ensure_database(spark, database)}.quarantined_files"
+    repeated = (
+        checked.groupBy("dataset", "digest")
+        .agg(*named(original="min(file_id)", copies="count(*)"))
+        .where("copies > 1")
     )
-    originals = checked.groupBy("dataset", "digest").agg(*named(original="min(file_id)"))
-    return checked.join(originals, ["dataset", "digest"]).selectExpr(
+    # Once stored, the repeats are a plain join side, for which Spark can split a huge group.
+    _, originals = run_together(
+        spark, lambda: write_table(invalid, quarantine), lambda: materialize(repeated)
+    )
+    return checked.join(originals, ["dataset", "digest"], "left").selectExpr(
         "file_id",
         "dataset",
         "layout",

@@ -1,4 +1,7 @@
-"""Keeping stored tables current without rebuilding them. Every job here can safely run twice."""
+"""Keeping stored tables current without rebuilding them. Every job here can safely run twice.
+
+See `filinglake.sinks.merge` for what `journal` protects against.
+"""
 
 import datetime
 
@@ -28,14 +31,14 @@ def start_silver(bronze: DataFrame, table: str) -> DataFrame:
     return write_table(standing_filings(bronze), table, ["report_date"])
 
 
-def merge_silver(delivery: DataFrame, table: str) -> None:
+def merge_silver(delivery: DataFrame, table: str, journal: bool = True) -> None:
     """Merge new, restated and late bronze rows into a silver table, creating it if it is absent.
 
     An older row never replaces a newer one, and only dates that change are rewritten.
     """
     rows = typed_filings(delivery)
     ensure_table(delivery.sparkSession, table, dict(rows.dtypes), ["report_date"])
-    upsert_latest(rows, table, FILING_KEY, ARRIVAL_ORDER)
+    upsert_latest(rows, table, FILING_KEY, ARRIVAL_ORDER, journal)
 
 
 def read_silver(spark: SparkSession, table: str) -> DataFrame:
@@ -91,14 +94,14 @@ def gold_repairs(gold: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def repair_gold(changes: DataFrame, table: str) -> DataFrame:
+def repair_gold(changes: DataFrame, table: str, journal: bool = True) -> DataFrame:
     """Apply silver rows that are new or restated to a gold table, and return the rows written.
 
     Those rows stay in `<table>_last_repair` until the next repair.
     """
     gold = settled_table(changes.sparkSession, table)
     repairs = write_table(gold_repairs(gold, changes), f"{table}_last_repair")
-    upsert(repairs.drop("change_type"), table, FILING_KEY)
+    upsert(repairs.drop("change_type"), table, FILING_KEY, journal)
     return repairs
 
 

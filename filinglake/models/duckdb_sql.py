@@ -1,6 +1,6 @@
-"""The models that have a closed form, in DuckDB's SQL over the raw tables."""
+"""What is exact in the models' results, in DuckDB's SQL over the raw tables."""
 
-from filinglake.plans.duckdb_sql import CURRENT_FILINGS
+from filinglake.plans.duckdb_sql import CURRENT_FILINGS, FAIL_DATES
 
 FUNDING_SENSITIVITY_SQL = f"""
     SELECT cert, count(*) AS quarters,
@@ -13,3 +13,23 @@ FUNDING_SENSITIVITY_SQL = f"""
             avg(paid) OVER (PARTITION BY report_date) AS industry
         FROM {CURRENT_FILINGS} WHERE dep > 0 AND eintexp IS NOT NULL)
     GROUP BY cert HAVING count(*) >= 8"""
+
+FAILURE_OUTCOMES_SQL = f"""
+    SELECT cert, report_date, coalesce(fail_date - report_date <= 365, false) AS fails, nperfv
+    FROM {CURRENT_FILINGS} LEFT JOIN {FAIL_DATES} USING (cert)
+    WHERE year(report_date) >= 2022 AND coalesce(report_date < fail_date, true)"""
+
+NEXT_MARGINS_SQL = f"""
+    WITH filings AS {CURRENT_FILINGS}
+    SELECT f.cert, f.report_date, f.nim, n.nim AS next_nim
+    FROM filings f LEFT JOIN filings n ON n.cert = f.cert AND n.quarter_no = f.quarter_no + 1
+    WHERE year(f.report_date) >= 2023 AND f.nim IS NOT NULL"""
+
+REPORTED_RATIOS_SQL = f"""
+    SELECT cert, report_date, rbc1rwaj AS reported_ratio, rbc1rwaj IS NULL AS imputed
+    FROM {CURRENT_FILINGS}"""
+
+BANK_TRAITS_SQL = f"""
+    SELECT cert, median(lnlsnet / asset) AS loan_share, median(dep / asset) AS deposit_share,
+        median(nim) AS margin
+    FROM {CURRENT_FILINGS} WHERE nim + lnlsnet + dep IS NOT NULL GROUP BY cert"""

@@ -5,7 +5,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 
 from filinglake.functions.expressions import aliased
-from filinglake.functions.numbers import clamp
+from filinglake.functions.numbers import clamp, percent_change
 from filinglake.models.linear import weighted_sum, with_features
 from filinglake.plans.banks import fail_dates
 from filinglake.plans.panel import BANK_SERIES, current_filings
@@ -16,16 +16,14 @@ from filinglake.workspace import materialize_measured, new_folder
 
 HORIZON_DAYS = 365
 
-# Each level is measured from that of an ordinary bank, so a missing figure counts as ordinary.
+# Levels are measured from those of an ordinary bank and trends from the bank's own last two
+# years, so a figure that is missing, and hence zero, counts as unremarkable.
 RISK_FEATURES = {
-    "bad_loans": f"{clamp('nperfv', 0, 10)} - 0.6D",
-    "log_bad_loans": f"log(({clamp('nperfv', 0, 50)} + 0.4D))",
+    "bad_loans": f"log({clamp('nperfv', 0, 50)} + 0.4D)",
     "return": f"{clamp('roa', -5, 5)} - 1",
-    "capital": f"{clamp('rbc1rwaj', 0, 30)} - 14",
-    "equity": f"{clamp('equity_share', 0, 25)} - 10",
-    "bad_loans_rise": clamp("bad_loans_rise", 0, 5),
-    "return_fall": clamp("return_fall", 0, 5),
-    "capital_fall": clamp("capital_fall", 0, 10),
+    "bad_loans_trend": clamp("log(nperfv + 0.1D) - log(usual_nperfv + 0.1D)", -2, 2),
+    "return_trend": clamp("roa - usual_roa", -3, 3),
+    "capital_trend": clamp(percent_change("rbc1rwaj", "peak_rbc1rwaj"), -60, 0),
 }
 
 
@@ -64,8 +62,8 @@ def failure_risk_model(
 
 
 def _labelled_filings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Filings of banks that had not failed yet, with their last two years' trend and outcome."""
-    levels = ("nperfv", "roa", "rbc1rwaj", "equity_share")
+    """Filings of banks that had not failed yet, with their recent past and their outcome."""
+    levels = ("nperfv", "roa", "rbc1rwaj")
     return (
         current_filings(read_table(spark, data_dir, "financials"), "quarter_no", *levels)
         .join(fail_dates(read_table(spark, data_dir, "bank_failures")), "cert", "left")
@@ -74,9 +72,9 @@ def _labelled_filings(spark: SparkSession, data_dir: str) -> DataFrame:
             *FILING_KEY,
             *levels,
             *aliased(
-                bad_loans_rise=f"nperfv - {BANK_SERIES.trailing('min(nperfv)', 8)}",
-                return_fall=f"{BANK_SERIES.trailing('max(roa)', 8)} - roa",
-                capital_fall=f"{BANK_SERIES.trailing('max(rbc1rwaj)', 8)} - rbc1rwaj",
+                usual_nperfv=BANK_SERIES.trailing("avg(nperfv)", 8),
+                usual_roa=BANK_SERIES.trailing("avg(roa)", 8),
+                peak_rbc1rwaj=BANK_SERIES.trailing("max(rbc1rwaj)", 8),
                 fails=f"(datediff(fail_date, report_date) <= {HORIZON_DAYS}) IS TRUE",
             ),
         )

@@ -36,7 +36,7 @@ def exact_quantiles(
     for each, and reduces every stretch between brackets to its size and its two ends.
 
     Pass `bounded_groups` if the number of groups has a known small bound: the brackets are then
-    broadcast, and the rows are not shuffled at all.
+    broadcast straight away, instead of being stored to find out their size.
     """
     values = rows.selectExpr(*group, f"CAST({value} AS DOUBLE) AS _value").where(
         "_value IS NOT NULL"
@@ -44,11 +44,12 @@ def exact_quantiles(
     margin = 2 / SKETCH_ACCURACY
     edges = [fraction + side for fraction in fractions.values() for side in (-margin, margin)]
     brackets = values.groupBy(*group).agg(*named(_edges=_sketched("_value", edges)))
+    brackets = F.broadcast(brackets) if bounded_groups else materialize(brackets)
     starts = range(0, len(edges), 2)
     bracketed = " OR ".join(f"_value BETWEEN _edges[{i}] AND _edges[{i + 1}]" for i in starts)
     stretch = " + ".join(f"CAST(_value > _edges[{i + 1}] AS INT)" for i in starts)
     cells = (
-        values.join(F.broadcast(brackets) if bounded_groups else brackets, list(group))
+        values.join(brackets, list(group))
         .groupBy(*group, *named(_stretch=stretch, _exact=f"IF({bracketed}, _value, NULL)"))
         .agg(*named(_rows="count(*)", _low="min(_value)", _high="max(_value)"))
         .selectExpr(

@@ -50,7 +50,7 @@ def with_found_fields(declared: Mapping[str, str], found: Iterable[str]) -> dict
 def stamp_batch(
     rows: DataFrame, source: str | None = None, at: str = "current_timestamp()", prefix: str = ""
 ) -> DataFrame:
-    """Add the load time `at` and, given a `source` tag, that tag and a batch id made of the time."""
+    """Add the load time `at` and, given a `source` tag, that tag and the time's batch id."""
     stamps = {"ingested_at": at}
     if source is not None:
         stamps |= {"source": literal(source), "batch_id": batch_label(at)}

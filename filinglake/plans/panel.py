@@ -16,6 +16,7 @@ from filinglake.plans.silver import ARRIVAL_ORDER, FILING_KEY, clean_measure
 
 DERIVED = {
     "nim": banking.net_interest_margin("intinc", "eintexp", "asset", "report_date"),
+    "asset_yield": banking.annualize("IF(asset > 0, intinc / asset * 100, NULL)", "report_date"),
     "funding_cost": banking.funding_cost("eintexp", "dep", "report_date"),
     "equity_share": banking.equity_share("roa", "roe"),
     "loan_share": "IF(asset > 0, lnlsnet / asset, NULL)",

@@ -1,9 +1,11 @@
-"""Merging deliveries into stored tables.
+"""Merging deliveries into stored tables. Run one merge per table at a time.
 
-Parquet has no update, so a merge rewrites the partitions that a delivery changes. Replacing a
+Parquet has no update, so a merge rewrites the partitions that a delivery touches. Replacing a
 partition is not atomic, and its old rows may exist nowhere else. The merged rows therefore go
-to the side table `<table>_pending` first. If a merge stops while they are being copied over, the
-next one finishes the copy before it does anything else. Run one merge per table at a time.
+to a journal first, the side table `<table>_pending`. If a merge stops while they are being copied
+over, the next one finishes the copy before it does anything else.
+
+A caller that can rebuild the table after a crash may pass `journal=False` and save that copy.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -27,18 +29,19 @@ STORED = "_stored"
 
 def settled_table(spark: SparkSession, table: str) -> DataFrame:
     """A table's rows, after finishing any merge into it that was interrupted."""
-    if table_property(spark, _pending(table), "complete"):
-        overwrite_partitions(spark.table(_pending(table)), table, _partition_columns(spark, table))
-        set_properties(spark, _pending(table), {"complete": ""})
+    if table_property(spark, _journal(table), "complete"):
+        overwrite_partitions(spark.table(_journal(table)), table, _partition_columns(spark, table))
+        set_properties(spark, _journal(table), {"complete": ""})
     return read_fresh(spark, table)
 
 
-def merge_into(delivery: DataFrame, table: str, resolve: Callable[[DataFrame], DataFrame]) -> None:
+def merge_into(
+    delivery: DataFrame, table: str, resolve: Callable[[DataFrame], DataFrame], journal: bool = True
+) -> None:
     """Merge a delivery that has the table's columns. The table has at most one partition column.
 
     `resolve` gets the delivered rows together with the stored rows of the same partitions, told
-    apart by the column `STORED`, and returns the rows to keep. A partition in which only stored
-    rows are kept is not rewritten.
+    apart by the column `STORED`, and returns the rows to keep.
     """
     spark = delivery.sparkSession
     partition_by = _partition_columns(spark, table)
@@ -50,36 +53,49 @@ def merge_into(delivery: DataFrame, table: str, resolve: Callable[[DataFrame], D
     both = stored.selectExpr("*", f"true AS {STORED}").unionByName(
         delivery.selectExpr(*map(quoted, stored.columns), f"false AS {STORED}")
     )
-    changes = Observation()
-    partition = f"struct({listed(partition_by) or 'true'})"
-    merged = resolve(both).observe(
-        changes, *named(partitions=f"collect_set(IF({STORED}, NULL, {partition}))")
-    )
-    pending = write_table(merged.drop(STORED), _pending(table), properties={"complete": "true"})
-    if changed := changes.get["partitions"]:
-        overwrite_partitions(
-            pending.where(_in_partitions(partition_by, changed)), table, partition_by
-        )
-    spark.sql(f"DROP TABLE {_pending(table)}")
+    if journal:
+        _publish_through_journal(resolve(both), table, partition_by)
+    else:
+        overwrite_partitions(resolve(both).drop(STORED), table, partition_by)
 
 
 def upsert_latest(
-    delivery: DataFrame, table: str, keys: Sequence[str], order_by: Sequence[str]
+    delivery: DataFrame,
+    table: str,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    journal: bool = True,
 ) -> None:
     """Insert new keys, and replace a stored row by a delivered one that is later by `order_by`.
 
     Null keys match each other. The delivery may repeat keys, come out of order or come twice.
     The keys determine the partition.
     """
-    merge_into(delivery, table, lambda both: keep_latest(both, keys, [*order_by, STORED]))
+    merge_into(delivery, table, lambda both: keep_latest(both, keys, [*order_by, STORED]), journal)
 
 
-def upsert(delivery: DataFrame, table: str, keys: Sequence[str]) -> None:
+def upsert(delivery: DataFrame, table: str, keys: Sequence[str], journal: bool = True) -> None:
     """Insert new keys and replace the stored rows of the others. The delivery has each key once."""
-    merge_into(delivery, table, lambda both: keep_earliest(both, keys, [STORED]))
+    merge_into(delivery, table, lambda both: keep_earliest(both, keys, [STORED]), journal)
+
+
+def _publish_through_journal(merged: DataFrame, table: str, partition_by: Sequence[str]) -> None:
+    """Journal the merged rows, then copy over the partitions in which a delivered row was kept."""
+    changes = Observation()
+    partition = f"struct({listed(partition_by) or 'true'})"
+    changed = named(partitions=f"collect_set(IF({STORED}, NULL, {partition}))")
+    journalled = write_table(
+        merged.observe(changes, *changed).drop(STORED),
+        _journal(table),
+        properties={"complete": "true"},
+    )
+    if partitions := changes.get["partitions"]:
+        rows = journalled.where(_in_partitions(partition_by, partitions))
+        overwrite_partitions(rows, table, partition_by)
+    merged.sparkSession.sql(f"DROP TABLE {_journal(table)}")
 
 
-def _pending(table: str) -> str:
+def _journal(table: str) -> str:
     return f"{table}_pending"
 
 

@@ -17,8 +17,7 @@ def ensure_database(spark: SparkSession, database: str | None, location: str | N
     """
     if database is None:
         database, location = unique_name("filings"), location or new_folder(spark, "database")
-    placement = f"LOCATION {literal(location)}" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {placement}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {_location(location)}")
     return database
 
 
@@ -34,12 +33,19 @@ def ensure_layer(spark: SparkSession, database: str, layer: str) -> str:
 
 
 def ensure_table(
-    spark: SparkSession, table: str, columns: Mapping[str, str], partition_by: Sequence[str] = ()
+    spark: SparkSession,
+    table: str,
+    columns: Mapping[str, str],
+    partition_by: Sequence[str] = (),
+    location: str | None = None,
 ) -> None:
     """Create an empty table with `columns`, from name to type, unless it exists."""
     definitions = ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in columns.items())
     partitioning = f"PARTITIONED BY ({listed(partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({definitions}) USING parquet {partitioning}")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({definitions})"
+        f" USING parquet {partitioning} {_location(location)}"
+    )
 
 
 def add_missing_columns(spark: SparkSession, table: str, columns: Mapping[str, str]) -> None:
@@ -146,6 +152,10 @@ def _empty_like(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.range(0, numPartitions=1).selectExpr(*aliased(**nulls))
 
 
+def _location(path: str | None) -> str:
+    return f"LOCATION {literal(path)}" if path else ""
+
+
 def _comment(text: str | None) -> str:
     return f"COMMENT {literal(text)}" if text else ""
 

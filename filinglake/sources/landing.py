@@ -24,7 +24,7 @@ from filinglake.functions.documents import (
     strict_json,
     strict_json_array,
 )
-from filinglake.functions.expressions import aliased, evaluated_once, literal
+from filinglake.functions.expressions import aliased, evaluated_once, literal, named
 from filinglake.operators.records import (
     distinct_fields,
     records_to_table,
@@ -127,15 +127,15 @@ def scan_ndjson(
     The `declared` fields come first, with their types. Malformed files are logged as a warning.
     """
     records = line_records(read_text(spark, spark.read, folder, by_line=True))
-    shapes = materialize(records.selectExpr("path", f"{field_names('record')} AS names").distinct())
-    malformed = shapes.where("names IS NULL").selectExpr("path")
-    found = distinct_fields(shapes.join(malformed, "path", "left_anti"), "names")
-    rows = records_to_table(
-        with_lineage(records.join(malformed, "path", "left_anti"), listing),
-        with_found_fields(declared or {}, found),
-        keep=["source_file"],
+    shapes = records.selectExpr("path", f"{field_names('record')} AS names").distinct()
+    shapes = materialize(with_lineage(shapes, listing))
+    files = shapes.groupBy("path", "file_id", "source_file").agg(
+        *named(well_formed="bool_and(names IS NOT NULL)")
     )
-    return _reported(rows, with_lineage(malformed, listing))
+    sound = files.where("well_formed")
+    fields = with_found_fields(declared or {}, distinct_fields(shapes.join(sound, "path"), "names"))
+    rows = records_to_table(records.join(sound, "path"), fields, keep=["source_file"])
+    return _reported(rows, shapes.where("names IS NULL"))
 
 
 def scan_arrays(

@@ -112,9 +112,8 @@ class RecordedService(PagedService):
         return self.responses.groupBy(*FETCH).agg(*named(page_size="greatest(max(page_limit), 1)"))
 
     def send(self, requests: DataFrame) -> DataFrame:
-        asked = self.responses.join(requests, list(PAGE), "left_semi")
         recorded = (
-            top_per_group(asked, PAGE, "response_id", self.policy.tries)
+            top_per_group(self.responses, PAGE, "response_id", self.policy.tries)
             .groupBy(*PAGE)
             .agg(*named(recorded="sort_array(collect_list(struct(response_id, status, body)))"))
         )

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from filinglake.functions.documents import strict_json
-from filinglake.functions.expressions import aliased, evaluated_once, literal, named
+from filinglake.functions.expressions import aliased, evaluated_once, listed, literal, named
 from filinglake.operators.records import unwrap_records
 from filinglake.reporting import warn
 from filinglake.sources.tables import read_table, spread
@@ -21,6 +21,9 @@ from filinglake.workspace import materialize
 FETCH = ("run_id", "endpoint")
 PAGE = (*FETCH, "page_offset")
 
+# A *stretch* is the pages of a fetch that begin within the same 100,000 records.
+_STRETCH = "page_offset DIV 100000"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -99,33 +102,19 @@ def fetch_outcomes(responses: DataFrame) -> DataFrame:
 def read_feed(responses: DataFrame, endpoints: Iterable[str] | None = None) -> Feed:
     """The feed of the given endpoints, or of all. Failed fetches are logged as a warning.
 
-    A first pass reduces the log to a ledger with a row per fetch and a row per page that was
-    answered twice. The ledger is tiny next to the bodies, so that as a rule Spark broadcasts it
-    and the second pass unpacks the bodies where they are read.
+    A first pass reduces the log to a ledger that is tiny next to the bodies. Where Spark can
+    broadcast it, the second pass unpacks the bodies right where they are read. Where it cannot,
+    they are joined stretch by stretch, which spreads even a huge fetch over many tasks.
     """
     if endpoints is not None:
         responses = responses.where(f"endpoint IN ({', '.join(map(literal, endpoints))})")
-    ledger = materialize(
-        page_outcomes(responses)
-        .groupBy(*FETCH, *named(page_offset="IF(good_responses > 1, page_offset, NULL)"))
-        .agg(
-            *named(
-                failed_pages="count_if(used IS NULL)",
-                ended_at="max(ended_at)",
-                used_id="min(used.response_id)",
-            )
-        )
-    )
-    fetches = ledger.groupBy(*FETCH).agg(
-        *named(failed_pages="sum(failed_pages)", fetch_ended_at="max(ended_at)")
-    )
-    answered_twice = ledger.where("page_offset IS NOT NULL").selectExpr(*PAGE, "used_id")
+    ledger = materialize(_ledger(responses))
     page_elements = f"try_variant_get({strict_json('body')}, '$.data', 'array<variant>')"
     elements = (
         responses.where("status = 200")
-        .join(fetches.where("failed_pages = 0"), list(FETCH))
-        .join(answered_twice, list(PAGE), "left")
-        .where("used_id IS NULL OR used_id = response_id")
+        .selectExpr("*", f"{_STRETCH} AS stretch")
+        .join(ledger.where("failed_pages = 0"), [*FETCH, "stretch"])
+        .where("response_id = coalesce(first_answers[page_offset], response_id)")
         .selectExpr(
             "response_id",
             *PAGE,
@@ -133,6 +122,31 @@ def read_feed(responses: DataFrame, endpoints: Iterable[str] | None = None) -> F
             f"posexplode({page_elements}) AS (element_no, element)",
         )
     )
-    failed = fetches.where("failed_pages > 0").selectExpr(*FETCH, "failed_pages")
+    failed = ledger.where("failed_pages > 0 AND opens_fetch").selectExpr(*FETCH, "failed_pages")
     warn("Fetches that failed and were left out", failed)
     return Feed(elements, failed)
+
+
+def _ledger(responses: DataFrame) -> DataFrame:
+    """Per stretch, how its fetch went, and which reply counts for pages with several good ones."""
+    contested = "IF(good_responses > 1, struct(page_offset, used.response_id), NULL)"
+    whole_fetch = f"OVER (PARTITION BY {listed(FETCH)})"
+    return (
+        page_outcomes(responses)
+        .groupBy(*FETCH, *named(stretch=_STRETCH))
+        .agg(
+            *named(
+                failed="count_if(used IS NULL)",
+                ended_at="max(ended_at)",
+                first_answers=f"map_from_entries(collect_list({contested}))",
+            )
+        )
+        .selectExpr(
+            *FETCH,
+            "stretch",
+            "first_answers",
+            f"sum(failed) {whole_fetch} AS failed_pages",
+            f"max(ended_at) {whole_fetch} AS fetch_ended_at",
+            f"stretch = min(stretch) {whole_fetch} AS opens_fetch",
+        )
+    )

@@ -24,8 +24,8 @@ def read_fresh(spark: SparkSession, table: str) -> DataFrame:
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that is about to be parsed.
 
-    JSON compresses so well that one small file can be minutes of work. A scan that already has
-    a split for each core, as any large one does, is left as it is.
+    JSON compresses so well that one small file can be a lot of work. A scan whose splits keep
+    half of the cores busy, as those of any large one do, is left as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores / 2 else scan

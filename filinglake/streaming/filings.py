@@ -17,14 +17,19 @@ from filinglake.plans.panel import deliveries
 from filinglake.plans.silver import (
     ARRIVAL_ORDER,
     FILING_KEY,
-    SILVER_COLUMNS,
     SILVER_EXPECTATIONS,
     clean_measure,
+    standing_filings,
     typed_filings,
 )
 from filinglake.sinks.merge import upsert
-from filinglake.sinks.tables import ensure_table, overwrite_partitions
-from filinglake.streaming.runner import arriving_filings, stream_writer
+from filinglake.sinks.tables import (
+    ensure_table,
+    overwrite_partitions,
+    set_properties,
+    table_property,
+)
+from filinglake.streaming.runner import arriving_filings, start_stream
 from filinglake.workspace import materialize, run_together, staged
 
 POSITIONS_TABLE = "bank_positions"
@@ -41,6 +46,7 @@ MONITORED = {
 }
 
 _HAS_KEY = "cert IS NOT NULL AND report_date IS NOT NULL"
+_CURRENT_THROUGH = "filinglake.current_through"
 
 
 def refresh_on_arrival(
@@ -48,26 +54,38 @@ def refresh_on_arrival(
 ) -> StreamingQuery:
     """Append each delivery to bronze, merge it into silver and repair the gold rows it affects.
 
-    After every delivery, silver and gold equal a batch run over all that has arrived.
+    After every delivery, silver and gold equal a batch run over all that has arrived. Gold is
+    tagged with that delivery, and the tag is cleared while the next one is applied. Without it,
+    as on the first delivery or after a crash, both tables are rebuilt from bronze instead.
     """
     bronze, silver, gold = (f"{database}.{t}" for t in (BRONZE_TABLE, SILVER_TABLE, GOLD_TABLE))
     arrivals = arriving_filings(spark, inbox)
     ensure_table(spark, bronze, dict(arrivals.dtypes) | {"delivery_no": "bigint"}, ["delivery_no"])
-    gold_shape = bank_metrics(typed_filings(spark.table(bronze)).selectExpr(*SILVER_COLUMNS))
-    ensure_table(spark, gold, dict(gold_shape.dtypes), ["report_date"])
+    typed = typed_filings(spark.table(bronze))
+    for table, shape in {silver: typed, gold: bank_metrics(typed.drop("record_seq"))}.items():
+        ensure_table(spark, table, dict(shape.dtypes), ["report_date"])
 
     def refresh(delivery: DataFrame, delivery_no: int) -> None:
+        session = delivery.sparkSession
         numbered = delivery.selectExpr("*", f"{delivery_no}L AS delivery_no")
-        run_together(
-            delivery.sparkSession,
-            lambda: overwrite_partitions(numbered, bronze),
-            lambda: merge_silver(delivery, silver),
-        )
-        # Asking silver which of the delivered rows stand gives the same answer on a retry.
-        standing = delivery.sparkSession.table(silver).join(delivery, "record_seq", "left_semi")
-        repair_gold(standing, gold)
-
-    return stream_writer(arrivals, database, GOLD_TABLE, every).foreachBatch(refresh).start()
+        if table_property(session, gold, _CURRENT_THROUGH):
+            set_properties(session, gold, {_CURRENT_THROUGH: ""})
+            run_together(
+                session,
+                lambda: overwrite_partitions(numbered, bronze),
+                lambda: merge_silver(delivery, silver, journal=False),
+            )
+            standing = session.table(silver).join(delivery, "record_seq", "left_semi")
+            repair_gold(standing, gold, journal=False)
+        else:
+            overwrite_partitions(numbered, bronze)
+            # Bronze only grows, so every stored date is among those that are written here.
+            overwrite_partitions(standing_filings(session.table(bronze)), silver, ["report_date"])
+            rebuilt = bank_metrics(session.table(silver).drop("record_seq"))
+            overwrite_partitions(rebuilt, gold, ["report_date"])
+        set_properties(session, gold, {_CURRENT_THROUGH: str(delivery_no)})
+
+    return start_stream(arrivals, database, GOLD_TABLE, every, refresh)
 
 
 def track_positions(
@@ -107,12 +125,27 @@ def monitor_expectations(
 def pass_distinct_filings(
     spark: SparkSession, inbox: str, database: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append a filing to `distinct_filings` when its figures are first seen, and never again."""
-    # Adding zero turns a negative zero into the plain one, which the state store tells apart.
-    measures = {name: f"{clean_measure(name)} + 0" for name in MEASURES}
-    filings = arriving_filings(spark, inbox).selectExpr("repdte", "cert", *aliased(**measures))
-    writer = stream_writer(filings.dropDuplicates(), database, DISTINCT_FILINGS_TABLE, every)
-    return writer.toTable(f"{database}.{DISTINCT_FILINGS_TABLE}", format="parquet")
+    """Append a filing to `distinct_filings` when its figures are first seen, and never again.
+
+    `dropDuplicates` would send every copy of a filing to one task. An aggregation lets each task
+    drop its own copies first. It notes the first and the last batch that had the filing, which
+    are the same only when the filing is new.
+    """
+    table = f"{database}.{DISTINCT_FILINGS_TABLE}"
+    measures = aliased(**{name: clean_measure(name) for name in MEASURES})
+    filings = arriving_filings(spark, inbox).selectExpr("repdte", "cert", *measures)
+    ensure_table(spark, table, dict(filings.dtypes) | {"delivery_no": "bigint"}, ["delivery_no"])
+    seen = (
+        filings.selectExpr("*", "current_timestamp() AS batch_time")
+        .groupBy(*filings.columns)
+        .agg(*named(is_new="min(batch_time) = max(batch_time)"))
+    )
+
+    def append(delivered: DataFrame, delivery_no: int) -> None:
+        new = delivered.where("is_new").drop("is_new")
+        overwrite_partitions(new.selectExpr("*", f"{delivery_no}L AS delivery_no"), table)
+
+    return start_stream(seen, database, DISTINCT_FILINGS_TABLE, every, append)
 
 
 def raise_capital_alerts(
@@ -154,8 +187,9 @@ def _maintain(
     ensure_table(aggregate.sparkSession, table, columns, [partition] if partition else [])
 
     def merge(changed: DataFrame, _: int) -> None:
-        # A merge may read its delivery twice, and each read of this one would update the state.
-        with staged(changed) as delivery:
+        # The state is read once, into a copy. The copy is merged in the caller's session, since
+        # that of a stateful stream has adaptive execution, and so skew handling, turned off.
+        with staged(changed, aggregate.sparkSession) as delivery:
             upsert(delivery, table, keys)
 
-    return stream_writer(aggregate, database, name, every, "update").foreachBatch(merge).start()
+    return start_stream(aggregate, database, name, every, merge)

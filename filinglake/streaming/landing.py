@@ -7,7 +7,7 @@ The stream's checkpoint remembers which load each file belongs to, and every loa
 partition of its own, so a load that is repeated after a crash replaces itself.
 """
 
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -22,7 +22,12 @@ from filinglake.operators.records import (
     with_found_fields,
 )
 from filinglake.reporting import log
-from filinglake.sinks.tables import add_missing_columns, ensure_table, overwrite_partitions
+from filinglake.sinks.tables import (
+    add_missing_columns,
+    database_folder,
+    ensure_table,
+    overwrite_partitions,
+)
 from filinglake.sources.landing import (
     LINEAGE,
     file_elements,
@@ -32,7 +37,7 @@ from filinglake.sources.landing import (
     with_lineage,
 )
 from filinglake.sources.tables import read_fresh
-from filinglake.streaming.runner import file_reader, stream_writer
+from filinglake.streaming.runner import file_reader, start_stream
 from filinglake.workspace import cached, ensure_folder, run_together
 
 LOAD_LOG_TABLE = "load_log"
@@ -84,7 +89,8 @@ def document_table(database: str, dataset: str) -> str:
 def ensure_document_table(spark: SparkSession, database: str, dataset: str) -> str:
     """Create a dataset's document table if it is absent, and return its name."""
     table = document_table(database, dataset)
-    ensure_table(spark, table, DOCUMENT_COLUMNS, ["load_no"])
+    folder = f"{_documents_folder(spark, database)}/dataset={plain_name(dataset)}"
+    ensure_table(spark, table, DOCUMENT_COLUMNS, ["load_no"], folder)
     return table
 
 
@@ -116,9 +122,9 @@ def load_documents(
             "*", *aliased(load_no=f"{load_no}L", elements=file_elements(layout, "text"))
         )
         with cached(parts), cached(_file_verdicts(parts)) as files:
-            _store_load(parts, files, database, strict)
+            _store_load(parts, files, database, load_no, strict)
 
-    return stream_writer(arrivals, database, "documents", every).foreachBatch(load).start()
+    return start_stream(arrivals, database, LOAD_LOG_TABLE, every, load)
 
 
 def audited_load_log(spark: SparkSession, database: str) -> DataFrame:
@@ -171,7 +177,7 @@ def load_ndjson_columns(
 
     folders = _ndjson_folders(f"{{{dataset},dataset={dataset}}}")
     lines = read_text(spark, file_reader(spark), root, by_line=True, below=folders)
-    return stream_writer(lines, database, dataset, every).foreachBatch(load).start()
+    return start_stream(lines, database, dataset, every, load)
 
 
 def _ndjson_folders(datasets: str) -> str:
@@ -188,8 +194,29 @@ def _file_verdicts(parts: DataFrame) -> DataFrame:
     )
 
 
-def _store_load(parts: DataFrame, files: DataFrame, database: str, strict: bool) -> None:
+def _store_load(
+    parts: DataFrame, files: DataFrame, database: str, load_no: int, strict: bool
+) -> None:
     """Write one load's documents and quarantine, and then the log rows that vouch for them."""
+    datasets, problems = _datasets_and_problems(files)
+    if not problems:
+        _store_documents(parts, database, datasets, load_no)
+    elif strict:
+        raise MalformedFileError(f"malformed files: {problems}")
+    else:
+        log.warning("Malformed files that were quarantined: %s", problems)
+        rejected = files.where("status = 'rejected'").selectExpr("path")
+        sound, held = (parts.join(rejected, "path", how) for how in ("left_anti", "left_semi"))
+        run_together(
+            parts.sparkSession,
+            lambda: _store_documents(sound, database, datasets, load_no),
+            lambda: _quarantine(held.drop("elements"), f"{database}.{QUARANTINE_TABLE}"),
+        )
+    overwrite_partitions(files.hint("rebalance"), f"{database}.{LOAD_LOG_TABLE}")
+
+
+def _datasets_and_problems(files: DataFrame) -> tuple[list[str], str]:
+    """The datasets of a load, and a description of its malformed files that is empty if none."""
     rejected_name = "IF(status = 'rejected', source_file, NULL)"
     datasets = (
         files.groupBy("dataset")
@@ -198,32 +225,35 @@ def _store_load(parts: DataFrame, files: DataFrame, database: str, strict: bool)
     )
     if len(datasets) > MAX_DATASETS:
         raise ValueError(f"over {MAX_DATASETS} datasets in one landing folder")
-    problems = "; ".join(
-        f"{found.rejected} of {found.dataset}, such as {found.example}"
-        for found in datasets
-        if found.rejected
+    problems = [f"{d.rejected} of {d.dataset}, such as {d.example}" for d in datasets if d.rejected]
+    return [d.dataset for d in datasets], "; ".join(problems)
+
+
+def _documents_folder(spark: SparkSession, database: str) -> str:
+    return f"{database_folder(spark, database)}/landed_documents"
+
+
+def _store_documents(
+    parts: DataFrame, database: str, datasets: Sequence[str], load_no: int
+) -> None:
+    """Fill all document tables in one pass, which works because they share a parent folder."""
+    if not datasets:
+        return
+    spark = parts.sparkSession
+    folders = ", ".join(f"{literal(name)}, '{plain_name(name)}'" for name in datasets)
+    documents = (
+        parts.selectExpr("*", "posexplode(elements) AS (position, raw_data)")
+        .selectExpr("*", "part_no + position AS element_no")
+        .selectExpr(f"map({folders})[dataset] AS dataset", *DOCUMENT_COLUMNS)
     )
-    if problems and strict:
-        raise MalformedFileError(f"malformed files: {problems}")
-
-    outputs = {}
-    if problems:
-        log.warning("Malformed files that were quarantined: %s", problems)
-        rejected = files.where("status = 'rejected'").selectExpr("path")
-        held_back = parts.join(rejected, "path", "left_semi").drop("elements")
-        outputs[f"{database}.{QUARANTINE_TABLE}"] = held_back
-        parts = parts.join(rejected, "path", "left_anti")
-    documents = parts.selectExpr("*", "posexplode(elements) AS (position, raw_data)").selectExpr(
-        "*", "part_no + position AS element_no"
+    documents.write.option("partitionOverwriteMode", "dynamic").parquet(
+        _documents_folder(spark, database), mode="overwrite", partitionBy=["dataset", "load_no"]
     )
-    for found in datasets:
-        of_dataset = documents.where(f"dataset = {literal(found.dataset)}")
-        outputs[document_table(database, found.dataset)] = of_dataset.selectExpr(*DOCUMENT_COLUMNS)
-    writes = [partial(_write_load, rows, table) for table, rows in outputs.items()]
-    run_together(parts.sparkSession, *writes)
-    _write_load(files, f"{database}.{LOAD_LOG_TABLE}")
+    for dataset in datasets:
+        table = ensure_document_table(spark, database, dataset)
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (load_no = {load_no})")
 
 
-def _write_load(rows: DataFrame, table: str) -> None:
-    ensure_table(rows.sparkSession, table, dict(rows.dtypes), ["load_no"])
-    overwrite_partitions(rows, table)
+def _quarantine(parts: DataFrame, table: str) -> None:
+    ensure_table(parts.sparkSession, table, dict(parts.dtypes), ["load_no"])
+    overwrite_partitions(parts.hint("rebalance"), table)

@@ -1,7 +1,11 @@
-"""What the streaming jobs share: how files are picked up and where progress is kept."""
+"""What the streaming jobs share: how files are picked up, and where progress and state are kept."""
+
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from filinglake.datasets import RAW_TABLE_SCHEMAS
 from filinglake.sinks.tables import database_folder
@@ -10,6 +14,18 @@ from filinglake.workspace import ensure_folder
 # A backlog is worked off in batches of about this size, each committed on its own.
 BYTES_PER_BATCH = 256 * 2**30
 
+STREAM_SETTINGS = {
+    # State never expires here, so it is kept on disk rather than on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Documents are read back whole, so taking them apart into columns would only cost time.
+    "spark.sql.variant.writeShredding.enabled": "false",
+}
+
+_starting = threading.Lock()
+
 
 def file_reader(spark: SparkSession) -> DataStreamReader:
     """A stream reader for which no file is too old. Spark's default skips those a week behind."""
@@ -23,10 +39,39 @@ def arriving_filings(spark: SparkSession, inbox: str) -> DataFrame:
     return reader.parquet(inbox, recursiveFileLookup=True)
 
 
-def stream_writer(
-    stream: DataFrame, database: str, job: str, every: str | None, output_mode: str = "append"
-) -> DataStreamWriter:
-    """A writer whose checkpoint lies in the database's folder, and so lasts as its tables do."""
-    checkpoint = f"{database_folder(stream.sparkSession, database)}/_checkpoints/{job}"
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+def start_stream(
+    stream: DataFrame,
+    database: str,
+    name: str,
+    every: str | None,
+    on_batch: Callable[[DataFrame, int], None],
+) -> StreamingQuery:
+    """Hand each batch's new or changed rows, and the batch's number, to `on_batch`.
+
+    The checkpoint `name` lies in the database's folder, and so lasts as long as the tables do.
+    """
+    spark = stream.sparkSession
+    checkpoint = f"{database_folder(spark, database)}/_checkpoints/{name}"
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(on_batch)
+    with _stream_defaults(spark):
+        return writer.start(checkpointLocation=checkpoint)
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in settings that the session leaves open, for as long as a stream takes to copy them."""
+    # Spark would look up the files of a batch with one task for each.
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    wanted = STREAM_SETTINGS | {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks
+    }
+    with _starting:
+        open_keys = [key for key in wanted if spark.conf.get(key, None) is None]
+        try:
+            for key in open_keys:
+                spark.conf.set(key, wanted[key])
+            yield
+        finally:
+            for key in open_keys:
+                spark.conf.unset(key)

@@ -75,9 +75,8 @@ def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame,
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """`materialize` for the length of a block, so that a long-running stream leaves no litter."""
-    spark = rows.sparkSession
+def staged(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """A stored copy of `rows` in the session `spark`, removed again at the end of the block."""
     path = new_folder(spark, "step")
     rows.write.parquet(path)
     try:

@@ -59,7 +59,8 @@ def arrow_table(name: str, rows: Iterable[Mapping], first_id: int = 1) -> pa.Tab
     columns = dict(column.split() for column in RAW_TABLE_SCHEMAS[name].split(","))
     schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in columns.items()})
     id_column = "" if name == "industry_summary" else schema.names[0]
-    filled = [{id_column: n, **DEFAULTS.get(name, {}), **row} for n, row in enumerate(rows, first_id)]
+    defaults = DEFAULTS.get(name, {})
+    filled = [{id_column: n, **defaults, **row} for n, row in enumerate(rows, first_id)]
     return pa.Table.from_pylist(filled, schema)
 
 

@@ -44,7 +44,7 @@ def assert_same_table(
 ) -> None:
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
-    for got, wanted in zip(_sorted_rows(actual, json_columns), _sorted_rows(expected, json_columns)):
+    for got, wanted in zip(*(_sorted_rows(table, json_columns) for table in (actual, expected))):
         assert got == wanted or all(_close(a, b, tolerance) for a, b in zip(got, wanted)), (
             f"{actual.column_names}\n   got {got}\nwanted {wanted}"
         )
@@ -61,7 +61,9 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 def _sorted_rows(table: pa.Table, json_columns: Sequence[str]) -> list[tuple]:
     columns = []
     for name, column in zip(table.column_names, table.columns):
-        values = (column.cast("int64") if pa.types.is_timestamp(column.type) else column).to_pylist()
+        if pa.types.is_timestamp(column.type):
+            column = column.cast("int64")
+        values = column.to_pylist()
         if name in json_columns:
             values = [json.dumps(json.loads(v, parse_int=float), sort_keys=True) for v in values]
         columns.append(values)

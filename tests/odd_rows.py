@@ -10,26 +10,36 @@ from tests.building import arrow_table, at, page, quarter_ends
 
 BAD_DATES = [None, "", "20231301", "20230229", "2023-03-31", "20231231\n", "00000331", "２０２３1231"]
 
-FINANCIALS = [
-    *({"cert": 70001, "repdte": text, "asset": n} for n, text in enumerate(BAD_DATES)),
-    *({"cert": None, "repdte": text, "asset": 5, "intinc": 2.0, "eintexp": 1.0}
-      for text in (None, "20241231", "20240229")),
-    *({"cert": 70002, "repdte": text, "asset": assets, "dep": 0, "intinc": 0.0, "eintexp": 1.0}
-      for text, assets in zip(quarter_ends(2022, 2023), (None, -1, 0, 99_999, 10**5, 10**6, 10**8))),
-    *({"cert": 70003, "repdte": "20230630", "asset": 10, "roa": roa, "rbc1rwaj": roa,
-       "ingested_at": at(time)}
-      for roa, time in [
-          (1.0, "2023-12-31T23:59:59.999999"),
-          (math.nan, "2024-01-01"),
-          (None, "2024-01-01"),
-          (-math.inf, "2024-01-01"),
-          (1.0, "2024-01-01"),
-          (0.0, "2022-12-31T12:00"),
-          (-0.0, "2022-12-31T12:00"),
-          (7.0, "2026-01-01"),
-      ]),
-    *({"cert": -4, "repdte": text, "asset": 200, "dep": 100, "eintexp": 0.0, "nperfv": 0.5}
-      for text in quarter_ends(2013, 2015)),
+BAND_EDGES = (None, -1, 0, 99_999, 10**5, 10**6, 10**8)
+
+# One filing's ratios and load times, with ties, non-finite values and times on a year's edge.
+RESTATEMENTS = [
+    (1.0, "2023-12-31T23:59:59.999999"),
+    (math.nan, "2024-01-01"),
+    (None, "2024-01-01"),
+    (-math.inf, "2024-01-01"),
+    (1.0, "2024-01-01"),
+    (0.0, "2022-12-31T12:00"),
+    (-0.0, "2022-12-31T12:00"),
+    (7.0, "2026-01-01"),
+]
+
+FINANCIALS = [{"cert": 70001, "repdte": text, "asset": n} for n, text in enumerate(BAD_DATES)]
+FINANCIALS += [
+    {"cert": None, "repdte": text, "asset": 5, "intinc": 2.0, "eintexp": 1.0}
+    for text in (None, "20241231", "20240229")
+]
+FINANCIALS += [
+    {"cert": 70002, "repdte": text, "asset": assets, "dep": 0, "intinc": 0.0, "eintexp": 1.0}
+    for text, assets in zip(quarter_ends(2022, 2023), BAND_EDGES)
+]
+FINANCIALS += [
+    {"cert": 70003, "repdte": "20230630", "roa": ratio, "rbc1rwaj": ratio, "ingested_at": at(time)}
+    for ratio, time in RESTATEMENTS
+]
+FINANCIALS += [
+    {"cert": -4, "repdte": text, "asset": 200, "dep": 300, "intinc": 50.0 - n, "eintexp": 0.0}
+    for n, text in enumerate(quarter_ends(2013, 2015))
 ]
 
 DOCUMENT_TEXTS = [
@@ -53,6 +63,8 @@ DOCUMENT_TEXTS = [
 ]
 
 FILING = {"CERT": 70001, "REPDTE": "20230331", "ASSET": 5}
+ODD_BANK = {"cert": 1, "CERT": "2", "ACTIVE": "1.5", "NAME": ' Å\t"b" ', "odd name?": [1]}
+ODD_ELEMENTS = [None, 3, [], {}, {"data": None}, ODD_BANK]
 
 RESPONSES = [
     {"run_id": 9001, "status": 429, "body": page(FILING)},
@@ -65,11 +77,10 @@ RESPONSES = [
     {"run_id": 9004, "body": '{"data": {"CERT": 1}}'},
     {"run_id": 9005, "body": page(total="4")},
     {"run_id": 9006, "body": page(*({"CERT": 70009, "REPDTE": d} for d in ("", "a/b=c", " 1 ")))},
-    *({"run_id": 9007, "endpoint": endpoint,
-       "body": page(None, 3, [], {}, {"data": None}, {"cert": 1, "CERT": "2", "ACTIVE": "1.5",
-                                                      "NAME": " Å\t\"b\" ", "odd name?": [1]},
-                    total=2.0)}
-      for endpoint in ("institutions", "summary", "unheard_of")),
+]
+RESPONSES += [
+    {"run_id": 9007, "endpoint": endpoint, "body": page(*ODD_ELEMENTS, total=2.0)}
+    for endpoint in ("institutions", "summary", "unheard_of")
 ]
 
 FILES = [

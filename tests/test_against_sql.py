@@ -42,6 +42,9 @@ STATEMENTS = {
     consistency.orphan_certs: audits_sql.ORPHAN_CERTS_SQL,
     consistency.summary_reconciliation: audits_sql.PUBLISHED_COVERAGE_SQL,
     consistency.filing_gaps: audits_sql.FILING_GAPS_SQL,
+    consistency.filing_contradictions: audits_sql.CONTRADICTIONS_SQL,
+    consistency.filings_after_closure: audits_sql.FILINGS_AFTER_CLOSURE_SQL,
+    industry.margin_change_attribution: analytics_sql.MARGIN_ATTRIBUTION_SQL,
     industry.quarter_label_totals: analytics_sql.QUARTER_TOTALS_SQL,
     industry.summary_as_known_at: analytics_sql.SUMMARY_AS_KNOWN_SQL,
     industry.largest_banks_per_quarter: analytics_sql.LARGEST_BANKS_SQL,

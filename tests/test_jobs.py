@@ -43,7 +43,8 @@ def test_a_medallion_run_goes_on_from_the_task_that_failed(spark, database, monk
     assert layers.run_medallion(feed(spark, 300), database) == ["silver", "gold"]
     assert tuples(layers.read_gold(spark, database), "total_assets") == [(200,)]
     stored = [describe_table(spark, f"{database}.{t}") for t in layers.LAYER_TABLES.values()]
-    assert [t["partition_columns"] for t in stored] == [["repdte"], ["report_date"], ["report_date"]]
+    partitioning = [table["partition_columns"] for table in stored]
+    assert partitioning == [["repdte"], ["report_date"], ["report_date"]]
 
 
 def test_declarative_refreshes_replace_the_tables_and_extend_the_log(spark, database):
@@ -93,14 +94,16 @@ def test_a_warehouse_build_fails_until_a_restatement_fills_the_gap(spark, databa
 
 
 def test_invalid_files_are_quarantined_unchanged(spark, database, tmp_path):
-    files = [{"dataset": "history", "layout": "array", "content": text} for text in ("[]", "[é\r\n")]
+    # The second file is made up to be malformed.
+    contents = ("[]", "[é\r\n")
+    files = [{"dataset": "history", "layout": "array", "content": text} for text in contents]
     landing_file_validation(spark, data_folder(tmp_path, landing_files=files), database)
     assert tuples(spark.table(f"{database}.quarantined_files"), "content") == [("[é\r\n",)]
 
 
 def test_merged_deliveries_equal_one_batch_in_any_order(spark, database):
     table = f"{database}.silver"
-    early = filings(spark, 1, "2024-01-01", (1, "20230331", 1), (None, "bad", 2), (2, "20230630", 3))
+    early = filings(spark, 1, "2024-01-01", (1, "20230331", 1), (None, "x", 2), (2, "20230630", 3))
     late = filings(spark, 9, "2024-02-01", (1, "20230331", None), (None, None, 4), (None, "", 5))
     for delivery in (late, early, early):
         incremental.merge_silver(delivery, table)

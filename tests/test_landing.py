@@ -1,4 +1,4 @@
-"""Landing, scanning and loading files. The contents are made up, and some are cut off on purpose."""
+"""Landing, scanning and loading files. Their contents are made up, some cut off on purpose."""
 
 import gzip
 import json
@@ -26,12 +26,14 @@ def elements(spark):
     record = "named_struct('data', named_struct('CERT', id, 'NAME', concat('é\"\\n', id)))"
     # The first task is left without rows, which must not give an empty file.
     numbers = spark.range(-12, 25, 1, 3).where("id >= 0")
-    return numbers.selectExpr("'institutions' AS dataset", f"to_variant_object({record}) AS element")
+    element = f"to_variant_object({record})"
+    return numbers.selectExpr("'institutions' AS dataset", f"{element} AS element")
 
 
 def test_ndjson_reads_back_as_it_was_landed(spark, root, elements):
     land_ndjson(elements, str(root), at("2025-03-04T05:06:07"))
-    assert list(root.glob("dataset=institutions/layout=ndjson/landing=institutions_20250304T050607*"))
+    (landing,) = root.glob("dataset=institutions/layout=ndjson/*")
+    assert landing.name.startswith("landing=institutions_20250304T050607")
     rows = scan_ndjson(spark, str(root), {"CERT": "bigint"}).rows
     assert tuples(rows, "cert", "name") == [(n, f'é"\n{n}') for n in range(25)]
 
@@ -69,8 +71,8 @@ def test_array_scan_skips_or_refuses_a_malformed_file(spark, root):
     )
     scan = scan_arrays(spark, str(root), listing=listing)
     lineage = (7, "as sent", "events", "2025-01-01 23:00:00")
-    found = tuples(scan.rows, "element_no", "file_id", "source_file", "dataset", "STRING(loaded_at)")
-    assert found == [(0, *lineage), (1, *lineage)]
+    columns = ("element_no", "file_id", "source_file", "dataset", "STRING(loaded_at)")
+    assert tuples(scan.rows, *columns) == [(0, *lineage), (1, *lineage)]
     assert tuples(scan.malformed_files) == [(None, "history/cut.json.gz")]
     with pytest.raises(SparkRuntimeException, match="cut.json.gz"):
         scan_arrays(spark, str(root), strict=True).rows.count()

@@ -56,7 +56,8 @@ def test_quarterly_windows_never_bridge_a_gap(spark):
 
 def test_as_of_join_takes_the_event_in_force_with_its_nulls(spark):
     rows = columns_frame(spark, key=[1, 1, 1, 2, None], day=[1, 5, 9, 5, 5])
-    events = columns_frame(spark, key=[1, 1, 1, None], since=[5, 7, 10, 1], tag=["a", None, "c", "d"])
+    tags = ["a", None, "c", "d"]
+    events = columns_frame(spark, key=[1, 1, 1, None], since=[5, 7, 10, 1], tag=tags)
     assert tuples(join_as_of(rows, events, "key", "day", "since")) == [
         (None, 5, None, None),
         (1, 1, None, None),

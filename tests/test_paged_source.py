@@ -67,7 +67,8 @@ def test_http_requests_carry_the_plan_and_errors_become_replies(spark, monkeypat
     request = plan.first().asDict() | {"page_offset": 2000, "page_limit": 1000}
     success = io.BytesIO("é".encode())
     success.status = 200
-    outcomes = [success, urllib.error.HTTPError("", 429, "", {}, io.BytesIO(b"slow")), TimeoutError()]
+    refusal = urllib.error.HTTPError("", 429, "", {}, io.BytesIO(b"slow"))
+    outcomes = [success, refusal, TimeoutError()]
     urls = []
 
     def urlopen(url, timeout):
@@ -111,11 +112,12 @@ def made_up_service():
 
 
 @pytest.mark.parametrize(("cap", "expected"), [(None, 25), (15, 15)])
-def test_extract_pages_to_the_end_or_the_cap_whatever_total_is_declared(spark, cap, expected, caplog):
+def test_extract_reaches_the_end_or_the_cap_whatever_the_total(spark, cap, expected, caplog):
     endpoints = ["failures", "financials", "history", "institutions", "summary"]
     fetches = plan_fetches(spark, endpoints, run_id=7, page_size=10)
     records = extract_records(made_up_service(), fetches, cap)
-    assert tuples(records, "endpoint", "record_offset", "INT(get_json_object(record, '$.CERT'))") == [
+    cert = "INT(get_json_object(record, '$.CERT'))"
+    assert tuples(records, "endpoint", "record_offset", cert) == [
         (endpoint, n, n) for endpoint in endpoints[1:4] for n in range(expected)
     ]
     assert "run_id=7, endpoint=failures" in caplog.text
@@ -125,7 +127,8 @@ def test_recorded_runs_add_up_in_a_data_folder(spark, tmp_path):
     for run_id in (1, 2):
         fetches = plan_fetches(spark, ["financials"], run_id)
         assert record_fetches(made_up_service(), fetches, str(tmp_path))
-    found = api_filtered_extract(spark, str(tmp_path), "financials", ["Cert", "active"], {"CERT": 3})
+    fields = ["Cert", "active"]
+    found = api_filtered_extract(spark, str(tmp_path), "financials", fields, {"CERT": 3})
     assert tuples(found, "cert", "active") == [(3, "1"), (3, "1")]
     assert found.select("response_id").distinct().count() == 2
 

@@ -67,7 +67,8 @@ def table(spark, database):
 
 def test_overwriting_partitions_spares_the_others(spark, table):
     overwrite_partitions(columns_frame(spark, p=[1], x=["z"]), table)
-    assert tuples(spark.table(table), "p", "k", "x") == [(None, 1, "d"), (1, None, "z"), (2, 1, "c")]
+    stored = tuples(spark.table(table), "p", "k", "x")
+    assert stored == [(None, 1, "d"), (1, None, "z"), (2, 1, "c")]
 
 
 def test_merging_takes_only_newer_rows_and_rewrites_only_what_changes(spark, table):

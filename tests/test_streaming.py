@@ -52,7 +52,7 @@ def filing(cert, repdte, loaded="2025-01-01", **figures):
     return {"cert": cert, "repdte": repdte, "ingested_at": at(loaded), **figures}
 
 
-def test_layers_equal_a_batch_run_after_each_delivery_even_across_a_crash(spark, inbox, monkeypatch):
+def test_layers_equal_a_batch_run_after_each_delivery_and_a_crash(spark, inbox, monkeypatch):
     def assert_current():
         arrived = inbox.everything()
         silver = read_silver(spark, f"{inbox.database}.silver_financials")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filinglake.functions.expressions import named
+from filinglake.functions.expressions import is_in, named
 from filinglake.functions.numbers import percent_change
 from filinglake.operators.as_of import join_as_of
 from filinglake.operators.chains import follow_chains
@@ -27,7 +27,7 @@ def bank_entries_and_exits(spark: SparkSession, data_dir: str) -> DataFrame:
     events = (
         dated_events(read_table(spark, data_dir, "bank_history"))
         .selectExpr("cert", "upper(trim(action)) AS action", "event_date", "event_id", "pstalp")
-        .where(f"action IN {LIFE_EVENTS}")
+        .where(is_in("action", LIFE_EVENTS))
     )
     return (
         keep_earliest(events, ["cert", "action"], ["event_date", "event_id"])

@@ -3,7 +3,6 @@
 import argparse
 import inspect
 import json
-import logging
 import time
 from collections.abc import Callable, Sequence
 from typing import Any
@@ -15,7 +14,6 @@ from filinglake.audits import consistency, feeds, filings, tables
 from filinglake.datasets import DATASET_FIELDS
 from filinglake.jobs import bronze, declarative, extracts, history, layers, warehouse
 from filinglake.models import anomalies, business_models, capital, failure_risk, margins
-from filinglake.reporting import log
 from filinglake.session import get_session
 from filinglake.sinks.tables import ensure_database
 from filinglake.sources.fetching import FetchPolicy, HttpFetcher
@@ -57,8 +55,6 @@ def folder_jobs() -> dict[str, Callable[..., DataFrame]]:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     arguments = _parser().parse_args(argv)
-    logging.basicConfig(format="%(levelname)s %(message)s")
-    log.setLevel(logging.INFO)
     if arguments.command is None:
         for name, job in folder_jobs().items():
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")

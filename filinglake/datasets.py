@@ -1,5 +1,7 @@
 """The datasets that the filings service publishes, and the raw tables that capture them."""
 
+from collections.abc import Iterable
+
 # The fields of each dataset as the service spells them, with the type each one is stored as.
 # Dates stay text in bronze, so that a bad one can still be looked at.
 DATASET_FIELDS = {
@@ -93,3 +95,11 @@ RAW_TABLE_SCHEMAS = {
         repdte string, asset bigint, dep bigint, intinc double, nonii double, netinc double,
         lnlsnet bigint""",
 }
+
+
+def field_types(dataset: str, fields: Iterable[str] | None = None) -> dict[str, str]:
+    """The given fields, named in any case, or else all of a dataset's. Undeclared ones are text."""
+    if fields is None:
+        return DATASET_FIELDS[dataset]
+    declared = DATASET_FIELDS.get(dataset, {})
+    return {field: declared.get(field, "string") for field in map(str.upper, fields)}

@@ -52,6 +52,12 @@ def literal(value: str | float | datetime.date | None) -> str:
     raise TypeError(f"no SQL literal for a value of type {type(value).__name__}")
 
 
+def is_in(value: str, options: Iterable[str | float | datetime.date]) -> str:
+    """Whether `value` is one of the options, of which there may be none."""
+    choices = ", ".join(map(literal, options))
+    return f"{value} IN ({choices})" if choices else "false"
+
+
 def aliased(**expressions: str) -> list[str]:
     """`expression AS name` for each keyword, for `selectExpr`."""
     return [f"{expression} AS {quoted(name)}" for name, expression in expressions.items()]

@@ -76,7 +76,7 @@ def ndjson_bronze_load(
     def load(dataset: str) -> DataFrame:
         # The second sweep picks up what other senders have landed while the first was loading.
         for _ in range(2):
-            load_ndjson_columns(spark, root, database, dataset).awaitTermination()
+            load_ndjson_columns(spark, root, database, dataset)
         return read_fresh(spark, f"{database}.{dataset}")
 
     tables = run_together(spark, *(partial(load, name) for name in NDJSON_DATASETS))
@@ -99,7 +99,7 @@ def document_bronze_load(
     land_arrays(feed.elements.selectExpr("endpoint AS dataset", "element"), root)
     # The second sweep picks up what other senders have staged while the first was loading.
     for _ in range(2):
-        load_documents(spark, root, database, strict=True).awaitTermination()
+        load_documents(spark, root, database, strict=True)
     tables = {name: read_fresh(spark, document_table(database, name)) for name in DATASET_FIELDS}
     documents = describe_documents(labelled_union(tables, "dataset"), "raw_data")
     return documents.selectExpr(

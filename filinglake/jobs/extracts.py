@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filinglake.datasets import DATASET_FIELDS
+from filinglake.datasets import field_types
 from filinglake.functions.dates import compact_date
 from filinglake.functions.documents import field_count, field_value, is_wrapped
 from filinglake.functions.expressions import aliased, literal
@@ -69,14 +69,10 @@ def extract_fields(
 
     Fields may be named in any case. One that the dataset does not declare is read as text.
     """
-    declared = DATASET_FIELDS.get(endpoint, {})
-    types = {name: declared.get(name.upper(), "string") for name in [*fields, *equal_to]}
     records = read_feed(responses, [endpoint]).records_of(endpoint)
-    for name, value in equal_to.items():
-        found = field_value("record", name.upper(), types[name])
-        records = records.where(f"{found} = {literal(value)}")
-    wanted = {name.upper(): types[name] for name in fields}
-    return records_to_table(records, wanted, keep=["response_id", "element_no"])
+    for (field, sql_type), value in zip(field_types(endpoint, equal_to).items(), equal_to.values()):
+        records = records.where(f"{field_value('record', field, sql_type)} = {literal(value)}")
+    return records_to_table(records, field_types(endpoint, fields), ["response_id", "element_no"])
 
 
 def api_paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,14 +31,15 @@ def start_silver(bronze: DataFrame, table: str) -> DataFrame:
     return write_table(standing_filings(bronze), table, ["report_date"])
 
 
-def merge_silver(delivery: DataFrame, table: str, journal: bool = True) -> None:
+def merge_silver(delivery: DataFrame, table: str, journal: bool = True) -> DataFrame:
     """Merge new, restated and late bronze rows into a silver table, creating it if it is absent.
 
-    An older row never replaces a newer one, and only dates that change are rewritten.
+    An older row never replaces a newer one, and other dates are left alone. Returns the stored
+    rows of the dates that the delivery has.
     """
     rows = typed_filings(delivery)
     ensure_table(delivery.sparkSession, table, dict(rows.dtypes), ["report_date"])
-    upsert_latest(rows, table, FILING_KEY, ARRIVAL_ORDER, journal)
+    return upsert_latest(rows, table, FILING_KEY, ARRIVAL_ORDER, journal)
 
 
 def read_silver(spark: SparkSession, table: str) -> DataFrame:

@@ -5,10 +5,11 @@ Each layer has a database of its own: `<database>_bronze`, `_silver` and `_gold`
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filinglake.functions.expressions import quoted
+from filinglake.functions.expressions import is_in, quoted, stacked
 from filinglake.jobs.layers import GOLD_TABLE
 from filinglake.operators.quality import check_not_null, null_rows
 from filinglake.operators.unions import labelled_union
@@ -17,11 +18,12 @@ from filinglake.plans.staging import (
     DOCUMENT_ORDER,
     STAGING_COLUMNS,
     document_element,
+    staged_filings,
     staging_query,
 )
 from filinglake.reporting import log, warn
 from filinglake.sinks.tables import ensure_database, ensure_layer, publish_view, write_table
-from filinglake.sources.tables import table_path
+from filinglake.sources.tables import read_table, spread, table_path
 from filinglake.streaming.landing import LOADED_ORDER, ensure_document_table, load_documents
 from filinglake.workspace import hadoop_path
 
@@ -88,7 +90,7 @@ def build_and_test(
     """
     bronze = ensure_layer(spark, ensure_database(spark, database), "bronze")
     documents = ensure_document_table(spark, bronze, "financials")
-    load_documents(spark, stage, bronze, listing=listing).awaitTermination()
+    load_documents(spark, stage, bronze, listing=listing)
     spark.catalog.refreshTable(documents)
     models = build_models(spark, documents, database, LOADED_ORDER)
     checks = {name: check_not_null(models[name], tested) for name, tested in NOT_NULL_TESTS.items()}
@@ -121,14 +123,21 @@ def not_null_failing_rows(
     database: str | None = None,
     tests: Mapping[str, Sequence[str]] = NOT_NULL_TESTS,
 ) -> DataFrame:
-    """Store the rows of the staging view and the gold table that fail a not-null test."""
-    database = ensure_database(spark, database)
-    models = build_models(spark, _raw_documents(spark, data_dir), database)
-    failures = {
-        name: null_rows(models[name], tested, keep=["cert", "report_date", "source"])
-        for name, tested in tests.items()
-    }
-    return write_table(labelled_union(failures, "model"), f"{database}.{TEST_FAILURES_TABLE}")
+    """Store the rows of the staging view and the gold table that fail a not-null test.
+
+    Gold has every row and column of staging, so one pass over the documents serves both models.
+    """
+    gold = bank_metrics(staged_filings(spread(read_table(spark, data_dir, "financial_documents"))))
+    keep = ["cert", "report_date", "source"]
+    tested = list(dict.fromkeys(chain(*tests.values())))
+    applies = {model: [is_in("column_name", columns)] for model, columns in tests.items()}
+    failures = (
+        null_rows(gold, tested, keep)
+        .selectExpr(stacked(applies, ("model", "applies")), "*")
+        .where("applies")
+        .drop("applies")
+    )
+    return write_table(failures, f"{ensure_database(spark, database)}.{TEST_FAILURES_TABLE}")
 
 
 def _raw_documents(spark: SparkSession, data_dir: str) -> str:

@@ -9,9 +9,6 @@ from filinglake.workspace import materialize, materialize_measured
 
 HOT_KEY_ROWS = 100_000
 
-# How many rows of a key that is just hot should show up in the probe that looks for such keys.
-_PROBE_HITS = 50
-
 
 def versions(
     rows: DataFrame,
@@ -26,24 +23,20 @@ def versions(
     `valid_to`: the first `order_by` column of the next version, null for the last. Null equals
     null. Keys are not null, and `order_by` is unique within a key.
 
-    Keys with more than about `hot_key_rows` rows are cut into slices for several tasks. Pass
-    None where the rows of a key are known to be few. The result is the same either way.
+    Keys with more than `hot_key_rows` rows are cut into slices for several tasks. Pass None
+    where the rows of a key are known to be few. The result is the same either way.
     """
     if hot_key_rows is None:
         return _whole_key_versions(rows, keys, order_by, values)
-    fraction = min(1.0, _PROBE_HITS / hot_key_rows)
-    probe = rows.selectExpr(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    hot_keys, found = materialize_measured(
-        probe.where(f"count > {hot_key_rows * fraction}"), hits="sum(count)"
-    )
-    if not found["hits"]:
+    sizes = rows.groupBy(*keys).count()
+    hot_keys, hot = materialize_measured(sizes.where(f"count > {hot_key_rows}"), size="sum(count)")
+    if not hot["size"]:
         return _whole_key_versions(rows, keys, order_by, values)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(partitions, int(found["hits"] / fraction / hot_key_rows) + 1)
     # Range bounds are drawn anew at each evaluation, so the slice numbers have to be stored.
     sliced = materialize(
         rows.join(hot_keys, list(keys), "left_semi")
-        .repartitionByRange(slices, *keys, *order_by)
+        .repartitionByRange(partitions, *keys, *order_by)
         .selectExpr("*", "spark_partition_id() AS _slice")
     )
     others = rows.join(hot_keys, list(keys), "left_anti").selectExpr(*rows.columns)

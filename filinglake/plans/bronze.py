@@ -18,7 +18,7 @@ def bronze_financials(feed: Feed) -> DataFrame:
         feed.records_of("financials"),
         DATASET_FIELDS["financials"],
         keep=["response_id", "element_no", "fetch_ended_at"],
-    )
+    ).replace("", None, "repdte")
     return stamp_batch(rows, FEED_SOURCE, at="fetch_ended_at").drop("fetch_ended_at")
 
 

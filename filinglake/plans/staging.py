@@ -27,6 +27,9 @@ def staging_query(relation: str, element: str, order_by: Sequence[str] = DOCUMEN
 
     A record without a bank or a report date is dropped. One whose bank or date is there but
     unusable stays, with a null that the not-null tests will find.
+
+    Spark applies `n = 1` in every task before the shuffle, so repeats of a filing do not pile up
+    in one place, and it types only the fields that a reader of the view asks for.
     """
     typed = aliased(
         repdte=field_value("record", "REPDTE", "string"),
@@ -36,18 +39,18 @@ def staging_query(relation: str, element: str, order_by: Sequence[str] = DOCUMEN
             for name, raw in SILVER_MEASURES.items()
         },
     )
-    carried = dict.fromkeys([*order_by, *SILVER_MEASURES, "loaded_at", "source_file"])
+    newest_first = ", ".join(f"{name} DESC" for name in order_by)
     return f"""
         WITH elements AS (SELECT *, {element} AS element FROM {relation}),
         records AS (SELECT *, {evaluated_once(record_of("element"))} AS record FROM elements),
         typed AS (SELECT *, {", ".join(typed)} FROM records WHERE {HAS_KEYS}),
-        dated AS (SELECT *, {compact_date("repdte")} AS report_date FROM typed),
-        filings AS (
-            SELECT report_date, cert, max(struct({listed(carried)})) AS latest
-            FROM dated GROUP BY cert, report_date)
-        SELECT report_date, cert, {", ".join(f"latest.{name}" for name in SILVER_MEASURES)},
-            latest.loaded_at AS ingested_at, latest.source_file AS source
-        FROM filings"""
+        dated AS (SELECT *, {evaluated_once(compact_date("repdte"))} AS report_date FROM typed),
+        ranked AS (
+            SELECT *, row_number() OVER (PARTITION BY cert, report_date ORDER BY {newest_first}) n
+            FROM dated)
+        SELECT report_date, cert, {listed(SILVER_MEASURES)},
+            loaded_at AS ingested_at, source_file AS source
+        FROM ranked WHERE n = 1"""
 
 
 def staged_filings(documents: DataFrame, order_by: Sequence[str] = DOCUMENT_ORDER) -> DataFrame:

@@ -1,22 +1,38 @@
-"""What jobs tell the person who runs them. Everything goes to the `filinglake` logger."""
+"""What jobs tell the person who runs them.
+
+Everything goes to the `filinglake` logger. Reports are part of a job's output, so they are
+written to standard error for as long as the application has not set up logging itself.
+"""
 
 import logging
 
 from pyspark.sql import DataFrame, Row
 
-log = logging.getLogger("filinglake")
+from filinglake.workspace import new_folder
 
-LOGGED_ROWS = 20
+LOGGED_ROWS = 50
+
+_fallback = logging.StreamHandler()
+_fallback.addFilter(lambda _: not logging.root.handlers)
+log = logging.getLogger("filinglake")
+log.addHandler(_fallback)
+log.setLevel(logging.INFO)
 
 
 def report(title: str, rows: DataFrame, level: int = logging.INFO) -> list[Row]:
-    """Log the first rows of a result, if it has any, and return those rows."""
+    """Log the rows of a result, if it has any, and return those that were logged.
+
+    A result that is too long for the log is stored whole in the shared folder, as JSON lines.
+    """
     head = rows.take(LOGGED_ROWS + 1)
     shown = head[:LOGGED_ROWS]
-    if shown:
-        lines = [", ".join(f"{name}={value}" for name, value in r.asDict().items()) for r in shown]
-        more = ["and more"] if len(head) > len(shown) else []
-        log.log(level, "%s: %s", title, "; ".join(lines + more))
+    lines = [", ".join(f"{name}={value}" for name, value in row.asDict().items()) for row in shown]
+    if len(head) > len(shown):
+        folder = new_folder(rows.sparkSession, "report")
+        rows.write.json(folder)
+        lines.append(f"and more, all listed in {folder}")
+    if lines:
+        log.log(level, "%s: %s", title, "; ".join(lines))
     return shown
 
 

@@ -18,12 +18,20 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, listing folders in the session's own process beats starting a job for it.
+LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "100000"}
+
 
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Leave `master` out under spark-submit, which supplies it."""
-    builder = SparkSession.builder.appName("filinglake").config(map=SETTINGS | dict(settings or {}))
+    builder = SparkSession.builder.appName("filinglake").config(map=SETTINGS)
     if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if is_local(master) else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    """Whether a Spark master runs everything in one process."""
+    return master == "local" or master.startswith("local[")

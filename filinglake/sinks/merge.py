@@ -1,4 +1,4 @@
-"""Merging deliveries into stored tables. Run one merge per table at a time.
+"""Merging deliveries into tables with at most one partition column, one merge at a time.
 
 Parquet has no update, so a merge rewrites the partitions that a delivery touches. Replacing a
 partition is not atomic, and its old rows may exist nowhere else. The merged rows therefore go
@@ -9,10 +9,11 @@ A caller that can rebuild the table after a crash may pass `journal=False` and s
 """
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 
-from filinglake.functions.expressions import listed, literal, named, quoted
+from filinglake.functions.expressions import is_in, listed, named, quoted
 from filinglake.operators.latest import keep_earliest, keep_latest
 from filinglake.sinks.tables import (
     describe_table,
@@ -37,19 +38,18 @@ def settled_table(spark: SparkSession, table: str) -> DataFrame:
 
 def merge_into(
     delivery: DataFrame, table: str, resolve: Callable[[DataFrame], DataFrame], journal: bool = True
-) -> None:
-    """Merge a delivery that has the table's columns. The table has at most one partition column.
+) -> DataFrame:
+    """Merge a delivery that has the table's columns, and return the partitions that it touched.
 
     `resolve` gets the delivered rows together with the stored rows of the same partitions, told
     apart by the column `STORED`, and returns the rows to keep.
     """
     spark = delivery.sparkSession
     partition_by = _partition_columns(spark, table)
-    stored = settled_table(spark, table)
-    if partition_by:
-        # One row per partition: no more than the catalog is about to hold anyway.
-        touched = delivery.selectExpr(*partition_by).distinct().collect()
-        stored = stored.where(_in_partitions(partition_by, touched))
+    # One row per partition: no more than the catalog is about to hold anyway.
+    partitions = delivery.selectExpr(*partition_by).distinct().collect() if partition_by else []
+    touched = _in_partitions(partition_by, partitions)
+    stored = settled_table(spark, table).where(touched)
     both = stored.selectExpr("*", f"true AS {STORED}").unionByName(
         delivery.selectExpr(*map(quoted, stored.columns), f"false AS {STORED}")
     )
@@ -57,6 +57,7 @@ def merge_into(
         _publish_through_journal(resolve(both), table, partition_by)
     else:
         overwrite_partitions(resolve(both).drop(STORED), table, partition_by)
+    return spark.table(table).where(touched)
 
 
 def upsert_latest(
@@ -65,18 +66,20 @@ def upsert_latest(
     keys: Sequence[str],
     order_by: Sequence[str],
     journal: bool = True,
-) -> None:
+) -> DataFrame:
     """Insert new keys, and replace a stored row by a delivered one that is later by `order_by`.
 
     Null keys match each other. The delivery may repeat keys, come out of order or come twice.
     The keys determine the partition.
     """
-    merge_into(delivery, table, lambda both: keep_latest(both, keys, [*order_by, STORED]), journal)
+    stored_wins_ties = partial(keep_latest, keys=keys, order_by=[*order_by, STORED])
+    return merge_into(delivery, table, stored_wins_ties, journal)
 
 
-def upsert(delivery: DataFrame, table: str, keys: Sequence[str], journal: bool = True) -> None:
+def upsert(delivery: DataFrame, table: str, keys: Sequence[str], journal: bool = True) -> DataFrame:
     """Insert new keys and replace the stored rows of the others. The delivery has each key once."""
-    merge_into(delivery, table, lambda both: keep_earliest(both, keys, [STORED]), journal)
+    delivered_wins = partial(keep_earliest, keys=keys, order_by=[STORED])
+    return merge_into(delivery, table, delivered_wins, journal)
 
 
 def _publish_through_journal(merged: DataFrame, table: str, partition_by: Sequence[str]) -> None:
@@ -110,7 +113,5 @@ def _in_partitions(partition_by: Sequence[str], partitions: Iterable[Row]) -> st
     if not partition_by:
         return "true"
     column, values = quoted(partition_by[0]), {partition[0] for partition in partitions}
-    tests = [f"{column} IS NULL"] if None in values else []
-    if present := sorted(values - {None}):
-        tests.append(f"{column} IN ({', '.join(map(literal, present))})")
-    return " OR ".join(tests) or "false"
+    present = is_in(column, sorted(values - {None}))
+    return f"{column} IS NULL OR {present}" if None in values else present

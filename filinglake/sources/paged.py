@@ -16,12 +16,13 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from filinglake.datasets import DATASET_FIELDS
+from filinglake.datasets import field_types
 from filinglake.functions.expressions import ROW_IN_TASK, literal, named
+from filinglake.operators.records import records_to_table
 from filinglake.operators.top import top_per_group
 from filinglake.sources import fetching
 from filinglake.sources.fetching import Fetcher, FetchPolicy, fetch_pages, replay_fetcher
-from filinglake.sources.responses import FETCH, PAGE
+from filinglake.sources.responses import FETCH, PAGE, read_feed
 from filinglake.workspace import materialize_measured
 
 # The fetch loop travels with its tasks, so executors do not need this package installed.
@@ -137,7 +138,7 @@ def plan_fetches(
     """
 
     def query(endpoint: str) -> str:
-        wanted = [field.upper() for field in fields or DATASET_FIELDS[endpoint]]
+        wanted = list(field_types(endpoint, fields))
         parameters = {
             "fields": ",".join(wanted),
             "filters": filters,
@@ -155,6 +156,24 @@ def plan_fetches(
     )
 
 
+def read_pages(
+    spark: SparkSession,
+    service: PagedService,
+    endpoint: str,
+    fields: Sequence[str] | None = None,
+    filters: str | None = None,
+    sort_by: str | None = None,
+    page_size: int = PAGE_SIZE,
+    max_records: int | None = None,
+) -> DataFrame:
+    """One endpoint as a table with a column per field; an error if a page cannot be had."""
+    fetches = plan_fetches(spark, [endpoint], 0, fields, filters, sort_by, page_size)
+    feed = read_feed(service.extract(fetches, max_records))
+    if not feed.failed_fetches.isEmpty():
+        raise ConnectionError(f"the service did not deliver every page of {endpoint}")
+    return records_to_table(feed.records_of(endpoint), field_types(endpoint, fields))
+
+
 def _next_spans(fetches: DataFrame, wave: DataFrame, cap: str) -> DataFrame:
     """The record offsets to ask for next, for the fetches whose pages have all come back full."""
     progress = (

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from filinglake.functions.documents import strict_json
-from filinglake.functions.expressions import aliased, evaluated_once, listed, literal, named
+from filinglake.functions.expressions import aliased, evaluated_once, is_in, listed, literal, named
 from filinglake.operators.records import unwrap_records
 from filinglake.reporting import warn
 from filinglake.sources.tables import read_table, spread
@@ -107,7 +107,7 @@ def read_feed(responses: DataFrame, endpoints: Iterable[str] | None = None) -> F
     they are joined stretch by stretch, which spreads even a huge fetch over many tasks.
     """
     if endpoints is not None:
-        responses = responses.where(f"endpoint IN ({', '.join(map(literal, endpoints))})")
+        responses = responses.where(is_in("endpoint", endpoints))
     ledger = materialize(_ledger(responses))
     page_elements = f"try_variant_get({strict_json('body')}, '$.data', 'array<variant>')"
     elements = (

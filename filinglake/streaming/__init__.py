@@ -1,8 +1,8 @@
 """Jobs that keep tables current as files arrive.
 
-Each one starts a stream and returns it. By default the stream takes what has arrived and ends,
-so `awaitTermination()` makes it a triggered job. Given `every`, such as "1 minute", it keeps
-watching. Stopping and starting again neither loses nor repeats a row.
+By default each one is triggered: it takes what has arrived and returns when that is done. Given
+`every`, such as "1 minute", it returns a stream that keeps watching. Stopping and starting again
+neither loses nor repeats a row.
 
 A correction can come years after its filing, so no stream has a watermark.
 """

@@ -29,7 +29,7 @@ from filinglake.sinks.tables import (
     set_properties,
     table_property,
 )
-from filinglake.streaming.runner import arriving_filings, start_stream
+from filinglake.streaming.runner import arriving_filings, run_stream
 from filinglake.workspace import materialize, run_together, staged
 
 POSITIONS_TABLE = "bank_positions"
@@ -70,13 +70,12 @@ def refresh_on_arrival(
         numbered = delivery.selectExpr("*", f"{delivery_no}L AS delivery_no")
         if table_property(session, gold, _CURRENT_THROUGH):
             set_properties(session, gold, {_CURRENT_THROUGH: ""})
-            run_together(
+            _, merged = run_together(
                 session,
                 lambda: overwrite_partitions(numbered, bronze),
                 lambda: merge_silver(delivery, silver, journal=False),
             )
-            standing = session.table(silver).join(delivery, "record_seq", "left_semi")
-            repair_gold(standing, gold, journal=False)
+            repair_gold(merged.join(delivery, "record_seq", "left_semi"), gold, journal=False)
         else:
             overwrite_partitions(numbered, bronze)
             # Bronze only grows, so every stored date is among those that are written here.
@@ -85,7 +84,7 @@ def refresh_on_arrival(
             overwrite_partitions(rebuilt, gold, ["report_date"])
         set_properties(session, gold, {_CURRENT_THROUGH: str(delivery_no)})
 
-    return start_stream(arrivals, database, GOLD_TABLE, every, refresh)
+    return run_stream(arrivals, database, GOLD_TABLE, every, refresh)
 
 
 def track_positions(
@@ -145,7 +144,7 @@ def pass_distinct_filings(
         new = delivered.where("is_new").drop("is_new")
         overwrite_partitions(new.selectExpr("*", f"{delivery_no}L AS delivery_no"), table)
 
-    return start_stream(seen, database, DISTINCT_FILINGS_TABLE, every, append)
+    return run_stream(seen, database, DISTINCT_FILINGS_TABLE, every, append)
 
 
 def raise_capital_alerts(
@@ -192,4 +191,4 @@ def _maintain(
         with staged(changed, aggregate.sparkSession) as delivery:
             upsert(delivery, table, keys)
 
-    return start_stream(aggregate, database, name, every, merge)
+    return run_stream(aggregate, database, name, every, merge)

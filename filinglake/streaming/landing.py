@@ -37,7 +37,7 @@ from filinglake.sources.landing import (
     with_lineage,
 )
 from filinglake.sources.tables import read_fresh
-from filinglake.streaming.runner import file_reader, start_stream
+from filinglake.streaming.runner import file_reader, run_stream
 from filinglake.workspace import cached, ensure_folder, run_together
 
 LOAD_LOG_TABLE = "load_log"
@@ -124,7 +124,7 @@ def load_documents(
         with cached(parts), cached(_file_verdicts(parts)) as files:
             _store_load(parts, files, database, load_no, strict)
 
-    return start_stream(arrivals, database, LOAD_LOG_TABLE, every, load)
+    return run_stream(arrivals, database, LOAD_LOG_TABLE, every, load)
 
 
 def audited_load_log(spark: SparkSession, database: str) -> DataFrame:
@@ -177,7 +177,7 @@ def load_ndjson_columns(
 
     folders = _ndjson_folders(f"{{{dataset},dataset={dataset}}}")
     lines = read_text(spark, file_reader(spark), root, by_line=True, below=folders)
-    return start_stream(lines, database, dataset, every, load)
+    return run_stream(lines, database, dataset, every, load)
 
 
 def _ndjson_folders(datasets: str) -> str:

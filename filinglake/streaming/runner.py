@@ -1,6 +1,5 @@
 """What the streaming jobs share: how files are picked up, and where progress and state are kept."""
 
-import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -20,12 +19,11 @@ STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Documents are read back whole, so taking them apart into columns would only cost time.
     "spark.sql.variant.writeShredding.enabled": "false",
 }
 
-_starting = threading.Lock()
-
 
 def file_reader(spark: SparkSession) -> DataStreamReader:
     """A stream reader for which no file is too old. Spark's default skips those a week behind."""
@@ -39,7 +37,7 @@ def arriving_filings(spark: SparkSession, inbox: str) -> DataFrame:
     return reader.parquet(inbox, recursiveFileLookup=True)
 
 
-def start_stream(
+def run_stream(
     stream: DataFrame,
     database: str,
     name: str,
@@ -48,6 +46,7 @@ def start_stream(
 ) -> StreamingQuery:
     """Hand each batch's new or changed rows, and the batch's number, to `on_batch`.
 
+    Without `every`, this returns when all that has arrived is done; with it, at once.
     The checkpoint `name` lies in the database's folder, and so lasts as long as the tables do.
     """
     spark = stream.sparkSession
@@ -55,23 +54,25 @@ def start_stream(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(on_batch)
     with _stream_defaults(spark):
-        return writer.start(checkpointLocation=checkpoint)
+        query = writer.start(checkpointLocation=checkpoint)
+        if not every:
+            query.awaitTermination()
+    return query
 
 
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in settings that the session leaves open, for as long as a stream takes to copy them."""
+    """Fill in the settings that the session leaves open. A stream copies them when it starts."""
     # Spark would look up the files of a batch with one task for each.
-    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    listing_tasks = str(max(spark.sparkContext.defaultParallelism, 16))
     wanted = STREAM_SETTINGS | {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks
     }
-    with _starting:
-        open_keys = [key for key in wanted if spark.conf.get(key, None) is None]
-        try:
-            for key in open_keys:
-                spark.conf.set(key, wanted[key])
-            yield
-        finally:
-            for key in open_keys:
-                spark.conf.unset(key)
+    open_keys = [key for key in wanted if spark.conf.get(key, None) is None]
+    try:
+        for key in open_keys:
+            spark.conf.set(key, wanted[key])
+        yield
+    finally:
+        for key in open_keys:
+            spark.conf.unset(key)

@@ -4,7 +4,6 @@ Intermediate results are written there rather than kept on executors, so losing
 costs a task retry and nothing else.
 """
 
-import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -16,6 +15,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from filinglake.functions.expressions import named
+from filinglake.session import is_local
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -24,7 +24,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="filinglake-"))
     return context.getCheckpointDir()

@@ -80,7 +80,7 @@ def test_array_scan_skips_or_refuses_a_malformed_file(spark, root):
 
 def test_each_file_is_loaded_once_however_old_and_bad_ones_are_quarantined(spark, root, database):
     def load():
-        load_documents(spark, str(root), database).awaitTermination()
+        load_documents(spark, str(root), database)
 
     lines = "".join(f'{{"CERT": {cert}}}\r\n' for cert in range(100))
     write_file(root / "history/ndjson/long.json", lines)
@@ -108,7 +108,7 @@ def test_each_file_is_loaded_once_however_old_and_bad_ones_are_quarantined(spark
 
 def test_a_strict_load_changes_nothing_until_the_bad_file_is_mended(spark, root, database):
     def load():
-        load_documents(spark, str(root), database, strict=True).awaitTermination()
+        load_documents(spark, str(root), database, strict=True)
 
     write_file(root / "history/array/a.json.gz", '[{"CERT": 1}]')
     load()
@@ -124,7 +124,7 @@ def test_a_strict_load_changes_nothing_until_the_bad_file_is_mended(spark, root,
 
 def test_new_fields_widen_the_table_and_a_bad_line_stops_the_load(spark, root, database):
     def load():
-        load_ndjson_columns(spark, str(root), database, "institutions").awaitTermination()
+        load_ndjson_columns(spark, str(root), database, "institutions")
 
     write_file(root / "institutions/ndjson/a.json", '{"CERT": 1}\n')
     load()

@@ -11,7 +11,7 @@ import pytest
 
 from filinglake.jobs.extracts import api_filtered_extract, extract_records, record_fetches
 from filinglake.sources.fetching import FetchPolicy, HttpFetcher, fetch_pages
-from filinglake.sources.paged import PagedService, plan_fetches
+from filinglake.sources.paged import PagedService, plan_fetches, read_pages
 from filinglake.sources.responses import read_feed
 from tests.building import frame, page, tuples
 
@@ -123,6 +123,13 @@ def test_extract_reaches_the_end_or_the_cap_whatever_the_total(spark, cap, expec
     assert "run_id=7, endpoint=failures" in caplog.text
 
 
+def test_read_pages_gives_a_typed_table_or_an_error(spark):
+    banks = read_pages(spark, made_up_service(), "institutions", ["cert", "active"], max_records=2)
+    assert tuples(banks) == [(0, 0), (1, 1)]
+    with pytest.raises(ConnectionError, match="failures"):
+        read_pages(spark, made_up_service(), "failures", page_size=10)
+
+
 def test_recorded_runs_add_up_in_a_data_folder(spark, tmp_path):
     for run_id in (1, 2):
         fetches = plan_fetches(spark, ["financials"], run_id)

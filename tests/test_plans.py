@@ -42,9 +42,12 @@ def test_a_narrow_question_reads_few_columns(spark, odd_data):
     assert read == ["record_seq", "repdte", "cert", "asset", "rbc1rwaj", "ingested_at"]
 
 
-def test_documents_are_parsed_once(spark, odd_data):
-    plan = physical_plan(staged_filings(read_table(spark, odd_data, "financial_documents")))
+def test_staging_parses_once_types_only_what_is_asked_and_drops_repeats_early(spark, odd_data):
+    staged = staged_filings(read_table(spark, odd_data, "financial_documents"))
+    plan = physical_plan(staged.select("total_assets"))
     assert plan.count("parseJson") == 1
+    assert "$.ASSET" in plan and "$.ROA" not in plan
+    assert re.search("WindowGroupLimit .* Partial", plan)
 
 
 def test_top_banks_are_cut_down_before_the_shuffle(spark, odd_data):

@@ -34,7 +34,7 @@ class Inbox:
 
     def process(self, job, *rows):
         self.deliver(*rows)
-        self.start(job).awaitTermination()
+        self.start(job)
 
     def everything(self):
         return self.spark.read.parquet(str(self.folder))
@@ -70,7 +70,7 @@ def test_layers_equal_a_batch_run_after_each_delivery_and_a_crash(spark, inbox,
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(filings, "repair_gold", crash)
         inbox.process(job, *late)
-    inbox.start(job).awaitTermination()
+    inbox.start(job)
     assert_current()
 
 

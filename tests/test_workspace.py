@@ -2,6 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from filinglake.reporting import LOGGED_ROWS, report
 from filinglake.workspace import hadoop_path, materialize, shared_root, staged
 
 
@@ -20,3 +21,8 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_report_too_long_for_the_log_is_stored_whole(spark, caplog):
+    assert len(report("Numbers", spark.range(LOGGED_ROWS + 7))) == LOGGED_ROWS
+    assert spark.read.json(caplog.messages[-1].split()[-1]).count() == LOGGED_ROWS + 7

@@ -20,7 +20,7 @@ from filinglake.sources.fetching import FetchPolicy, HttpFetcher
 from filinglake.sources.paged import PAGE_SIZE, PagedService, plan_fetches
 from filinglake.sources.tables import read_table
 from filinglake.streaming import filings as filing_streams
-from filinglake.streaming import landing
+from filinglake.streaming.documents import load_documents
 
 JOB_MODULES = (
     *(extracts, bronze, layers, declarative, warehouse, history),
@@ -30,7 +30,7 @@ JOB_MODULES = (
 )
 
 STREAMS = {
-    "documents": landing.load_documents,
+    "documents": load_documents,
     "layers": filing_streams.refresh_on_arrival,
     "positions": filing_streams.track_positions,
     "expectations": filing_streams.monitor_expectations,
@@ -59,12 +59,13 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, job in folder_jobs().items():
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
         return 0
-    spark = SparkSession.getActiveSession() or get_session(arguments.master)
+    settings = dict(setting.split("=", 1) for setting in arguments.conf)
+    spark = SparkSession.getActiveSession() or get_session(arguments.master, settings)
     return arguments.command(spark, arguments)
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    result = folder_jobs()[arguments.job](spark, arguments.data, **dict(arguments.set))
+    result = _call(folder_jobs()[arguments.job], spark, arguments.data, **dict(arguments.set))
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -100,10 +101,17 @@ def _watch(spark: SparkSession, arguments: argparse.Namespace) -> int:
             raise SystemExit("alerts name their banks, so they need --data for the master data")
         options["institutions"] = read_table(spark, arguments.data, "institutions")
     database = ensure_database(spark, arguments.database)
-    STREAMS[arguments.stream](spark, arguments.folder, database, **options).awaitTermination()
+    _call(STREAMS[arguments.stream], spark, arguments.folder, database, **options).awaitTermination()
     return 0
 
 
+def _call(job: Callable[..., Any], /, *given: Any, **options: Any) -> Any:
+    known = list(inspect.signature(job).parameters)[len(given) :]
+    if unknown := ", ".join(sorted(options.keys() - known)):
+        raise SystemExit(f"{job.__name__} has no {unknown} to set; it has: {', '.join(known)}")
+    return job(*given, **options)
+
+
 def _setting(text: str) -> tuple[str, Any]:
     name, _, value = text.partition("=")
     try:
@@ -115,6 +123,9 @@ def _setting(text: str) -> tuple[str, Any]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="filinglake", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit supplies it")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="list the jobs").set_defaults(command=None)
 

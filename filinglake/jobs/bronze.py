@@ -15,13 +15,8 @@ from filinglake.sinks.landing import land_arrays, land_ndjson
 from filinglake.sinks.tables import database_folder, ensure_database, write_table
 from filinglake.sources.responses import Feed, read_feed, recorded_responses
 from filinglake.sources.tables import read_fresh
-from filinglake.streaming.landing import (
-    RUN_ID,
-    document_table,
-    ensure_document_table,
-    load_documents,
-    load_ndjson_columns,
-)
+from filinglake.streaming.documents import document_table, ensure_document_table, load_documents
+from filinglake.streaming.ndjson import RUN_ID, load_ndjson_columns
 from filinglake.workspace import run_together
 
 # The datasets that are loaded straight from the feed, with the source tag of each, if any.
@@ -74,7 +69,7 @@ def ndjson_bronze_load(
     land_feed_as_ndjson(read_feed(recorded_responses(spark, data_dir), NDJSON_DATASETS), root)
 
     def load(dataset: str) -> DataFrame:
-        # The second sweep picks up what other senders have landed while the first was loading.
+        # The second load adds nothing, unless another sender landed files during the first.
         for _ in range(2):
             load_ndjson_columns(spark, root, database, dataset)
         return read_fresh(spark, f"{database}.{dataset}")
@@ -97,7 +92,7 @@ def document_bronze_load(
         ensure_document_table(spark, database, dataset)
     feed = read_feed(recorded_responses(spark, data_dir), DATASET_FIELDS)
     land_arrays(feed.elements.selectExpr("endpoint AS dataset", "element"), root)
-    # The second sweep picks up what other senders have staged while the first was loading.
+    # The second load adds nothing, unless another sender staged files during the first.
     for _ in range(2):
         load_documents(spark, root, database, strict=True)
     tables = {name: read_fresh(spark, document_table(database, name)) for name in DATASET_FIELDS}

@@ -24,7 +24,7 @@ from filinglake.plans.staging import (
 from filinglake.reporting import log, warn
 from filinglake.sinks.tables import ensure_database, ensure_layer, publish_view, write_table
 from filinglake.sources.tables import read_table, spread, table_path
-from filinglake.streaming.landing import LOADED_ORDER, ensure_document_table, load_documents
+from filinglake.streaming.documents import LOADED_ORDER, ensure_document_table, load_documents
 from filinglake.workspace import hadoop_path
 
 STAGING_VIEW = "stg_financials"

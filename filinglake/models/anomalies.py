@@ -26,8 +26,8 @@ SIGNALS = {
 # Norms are learned for five size groups in four seasons: twenty rows, which are broadcast.
 COHORT = ("peer_group_sort", "season")
 
-# The first and ninth decile of a normal distribution lie this many standard deviations apart.
-DECILE_SPAN = 2.563
+# Norms are quantiles whose rank may be off by one part in this many.
+NORM_ACCURACY = 200
 
 
 def filing_anomaly_scores(
@@ -35,32 +35,38 @@ def filing_anomaly_scores(
 ) -> DataFrame:
     """Score and rank the filings that meet every expectation by how implausible they are.
 
-    A figure's surprise is its distance from the median of the same bank's two filings before and
-    two after. What surprises are usual among the bank's peers is learned from all filings and
-    stored in `anomaly_norms`. A bank with no other filing is held against its peers' levels.
+    A figure's surprise is its distance from the nearest value in the same bank's two filings before
+    and two after, so a spike is surprising and a lasting step, such as a merger, is not. What
+    surprises are usual among the bank's peers is learned from all filings and stored in
+    `anomaly_norms`. A bank with no other filing is held against its peers' levels instead.
 
-    `anomaly_score` is the largest surprise in robust standard deviations, `main_signal` is the
-    figure that has it, and `anomaly_rank` places the score from 0 to 1 within the report date.
+    Each surprise is scaled so that nine in ten are under 1. `anomaly_score` is their root mean
+    square, `main_signal` is the figure with the largest, and `anomaly_rank` places the score from
+    0 to 1 within the report date.
     """
     surprises = materialize(_surprises(read_table(spark, data_dir, "financials")))
-    deciles = {
-        f"usual_{name}": f"percentile_approx({name}, array(0.1D, 0.5D, 0.9D), 500)"
+    usual = {
+        f"usual_{signal}": f"""struct(
+            percentile_approx({signal}_surprise, 0.9D, {NORM_ACCURACY}) AS surprise,
+            percentile_approx({signal}, array(0.05D, 0.5D, 0.95D), {NORM_ACCURACY}) AS level)"""
         for signal in SIGNALS
-        for name in (signal, f"{signal}_surprise")
     }
     norms = write_table(
-        surprises.groupBy(*COHORT).agg(*named(**deciles)),
+        surprises.groupBy(*COHORT).agg(*named(**usual)),
         f"{ensure_database(spark, database)}.anomaly_norms",
     )
-    findings = [
-        f"struct(coalesce({_deviations(f'{signal}_surprise')}, {_deviations(signal)}, 0D)"
-        f" AS anomaly_score, '{signal}' AS main_signal)"
-        for signal in SIGNALS
-    ]
+    squares = " + ".join(f"coalesce({signal} * {signal}, 0)" for signal in SIGNALS)
+    known = " + ".join(f"INT({signal} IS NOT NULL)" for signal in SIGNALS)
+    labelled = ", ".join(f"struct({signal} AS size, '{signal}' AS name)" for signal in SIGNALS)
     scores = materialize(
         surprises.join(F.broadcast(norms), list(COHORT))
-        .selectExpr("*", f"greatest({', '.join(findings)}) AS worst")
-        .selectExpr(*FILING_KEY, "peer_group_sort", "worst.*")
+        .selectExpr(*FILING_KEY, "peer_group_sort", *aliased(**{s: _scaled(s) for s in SIGNALS}))
+        .selectExpr(
+            *FILING_KEY,
+            "peer_group_sort",
+            f"sqrt(({squares}) / ({known})) AS anomaly_score",
+            f"greatest({labelled}).name AS main_signal",
+        )
     )
     ranked = with_percent_rank(scores, ["report_date"], "anomaly_score", "cert", "anomaly_rank")
     return ranked.drop("group_rows")
@@ -80,8 +86,8 @@ def _surprises(bronze: DataFrame) -> DataFrame:
         for step in (1, 2)
     }
     surprises = {
-        f"{signal}_surprise": f"own.{signal} - {_median([f'{n}.{signal}' for n in neighbours])}"
-        for signal in SIGNALS
+        f"{s}_surprise": f"least({', '.join(f'abs(own.{s} - {n}.{s})' for n in neighbours)})"
+        for s in SIGNALS
     }
     return filings.selectExpr("*", *aliased(**neighbours)).selectExpr(
         *FILING_KEY,
@@ -92,15 +98,9 @@ def _surprises(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _median(values: list[str]) -> str:
-    """The median of up to four values, nulls skipped: the mean of all but the two extremes."""
-    count = " + ".join(f"INT({value} IS NOT NULL)" for value in values)
-    total = " + ".join(f"coalesce({value}, 0D)" for value in values)
-    extremes = f"(least({', '.join(values)}) + greatest({', '.join(values)}))"
-    return f"IF({count} > 2, ({total} - {extremes}) / ({count} - 2), {extremes} / 2)"
-
-
-def _deviations(name: str) -> str:
-    """How far a column is from its norm. The floor keeps a cohort of equal values usable."""
-    spread = f"greatest((usual_{name}[2] - usual_{name}[0]) / {DECILE_SPAN}D, 1e-3)"
-    return f"abs({name} - usual_{name}[1]) / {spread}"
+def _scaled(signal: str) -> str:
+    """A signal's surprise against its norm. The floors keep a cohort of equal values usable."""
+    level = f"usual_{signal}.level"
+    against_itself = f"{signal}_surprise / greatest(usual_{signal}.surprise, 1e-3)"
+    against_peers = f"abs({signal} - {level}[1]) / greatest(({level}[2] - {level}[0]) / 2, 1e-3)"
+    return f"coalesce({against_itself}, {against_peers})"

@@ -2,27 +2,23 @@
 
 Parquet has no update, so a merge rewrites the partitions that a delivery touches. Replacing a
 partition is not atomic, and its old rows may exist nowhere else. The merged rows therefore go
-to a journal first, the side table `<table>_pending`. If a merge stops while they are being copied
+to a journal first, a folder next to the table's. If a merge stops while they are being copied
 over, the next one finishes the copy before it does anything else.
 
 A caller that can rebuild the table after a crash may pass `journal=False` and save that copy.
 """
 
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 
-from filinglake.functions.expressions import is_in, listed, named, quoted
+from filinglake.functions.expressions import aliased, is_in, listed, named, quoted
 from filinglake.operators.latest import keep_earliest, keep_latest
-from filinglake.sinks.tables import (
-    describe_table,
-    overwrite_partitions,
-    set_properties,
-    table_property,
-    write_table,
-)
+from filinglake.sinks.tables import describe_table, overwrite_partitions
 from filinglake.sources.tables import read_fresh
+from filinglake.workspace import hadoop_path, path_exists
 
 # While merging, this column is true for the stored rows and false for the delivered ones.
 STORED = "_stored"
@@ -30,10 +26,7 @@ STORED = "_stored"
 
 def settled_table(spark: SparkSession, table: str) -> DataFrame:
     """A table's rows, after finishing any merge into it that was interrupted."""
-    if table_property(spark, _journal(table), "complete"):
-        overwrite_partitions(spark.table(_journal(table)), table, _partition_columns(spark, table))
-        set_properties(spark, _journal(table), {"complete": ""})
-    return read_fresh(spark, table)
+    return _Target.of(spark, table).settled_rows()
 
 
 def merge_into(
@@ -44,20 +37,18 @@ def merge_into(
     `resolve` gets the delivered rows together with the stored rows of the same partitions, told
     apart by the column `STORED`, and returns the rows to keep.
     """
-    spark = delivery.sparkSession
-    partition_by = _partition_columns(spark, table)
-    # One row per partition: no more than the catalog is about to hold anyway.
-    partitions = delivery.selectExpr(*partition_by).distinct().collect() if partition_by else []
-    touched = _in_partitions(partition_by, partitions)
-    stored = settled_table(spark, table).where(touched)
-    both = stored.selectExpr("*", f"true AS {STORED}").unionByName(
-        delivery.selectExpr(*map(quoted, stored.columns), f"false AS {STORED}")
+    target = _Target.of(delivery.sparkSession, table)
+    touched = target.partitions_of(delivery)
+    stored = target.settled_rows().where(touched)
+    as_stored = {name: f"CAST({quoted(name)} AS {sql_type})" for name, sql_type in stored.dtypes}
+    both = stored.selectExpr("*", f"true AS {STORED}").union(
+        delivery.selectExpr(*aliased(**as_stored), f"false AS {STORED}")
     )
     if journal:
-        _publish_through_journal(resolve(both), table, partition_by)
+        target.publish_through_journal(resolve(both))
     else:
-        overwrite_partitions(resolve(both).drop(STORED), table, partition_by)
-    return spark.table(table).where(touched)
+        overwrite_partitions(resolve(both).drop(STORED), table, target.partition_by)
+    return target.spark.table(table).where(touched)
 
 
 def upsert_latest(
@@ -82,36 +73,55 @@ def upsert(delivery: DataFrame, table: str, keys: Sequence[str], journal: bool =
     return merge_into(delivery, table, delivered_wins, journal)
 
 
-def _publish_through_journal(merged: DataFrame, table: str, partition_by: Sequence[str]) -> None:
-    """Journal the merged rows, then copy over the partitions in which a delivered row was kept."""
-    changes = Observation()
-    partition = f"struct({listed(partition_by) or 'true'})"
-    changed = named(partitions=f"collect_set(IF({STORED}, NULL, {partition}))")
-    journalled = write_table(
-        merged.observe(changes, *changed).drop(STORED),
-        _journal(table),
-        properties={"complete": "true"},
-    )
-    if partitions := changes.get["partitions"]:
-        rows = journalled.where(_in_partitions(partition_by, partitions))
-        overwrite_partitions(rows, table, partition_by)
-    merged.sparkSession.sql(f"DROP TABLE {_journal(table)}")
-
-
-def _journal(table: str) -> str:
-    return f"{table}_pending"
-
-
-def _partition_columns(spark: SparkSession, table: str) -> list[str]:
-    columns = describe_table(spark, table).get("partition_columns", [])
-    if len(columns) > 1:
-        raise ValueError(f"{table} has more than one partition column")
-    return columns
-
-
-def _in_partitions(partition_by: Sequence[str], partitions: Iterable[Row]) -> str:
-    if not partition_by:
-        return "true"
-    column, values = quoted(partition_by[0]), {partition[0] for partition in partitions}
-    present = is_in(column, sorted(values - {None}))
-    return f"{column} IS NULL OR {present}" if None in values else present
+@dataclass(frozen=True)
+class _Target:
+    """A table that is merged into, and the folder of its journal."""
+
+    spark: SparkSession
+    table: str
+    partition_by: Sequence[str]
+    journal: str
+
+    @classmethod
+    def of(cls, spark: SparkSession, table: str) -> "_Target":
+        described = describe_table(spark, table)
+        partition_by = described.get("partition_columns", [])
+        if len(partition_by) > 1:
+            raise ValueError(f"{table} has more than one partition column")
+        return cls(spark, table, partition_by, f"{described['location'].rstrip('/')}.pending")
+
+    def settled_rows(self) -> DataFrame:
+        if path_exists(self.spark, f"{self.journal}/_SUCCESS"):
+            self._copy_from_journal("true")
+            self._write_journal(self.spark.range(0), complete=False)
+        return read_fresh(self.spark, self.table)
+
+    def partitions_of(self, rows: DataFrame) -> str:
+        """A condition for the partitions of `rows`, which are no more than the catalog holds."""
+        if not self.partition_by:
+            return "true"
+        return self._condition(rows.selectExpr(*self.partition_by).distinct().collect())
+
+    def publish_through_journal(self, merged: DataFrame) -> None:
+        """Journal the rows, then copy over the partitions in which a delivered row was kept."""
+        changes = Observation()
+        partition = f"struct({listed(self.partition_by) or 'true'})"
+        changed = named(partitions=f"collect_set(IF({STORED}, NULL, {partition}))")
+        self._write_journal(merged.observe(changes, *changed).drop(STORED), complete=True)
+        if partitions := changes.get["partitions"]:
+            self._copy_from_journal(self._condition(partitions) if self.partition_by else "true")
+        file_system, written_above = hadoop_path(self.spark, self.journal)
+        file_system.delete(written_above, True)
+
+    def _write_journal(self, rows: DataFrame, complete: bool) -> None:
+        marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", complete)
+        marked.parquet(self.journal, mode="overwrite")
+
+    def _copy_from_journal(self, condition: str) -> None:
+        rows = self.spark.read.schema(self.spark.table(self.table).schema).parquet(self.journal)
+        overwrite_partitions(rows.where(condition), self.table, self.partition_by)
+
+    def _condition(self, partitions: Iterable[Row]) -> str:
+        column, values = quoted(self.partition_by[0]), {partition[0] for partition in partitions}
+        present = is_in(column, sorted(values - {None}))
+        return f"{column} IS NULL OR {present}" if None in values else present

@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from filinglake.functions.expressions import aliased, listed, literal, quoted
-from filinglake.workspace import new_folder, unique_name
+from filinglake.workspace import new_folder, path_exists, unique_name
 
 
 def ensure_database(spark: SparkSession, database: str | None, location: str | None = None) -> str:
@@ -38,14 +38,26 @@ def ensure_table(
     columns: Mapping[str, str],
     partition_by: Sequence[str] = (),
     location: str | None = None,
-) -> None:
-    """Create an empty table with `columns`, from name to type, unless it exists."""
-    definitions = ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in columns.items())
+) -> bool:
+    """Create a table with `columns`, from name to type, if it is absent. Returns whether it is new.
+
+    If the catalog lacks the table but its folder is there, as after a restart with Spark's
+    in-memory catalog, the table takes that folder and its rows back.
+    """
+    if spark.catalog.tableExists(table):
+        return False
+    database, _, name = table.rpartition(".")
+    folder = location or f"{database_folder(spark, database)}/{name.lower()}"
+    left_over = path_exists(spark, folder)
+    definitions = ", ".join(f"{quoted(column)} {sql_type}" for column, sql_type in columns.items())
     partitioning = f"PARTITIONED BY ({listed(partition_by)})" if partition_by else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({definitions})"
-        f" USING parquet {partitioning} {_location(location)}"
+        f" USING parquet {partitioning} {_location(folder if left_over else location)}"
     )
+    if left_over and partition_by:
+        spark.catalog.recoverPartitions(table)
+    return not left_over
 
 
 def add_missing_columns(spark: SparkSession, table: str, columns: Mapping[str, str]) -> None:
@@ -76,17 +88,11 @@ def write_table(
     if schema_mode not in ("replace", "merge"):
         raise ValueError(f"schema_mode is 'replace' or 'merge', not {schema_mode!r}")
     spark = rows.sparkSession
-    # The table is defined first and filled second. A job that dies while writing then leaves a
-    # table that the next run can replace, not an unclaimed folder that Spark refuses to reuse.
-    if spark.catalog.tableExists(table):
+    if not ensure_table(spark, table, dict(rows.dtypes), partition_by):
         if schema_mode == "merge":
             rows = _empty_like(spark.table(table)).unionByName(rows, allowMissingColumns=True)
-        definition = _empty_like(rows).write.format("parquet").mode("overwrite")
-        definition.saveAsTable(table, partitionBy=list(partition_by) or None)
-    else:
-        ensure_table(spark, table, dict(rows.dtypes), partition_by)
-    stored_order = [name for name in rows.columns if name not in partition_by] + list(partition_by)
-    _by_partition(rows.selectExpr(*map(quoted, stored_order)), partition_by).write.insertInto(table)
+        _redefine(table, _empty_like(rows), partition_by)
+    _overwrite(rows, table, partition_by, "static")
     for name, text in (column_comments or {}).items():
         spark.sql(f"ALTER TABLE {table} ALTER COLUMN {quoted(name)} {_comment(text)}")
     if comment:
@@ -108,11 +114,7 @@ def overwrite_partitions(rows: DataFrame, table: str, gather_by: Sequence[str] =
     are null. Name the partition columns in `gather_by` unless every task holds only a few of
     their values.
     """
-    rows.sparkSession.sql(
-        f"INSERT OVERWRITE TABLE {table} WITH ('partitionOverwriteMode' = 'dynamic')"
-        " BY NAME SELECT * FROM {rows}",
-        rows=_by_partition(rows, gather_by),
-    )
+    _overwrite(rows, table, gather_by, "dynamic")
 
 
 def publish_view(
@@ -146,6 +148,15 @@ def table_property(spark: SparkSession, table: str, key: str) -> str | None:
     return describe_table(spark, table).get("table_properties", {}).get(key)
 
 
+def _redefine(table: str, empty: DataFrame, partition_by: Sequence[str]) -> None:
+    """Replace a table by an empty one in the same place."""
+    old = describe_table(empty.sparkSession, table)
+    writer = empty.write.format("parquet").mode("overwrite")
+    if old["type"] == "EXTERNAL":
+        writer = writer.option("path", old["location"])
+    writer.saveAsTable(table, partitionBy=list(partition_by) or None)
+
+
 def _empty_like(rows: DataFrame) -> DataFrame:
     """The same columns with no rows, and no tie to where `rows` come from."""
     nulls = {name: f"CAST(NULL AS {sql_type})" for name, sql_type in rows.dtypes}
@@ -160,6 +171,10 @@ def _comment(text: str | None) -> str:
     return f"COMMENT {literal(text)}" if text else ""
 
 
-def _by_partition(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Gather each partition's rows so that it gets few files, but split one that is very large."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
+def _overwrite(rows: DataFrame, table: str, gather_by: Sequence[str], mode: str) -> None:
+    # Rebalancing gathers a partition's rows so that it gets few files, but splits a large one.
+    rows.sparkSession.sql(
+        f"INSERT OVERWRITE TABLE {table} WITH ('partitionOverwriteMode' = '{mode}')"
+        " BY NAME SELECT * FROM {rows}",
+        rows=rows.hint("rebalance", *gather_by) if gather_by else rows,
+    )

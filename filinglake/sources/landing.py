@@ -4,6 +4,9 @@ A file in the `ndjson` layout has one object per line, and one in the `array` la
 array. A file that is malformed anywhere yields nothing, so that a cut-off upload is never loaded
 in part. Spark does not see files of zero bytes, nor names that begin with `_` or `.`.
 
+A landing folder has its files under `<dataset>/<layout>/`, which may also be spelled as the landing
+sinks do it, `dataset=<dataset>/layout=<layout>/`.
+
 Rows carry the lineage columns `file_id`, `source_file`, `dataset` and `loaded_at`. By default they
 come from the file's path and the clock. Where the sender keeps a *listing* of what it delivered
 (`path` below the folder, `file_id`, `file_name`, `dataset`, `landed_at`), they come from that.
@@ -45,6 +48,12 @@ class Scan:
     malformed_files: DataFrame
 
 
+def ndjson_folders(dataset: str | None = None) -> str:
+    """A glob for the NDJSON folders of one dataset, or of all, below a landing folder."""
+    datasets = f"{{{dataset},dataset={dataset}}}" if dataset else "*"
+    return datasets + "/{ndjson,layout=ndjson}"
+
+
 def folder_name(level: int, label: str) -> str:
     """The folder at a level of `path`, from 1, less the `<label>=` that Spark's writer adds."""
     return f"substring_index(split_part(path, '/', {level}), '{label}=', -1)"

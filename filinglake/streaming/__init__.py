@@ -1,8 +1,11 @@
 """Jobs that keep tables current as files arrive.
 
 By default each one is triggered: it takes what has arrived and returns when that is done. Given
-`every`, such as "1 minute", it returns a stream that keeps watching. Stopping and starting again
-neither loses nor repeats a row.
+`every`, such as "1 minute", it returns a stream that keeps watching.
+
+The checkpoint remembers which batch each file belongs to, and a batch that is repeated after a
+crash replaces its own output, so stopping and starting again neither loses nor repeats a row.
+Files are kept. Read the tables with `read_fresh`, since a session caches their file lists.
 
 A correction can come years after its filing, so no stream has a watermark.
 """

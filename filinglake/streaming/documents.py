@@ -1,38 +1,18 @@
-"""Loading each file of a landing folder exactly once.
-
-Files lie under `<root>/<dataset>/<layout>/` and are kept. The two folders may also be spelled as
-the landing sinks do it, `dataset=<dataset>/layout=<layout>`.
-
-The stream's checkpoint remembers which load each file belongs to, and every load writes a table
-partition of its own, so a load that is repeated after a crash replaces itself.
-"""
+"""Loading each file of a landing folder exactly once, as whole documents with their lineage."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from filinglake.datasets import DATASET_FIELDS
-from filinglake.functions.documents import field_names, field_value
 from filinglake.functions.expressions import ROW_IN_TASK, aliased, literal, named, plain_name
-from filinglake.operators.records import (
-    column_name,
-    distinct_fields,
-    records_to_table,
-    with_found_fields,
-)
 from filinglake.reporting import log
-from filinglake.sinks.tables import (
-    add_missing_columns,
-    database_folder,
-    ensure_table,
-    overwrite_partitions,
-)
+from filinglake.sinks.tables import database_folder, ensure_table, overwrite_partitions
 from filinglake.sources.landing import (
     LINEAGE,
     file_elements,
     folder_name,
-    line_records,
+    ndjson_folders,
     read_text,
     with_lineage,
 )
@@ -66,9 +46,6 @@ LOAD_LOG_COLUMNS = {
 # The order in which the rows of a document table arrived.
 LOADED_ORDER = ("loaded_at", "file_id", "source_file", "element_no")
 
-# A member that a sender may add to an NDJSON line to say which run fetched it.
-RUN_ID = "_run_id"
-
 # NDJSON is read by line, which spreads a large file over tasks but finds no trace of a compressed
 # file that is empty. Files up to this size are read whole, so that those get logged too.
 TINY_FILE_BYTES = 512
@@ -110,7 +87,7 @@ def load_documents(
     ensure_folder(spark, root)
     ensure_table(spark, f"{database}.{LOAD_LOG_TABLE}", LOAD_LOG_COLUMNS, ["load_no"])
     layout = folder_name(2, "layout")
-    lines = read_text(spark, file_reader(spark), root, by_line=True, below=_ndjson_folders("*"))
+    lines = read_text(spark, file_reader(spark), root, by_line=True, below=ndjson_folders())
     wholes = read_text(spark, file_reader(spark), root, by_line=False)
     by_line = f"{layout} = 'ndjson' AND file_size > {TINY_FILE_BYTES}"
     arrivals = lines.where(by_line).unionByName(wholes.where(f"NOT ({by_line})"))
@@ -133,7 +110,7 @@ def audited_load_log(spark: SparkSession, database: str) -> DataFrame:
     entries = files.selectExpr("file_id", "source_file", "dataset", "status", "0 AS documents")
     for (dataset,) in files.selectExpr("dataset").distinct().collect():
         entries = entries.union(
-            read_fresh(spark, document_table(database, dataset)).selectExpr(
+            read_fresh(spark, ensure_document_table(spark, database, dataset)).selectExpr(
                 "file_id", "source_file", literal(dataset), "NULL", "1"
             )
         )
@@ -142,48 +119,6 @@ def audited_load_log(spark: SparkSession, database: str) -> DataFrame:
     )
 
 
-def load_ndjson_columns(
-    spark: SparkSession, root: str, database: str, dataset: str, every: str | None = None
-) -> StreamingQuery:
-    """Append a dataset's new NDJSON files to the table of its name, with a column per field.
-
-    A field that the dataset does not declare widens the table by a text column. A line that is
-    not a JSON object aborts the load before anything is written.
-    """
-    table, declared = f"{database}.{dataset}", DATASET_FIELDS.get(dataset, {})
-    stamps = {
-        RUN_ID: "bigint",
-        "_source_file": "string",
-        "_loaded_at": "timestamp_ltz",
-        "_load_no": "bigint",
-    }
-    columns = {column_name(field): sql_type for field, sql_type in declared.items()}
-    ensure_table(spark, table, columns | stamps, ["_load_no"])
-    ensure_folder(spark, f"{root}/dataset={dataset}/layout=ndjson")
-
-    def load(batch: DataFrame, load_no: int) -> None:
-        records = line_records(batch)
-        names = f"coalesce({field_names('record')}, raise_error(concat('malformed file: ', path)))"
-        found = [field for field in distinct_fields(records, names) if field != RUN_ID]
-        stamped = aliased(
-            **{RUN_ID: field_value("element", RUN_ID, "bigint")},
-            _source_file="path",
-            _loaded_at="current_timestamp()",
-            _load_no=f"{load_no}L",
-        )
-        rows = records_to_table(records, with_found_fields(declared, found), keep=stamped)
-        add_missing_columns(batch.sparkSession, table, dict(rows.dtypes))
-        overwrite_partitions(rows, table)
-
-    folders = _ndjson_folders(f"{{{dataset},dataset={dataset}}}")
-    lines = read_text(spark, file_reader(spark), root, by_line=True, below=folders)
-    return run_stream(lines, database, dataset, every, load)
-
-
-def _ndjson_folders(datasets: str) -> str:
-    return datasets + "/{ndjson,layout=ndjson}"
-
-
 def _file_verdicts(parts: DataFrame) -> DataFrame:
     well_formed = "bool_and(elements IS NOT NULL)"
     return parts.groupBy("path", *LINEAGE, "load_no").agg(

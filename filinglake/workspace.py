@@ -47,6 +47,12 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return file_system, file_system.makeQualified(parsed)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    file_system, qualified = hadoop_path(spark, path)
+    return file_system.exists(qualified)
+
+
 def ensure_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents if they are absent."""
     file_system, folder = hadoop_path(spark, path)

@@ -1,5 +1,7 @@
 import json
 
+import pytest
+
 from filinglake.cli import folder_jobs, main
 from tests.building import tuples, write_file
 
@@ -16,6 +18,8 @@ def test_run_passes_settings_and_writes_the_result(spark, odd_data, tmp_path):
     command = ["run", "latest_quarter_summary", "--data", odd_data, "--output", output]
     assert main([*command, "--set", "periods=2"]) == 0
     assert spark.read.parquet(output).count() == 2
+    with pytest.raises(SystemExit, match="no quarters to set; it has: periods"):
+        main([*command, "--set", "quarters=2"])
 
 
 def test_build_exits_with_an_error_when_a_test_fails(spark, database, tmp_path):

@@ -10,7 +10,8 @@ from pyspark.errors import SparkRuntimeException, StreamingQueryException
 from filinglake.sinks.landing import land_arrays, land_ndjson
 from filinglake.sources.landing import scan_arrays, scan_ndjson
 from filinglake.sources.tables import read_fresh
-from filinglake.streaming.landing import audited_load_log, load_documents, load_ndjson_columns
+from filinglake.streaming.documents import audited_load_log, load_documents
+from filinglake.streaming.ndjson import load_ndjson_columns
 from tests.building import at, columns_frame, data_files, tuples, write_file
 
 CERT = "try_variant_get(raw_data, '$.CERT', 'int')"

@@ -4,7 +4,9 @@ from filinglake.audits.tables import database_inventory
 from filinglake.sinks import merge
 from filinglake.sinks.merge import upsert, upsert_latest
 from filinglake.sinks.tables import (
+    database_folder,
     describe_table,
+    ensure_database,
     ensure_table,
     overwrite_partitions,
     table_property,
@@ -65,6 +67,19 @@ def table(spark, database):
     return f"{database}.t"
 
 
+def test_a_catalog_that_has_forgotten_a_table_takes_it_back(spark, database, table):
+    same_folder = database_folder(spark, database)
+    again = f"{ensure_database(spark, None, same_folder)}.t"
+    assert not ensure_table(spark, again, dict(spark.table(table).dtypes), ["p"])
+    assert tuples(spark.table(again)) == tuples(spark.table(table))
+
+    once_more = f"{ensure_database(spark, None, same_folder)}.t"
+    for rows in (versioned(spark, (1, 1, 1, "y")), versioned(spark, (2, 1, 1, "z"))):
+        assert tuples(write_table(rows, once_more, ["p"])) == tuples(rows)
+    overwrite_partitions(versioned(spark, (3, 1, 1, "kept apart")), once_more)
+    assert tuples(spark.read.parquet(f"{same_folder}/t"), "x") == [("kept apart",), ("z",)]
+
+
 def test_overwriting_partitions_spares_the_others(spark, table):
     overwrite_partitions(columns_frame(spark, p=[1], x=["z"]), table)
     stored = tuples(spark.table(table), "p", "k", "x")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from filinglake.datasets import RAW_TABLE_SCHEMAS
-from filinglake.functions.expressions import aliased, literal, quoted, stacked
+from filinglake.functions.expressions import aliased, literal, named, quoted, stacked
 from filinglake.operators.unions import labelled_union
 from filinglake.sources.tables import read_fresh, read_table
 
@@ -20,6 +20,17 @@ def column_inventory(rows: DataFrame) -> DataFrame:
     )
 
 
+def date_totals(silver: DataFrame) -> DataFrame:
+    """Each report date's rows, assets and newest load, which show how far it is up to date."""
+    return silver.groupBy("report_date").agg(
+        *named(
+            row_count="count(*)",
+            asset_total="sum(total_assets)",
+            last_ingested_at="max(ingested_at)",
+        )
+    )
+
+
 def database_inventory(spark: SparkSession, database: str) -> DataFrame:
     """`column_inventory` of every table and view of a database, which must have at least one."""
     entries = spark.sql(f"SHOW TABLES IN {database}").where("NOT isTemporary").collect()

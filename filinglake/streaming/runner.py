@@ -63,11 +63,12 @@ def run_stream(
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings that the session leaves open. A stream copies them when it starts."""
+    cores = str(max(spark.sparkContext.defaultParallelism, 8))
     # Spark would look up the files of a batch with one task for each.
-    listing_tasks = str(max(spark.sparkContext.defaultParallelism, 16))
-    wanted = STREAM_SETTINGS | {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks
-    }
+    wanted = STREAM_SETTINGS | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
+        # Every state partition is committed in every batch, so more than one per core is waste.
+        wanted["spark.sql.shuffle.partitions"] = cores
     open_keys = [key for key in wanted if spark.conf.get(key, None) is None]
     try:
         for key in open_keys:

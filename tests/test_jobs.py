@@ -6,6 +6,7 @@ import logging
 import pytest
 
 from filinglake.audits.feeds import landing_file_validation
+from filinglake.audits.tables import date_totals
 from filinglake.jobs import incremental, layers
 from filinglake.jobs.declarative import refresh_layers, refresh_log
 from filinglake.jobs.warehouse import build_and_test, publish_staging
@@ -140,7 +141,8 @@ def test_a_backfill_replaces_its_range_and_no_other_file(spark, database):
     bronze = filings(spark, 9, "2024-02-01", *((1, d, 2) for d in dates))
     for _ in range(2):
         incremental.backfill_silver(bronze, table, day("2023-01-01"), day("2023-12-31"))
-    assert tuples(incremental.read_silver(spark, table), "report_date", "total_assets") == [
+    totals = date_totals(incremental.read_silver(spark, table))
+    assert tuples(totals, "report_date", "asset_total") == [
         (None, 1),
         (day("2022-12-31"), 1),
         (day("2023-03-31"), 2),

@@ -101,7 +101,8 @@ def _watch(spark: SparkSession, arguments: argparse.Namespace) -> int:
             raise SystemExit("alerts name their banks, so they need --data for the master data")
         options["institutions"] = read_table(spark, arguments.data, "institutions")
     database = ensure_database(spark, arguments.database)
-    _call(STREAMS[arguments.stream], spark, arguments.folder, database, **options).awaitTermination()
+    stream = _call(STREAMS[arguments.stream], spark, arguments.folder, database, **options)
+    stream.awaitTermination()
     return 0
 
 

@@ -131,7 +131,8 @@ def read_master(spark: SparkSession, table: str) -> DataFrame:
     return read_fresh(spark, table).drop("record_seq")
 
 
-def _newest_and_first_seen(both: DataFrame) -> DataFrame:
+def _newest_and_first_seen(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    both = stored.union(delivered)
     merged = both.groupBy("cert").agg(
         *named(
             newest=f"max(struct({listed([*SNAPSHOT_ORDER, STORED, *MASTER_ATTRIBUTES])}))",

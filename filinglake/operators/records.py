@@ -5,12 +5,15 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from filinglake.functions.dates import batch_label
-from filinglake.functions.documents import field_value, record_of
-from filinglake.functions.expressions import aliased, evaluated_once, literal, plain_name
+from filinglake.functions.documents import field_names, field_value, members, record_of
+from filinglake.functions.expressions import aliased, evaluated_once, is_in, literal, plain_name
 
 # A feed with more distinct field names than this is using them as data, not as a schema.
 MAX_FIELDS = 2_000
 
+# The types of inferred fields. Each can hold the values of those before it.
+WIDENING = ("bigint", "double", "string")
+
 
 def unwrap_records(elements: DataFrame, element: str = "element") -> DataFrame:
     """Add the variant column `record`: each element without its envelope, if it has one."""
@@ -27,24 +30,35 @@ def column_name(field: str) -> str:
 
 
 def records_to_table(
-    records: DataFrame, fields: Mapping[str, str], keep: Sequence[str] = ()
+    records: DataFrame, fields: Mapping[str, str] | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The `keep` expressions, then a typed column for each of `fields` of the column `record`."""
+    """The `keep` expressions, then a typed column for each of `fields` of the column `record`.
+
+    Without `fields`, a first pass over the records finds them and their types.
+    """
+    if fields is None:
+        fields = infer_fields(records, record_shape())
     typed = {column_name(name): field_value("record", name, kind) for name, kind in fields.items()}
     return records.selectExpr(*keep, *aliased(**typed))
 
 
-def distinct_fields(shapes: DataFrame, names: str) -> list[str]:
-    """Every field name in the array expression `names`, sorted; an error beyond `MAX_FIELDS`."""
-    found = shapes.selectExpr(f"explode({names}) AS field").distinct().take(MAX_FIELDS + 1)
-    if len(found) > MAX_FIELDS:
-        raise ValueError(f"over {MAX_FIELDS} distinct fields: load this feed as documents instead")
-    return sorted(row.field for row in found)
+def record_shape(known: Iterable[str] = ()) -> str:
+    """The fields of `record` other than the `known` ones; null for anything but an object.
+
+    Each has its `name` and its `width`: the place in `WIDENING` of the first type that holds it.
+    """
+    others = f"filter({field_names('record')}, name -> NOT {is_in('name', known)})"
+    width = f"""CASE left(schema_of_variant({members("record")}[name]), 3)
+        WHEN 'VOI' THEN NULL WHEN 'BIG' THEN 0 WHEN 'DEC' THEN 1 WHEN 'DOU' THEN 1 ELSE 2 END"""
+    return f"transform({others}, name -> struct(name AS name, {width} AS width))"
 
 
-def with_found_fields(declared: Mapping[str, str], found: Iterable[str]) -> dict[str, str]:
-    """The declared fields, then the other ones as text, which can hold whatever comes later."""
-    return dict(declared) | {field: "string" for field in found if field not in declared}
+def infer_fields(rows: DataFrame, shape: str) -> dict[str, str]:
+    """The fields in any `record_shape`, sorted, each with a type that holds all of its values."""
+    widths = rows.selectExpr(f"inline({shape})").groupBy("name").max("width").take(MAX_FIELDS + 1)
+    if len(widths) > MAX_FIELDS:
+        raise ValueError(f"over {MAX_FIELDS} distinct fields: load this feed as documents instead")
+    return {name: WIDENING[-1 if width is None else width] for name, width in sorted(widths)}
 
 
 def stamp_batch(

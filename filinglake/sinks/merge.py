@@ -10,12 +10,12 @@ A caller that can rebuild the table after a crash may pass `journal=False` and s
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
 from filinglake.functions.expressions import aliased, is_in, listed, named, quoted
-from filinglake.operators.latest import keep_earliest, keep_latest
+from filinglake.operators.latest import keep_latest
 from filinglake.sinks.tables import describe_table, overwrite_partitions
 from filinglake.sources.tables import read_fresh
 from filinglake.workspace import hadoop_path, path_exists
@@ -30,24 +30,28 @@ def settled_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def merge_into(
-    delivery: DataFrame, table: str, resolve: Callable[[DataFrame], DataFrame], journal: bool = True
+    delivery: DataFrame,
+    table: str,
+    resolve: Callable[[DataFrame, DataFrame], DataFrame],
+    journal: bool = True,
 ) -> DataFrame:
     """Merge a delivery that has the table's columns, and return the partitions that it touched.
 
-    `resolve` gets the delivered rows together with the stored rows of the same partitions, told
-    apart by the column `STORED`, and returns the rows to keep.
+    `resolve` gets the stored rows of those partitions and the delivered rows, both with the
+    column `STORED`, and returns the rows to keep.
     """
     target = _Target.of(delivery.sparkSession, table)
     touched = target.partitions_of(delivery)
     stored = target.settled_rows().where(touched)
     as_stored = {name: f"CAST({quoted(name)} AS {sql_type})" for name, sql_type in stored.dtypes}
-    both = stored.selectExpr("*", f"true AS {STORED}").union(
-        delivery.selectExpr(*aliased(**as_stored), f"false AS {STORED}")
+    merged = resolve(
+        stored.selectExpr("*", f"true AS {STORED}"),
+        delivery.selectExpr(*aliased(**as_stored), f"false AS {STORED}"),
     )
     if journal:
-        target.publish_through_journal(resolve(both))
+        target.publish_through_journal(merged)
     else:
-        overwrite_partitions(resolve(both).drop(STORED), table, target.partition_by)
+        overwrite_partitions(merged.drop(STORED), table, target.partition_by)
     return target.spark.table(table).where(touched)
 
 
@@ -63,14 +67,22 @@ def upsert_latest(
     Null keys match each other. The delivery may repeat keys, come out of order or come twice.
     The keys determine the partition.
     """
-    stored_wins_ties = partial(keep_latest, keys=keys, order_by=[*order_by, STORED])
-    return merge_into(delivery, table, stored_wins_ties, journal)
+
+    def resolve(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+        return keep_latest(stored.union(delivered), keys, [*order_by, STORED])
+
+    return merge_into(delivery, table, resolve, journal)
 
 
 def upsert(delivery: DataFrame, table: str, keys: Sequence[str], journal: bool = True) -> DataFrame:
     """Insert new keys and replace the stored rows of the others. The delivery has each key once."""
-    delivered_wins = partial(keep_earliest, keys=keys, order_by=[STORED])
-    return merge_into(delivery, table, delivered_wins, journal)
+
+    def resolve(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+        same_key = F.expr(" AND ".join(f"old.{key} <=> new.{key}" for key in map(quoted, keys)))
+        spared = stored.alias("old").join(delivered.alias("new"), same_key, "left_anti")
+        return spared.union(delivered)
+
+    return merge_into(delivery, table, resolve, journal)
 
 
 @dataclass(frozen=True)

@@ -20,19 +20,13 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from filinglake.functions.dates import utc_clock
-from filinglake.functions.documents import (
-    field_names,
-    is_blank,
-    only_objects,
-    strict_json,
-    strict_json_array,
-)
+from filinglake.functions.documents import is_blank, only_objects, strict_json, strict_json_array
 from filinglake.functions.expressions import aliased, evaluated_once, literal, named
 from filinglake.operators.records import (
-    distinct_fields,
+    infer_fields,
+    record_shape,
     records_to_table,
     unwrap_records,
-    with_found_fields,
 )
 from filinglake.reporting import warn
 from filinglake.workspace import hadoop_path, materialize
@@ -133,18 +127,21 @@ def scan_ndjson(
 ) -> Scan:
     """A folder of NDJSON files as one table with a column for every field of any file.
 
-    The `declared` fields come first, with their types. Malformed files are logged as a warning.
+    The `declared` fields come first, with their types, and the types of the others are inferred.
+    Malformed files are logged as a warning.
     """
+    declared = dict(declared or {})
     records = line_records(read_text(spark, spark.read, folder, by_line=True))
-    shapes = records.selectExpr("path", f"{field_names('record')} AS names").distinct()
+    shapes = records.selectExpr("path", f"{record_shape(declared)} AS shape").distinct()
     shapes = materialize(with_lineage(shapes, listing))
-    files = shapes.groupBy("path", "file_id", "source_file").agg(
-        *named(well_formed="bool_and(names IS NOT NULL)")
+    sound = (
+        shapes.groupBy("path", "source_file")
+        .agg(*named(well_formed="bool_and(shape IS NOT NULL)"))
+        .where("well_formed")
     )
-    sound = files.where("well_formed")
-    fields = with_found_fields(declared or {}, distinct_fields(shapes.join(sound, "path"), "names"))
+    fields = declared | infer_fields(shapes.join(sound, "path"), "shape")
     rows = records_to_table(records.join(sound, "path"), fields, keep=["source_file"])
-    return _reported(rows, shapes.where("names IS NULL"))
+    return _reported(rows, shapes.where("shape IS NULL"))
 
 
 def scan_arrays(

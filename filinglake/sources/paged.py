@@ -94,6 +94,7 @@ class PagedService:
             spans, still = materialize_measured(_next_spans(fetches, wave, cap), open="count(*)")
             if not still["open"]:
                 return reduce(DataFrame.unionByName, waves)
+            fetches = spans.drop("_start", "_end")
 
 
 class RecordedService(PagedService):
@@ -175,21 +176,29 @@ def read_pages(
 
 
 def _next_spans(fetches: DataFrame, wave: DataFrame, cap: str) -> DataFrame:
-    """The record offsets to ask for next, for the fetches whose pages have all come back full."""
+    """The record offsets to ask for next, for the fetches whose pages have all come back full.
+
+    A first page that is neither full nor all there is shows the service's own limit on pages.
+    The fetch adopts that size, and tries one more page before it trusts the total.
+    """
+    is_short = "records > 0 AND records < page_limit AND records < declared_total"
     progress = (
         wave.where("last_try")
+        .selectExpr("*", f"IF(page_offset = 0 AND {is_short}, records, NULL) AS own_limit")
         .groupBy(*FETCH)
         .agg(
             *named(
-                _full="bool_and(coalesce(records >= page_limit, false))",
-                _start="max(page_offset + page_limit)",
-                _total="max(declared_total)",
+                _full="bool_and(coalesce(records >= coalesce(own_limit, page_limit), false))",
+                _start="max(page_offset + coalesce(own_limit, page_limit))",
+                _total="max(IF(own_limit IS NULL, declared_total, NULL))",
+                _own_limit="max(own_limit)",
             )
         )
     )
     end = f"least(coalesce(_total, 2 * _start), _start + {PAGES_PER_WAVE}L * page_size, {cap})"
     return (
         fetches.join(progress.where("_full"), list(FETCH))
+        .selectExpr("* EXCEPT (page_size)", "coalesce(_own_limit, page_size) AS page_size")
         .selectExpr(*fetches.columns, "_start", f"{end} AS _end")
         .where("_start < _end")
     )

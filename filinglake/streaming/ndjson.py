@@ -4,14 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from filinglake.datasets import DATASET_FIELDS
-from filinglake.functions.documents import field_names, field_value
+from filinglake.functions.documents import field_value
 from filinglake.functions.expressions import aliased
-from filinglake.operators.records import (
-    column_name,
-    distinct_fields,
-    records_to_table,
-    with_found_fields,
-)
+from filinglake.operators.records import column_name, infer_fields, record_shape, records_to_table
 from filinglake.sinks.tables import add_missing_columns, ensure_table, overwrite_partitions
 from filinglake.sources.landing import line_records, ndjson_folders, read_text
 from filinglake.streaming.runner import file_reader, run_stream
@@ -33,8 +28,9 @@ def load_ndjson_columns(
 ) -> StreamingQuery:
     """Append a dataset's new files under the landing folder `root` to the table of its name.
 
-    A field that the dataset does not declare widens the table by a text column. A line that is
-    not a JSON object aborts the load before anything is written.
+    A field that the dataset does not declare widens the table by a text column, which can hold
+    whatever later files bring. A line that is not a JSON object aborts the load before anything
+    is written.
     """
     table, declared = f"{database}.{dataset}", DATASET_FIELDS.get(dataset, {})
     columns = {column_name(field): sql_type for field, sql_type in declared.items()}
@@ -43,15 +39,15 @@ def load_ndjson_columns(
 
     def load(batch: DataFrame, load_no: int) -> None:
         records = line_records(batch)
-        names = f"coalesce({field_names('record')}, raise_error(concat('malformed file: ', path)))"
-        found = [field for field in distinct_fields(records, names) if field != RUN_ID]
+        refusal = "raise_error(concat('malformed file: ', path))"
+        found = infer_fields(records, f"coalesce({record_shape([*declared, RUN_ID])}, {refusal})")
         stamps = aliased(
             **{RUN_ID: field_value("element", RUN_ID, "bigint")},
             _source_file="path",
             _loaded_at="current_timestamp()",
             _load_no=f"{load_no}L",
         )
-        rows = records_to_table(records, with_found_fields(declared, found), keep=stamps)
+        rows = records_to_table(records, declared | dict.fromkeys(found, "string"), keep=stamps)
         add_missing_columns(batch.sparkSession, table, dict(rows.dtypes))
         overwrite_partitions(rows, table)
 

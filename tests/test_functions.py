@@ -1,5 +1,7 @@
 import datetime
+import json
 import math
+import random
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -121,6 +123,29 @@ def test_json_is_strict_over_the_whole_text(spark):
     assert evaluate(spark, verdicts, JSON_TEXTS) == JSON_TEXTS
 
 
+def test_json_validity_agrees_with_the_standard_library(spark):
+    # Made-up documents, each damaged at random.
+    def verdict(text):
+        try:
+            return True, isinstance(json.loads(text), list)
+        except ValueError:
+            return False, False
+
+    def damaged(text):
+        for _ in range(chance.randint(1, 2)):
+            start = chance.randint(0, len(text))
+            end = start + chance.choice([0, 0, 1, 1, 5, 99])
+            text = text[:start] + chance.choice(["", *'[]{}",:\\ \t\n\f0.e-+x/\'']) + text[end:]
+        return text
+
+    chance = random.Random(7)
+    sound = ['[{"data": {"A": -1.5e3, "B": "x\\u00e9\\""}}, null, []] ', '{"k": [true, 0]}', "10"]
+    texts = {damaged(text) for text in sound for _ in range(2_000)}
+    value, array = documents.strict_json("x"), documents.strict_json_array("x")
+    found = evaluate(spark, f"struct({value} IS NOT NULL, {array} IS NOT NULL)", texts)
+    assert [text for text in texts if found[text] != verdict(text)] == []
+
+
 # The JSON of a field, and what it gives as a bigint, a double and text.
 FIELD_VALUES = {
     "120": (120, 120.0, "120"),

@@ -49,12 +49,16 @@ def test_arrays_are_bounded_and_read_back_as_they_were_landed(spark, root, eleme
 
 
 def test_ndjson_scan_finds_all_fields_and_drops_malformed_files_whole(spark, root, caplog):
-    write_file(root / "a.json", '{"CERT": 1}\r\n \t\n')
-    write_file(root / "later/b 1.json.gz", '{"data": {"OFFICES": 3, "CERT": "2", "cert": 9}}')
-    write_file(root / "cut.json", '{"CERT": 3, "UNSEEN": 1}\n{"CERT": ')
+    write_file(root / "a.json", '{"CERT": 1, "EQ": 2}\r\n \t\n')
+    later = {"OFFICES": 3, "EQ": 0.5, "CERT": "2", "cert": "9"}
+    write_file(root / "later/b 1.json.gz", json.dumps({"data": later}))
+    write_file(root / "cut.json", '{"CERT": 3, "UNSEEN": 1, "EQ": "text"}\n{"CERT": ')
     scan = scan_ndjson(spark, str(root), {"CERT": "bigint"})
-    assert scan.rows.columns[:3] == ["source_file", "cert", "offices"]
-    assert tuples(scan.rows) == [("a.json", 1, None, None), ("later/b 1.json.gz", 2, "3", "9")]
+    assert scan.rows.columns[:4] == ["source_file", "cert", "eq", "offices"]
+    assert tuples(scan.rows) == [
+        ("a.json", 1, 2.0, None, None),
+        ("later/b 1.json.gz", 2, 0.5, 3, "9"),
+    ]
     assert tuples(scan.malformed_files, "source_file") == [("cut.json",)]
     assert "cut.json" in caplog.text
 

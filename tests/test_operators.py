@@ -13,6 +13,7 @@ from filinglake.operators.changes import QuarterlySeries
 from filinglake.operators.latest import keep_earliest, keep_latest
 from filinglake.operators.quality import check_not_null, expect, flag_rows, flag_summary, null_rows
 from filinglake.operators.ranks import exact_quantiles, with_percent_rank
+from filinglake.operators.records import records_to_table
 from filinglake.operators.top import newest_records
 from filinglake.operators.versions import versions
 from tests.building import columns_frame, tuples
@@ -30,6 +31,13 @@ def test_keep_latest_ignores_input_order_even_on_ties(spark):
         assert tuples(keep_latest(rows, ["key"], ["seen"])) == [(1, 5, 3)]
 
 
+def test_inferred_types_hold_every_value_of_their_field(spark):
+    texts = ['{"A": 1, "B": 1, "C": 1, "D": null}', '{"A": null, "B": 2.5, "C": "x"}', "[]"]
+    table = records_to_table(columns_frame(spark, text=texts).selectExpr("parse_json(text) record"))
+    assert table.dtypes == [("a", "bigint"), ("b", "double"), ("c", "string"), ("d", "string")]
+    assert tuples(table) == [(None,) * 4, (None, 2.5, "x", None), (1, 1.0, "1", None)]
+
+
 def test_quality_checks_treat_null_as_unknown_flag_but_failed_expectation(spark):
     rows = columns_frame(spark, n=[1, 2, 3], x=[None, 0, 5], y=[None, None, 1])
     flagged = flag_rows(rows, {"zero": "x = 0"})

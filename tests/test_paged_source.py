@@ -103,7 +103,8 @@ def made_up_service():
         if endpoint == "failures" and offset == 10:
             return 500, "{}"
         size = 0 if endpoint == "summary" else 25
-        certs = range(offset, min(offset + request["page_limit"], size))
+        limit = min(request["page_limit"], 4 if endpoint == "financials" else 1000)
+        certs = range(offset, min(offset + limit, size))
         total = {"history": None, "institutions": 47}.get(endpoint, size)
         elements = [{"data": {"CERT": cert, "ACTIVE": cert % 2}} for cert in certs]
         return 200, json.dumps({"meta": {"total": total}, "data": elements})

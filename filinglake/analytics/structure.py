@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filinglake.functions.expressions import is_in, named
+from filinglake.functions.expressions import is_in, named, stacked
 from filinglake.functions.numbers import percent_change
 from filinglake.operators.as_of import join_as_of
 from filinglake.operators.chains import follow_chains
@@ -54,16 +54,23 @@ def merger_adjusted_growth(spark: SparkSession, data_dir: str) -> DataFrame:
         "cert", "acq_cert", "year(merged_on) AS year"
     )
     owners = follow_chains(sales, "cert", "acq_cert", within=["year"])
-    bases = (
+    # A filing is its own bank's result for its year, and part of its owner's base for the next.
+    roles = {
+        "result": ("cert", "year - 1"),
+        "base": ("IF(acq_cert IS NULL, cert, chain_end)", "year"),
+    }
+    return (
         filings.selectExpr("cert", "year(report_date) + 1 AS year", "asset")
         .join(owners, ["cert", "year"], "left")
-        .groupBy(*named(cert="IF(acq_cert IS NULL, cert, chain_end)"), "year")
-        .agg(*named(banks_combined="count(*)", base_assets="sum(asset)"))
-    )
-    return (
-        filings.selectExpr("*", "year(report_date) AS year")
-        .join(bases, ["cert", "year"])
-        .selectExpr(
-            "* EXCEPT (year)", f"{percent_change('asset', 'base_assets')} AS adjusted_growth"
+        .selectExpr(stacked(roles, ("role", "cert", "year")), "asset")
+        .groupBy("cert", *named(report_date="make_date(year, 12, 31)"))
+        .agg(
+            *named(
+                asset="max(IF(role = 'result', asset, NULL))",
+                banks_combined="count_if(role = 'base')",
+                base_assets="sum(IF(role = 'base', asset, NULL))",
+            )
         )
+        .where("asset IS NOT NULL AND banks_combined > 0")
+        .selectExpr("*", f"{percent_change('asset', 'base_assets')} AS adjusted_growth")
     )

@@ -28,23 +28,20 @@ def landing_file_validation(
 ) -> DataFrame:
     """Check each landed file: is it well-formed, how many records has it, and is it a copy?
 
-    Invalid files are stored unchanged in the table `quarantined_files`. Copies are found by a
-    SHA-256 digest, so the contents are never shuffled to be compared.
+    Invalid files are stored unchanged in the table `quarantined_files`. Contents are read once
+    and never compared with each other: copies are found by their SHA-256 digest.
     """
-    files = read_table(spark, data_dir, "landing_files")
+    files = spread(read_table(spark, data_dir, "landing_files"))
+    record_count = f"BIGINT(array_size({file_elements('layout', 'content')}))"
     checked = materialize(
-        spread(files).selectExpr(
-            "file_id",
-            "dataset",
-            "layout",
-            *aliased(
-                byte_count="BIGINT(octet_length(content))",
-                record_count=f"BIGINT(array_size({file_elements('layout', 'content')}))",
-                digest="unhex(sha2(content, 256))",
-            ),
+        files.selectExpr("*", f"{record_count} AS record_count").selectExpr(
+            "* EXCEPT (content)",
+            "BIGINT(octet_length(content)) AS byte_count",
+            "unhex(sha2(content, 256)) AS digest",
+            "IF(record_count IS NULL, content, NULL) AS content",
         )
     )
-    invalid = files.join(checked.where("record_count IS NULL"), "file_id", "left_semi")
+    invalid = checked.where("record_count IS NULL").selectExpr(*files.columns)
     quarantine = f"{ensure_database(spark, database)}.quarantined_files"
     repeated = (
         checked.groupBy("dataset", "digest")

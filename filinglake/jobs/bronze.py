@@ -1,4 +1,8 @@
-"""Loading the paged feed into bronze tables, directly or by way of landed files."""
+"""Loading the paged feed into bronze tables, directly or by way of landed files.
+
+A direct load replaces its tables. A load by way of files lands the whole feed as a new delivery
+each time that it runs, and bronze keeps them all.
+"""
 
 from collections.abc import Sequence
 from functools import partial

@@ -18,7 +18,7 @@ from filinglake.plans.silver import (
     standing_filings,
     typed_filings,
 )
-from filinglake.sinks.merge import STORED, merge_into, settled_table, upsert, upsert_latest
+from filinglake.sinks.merge import STORED, merge_into, settle_table, upsert, upsert_latest
 from filinglake.sinks.tables import ensure_table, overwrite_partitions, write_table
 from filinglake.sources.tables import read_fresh
 from filinglake.workspace import run_together
@@ -52,6 +52,7 @@ def backfill_silver(
 ) -> None:
     """Rebuild the report dates from `first` to `last` of a silver table, and touch no others."""
     spark = bronze.sparkSession
+    settle_table(spark, table)
     # Real dates sort as their text does, so the range can be pushed down to the bronze scan.
     low, high = (literal(day.isoformat().replace("-", "")) for day in (first, last))
     rows = standing_filings(bronze.where(f"repdte BETWEEN {low} AND {high}"))
@@ -100,7 +101,7 @@ def repair_gold(changes: DataFrame, table: str, journal: bool = True) -> DataFra
 
     Those rows stay in `<table>_last_repair` until the next repair.
     """
-    gold = settled_table(changes.sparkSession, table)
+    gold = settle_table(changes.sparkSession, table)
     repairs = write_table(gold_repairs(gold, changes), f"{table}_last_repair")
     upsert(repairs.drop("change_type"), table, FILING_KEY, journal)
     return repairs

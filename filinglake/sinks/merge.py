@@ -2,8 +2,8 @@
 
 Parquet has no update, so a merge rewrites the partitions that a delivery touches. Replacing a
 partition is not atomic, and its old rows may exist nowhere else. The merged rows therefore go
-to a journal first, a folder next to the table's. If a merge stops while they are being copied
-over, the next one finishes the copy before it does anything else.
+to a journal first. If a merge stops while they are being copied over, the next one finishes the
+copy before it does anything else.
 
 A caller that can rebuild the table after a crash may pass `journal=False` and save that copy.
 """
@@ -16,16 +16,16 @@ from pyspark.sql import functions as F
 
 from filinglake.functions.expressions import aliased, is_in, listed, named, quoted
 from filinglake.operators.latest import keep_latest
+from filinglake.sinks.journal import Journal
 from filinglake.sinks.tables import describe_table, overwrite_partitions
 from filinglake.sources.tables import read_fresh
-from filinglake.workspace import hadoop_path, path_exists
 
 # While merging, this column is true for the stored rows and false for the delivered ones.
 STORED = "_stored"
 
 
-def settled_table(spark: SparkSession, table: str) -> DataFrame:
-    """A table's rows, after finishing any merge into it that was interrupted."""
+def settle_table(spark: SparkSession, table: str) -> DataFrame:
+    """Finish any merge into a table that was interrupted, and return the table's rows."""
     return _Target.of(spark, table).settled_rows()
 
 
@@ -87,12 +87,12 @@ def upsert(delivery: DataFrame, table: str, keys: Sequence[str], journal: bool =
 
 @dataclass(frozen=True)
 class _Target:
-    """A table that is merged into, and the folder of its journal."""
+    """A table that is merged into."""
 
     spark: SparkSession
     table: str
     partition_by: Sequence[str]
-    journal: str
+    journal: Journal
 
     @classmethod
     def of(cls, spark: SparkSession, table: str) -> "_Target":
@@ -100,12 +100,13 @@ class _Target:
         partition_by = described.get("partition_columns", [])
         if len(partition_by) > 1:
             raise ValueError(f"{table} has more than one partition column")
-        return cls(spark, table, partition_by, f"{described['location'].rstrip('/')}.pending")
+        return cls(spark, table, partition_by, Journal(spark, described["location"]))
 
     def settled_rows(self) -> DataFrame:
-        if path_exists(self.spark, f"{self.journal}/_SUCCESS"):
-            self._copy_from_journal("true")
-            self._write_journal(self.spark.range(0), complete=False)
+        if self.journal.is_pending():
+            rows = self.journal.read(self.spark.table(self.table).schema)
+            overwrite_partitions(rows, self.table, self.partition_by)
+            self.journal.void()
         return read_fresh(self.spark, self.table)
 
     def partitions_of(self, rows: DataFrame) -> str:
@@ -119,19 +120,10 @@ class _Target:
         changes = Observation()
         partition = f"struct({listed(self.partition_by) or 'true'})"
         changed = named(partitions=f"collect_set(IF({STORED}, NULL, {partition}))")
-        self._write_journal(merged.observe(changes, *changed).drop(STORED), complete=True)
-        if partitions := changes.get["partitions"]:
-            self._copy_from_journal(self._condition(partitions) if self.partition_by else "true")
-        file_system, written_above = hadoop_path(self.spark, self.journal)
-        file_system.delete(written_above, True)
-
-    def _write_journal(self, rows: DataFrame, complete: bool) -> None:
-        marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", complete)
-        marked.parquet(self.journal, mode="overwrite")
-
-    def _copy_from_journal(self, condition: str) -> None:
-        rows = self.spark.read.schema(self.spark.table(self.table).schema).parquet(self.journal)
-        overwrite_partitions(rows.where(condition), self.table, self.partition_by)
+        with self.journal.holding(merged.observe(changes, *changed).drop(STORED)) as rows:
+            if partitions := changes.get["partitions"]:
+                wanted = self._condition(partitions) if self.partition_by else "true"
+                overwrite_partitions(rows.where(wanted), self.table, self.partition_by)
 
     def _condition(self, partitions: Iterable[Row]) -> str:
         column, values = quoted(self.partition_by[0]), {partition[0] for partition in partitions}

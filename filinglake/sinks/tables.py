@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from filinglake.functions.expressions import aliased, listed, literal, quoted
+from filinglake.sinks.journal import Journal
 from filinglake.workspace import new_folder, path_exists, unique_name
 
 
@@ -149,8 +150,9 @@ def table_property(spark: SparkSession, table: str, key: str) -> str | None:
 
 
 def _redefine(table: str, empty: DataFrame, partition_by: Sequence[str]) -> None:
-    """Replace a table by an empty one in the same place."""
+    """Replace a table by an empty one in the same place, which ends any unfinished merge too."""
     old = describe_table(empty.sparkSession, table)
+    Journal(empty.sparkSession, old["location"]).void()
     writer = empty.write.format("parquet").mode("overwrite")
     if old["type"] == "EXTERNAL":
         writer = writer.option("path", old["location"])

@@ -2,7 +2,7 @@ import pytest
 
 from filinglake.audits.tables import database_inventory
 from filinglake.sinks import merge
-from filinglake.sinks.merge import upsert, upsert_latest
+from filinglake.sinks.merge import settle_table, upsert, upsert_latest
 from filinglake.sinks.tables import (
     database_folder,
     describe_table,
@@ -105,7 +105,8 @@ def test_merging_takes_only_newer_rows_and_rewrites_only_what_changes(spark, tab
     assert data_files(spark, table) == after
 
 
-def test_a_merge_that_stops_halfway_loses_nothing(spark, table, monkeypatch):
+@pytest.fixture
+def interrupted_delivery(spark, table, monkeypatch):
     def lose_a_partition(*_):
         spark.sql(f"ALTER TABLE {table} DROP PARTITION (p = 1)")
         raise OSError("stopped between removing a partition and moving its successor in")
@@ -114,5 +115,14 @@ def test_a_merge_that_stops_halfway_loses_nothing(spark, table, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(merge, "overwrite_partitions", lose_a_partition)
         upsert(delivery, table, ["p", "k"])
-    upsert(delivery, table, ["p", "k"])
+    return delivery
+
+
+def test_a_merge_that_stops_halfway_loses_nothing(spark, table, interrupted_delivery):
+    upsert(interrupted_delivery, table, ["p", "k"])
     assert tuples(spark.table(table), "x") == [("b",), ("c",), ("d",), ("replaced",)]
+
+
+def test_a_full_refresh_is_not_undone_by_an_older_merge(spark, table, interrupted_delivery):
+    write_table(versioned(spark, (1, 1, 9, "rebuilt")), table, ["p"])
+    assert tuples(settle_table(spark, table), "x") == [("rebuilt",)]

@@ -28,19 +28,19 @@ def peer_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             *figures,
         )
     )
-    means = members.groupBy(*PEERS).agg(
-        *named(
-            bank_count="count(*)",
-            asset_total="sum(asset)",
-            avg_nim="avg(nim)",
-            weighted_nim="sum(nim * asset) / sum(asset)",
-            avg_npl_ratio="avg(nperfv)",
-            avg_roa="avg(roa)",
-        )
-    )
-    medians = exact_quantiles(members, PEERS, "nim", {"median_nim": 0.5}, bounded_groups=True)
-    return means.join(medians, list(PEERS)).selectExpr(
-        "* EXCEPT (avg_npl_ratio, avg_roa)", "avg_npl_ratio", "avg_roa"
+    sums = {"bank_count": "1", "asset_total": "asset", "earnings": "nim * asset"}
+    for ratio in ("nim", "nperfv", "roa"):
+        sums |= {f"{ratio}_sum": ratio, f"{ratio}_count": f"INT({ratio} IS NOT NULL)"}
+    groups = exact_quantiles(members, PEERS, "nim", {"median_nim": 0.5}, sums, bounded_groups=True)
+    return groups.selectExpr(
+        *PEERS,
+        "bank_count",
+        "asset_total",
+        "nim_sum / nim_count AS avg_nim",
+        "earnings / asset_total AS weighted_nim",
+        "median_nim",
+        "try_divide(nperfv_sum, nperfv_count) AS avg_npl_ratio",
+        "try_divide(roa_sum, roa_count) AS avg_roa",
     )
 
 

@@ -24,11 +24,15 @@ def _with_end_marker(text: str) -> str:
     return f"""concat('[', {text}, ',["{_END_MARKER}"]]')"""
 
 
-def strict_json(text: str) -> str:
-    """The variant that the whole of `text` spells; null if it is anything but one JSON value."""
+def strict_json(text: str, sql_type: str = "variant") -> str:
+    """The value that the whole of `text` spells; null if it is anything but one JSON value.
+
+    Any part of the value that does not fit `sql_type` is null.
+    """
     parsed = f"try_parse_json({_with_end_marker(text)})"
     is_whole = f"try_variant_get(parsed, '$[1][0]', 'string') = '{_END_MARKER}'"
-    return f"try_variant_get(get(filter(array({parsed}), parsed -> {is_whole}), 0), '$[0]')"
+    checked = f"get(filter(array({parsed}), parsed -> {is_whole}), 0)"
+    return f"try_variant_get({checked}, '$[0]', '{sql_type}')"
 
 
 def strict_json_array(text: str) -> str:

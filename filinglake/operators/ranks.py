@@ -27,6 +27,7 @@ def exact_quantiles(
     group: Sequence[str],
     value: str,
     fractions: Mapping[str, float],
+    sums: Mapping[str, str] | None = None,
     bounded_groups: bool = False,
 ) -> DataFrame:
     """One row per group, with a column for each named quantile, interpolated linearly.
@@ -34,13 +35,13 @@ def exact_quantiles(
     Null values are skipped, and the group columns are not null. The first pass brackets each
     quantile. The second counts the distinct values inside the brackets, about 0.2% of the group
     for each, and reduces every stretch between brackets to its size and its two ends.
+    The same pass totals the expressions in `sums`, which become further columns.
 
     Pass `bounded_groups` if the number of groups has a known small bound: the brackets are then
     broadcast straight away, instead of being stored to find out their size.
     """
-    values = rows.selectExpr(*group, f"CAST({value} AS DOUBLE) AS _value").where(
-        "_value IS NOT NULL"
-    )
+    sums = sums or {}
+    values = rows.selectExpr("*", f"DOUBLE({value}) AS _value").where("_value IS NOT NULL")
     margin = 2 / SKETCH_ACCURACY
     edges = [fraction + side for fraction in fractions.values() for side in (-margin, margin)]
     brackets = values.groupBy(*group).agg(*named(_edges=_sketched("_value", edges)))
@@ -51,7 +52,10 @@ def exact_quantiles(
     cells = (
         values.join(brackets, list(group))
         .groupBy(*group, *named(_stretch=stretch, _exact=f"IF({bracketed}, _value, NULL)"))
-        .agg(*named(_rows="count(*)", _low="min(_value)", _high="max(_value)"))
+        .agg(
+            *named(_rows="count(*)", _low="min(_value)", _high="max(_value)"),
+            *named(**{name: f"sum({term})" for name, term in sums.items()}),
+        )
         .selectExpr(
             "*",
             f"sum(_rows) OVER (PARTITION BY {listed(group)} ORDER BY _low) - _rows AS _first",
@@ -59,7 +63,7 @@ def exact_quantiles(
         )
     )
     quantiles = {name: _interpolated(float(fraction)) for name, fraction in fractions.items()}
-    return cells.groupBy(*group).agg(*named(**quantiles))
+    return cells.groupBy(*group).agg(*named(**quantiles, **{n: f"sum({n})" for n in sums}))
 
 
 def _interpolated(fraction: float) -> str:

@@ -153,11 +153,12 @@ def scan_arrays(
     """
     files = with_lineage(read_text(spark, spark.read, folder, by_line=False), listing)
     elements = strict_json_array("text")
-    malformed = files.where(f"{elements} IS NULL")
     if strict:
         elements = f"coalesce({elements}, raise_error(concat('malformed file: ', source_file)))"
-    rows = files.selectExpr(*LINEAGE, f"posexplode({elements}) AS (element_no, element)")
-    return _reported(rows, malformed.limit(0) if strict else malformed)
+    # Stored, so that the report and the rows do not each open and unpack every file.
+    parsed = materialize(files.selectExpr(*LINEAGE, f"{elements} AS elements"))
+    rows = parsed.selectExpr(*LINEAGE, "posexplode(elements) AS (element_no, element)")
+    return _reported(rows, parsed.where("elements IS NULL"))
 
 
 def _reported(rows: DataFrame, malformed: DataFrame) -> Scan:

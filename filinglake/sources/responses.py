@@ -52,15 +52,16 @@ def recorded_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_outcomes(responses: DataFrame) -> DataFrame:
     """One row per page, with counts of its replies and what the `used` one holds, if any."""
-    page = strict_json("IF(status = 200, body, NULL)")
-    total = "try_variant_get(page, '$.meta.total')"
+    outline = "struct<data: array<struct<>>, meta: struct<total: variant>>"
+    page = strict_json("IF(status = 200, body, NULL)", outline)
+    total = "page.meta.total"
     replies = responses.selectExpr("*", f"{evaluated_once(page)} AS page").selectExpr(
         *PAGE,
         "response_id",
         "status",
         "fetched_at",
         *aliased(
-            records="array_size(try_variant_get(page, '$.data', 'array<struct<>>'))",
+            records="array_size(page.data)",
             declared_total=f"IF(schema_of_variant({total}) = 'BIGINT', BIGINT({total}), NULL)",
         ),
     )
@@ -109,7 +110,7 @@ def read_feed(responses: DataFrame, endpoints: Iterable[str] | None = None) -> F
     if endpoints is not None:
         responses = responses.where(is_in("endpoint", endpoints))
     ledger = materialize(_ledger(responses))
-    page_elements = f"try_variant_get({strict_json('body')}, '$.data', 'array<variant>')"
+    page = strict_json("body", "struct<data: array<variant>>")
     elements = (
         responses.where("status = 200")
         .selectExpr("*", f"{_STRETCH} AS stretch")
@@ -119,7 +120,7 @@ def read_feed(responses: DataFrame, endpoints: Iterable[str] | None = None) -> F
             "response_id",
             *PAGE,
             "fetch_ended_at",
-            f"posexplode({page_elements}) AS (element_no, element)",
+            f"posexplode({page}.data) AS (element_no, element)",
         )
     )
     failed = ledger.where("failed_pages > 0 AND opens_fetch").selectExpr(*FETCH, "failed_pages")

@@ -1,5 +1,6 @@
 """Scalar rules, each a function from SQL expressions to a SQL expression.
 
 Because they are text, one definition serves `selectExpr`, `where`, stored views and SQL
-functions alike. Wrap one in `pyspark.sql.functions.expr` to get a `Column`.
+functions alike. Wrap one in `pyspark.sql.functions.expr` to get a `Column`. To pass `Column`
+arguments, use `pyspark.sql.functions.call_function` on the functions of `registry`.
 """

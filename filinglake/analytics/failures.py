@@ -40,7 +40,10 @@ def failure_cost_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failure_rate_by_peer_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each peer group's banks at a year's end that fail in the following year."""
+    """The share of each peer group's banks at a year's end that fail in the following year.
+
+    Banks that had already failed by then are left out, and repeated notices count once.
+    """
     year_ends = read_table(spark, data_dir, "financials").where("repdte LIKE '%1231'")
     return (
         current_filings(year_ends, "peer_group_sort")

@@ -21,7 +21,11 @@ from filinglake.sources.tables import read_table
 
 
 def latest_quarter_summary(spark: SparkSession, data_dir: str, periods: int = 5) -> DataFrame:
-    """Bank count and mean margin, non-performing ratio and return for the newest report dates."""
+    """Bank count and mean margin, non-performing ratio and return for the newest report dates.
+
+    This is the headline view of the industry. Only filings with a margin count, the means are
+    unweighted and rounded to four places, and the newest date comes first.
+    """
     filings = latest_filings(read_table(spark, data_dir, "financials"), "nim", "nperfv", "roa")
     return newest_periods(filings.withColumnRenamed("nperfv", "npl_ratio"), periods)
 
@@ -87,7 +91,10 @@ def summary_as_known_at(
 
 
 def largest_banks_per_quarter(spark: SparkSession, data_dir: str, banks: int = 10) -> DataFrame:
-    """Each quarter's largest banks, with their own and their cumulative share of all assets."""
+    """Each quarter's largest banks, with their own and their cumulative share of all assets.
+
+    Only positive assets count, and of two banks of one size the lower number ranks first.
+    """
     filings = current_filings(read_table(spark, data_dir, "financials"), "asset").where("asset > 0")
     totals = filings.groupBy("report_date").agg(*named(total="sum(DOUBLE(asset))"))
     largest = top_per_group(filings, ["report_date"], "asset DESC, cert", banks, rank="size_rank")
@@ -102,7 +109,12 @@ def largest_banks_per_quarter(spark: SparkSession, data_dir: str, banks: int = 1
 
 
 def state_deposit_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per state and quarter, how concentrated deposits are: the HHI and the top three's share."""
+    """Per state and quarter, how concentrated deposits are: the HHI and the top three's share.
+
+    Shares are in percent, so the Herfindahl-Hirschman index, the sum of their squares, is 10,000
+    for a monopoly. A bank counts in the state of its newest master row in all quarters, or under
+    UNKNOWN. Only positive deposits count.
+    """
     market = ["state", "report_date"]
     deposits = (
         current_filings(read_table(spark, data_dir, "financials"), "dep")

@@ -17,7 +17,11 @@ RANKED = {"nim_rank": "nim", "npl_rank": "nperfv", "roa_rank": "roa"}
 
 
 def peer_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Margin, credit quality and return per quarter and peer group; group 0 is all banks."""
+    """Margin, credit quality and return per quarter and peer group; group 0 is all banks.
+
+    Only filings with a margin count. Next to its plain mean stand the mean weighted by assets,
+    which is what the group earns as a whole, and the exact median, which is its typical bank.
+    """
     figures = ("asset", "nim", "nperfv", "roa")
     members = (
         current_filings(read_table(spark, data_dir, "financials"), "peer_group_sort", *figures)
@@ -45,7 +49,11 @@ def peer_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peer_percentile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bank's place among its peers, from 0 to 1, on margin, credit quality and return."""
+    """Each bank's place among its peers, from 0 to 1, on margin, credit quality and return.
+
+    A rank is the share of the other peers with a smaller value, so ties share one and a null value
+    has none. `peer_count` includes the bank itself and peers without values.
+    """
     bronze = read_table(spark, data_dir, "financials")
     filings = materialize(current_filings(bronze, "peer_group_sort", *RANKED.values()))
     figures = filings.selectExpr(
@@ -60,7 +68,11 @@ def peer_percentile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peer_group_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many banks stay in or move between peer groups from one quarter to the next."""
+    """How many banks stay in or move between peer groups from one quarter to the next.
+
+    It shows how much of a change in a group's figures may come from its membership. The shares of
+    the moves out of one group add up to 1. Banks that skipped the earlier quarter are left out.
+    """
     bronze = read_table(spark, data_dir, "financials")
     moves = current_filings(bronze, "quarter_no", "peer_group_sort").selectExpr(
         "report_date",
@@ -77,7 +89,10 @@ def peer_group_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peer_margin_outliers(spark: SparkSession, data_dir: str, reach: float = 1.5) -> DataFrame:
-    """Filings whose margin is over `reach` interquartile ranges outside their peers' quartiles."""
+    """Filings whose margin is over `reach` interquartile ranges outside their peers' quartiles.
+
+    These are Tukey's fences on exact quartiles, which the outliers themselves hardly move.
+    """
     bronze = read_table(spark, data_dir, "financials")
     margins = current_filings(bronze, "peer_group_sort", "nim").where("nim IS NOT NULL")
     quartiles = exact_quantiles(

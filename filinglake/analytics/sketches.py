@@ -48,7 +48,11 @@ def approx_bank_counts(
 
 
 def approx_peer_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The approximate spread of interest margins per quarter and peer group."""
+    """The approximate spread of interest margins per quarter and peer group.
+
+    Each value is a margin that a bank of the group really has, at nearly the wanted rank. This
+    takes one pass where exact quantiles take two.
+    """
     fractions = ", ".join(literal(percentile / 100) for percentile in PERCENTILES)
     groups = (
         current_filings(read_table(spark, data_dir, "financials"), "peer_group_sort", "nim")

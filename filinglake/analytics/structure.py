@@ -15,7 +15,11 @@ LIFE_EVENTS = ("ESTABLISHED", "MERGED", "FAILED")
 
 
 def filings_with_class_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each filing with the name, charter class and state that its bank had on the report date."""
+    """Each filing with the name, charter class and state that its bank had on the report date.
+
+    Today's master data would put old filings under names and charters that came later. The values
+    are those of the bank's last event up to that date, and null if it had none yet.
+    """
     filings = current_filings(read_table(spark, data_dir, "financials"), "asset")
     history = read_table(spark, data_dir, "bank_history")
     states = daily_states(history, "instname", "class", "pstalp")
@@ -23,7 +27,11 @@ def filings_with_class_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bank_entries_and_exits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Banks founded, merged away and failed per state and year, with the running net change."""
+    """Banks founded, merged away and failed per state and year, with the running net change.
+
+    Each of the three can happen to a bank only once, so only its earliest entry counts. The running
+    total starts from zero, not from the number of banks, and so can be negative.
+    """
     events = (
         dated_events(read_table(spark, data_dir, "bank_history"))
         .selectExpr("cert", "upper(trim(action)) AS action", "event_date", "event_id", "pstalp")
@@ -41,13 +49,22 @@ def bank_entries_and_exits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merger_successors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bank that finally holds each merged bank; null where the mergers run in a circle."""
+    """The bank that finally holds each merged bank; null where the mergers run in a circle.
+
+    A buyer may have been bought in turn, so the chain is followed to its end, however many `hops`
+    that takes.
+    """
     chains = follow_chains(mergers(read_table(spark, data_dir, "bank_history")), "cert", "acq_cert")
     return chains.withColumnRenamed("chain_end", "successor_cert")
 
 
 def merger_adjusted_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bank's yearly asset growth over what it and the banks it bought that year had before."""
+    """Each bank's yearly asset growth over what it and the banks it bought that year had before.
+
+    Plain growth makes every buyer look like a boom. Here last year's closing assets of each bank
+    are credited to whoever holds it after this year's mergers, chains included, and to nobody if
+    they run in a circle. Only year-end filings with positive assets count.
+    """
     year_ends = read_table(spark, data_dir, "financials").where("repdte LIKE '%1231'")
     filings = current_filings(year_ends, "asset").where("asset > 0")
     sales = mergers(read_table(spark, data_dir, "bank_history")).selectExpr(

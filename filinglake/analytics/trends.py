@@ -33,7 +33,11 @@ def balance_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarterly_and_trailing_income(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Year-to-date income turned into single-quarter and trailing four-quarter amounts."""
+    """Year-to-date income turned into single-quarter and trailing four-quarter amounts.
+
+    Filings restart their income each January, so they cannot be compared or added up as they are.
+    An amount is null unless every quarter that it needs was filed.
+    """
 
     def four_quarters(amount: str) -> str:
         known, total = (BANK_SERIES.trailing(f"{f}({amount})", 4) for f in ("count", "sum"))
@@ -59,7 +63,11 @@ def quarterly_and_trailing_income(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def calendar_period_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changes against exactly the previous quarter and the year before, never across a gap."""
+    """Changes against exactly the previous quarter and the year before, never across a gap.
+
+    Gold measures from the prior filing whenever that was; here a missing quarter gives null. Assets
+    change in percent, and the two ratios in percentage points.
+    """
     bronze = read_table(spark, data_dir, "financials")
     growth = {
         f"assets_{horizon}_chg": percent_change("asset", BANK_SERIES.earlier("asset", quarters))
@@ -77,7 +85,11 @@ def calendar_period_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def credit_deterioration_streaks(
     spark: SparkSession, data_dir: str, min_rises: int = 3
 ) -> DataFrame:
-    """The stretches in which a bank's non-performing ratio rose quarter after quarter."""
+    """The stretches in which a bank's non-performing ratio rose quarter after quarter.
+
+    A steady rise is an early sign of trouble even where the level is still low. A skipped quarter,
+    a null or an unchanged ratio ends a streak, and one of under `min_rises` rises is left out.
+    """
     filings = current_filings(read_table(spark, data_dir, "financials"), "quarter_no", "nperfv")
     rises = filings.selectExpr("*", f"{BANK_SERIES.earlier('nperfv')} AS previous").where(
         "nperfv > previous"

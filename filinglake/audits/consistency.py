@@ -30,7 +30,11 @@ MAX_RETURN_GAP = 0.5
 
 
 def variant_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per report date, whether silver from the wide table agrees with silver from documents."""
+    """Per report date, whether silver from the wide table agrees with silver from documents.
+
+    The two are separate captures of one source, so a difference means that one of them missed a
+    delivery. Only the measures are compared, and rows without a bank or a date are left out.
+    """
 
     def figures(silver: DataFrame, side: str) -> DataFrame:
         keyed = silver.where("cert IS NOT NULL AND report_date IS NOT NULL")
@@ -63,7 +67,10 @@ def variant_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_certs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bank numbers that filings, history or failures use but the master data never lists."""
+    """Bank numbers that filings, history or failures use but the master data never lists.
+
+    Their rows drop out of any report that joins the master data. A bank in any snapshot is listed.
+    """
     users = ("financials", "bank_history", "bank_failures")
     mentions = {
         name: read_table(spark, data_dir, name).where("cert IS NOT NULL").selectExpr("cert")
@@ -82,7 +89,11 @@ def orphan_certs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sums of the banks' filings next to the published industry figures, per quarter."""
+    """The sums of the banks' filings next to the published industry figures, per quarter.
+
+    A `coverage` well below 1 means that filings are missing. The published rows have no key, so
+    rows that are equal in every column are taken for repeats and count once.
+    """
     filed = current_filings(read_table(spark, data_dir, "financials"), *PUBLISHED_MEASURES)
     published = (
         read_table(spark, data_dir, "industry_summary")
@@ -113,7 +124,10 @@ def summary_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of quarters that a bank skipped, across which its changes silently reach."""
+    """The runs of quarters that a bank skipped, across which its changes silently reach.
+
+    The time before a bank's first filing and after its last is no gap.
+    """
     return (
         _filed_quarters(spark, data_dir)
         .selectExpr("*", f"{BANK_SERIES.over('lag(quarter_no)')} AS previous")

@@ -19,7 +19,11 @@ STAGED_NUMBERS = sorted(["CERT", *(raw.upper() for raw in SILVER_MEASURES.values
 
 
 def api_fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every fetch, whether it was complete and how much it was retried and rate-limited."""
+    """For every fetch, whether it was complete and how much it was retried and rate-limited.
+
+    A fetch has `failed` if one of its pages never got a good reply, and is `short` if it delivered
+    fewer records than the service declared.
+    """
     return fetch_outcomes(recorded_responses(spark, data_dir))
 
 
@@ -64,7 +68,11 @@ def landing_file_validation(
 
 
 def landed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each dataset's fields and JSON types in well-formed files, and when each was seen."""
+    """Each dataset's fields and JSON types in well-formed files, and when each was seen.
+
+    No list of fields is assumed, so this shows when a sender adds or drops a field or starts to
+    quote its numbers. Field names are case-sensitive.
+    """
     elements = spread(read_table(spark, data_dir, "landing_files")).selectExpr(
         "dataset",
         "file_id",
@@ -88,7 +96,11 @@ def landed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_rejects(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Quarantine the documents that staging drops or cannot fully type, each with its reason."""
+    """Quarantine the documents that staging drops or cannot fully type, each with its reason.
+
+    The reason is the first that applies of `not_object`, `missing_key`, `bad_date` and
+    `bad_number`; the last also names its `bad_fields`. They are stored in `rejected_documents`.
+    """
     documents = spread(read_table(spark, data_dir, "financial_documents"))
     records = unwrap_records(documents.selectExpr("*", f"{document_element(documents)} AS element"))
     types = DATASET_FIELDS["financials"]

@@ -23,7 +23,10 @@ BATCH = ("batch_id", "source")
 
 
 def quality_flag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of silver rows and the total of each quality flag."""
+    """The number of silver rows and the total of each quality flag.
+
+    Flags are counted after deduplication, so a problem that a restatement fixed does not show.
+    """
     silver = _silver_for(SILVER_FLAGS, read_table(spark, data_dir, "financials"))
     return flag_summary(flag_rows(silver, SILVER_FLAGS))
 
@@ -31,13 +34,19 @@ def quality_flag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def expectation_metrics(
     spark: SparkSession, data_dir: str, expectations: Mapping[str, str] = SILVER_EXPECTATIONS
 ) -> DataFrame:
-    """Per report date, the silver rows that pass and fail each expectation."""
+    """Per report date, the silver rows that pass and fail each expectation.
+
+    `expectations` maps names to SQL conditions on the silver columns. A null fails.
+    """
     silver = _silver_for(expectations, read_table(spark, data_dir, "financials"))
     return expect(silver, expectations, by=["report_date"])
 
 
 def load_audit_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each load, its rows and banks, how many filings it brought first, and how many stand."""
+    """For each load, its rows and banks, how many filings it brought first, and how many stand.
+
+    A load with many rows but few new or surviving ones was mostly a resend.
+    """
     rows = deliveries(read_table(spark, data_dir, "financials"), *BATCH)
     delivered = rows.groupBy(*BATCH).agg(
         *named(
@@ -71,7 +80,11 @@ def load_audit_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing values, signs and range of every raw measure per report date."""
+    """Missing values, signs and range of every raw measure per report date.
+
+    A sudden shift from one date to the next points to a change of unit or sign at the source. Every
+    delivery counts, and NaN and infinity count as missing.
+    """
     rows = deliveries(read_table(spark, data_dir, "financials"), *MEASURES)
     profiles = {
         measure: f"""struct(
@@ -91,7 +104,11 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per report date, how late filings first arrive and how far restatements have moved them."""
+    """Per report date, how late filings first arrive and how far restatements have moved them.
+
+    It tells how far to trust a quarter's first figures. Each filing's first delivery is compared
+    with its last: it is `restated` if any measure differs, and `regrouped` if its peer group does.
+    """
     compared = (*MEASURES, "peer_group_sort")
     rows = deliveries(read_table(spark, data_dir, "financials"), *compared)
     keyed = rows.where("cert IS NOT NULL AND report_date IS NOT NULL")

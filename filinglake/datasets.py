@@ -1,4 +1,18 @@
-"""The datasets that the filings service publishes, and the raw tables that capture them."""
+"""The datasets that the filings service publishes, and the raw tables that capture them.
+
+The service's field names are terse. Amounts are in thousands of dollars and ratios in percent.
+
+    cert      the bank's certificate number      repdte    the report date, as yyyyMMdd
+    asset     total assets                       intinc    interest income, year to date
+    dep       total deposits                     eintexp   interest expense, year to date
+    lnlsnet   net loans and leases               nonii     other income, year to date
+    nperfv    non-performing ratio               niexp     other expense, year to date
+    rbc1rwaj  tier 1 capital ratio               netinc    net income, year to date
+    roa, roe  return on assets, on equity        procdate  the day of a structure event
+    stname    the state's name                   pstalp    the state's code
+    restype   how a failure was resolved         savr      the insurance fund that paid
+    qbfdep    deposits before the failure        cost      the estimated loss
+"""
 
 from collections.abc import Iterable
 

@@ -41,7 +41,10 @@ def load_dataset(feed: Feed, database: str, dataset: str, source: str | None = N
 def three_dataset_bronze_load(
     spark: SparkSession, data_dir: str, database: str | None = None
 ) -> DataFrame:
-    """Load financials, institutions and failures from the feed, and total each stored table."""
+    """Load financials, institutions and failures from the feed, and total each stored table.
+
+    The totals are read back from the tables, so they vouch for what was written.
+    """
     database = ensure_database(spark, database)
     feed = read_feed(recorded_responses(spark, data_dir), DIRECT_DATASETS)
     tables = run_together(

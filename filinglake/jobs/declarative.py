@@ -95,7 +95,11 @@ def refresh_log(spark: SparkSession, database: str, refresh_id: str) -> DataFram
 def declarative_layers_refresh(
     spark: SparkSession, data_dir: str, database: str | None = None
 ) -> DataFrame:
-    """Refresh the three described tables from the paged feed and return the refresh log."""
+    """Refresh the three described tables from the paged feed and return the refresh log.
+
+    The log has each table's size as the metric `rows`, and for silver the number of rows that miss
+    each expectation. Those rows stay in the tables.
+    """
     database = ensure_database(spark, database)
     refresh_id = refresh_layers(recorded_responses(spark, data_dir), database)
     return refresh_log(spark, database, refresh_id)

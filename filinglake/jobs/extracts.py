@@ -76,7 +76,11 @@ def extract_fields(
 
 
 def api_paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All endpoints of the recorded service as one table of unwrapped records, each page once."""
+    """All endpoints of the recorded service as one table of unwrapped records, each page once.
+
+    `record` is JSON text, and `record_offset` is its place in its fetch. Retries and later answers
+    for a page change nothing, and failed fetches are reported and left out.
+    """
     return feed_records(read_feed(recorded_responses(spark, data_dir)))
 
 
@@ -105,7 +109,11 @@ def live_api_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def newest_filings_extract(
     spark: SparkSession, data_dir: str, max_records: int = 50_000, page_size: int = PAGE_SIZE
 ) -> DataFrame:
-    """The newest raw filings in a stable order, numbered and assigned to pages."""
+    """The newest raw filings in a stable order, numbered and assigned to pages.
+
+    They are ordered by report date and then arrival, so the cap may cut through a date but always
+    at the same row. Repeated filings stay, and those without a real date come last.
+    """
     filings = read_table(spark, data_dir, "financials").selectExpr(
         "record_seq", f"{compact_date('repdte')} AS report_date", "cert", "asset", "dep"
     )

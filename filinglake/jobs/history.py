@@ -17,7 +17,11 @@ COMPARED = ("active", "city", "name", "stname")
 
 
 def filing_versions(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Store every version of each filing with the time in which it stood and its deliveries."""
+    """Store every version of each filing with the time in which it stood and its deliveries.
+
+    Silver keeps only the last word; this keeps what was believed when. A delivery opens a version
+    if any measure differs from the delivery before, even if it returns to earlier values.
+    """
     rows = deliveries(read_table(spark, data_dir, "financials"), *MEASURES)
     keyed = rows.where("cert IS NOT NULL AND report_date IS NOT NULL")
     history = versions(keyed, FILING_KEY, ARRIVAL_ORDER, list(MEASURES)).selectExpr(
@@ -36,7 +40,11 @@ def filing_versions(spark: SparkSession, data_dir: str, database: str | None = N
 def bank_attribute_intervals(
     spark: SparkSession, data_dir: str, database: str | None = None
 ) -> DataFrame:
-    """Store a bank dimension with a row for each span of unchanged name, class and location."""
+    """Store a bank dimension with a row for each span of unchanged name, class and location.
+
+    A span runs from `valid_from` up to but not including `valid_to`, which is null for the current
+    one. Of several events on one day, the last counts.
+    """
     days = daily_states(read_table(spark, data_dir, "bank_history"), *TRACKED)
     # With one row per day, no bank can have more rows than the calendar has days.
     spans = versions(days, ["cert"], ["event_date"], TRACKED, hot_key_rows=None)
@@ -77,7 +85,10 @@ def institution_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFram
 def bank_latest_profile(
     spark: SparkSession, data_dir: str, database: str | None = None
 ) -> DataFrame:
-    """Store one profile per bank: its master data, its newest figures and its failure date."""
+    """Store one profile per bank: its master data, its newest figures and its failure date.
+
+    Every bank of the master data has a row, with nulls if it never filed or failed.
+    """
     master = master_rows(read_table(spark, data_dir, "institutions"), "name", "stname", "active")
     filed = (
         current_filings(read_table(spark, data_dir, "financials"), "asset", "roa", "nim")

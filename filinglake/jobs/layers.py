@@ -98,20 +98,31 @@ def read_gold(spark: SparkSession, database: str) -> DataFrame:
 def bronze_financials_ingest(
     spark: SparkSession, data_dir: str, database: str | None = None
 ) -> DataFrame:
-    """Unwrap, type and stamp the paged financials feed, and replace the bronze table with it."""
+    """Unwrap, type and stamp the paged financials feed, and replace the bronze table with it.
+
+    Repeats and bad dates are kept for silver to deal with. The table is partitioned by the raw
+    report date, and the fetches that failed are listed in `failed_fetches`.
+    """
     return refresh_bronze(recorded_responses(spark, data_dir), ensure_database(spark, database))
 
 
 def silver_financials_flagged(
     spark: SparkSession, data_dir: str, database: str | None = None
 ) -> DataFrame:
-    """Replace the silver table with the latest delivery of each filing, flagged for problems."""
+    """Replace the silver table with the latest delivery of each filing, flagged for problems.
+
+    No row is dropped for its quality, so that totals stay whole and each reader can choose what to
+    leave out. The table is partitioned by report date.
+    """
     bronze = read_table(spark, data_dir, "financials")
     return refresh_silver(bronze, ensure_database(spark, database))
 
 
 def gold_bank_metrics(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Replace the gold table: margin, size peer group and changes per bank and report date."""
+    """Replace the gold table: margin, size peer group and changes per bank and report date.
+
+    It has a row for each silver row and is partitioned by report date. See `bank_metrics`.
+    """
     silver = silver_filings(read_table(spark, data_dir, "financials"))
     return refresh_gold(silver, ensure_database(spark, database))
 

@@ -104,7 +104,10 @@ def build_and_test(
 def staging_financials_view(
     spark: SparkSession, data_dir: str, database: str | None = None
 ) -> DataFrame:
-    """Publish the view that types raw documents and keeps the latest per bank and date."""
+    """Publish the view that types raw documents and keeps the latest per bank and date.
+
+    The view stores no rows, so documents that are added later show in it at once.
+    """
     database = ensure_database(spark, database)
     return spark.table(publish_staging(spark, _raw_documents(spark, data_dir), database))
 
@@ -112,7 +115,10 @@ def staging_financials_view(
 def gold_mart_from_documents(
     spark: SparkSession, data_dir: str, database: str | None = None
 ) -> DataFrame:
-    """Build the documented gold table from the staging view over raw documents."""
+    """Build the documented gold table from the staging view over raw documents.
+
+    It has the same metrics as gold from the wide table, with the source file as its lineage.
+    """
     database = ensure_database(spark, database)
     return build_models(spark, _raw_documents(spark, data_dir), database)[GOLD_TABLE]
 

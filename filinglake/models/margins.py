@@ -84,7 +84,11 @@ def margin_forecast(spark: SparkSession, data_dir: str, trained_through: int = 2
 def funding_cost_sensitivity(
     spark: SparkSession, data_dir: str, min_quarters: int = 8
 ) -> DataFrame:
-    """One least-squares line per bank of its funding cost against the industry's mean."""
+    """One least-squares line per bank of its funding cost against the industry's mean.
+
+    A slope above 1 marks a bank whose funding reprices faster than the industry's. Banks with under
+    `min_quarters` filings are left out, and a figure is null where something it needs never moves.
+    """
     costs = (
         current_filings(read_table(spark, data_dir, "financials"), "dep", "funding_cost")
         .where("dep > 0 AND funding_cost IS NOT NULL")

@@ -12,7 +12,8 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -
 
     This is an aggregation and not a window, so each task sends on one row per key, however
     often a feed repeats it. Rows that tie on `order_by` are decided by their other values, so
-    the order of the input never matters. Select the columns you need first: all are carried.
+    the order of the input never matters. Select the columns you need first: all are carried,
+    and none may be a map or a variant, which cannot be compared.
     """
     return _keep_extreme("max", rows, keys, order_by)
 

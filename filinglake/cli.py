@@ -13,7 +13,7 @@ from filinglake.analytics import failures, industry, peers, sketches, structure,
 from filinglake.audits import consistency, feeds, filings, tables
 from filinglake.datasets import DATASET_FIELDS
 from filinglake.jobs import bronze, declarative, extracts, history, layers, warehouse
-from filinglake.models import anomalies, business_models, capital, failure_risk, margins
+from filinglake.models import anomalies, business_models, capital, effects, failure_risk, margins
 from filinglake.session import get_session
 from filinglake.sinks.tables import ensure_database
 from filinglake.sources.fetching import FetchPolicy, HttpFetcher
@@ -26,7 +26,7 @@ JOB_MODULES = (
     *(extracts, bronze, layers, declarative, warehouse, history),
     *(feeds, filings, consistency, tables),
     *(industry, trends, peers, failures, structure, sketches),
-    *(margins, failure_risk, capital, business_models, anomalies),
+    *(margins, effects, failure_risk, capital, business_models, anomalies),
 )
 
 STREAMS = {

@@ -1,14 +1,9 @@
 """Models of the interest margin and of the cost of funding."""
 
-import json
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filinglake.functions.banking import net_interest_income
-from filinglake.functions.dates import quarter_end
 from filinglake.functions.expressions import aliased, named
 from filinglake.functions.numbers import clamp
 from filinglake.models.linear import fit_line
@@ -39,14 +34,13 @@ CORRECTION_FEATURES = {
 # many, which aims the fit at the typical bank.
 MAX_TRAINING_MISS = 0.3
 
-# The quarter effects are solved in memory from one equation per quarter. This is 500 years.
-MAX_QUARTERS = 2_000
-
 
 def margin_forecast(spark: SparkSession, data_dir: str, trained_through: int = 2022) -> DataFrame:
     """Forecast next quarter's margin for each filing after the year `trained_through`.
 
-    The mean absolute errors of the forecast and of repeating the margin are reported.
+    A margin is year to date, so most of the next one is already earned. The rest is projected from
+    the bank's *pace*, its annualized margin in single quarters, and a linear model learns how that
+    projection errs. The mean absolute errors of the forecast and of repeating are reported.
     """
     filings = current_filings(
         read_table(spark, data_dir, "financials"), "quarter_no", "nim", "asset", "intinc", "eintexp"
@@ -110,83 +104,3 @@ def funding_cost_sensitivity(
         )
         .where(f"quarters >= {min_quarters}")
     )
-
-
-def margin_bank_quarter_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each margin next to the sum of a bank effect and a quarter effect that fits all margins best.
-
-    Unlike plain means, the quarter effects are not distorted by banks entering and leaving. Given
-    those, a bank's effect is just its mean remainder. Substituting that leaves one equation per
-    quarter, so a single pass over the banks gives the exact solution without iterating.
-    """
-    banks, quarters = materialize_measured(
-        current_filings(read_table(spark, data_dir, "financials"), "quarter_no", "nim")
-        .where("nim IS NOT NULL")
-        .groupBy("cert")
-        # At most one filing per quarter, so the calendar bounds the list.
-        .agg(*named(filings="collect_list(struct(quarter_no, nim))")),
-        first="coalesce(min(array_min(filings.quarter_no)), 0)",
-    )
-    effects = json.dumps(_quarter_effects(banks, quarters["first"]))
-    effect = f"from_json('{effects}', 'array<double>')[filing.quarter_no - {quarters['first']}]"
-    remainder = f"aggregate(filings, 0D, (total, filing) -> total + filing.nim - {effect})"
-    return (
-        banks.selectExpr("*", f"{remainder} / size(filings) AS bank_effect")
-        .selectExpr("cert", "bank_effect", "explode(filings) AS filing")
-        .selectExpr(
-            "cert",
-            f"{quarter_end('filing.quarter_no')} AS report_date",
-            "filing.nim",
-            f"bank_effect + {effect} AS expected_nim",
-        )
-    )
-
-
-def _quarter_effects(banks: DataFrame, first_quarter: int) -> list[float]:
-    """The effect of every quarter from `first_quarter` on; zero for one without filings."""
-    right_side, max_quarters = -1, MAX_QUARTERS
-    too_many = f"filings in more than {max_quarters} different quarters: check the report dates"
-
-    def equations(batches):
-        for batch in batches:
-            filings = batch.column("filings")
-            bank = filings.value_parent_indices().to_numpy()
-            quarter, nim = (column.to_numpy() for column in filings.flatten().flatten())
-            quarters, slot = np.unique(quarter, return_inverse=True)
-            if len(quarters) > max_quarters:
-                raise ValueError(too_many)
-            filed = np.zeros((batch.num_rows, len(quarters)))
-            filed[bank, slot] = 1
-            counts = filed.sum(axis=1)
-            left = np.diag(filed.sum(axis=0)) - filed.T @ (filed / counts[:, None])
-            right = np.bincount(slot, nim - (np.bincount(bank, nim) / counts)[bank])
-            yield pa.record_batch(
-                {
-                    "equation": np.repeat(quarters, len(quarters) + 1).astype("int64"),
-                    "term": np.tile(np.append(quarters, right_side), len(quarters)).astype("int64"),
-                    "weight": np.column_stack([left, right]).ravel(),
-                }
-            )
-
-    cells = (
-        banks.selectExpr("filings")
-        .mapInArrow(equations, "equation bigint, term bigint, weight double")
-        .groupBy("equation", "term")
-        .agg(*named(weight="sum(weight)"))
-        .limit((max_quarters + 1) ** 2)
-        .toArrow()
-    )
-    if not cells.num_rows:
-        return []
-    equation, term, weight = (column.to_numpy() for column in cells.columns)
-    quarters = np.unique(np.append(equation, term[term != right_side]))
-    if len(quarters) > max_quarters:
-        raise ValueError(too_many)
-    system = np.zeros((len(quarters), len(quarters) + 1))
-    column = np.where(term == right_side, len(quarters), np.searchsorted(quarters, term))
-    system[np.searchsorted(quarters, equation), column] = weight
-    # Effects are fixed only up to a constant per group of connected quarters. Any solution gives
-    # the same sums, and least squares picks the smallest.
-    effects = np.zeros(quarters[-1] - first_quarter + 1)
-    effects[quarters - first_quarter] = np.linalg.lstsq(system[:, :-1], system[:, -1], 1e-13)[0]
-    return effects.tolist()

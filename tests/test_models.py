@@ -12,8 +12,9 @@ from filinglake.models import duckdb_sql
 from filinglake.models.anomalies import filing_anomaly_scores
 from filinglake.models.business_models import TRAITS, business_model_clusters
 from filinglake.models.capital import capital_ratio_imputation
+from filinglake.models.effects import margin_bank_quarter_effects
 from filinglake.models.failure_risk import failure_risk_model
-from filinglake.models.margins import margin_bank_quarter_effects, margin_forecast
+from filinglake.models.margins import margin_forecast
 from tests.building import data_folder, day, quarter_ends, tuples
 from tests.comparing import assert_matches_sql, assert_same_table, run_sql
 

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from filinglake.functions.dates import batch_label
-from filinglake.functions.documents import field_names, field_value, members, record_of
+from filinglake.functions.documents import field_value, members, record_of
 from filinglake.functions.expressions import aliased, evaluated_once, is_in, literal, plain_name
 
 # A feed with more distinct field names than this is using them as data, not as a schema.
@@ -47,10 +47,10 @@ def record_shape(known: Iterable[str] = ()) -> str:
 
     Each has its `name` and its `width`: the place in `WIDENING` of the first type that holds it.
     """
-    others = f"filter({field_names('record')}, name -> NOT {is_in('name', known)})"
-    width = f"""CASE left(schema_of_variant({members("record")}[name]), 3)
+    others = f"map_filter({members('record')}, (name, value) -> NOT {is_in('name', known)})"
+    width = """CASE left(schema_of_variant(field.value), 3)
         WHEN 'VOI' THEN NULL WHEN 'BIG' THEN 0 WHEN 'DEC' THEN 1 WHEN 'DOU' THEN 1 ELSE 2 END"""
-    return f"transform({others}, name -> struct(name AS name, {width} AS width))"
+    return f"transform(map_entries({others}), field -> struct(field.key AS name, {width} AS width))"
 
 
 def infer_fields(rows: DataFrame, shape: str) -> dict[str, str]:

@@ -155,10 +155,16 @@ def scan_arrays(
     elements = strict_json_array("text")
     if strict:
         elements = f"coalesce({elements}, raise_error(concat('malformed file: ', source_file)))"
-    # Stored, so that the report and the rows do not each open and unpack every file.
-    parsed = materialize(files.selectExpr(*LINEAGE, f"{elements} AS elements"))
-    rows = parsed.selectExpr(*LINEAGE, "posexplode(elements) AS (element_no, element)")
-    return _reported(rows, parsed.where("elements IS NULL"))
+    # Stored, so that the report and the rows do not each unpack every file. Rebalancing breaks
+    # up the elements of a huge file and gathers those of tiny ones.
+    unpacked = materialize(
+        files.selectExpr(*LINEAGE, f"{elements} AS elements")
+        .selectExpr("*", "elements IS NULL AS malformed")
+        .selectExpr(*LINEAGE, "malformed", "posexplode_outer(elements) AS (element_no, element)")
+        .hint("rebalance")
+    )
+    rows = unpacked.where("element_no IS NOT NULL").drop("malformed")
+    return _reported(rows, unpacked.where("malformed"))
 
 
 def _reported(rows: DataFrame, malformed: DataFrame) -> Scan:

@@ -180,6 +180,8 @@ def _store_documents(
         parts.selectExpr("*", "posexplode(elements) AS (position, raw_data)")
         .selectExpr("*", "part_no + position AS element_no")
         .selectExpr(f"map({folders})[dataset] AS dataset", *DOCUMENT_COLUMNS)
+        # This breaks up the elements of a huge file and gathers those of tiny ones.
+        .hint("rebalance")
     )
     documents.write.option("partitionOverwriteMode", "dynamic").parquet(
         _documents_folder(spark, database), mode="overwrite", partitionBy=["dataset", "load_no"]

@@ -22,6 +22,8 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Documents are read back whole, so taking them apart into columns would only cost time.
     "spark.sql.variant.writeShredding.enabled": "false",
+    # Every batch lists its tables' report dates anew, and so few folders are not worth a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
 

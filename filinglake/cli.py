@@ -1,6 +1,7 @@
-"""The command line: list and run jobs, pull from the service, and watch folders."""
+"""The command line: list and run jobs, pull from the service, and keep tables current."""
 
 import argparse
+import datetime
 import inspect
 import json
 import time
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from filinglake.analytics import failures, industry, peers, sketches, structure, trends
 from filinglake.audits import consistency, feeds, filings, tables
 from filinglake.datasets import DATASET_FIELDS
-from filinglake.jobs import bronze, declarative, extracts, history, layers, warehouse
+from filinglake.jobs import bronze, declarative, extracts, history, incremental, layers, warehouse
 from filinglake.models import anomalies, business_models, capital, effects, failure_risk, margins
 from filinglake.session import get_session
 from filinglake.sinks.tables import ensure_database
@@ -21,6 +22,7 @@ from filinglake.sources.paged import PAGE_SIZE, PagedService, plan_fetches
 from filinglake.sources.tables import read_table
 from filinglake.streaming import filings as filing_streams
 from filinglake.streaming.documents import load_documents
+from filinglake.streaming.ndjson import load_ndjson_columns
 
 JOB_MODULES = (
     *(extracts, bronze, layers, declarative, warehouse, history),
@@ -31,6 +33,7 @@ JOB_MODULES = (
 
 STREAMS = {
     "documents": load_documents,
+    "ndjson": load_ndjson_columns,
     "layers": filing_streams.refresh_on_arrival,
     "positions": filing_streams.track_positions,
     "expectations": filing_streams.monitor_expectations,
@@ -38,6 +41,8 @@ STREAMS = {
     "alerts": filing_streams.raise_capital_alerts,
 }
 
+MERGES = {"silver": incremental.merge_silver, "master": incremental.merge_master}
+
 
 def folder_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job that runs on a data folder, by name."""
@@ -94,6 +99,19 @@ def _build(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0 if run.passed else 1
 
 
+def _merge(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    table = f"{ensure_database(spark, arguments.database)}.{arguments.table}"
+    MERGES[arguments.kind](spark.read.parquet(arguments.delivery), table)
+    return 0
+
+
+def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    table = f"{ensure_database(spark, arguments.database)}.{arguments.table}"
+    bronze = read_table(spark, arguments.data, "financials")
+    incremental.backfill_silver(bronze, table, arguments.first, arguments.last)
+    return 0
+
+
 def _watch(spark: SparkSession, arguments: argparse.Namespace) -> int:
     options = dict(arguments.set, every=arguments.every)
     if arguments.stream == "alerts":
@@ -107,9 +125,12 @@ def _watch(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _call(job: Callable[..., Any], /, *given: Any, **options: Any) -> Any:
-    known = list(inspect.signature(job).parameters)[len(given) :]
-    if unknown := ", ".join(sorted(options.keys() - known)):
-        raise SystemExit(f"{job.__name__} has no {unknown} to set; it has: {', '.join(known)}")
+    signature = inspect.signature(job)
+    try:
+        signature.bind(*given, **options)
+    except TypeError as mismatch:
+        known = ", ".join(list(signature.parameters)[len(given) :]) or "nothing"
+        raise SystemExit(f"{job.__name__}: {mismatch}; it takes {known}") from None
     return job(*given, **options)
 
 
@@ -133,13 +154,11 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a job on a data folder")
     run.set_defaults(command=_run)
     run.add_argument("job", choices=folder_jobs(), metavar="job")
-    run.add_argument("--data", required=True, help="the folder of raw tables")
     run.add_argument("--output", help="a new Parquet folder for the result, instead of showing it")
 
     fetch = commands.add_parser("fetch", help="add the service's replies to a data folder")
     fetch.set_defaults(command=_fetch)
     fetch.add_argument("--url", required=True, help="the base address of the service")
-    fetch.add_argument("--data", required=True, help="the folder of raw tables")
     fetch.add_argument("--endpoint", action="append", choices=DATASET_FIELDS, help="default: all")
     fetch.add_argument("--filters", help="a filter in the service's syntax")
     fetch.add_argument("--sort-by", help="the field to page by, descending")
@@ -151,16 +170,30 @@ def _parser() -> argparse.ArgumentParser:
     build = commands.add_parser("build", help="load a stage, then build and test the warehouse")
     build.set_defaults(command=_build)
     build.add_argument("--stage", required=True, help="the folder of staged files")
-    build.add_argument("--database", required=True)
+
+    merge = commands.add_parser("merge", help="merge a delivery into a silver or master table")
+    merge.set_defaults(command=_merge)
+    merge.add_argument("kind", choices=MERGES)
+    merge.add_argument("--delivery", required=True, help="Parquet filings or institution rows")
+
+    backfill = commands.add_parser("backfill", help="rebuild a range of dates of a silver table")
+    backfill.set_defaults(command=_backfill)
+    backfill.add_argument("--first", required=True, type=datetime.date.fromisoformat)
+    backfill.add_argument("--last", required=True, type=datetime.date.fromisoformat)
 
     watch = commands.add_parser("watch", help="process the files that arrive in a folder")
     watch.set_defaults(command=_watch)
     watch.add_argument("stream", choices=STREAMS)
     watch.add_argument("--folder", required=True, help="where the files arrive")
-    watch.add_argument("--database", required=True)
     watch.add_argument("--data", help="the folder of raw tables, for alerts")
     watch.add_argument("--every", help="keep watching at this interval, such as '1 minute'")
 
+    for command in (run, fetch, backfill):
+        command.add_argument("--data", required=True, help="the folder of raw tables")
+    for command in (build, merge, backfill, watch):
+        command.add_argument("--database", required=True)
+    for command in (merge, backfill):
+        command.add_argument("--table", required=True)
     for command in (run, watch):
         command.add_argument(
             "--set",

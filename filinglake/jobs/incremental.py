@@ -52,10 +52,11 @@ def backfill_silver(
 ) -> None:
     """Rebuild the report dates from `first` to `last` of a silver table, and touch no others."""
     spark = bronze.sparkSession
-    settle_table(spark, table)
     # Real dates sort as their text does, so the range can be pushed down to the bronze scan.
     low, high = (literal(day.isoformat().replace("-", "")) for day in (first, last))
     rows = standing_filings(bronze.where(f"repdte BETWEEN {low} AND {high}"))
+    ensure_table(spark, table, dict(rows.dtypes), ["report_date"])
+    settle_table(spark, table)
     gathered = rows.where("report_date IS NOT NULL").hint("rebalance", "report_date")
     written = Observation()
     days = named(days="collect_set(STRING(report_date))")

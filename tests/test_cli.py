@@ -2,8 +2,9 @@ import json
 
 import pytest
 
+from filinglake import cli
 from filinglake.cli import folder_jobs, main
-from tests.building import tuples, write_file
+from tests.building import data_folder, page, tuples, write_file
 
 
 def test_list_describes_every_job(capsys):
@@ -18,10 +19,31 @@ def test_run_passes_settings_and_writes_the_result(spark, odd_data, tmp_path):
     command = ["run", "latest_quarter_summary", "--data", odd_data, "--output", output]
     assert main([*command, "--set", "periods=2"]) == 0
     assert spark.read.parquet(output).count() == 2
-    with pytest.raises(SystemExit, match="no quarters to set; it has: periods"):
+    with pytest.raises(SystemExit, match="'quarters'; it takes periods"):
         main([*command, "--set", "quarters=2"])
 
 
+def test_fetch_records_the_replies_and_exits_with_an_error_if_some_are_missing(
+    spark, tmp_path, monkeypatch
+):
+    replies = {"history": (200, page({"CERT": 1}, total=1)), "summary": (500, "")}
+    monkeypatch.setattr(cli, "HttpFetcher", lambda url: lambda asked, _: replies[asked["endpoint"]])
+    command = ["fetch", "--url", "https://filings.example", "--data", str(tmp_path)]
+    assert main([*command, "--endpoint", "history", "--endpoint", "summary"]) == 1
+    audit = folder_jobs()["api_fetch_audit"](spark, str(tmp_path))
+    assert tuples(audit, "endpoint", "outcome") == [("history", "complete"), ("summary", "failed")]
+
+
+def test_backfill_and_merge_maintain_one_table(spark, database, tmp_path):
+    filings = [{"cert": 1, "repdte": date} for date in ("20221231", "20230331")]
+    data = data_folder(tmp_path, financials=filings)
+    target = ["--database", database, "--table", "silver"]
+    main(["backfill", "--data", data, "--first", "2023-01-01", "--last", "2023-12-31", *target])
+    assert spark.table(f"{database}.silver").count() == 1
+    main(["merge", "silver", "--delivery", f"{data}/financials.parquet", *target])
+    assert spark.table(f"{database}.silver").count() == 2
+
+
 def test_build_exits_with_an_error_when_a_test_fails(spark, database, tmp_path):
     write_file(tmp_path / "financials/array/a.json", json.dumps([{"CERT": 1, "REPDTE": "bad"}]))
     assert main(["build", "--stage", str(tmp_path), "--database", database]) == 1

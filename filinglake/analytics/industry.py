@@ -12,9 +12,8 @@ from filinglake.plans.gold import newest_periods
 from filinglake.plans.panel import (
     BANK_SERIES,
     current_filings,
-    deliveries,
     latest_filings,
-    quarterly,
+    quarterly_deliveries,
 )
 from filinglake.plans.silver import ARRIVAL_ORDER, FILING_KEY
 from filinglake.sources.tables import read_table
@@ -57,7 +56,7 @@ def summary_as_known_at(
     Each delivery stands for a span of New Year's Days. Deliveries are summed per span first, so
     only those sums are repeated for each year, never the filings.
     """
-    rows = deliveries(quarterly(read_table(spark, data_dir, "financials")), "asset", "nim", "roa")
+    rows = quarterly_deliveries(read_table(spark, data_dir, "financials"), "asset", "nim", "roa")
     known_from = f"greatest(year({utc_day('ingested_at')}) + 1, {first_year})"
     known = rows.selectExpr("*", f"{known_from} AS known_from").where(f"known_from <= {last_year}")
     replaced = "lead(known_from) OVER (PARTITION BY cert, report_date ORDER BY known_from)"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filinglake.functions.dates import quarter_label
 from filinglake.functions.expressions import literal, named
-from filinglake.plans.panel import PEERS, current_filings, deliveries
+from filinglake.plans.panel import PEERS, current_filings, dated_deliveries
 from filinglake.sinks.tables import ensure_database, write_table
 from filinglake.sources.tables import read_table
 
@@ -27,9 +27,8 @@ def approx_bank_counts(
 
     One sketch per quarter is stored in `bank_count_sketches`, and the rest is combined from those.
     """
-    rows = deliveries(read_table(spark, data_dir, "financials"))
     sketches = write_table(
-        rows.where("cert IS NOT NULL AND report_date IS NOT NULL")
+        dated_deliveries(read_table(spark, data_dir, "financials"))
         .groupBy(*named(quarter_start="trunc(report_date, 'QUARTER')"))
         .agg(*named(row_count="count(*)", banks=f"hll_sketch_agg(cert, {HLL_PRECISION})")),
         f"{ensure_database(spark, database)}.bank_count_sketches",

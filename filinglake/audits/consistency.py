@@ -13,8 +13,7 @@ from filinglake.plans.banks import fail_dates, mergers
 from filinglake.plans.panel import (
     BANK_SERIES,
     current_filings,
-    deliveries,
-    quarterly,
+    quarterly_deliveries,
     single_quarter,
 )
 from filinglake.plans.silver import FILING_KEY, SILVER_MEASURES, silver_filings
@@ -186,5 +185,5 @@ def filings_after_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _filed_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The banks and quarters that have a filing, whatever it says."""
-    rows = deliveries(quarterly(read_table(spark, data_dir, "financials")), "quarter_no")
+    rows = quarterly_deliveries(read_table(spark, data_dir, "financials"), "quarter_no")
     return rows.selectExpr(*FILING_KEY, "quarter_no").distinct()

@@ -8,7 +8,7 @@ from filinglake.datasets import MEASURES
 from filinglake.functions.dates import utc_day
 from filinglake.functions.expressions import listed, named, stacked
 from filinglake.operators.quality import expect, flag_rows, flag_summary
-from filinglake.plans.panel import deliveries
+from filinglake.plans.panel import dated_deliveries, deliveries
 from filinglake.plans.silver import (
     ARRIVAL_ORDER,
     FILING_KEY,
@@ -110,11 +110,10 @@ def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     with its last: it is `restated` if any measure differs, and `regrouped` if its peer group does.
     """
     compared = (*MEASURES, "peer_group_sort")
-    rows = deliveries(read_table(spark, data_dir, "financials"), *compared)
-    keyed = rows.where("cert IS NOT NULL AND report_date IS NOT NULL")
+    rows = dated_deliveries(read_table(spark, data_dir, "financials"), *compared)
     unchanged = " AND ".join(f"earliest.{name} <=> latest.{name}" for name in MEASURES)
     return (
-        _first_and_last_deliveries(keyed, compared)
+        _first_and_last_deliveries(rows, compared)
         .groupBy("report_date")
         .agg(
             *named(

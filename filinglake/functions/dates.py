@@ -27,6 +27,16 @@ def is_quarter_end_text(text: str) -> str:
     return rf"{text} RLIKE r'\A(?!0000)[0-9]{{4}}(0331|0630|0930|1231)\z'"
 
 
+def spelled_quarter_end(text: str) -> str:
+    """The day of text that passes `is_quarter_end_text`, at half the cost of `compact_date`."""
+    number = f"try_cast({text} AS INT)"
+    ends = [
+        f"WHEN {month * 100 + day} THEN make_date(CAST({number} DIV 10000 AS INT), {month}, {day})"
+        for month, day in ((3, 31), (6, 30), (9, 30), (12, 31))
+    ]
+    return f"CASE {number} % 10000 {' '.join(ends)} END"
+
+
 def quarter_number(date: str) -> str:
     """The calendar quarter counted across years, so that neighbouring quarters differ by one."""
     return f"(year({date}) * 4 + quarter({date}) - 1)"

@@ -6,7 +6,7 @@ from filinglake.datasets import MEASURES
 from filinglake.functions.expressions import aliased, listed, named, names_where
 from filinglake.operators.versions import versions
 from filinglake.plans.banks import daily_states, fail_dates, master_rows
-from filinglake.plans.panel import current_filings, deliveries
+from filinglake.plans.panel import current_filings, dated_deliveries
 from filinglake.plans.silver import ARRIVAL_ORDER, FILING_KEY
 from filinglake.sinks.tables import ensure_database, write_table
 from filinglake.sources.tables import read_table
@@ -22,9 +22,8 @@ def filing_versions(spark: SparkSession, data_dir: str, database: str | None = N
     Silver keeps only the last word; this keeps what was believed when. A delivery opens a version
     if any measure differs from the delivery before, even if it returns to earlier values.
     """
-    rows = deliveries(read_table(spark, data_dir, "financials"), *MEASURES)
-    keyed = rows.where("cert IS NOT NULL AND report_date IS NOT NULL")
-    history = versions(keyed, FILING_KEY, ARRIVAL_ORDER, list(MEASURES)).selectExpr(
+    rows = dated_deliveries(read_table(spark, data_dir, "financials"), *MEASURES)
+    history = versions(rows, FILING_KEY, ARRIVAL_ORDER, list(MEASURES)).selectExpr(
         *FILING_KEY,
         "version_no",
         "record_seq",

@@ -4,12 +4,19 @@ Callers name the columns that they need: bronze columns, or those in `DERIVED`.
 read, and derived columns are worked out before the shuffle, in place of their inputs.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from filinglake.datasets import MEASURES
 from filinglake.functions import banking
-from filinglake.functions.dates import compact_date, is_quarter_end_text, quarter_number
-from filinglake.functions.expressions import aliased
+from filinglake.functions.dates import (
+    compact_date,
+    is_quarter_end_text,
+    quarter_number,
+    spelled_quarter_end,
+)
+from filinglake.functions.expressions import aliased, evaluated_once
 from filinglake.operators.changes import QuarterlySeries
 from filinglake.operators.latest import keep_latest
 from filinglake.plans.silver import ARRIVAL_ORDER, FILING_KEY, clean_measure
@@ -41,27 +48,40 @@ def single_quarter(year_to_date: str) -> str:
 
 def deliveries(bronze: DataFrame, *columns: str) -> DataFrame:
     """Every bronze row, with its key, its arrival order and `columns`. Measures are finite."""
-    cleaned = bronze.selectExpr(
-        *(name for name in bronze.columns if name not in MEASURES),
-        *aliased(
-            report_date=compact_date("repdte"), **{name: clean_measure(name) for name in MEASURES}
-        ),
-    )
-    wanted = [*FILING_KEY, *ARRIVAL_ORDER, *columns]
-    return cleaned.selectExpr(*aliased(**{name: DERIVED.get(name, name) for name in wanted}))
+    return _project(bronze, compact_date("repdte"), columns)
 
 
-def latest_filings(bronze: DataFrame, *columns: str) -> DataFrame:
-    """The key and `columns` of the last delivery of each filing, null keys included."""
-    latest = keep_latest(deliveries(bronze, *columns), FILING_KEY, ARRIVAL_ORDER)
-    return latest.selectExpr(*FILING_KEY, *columns)
+def dated_deliveries(bronze: DataFrame, *columns: str) -> DataFrame:
+    """The `deliveries` that name a bank and a real date."""
+    report_date = evaluated_once(compact_date("repdte"))
+    rows = _project(bronze.where("cert IS NOT NULL"), report_date, columns)
+    return rows.where("report_date IS NOT NULL")
+
 
+def quarterly_deliveries(bronze: DataFrame, *columns: str) -> DataFrame:
+    """The `deliveries` that name a bank and a quarter end."""
+    usable = bronze.where(f"cert IS NOT NULL AND {is_quarter_end_text('repdte')}")
+    return _project(usable, spelled_quarter_end("repdte"), columns)
 
-def quarterly(bronze: DataFrame) -> DataFrame:
-    """The bronze rows that name a bank and a quarter end."""
-    return bronze.where(f"cert IS NOT NULL AND {is_quarter_end_text('repdte')}")
+
+def latest_filings(bronze: DataFrame, *columns: str) -> DataFrame:
+    """The key and `columns` of the last delivery of each filing, null keys included."""
+    return _last_of_each(deliveries(bronze, *columns), columns)
 
 
 def current_filings(bronze: DataFrame, *columns: str) -> DataFrame:
     """`latest_filings` of known banks at quarter ends: at most one row per bank and quarter."""
-    return latest_filings(quarterly(bronze), *columns)
+    return _last_of_each(quarterly_deliveries(bronze, *columns), columns)
+
+
+def _project(bronze: DataFrame, report_date: str, columns: Sequence[str]) -> DataFrame:
+    cleaned = bronze.selectExpr(
+        *(name for name in bronze.columns if name not in MEASURES),
+        *aliased(report_date=report_date, **{name: clean_measure(name) for name in MEASURES}),
+    )
+    wanted = [*FILING_KEY, *ARRIVAL_ORDER, *columns]
+    return cleaned.selectExpr(*aliased(**{name: DERIVED.get(name, name) for name in wanted}))
+
+
+def _last_of_each(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return keep_latest(rows, FILING_KEY, ARRIVAL_ORDER).selectExpr(*FILING_KEY, *columns)

@@ -13,7 +13,7 @@ from filinglake.jobs.layers import BRONZE_TABLE, GOLD_TABLE, SILVER_TABLE
 from filinglake.operators.quality import violations
 from filinglake.plans.banks import master_rows
 from filinglake.plans.gold import bank_metrics
-from filinglake.plans.panel import deliveries
+from filinglake.plans.panel import dated_deliveries
 from filinglake.plans.silver import (
     ARRIVAL_ORDER,
     FILING_KEY,
@@ -45,7 +45,6 @@ MONITORED = {
     "null_capital_ratio": SILVER_EXPECTATIONS["non_null_capital_ratio"],
 }
 
-_HAS_KEY = "cert IS NOT NULL AND report_date IS NOT NULL"
 _CURRENT_THROUGH = "filinglake.current_through"
 
 
@@ -98,8 +97,7 @@ def track_positions(
     figures = ("asset", "dep", "roa", "nim")
     newest = f"max(struct({listed(['report_date', *ARRIVAL_ORDER, *figures])}))"
     positions = (
-        deliveries(arriving_filings(spark, inbox), *figures)
-        .where(_HAS_KEY)
+        dated_deliveries(arriving_filings(spark, inbox), *figures)
         .groupBy("cert")
         .agg(*named(newest=newest, deliveries="count(*)"))
         .selectExpr("cert", "newest.*", "deliveries", f"pmod(hash(cert), {shards}) AS shard")
@@ -162,8 +160,8 @@ def raise_capital_alerts(
     """
     master = materialize(master_rows(institutions, "name", "stname"))
     alerts = (
-        deliveries(arriving_filings(spark, inbox), "rbc1rwaj")
-        .where(f"rbc1rwaj < {literal(float(threshold))} AND {_HAS_KEY}")
+        dated_deliveries(arriving_filings(spark, inbox), "rbc1rwaj")
+        .where(f"rbc1rwaj < {literal(float(threshold))}")
         .groupBy(*FILING_KEY)
         .agg(*named(lowest_ratio="min(rbc1rwaj)", first_seen_at="min(ingested_at)"))
         .join(master, "cert", "left")

@@ -9,7 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from filinglake.functions import banking, dates, documents, numbers
 from filinglake.functions.expressions import literal, plain_name
 from filinglake.functions.registry import register_sql_functions
-from tests.building import at, columns_frame, day
+from tests.building import at, columns_frame, day, quarter_ends
 
 
 def evaluate(spark, expression, inputs):
@@ -43,6 +43,13 @@ def test_strict_compact_date_fails_on_bad_text_but_not_on_null(spark):
         evaluate(spark, strict, ["20230229"])
 
 
+def test_spelled_quarter_ends_are_read_like_any_date_and_junk_never_fails(spark):
+    texts = [*quarter_ends(2023, 2024), "00010331", "99991231"]
+    quick = dates.spelled_quarter_end("x")
+    assert evaluate(spark, quick, texts) == evaluate(spark, dates.compact_date("x"), texts)
+    assert set(evaluate(spark, quick, ["", "N/A", "20231301", "9" * 30]).values()) == {None}
+
+
 def test_quarters(spark):
     labels = {day("2024-01-01"): "2024-Q1", day("2023-12-31"): "2023-Q4", None: None}
     assert evaluate(spark, dates.quarter_label("x"), labels) == labels

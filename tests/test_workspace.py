@@ -7,7 +7,11 @@ from filinglake.workspace import hadoop_path, materialize, shared_root, staged
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
-    assert all(shared_root(spark) in path for path in materialize(spark.range(3)).inputFiles())
+    def qualified(path):
+        return hadoop_path(spark, path)[1].toString()
+
+    files = [qualified(path) for path in materialize(spark.range(3)).inputFiles()]
+    assert files and all(path.startswith(f"{qualified(shared_root(spark))}/") for path in files)
 
 
 def test_staged_rows_are_gone_after_their_block(spark):

@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,6 +18,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from filinglake.functions.expressions import named
 from filinglake.session import is_local
 
+# The folder behind each stored copy that `materialize` has returned.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder. Only a single-machine session may fall back on a temporary one."""
@@ -59,18 +63,36 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and return the stored copy, which lasts until the application ends.
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Create a folder under the shared one that lasts until the application ends."""
+    file_system, folder = hadoop_path(spark, new_folder(spark, purpose))
+    file_system.mkdirs(folder)
+    file_system.deleteOnExit(folder)
+    return folder.toString()
+
+
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
+    """Compute `rows` once and return the stored copy, which lasts until it is released or the
+    application ends.
 
     Besides cutting lineage, this gives Spark the true size of the result: joins broadcast it if
     it is under the broadcast threshold and shuffle it if it is not.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     file_system, folder = hadoop_path(spark, path)
     file_system.deleteOnExit(folder)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _FOLDERS[stored] = path
+    return stored
+
+
+def release(*copies: DataFrame) -> None:
+    """Remove copies that `materialize` returned, once no result refers to them any more."""
+    for stored in copies:
+        file_system, folder = hadoop_path(stored.sparkSession, _FOLDERS.pop(stored))
+        file_system.delete(folder, True)
 
 
 def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:

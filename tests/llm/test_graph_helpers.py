@@ -1,0 +1,52 @@
+import random
+from collections import Counter
+from itertools import combinations
+
+import pyarrow as pa
+
+from filinglake.llm import components
+from filinglake.llm.skew import TILE, in_tiles, look_up, partner_ranges, with_group_totals
+from filinglake.llm.tasks import _whole_groups
+from tests.llm.corpus import frame, smallest_reachable
+
+
+def test_components_are_found_even_if_tasks_contract_nothing(spark, monkeypatch):
+    monkeypatch.setattr(components, "map_batches", lambda links, *_: links)
+    chance = random.Random(1)
+    path = chance.sample(range(60), 60)
+    links = [*zip(path, path[1:]), *((199, leaf) for leaf in range(60, 120)), (7, 7)]
+    links += [(chance.randrange(120, 199), chance.randrange(120, 199)) for _ in range(50)]
+    roots = components.component_roots(frame(spark, links, components.LINK_SCHEMA))
+    expected = [pair for pair in enumerate(smallest_reachable(200, links)) if pair[0] != pair[1]]
+    assert sorted(map(tuple, roots.collect())) == expected
+
+
+def test_any_two_rows_of_a_bucket_meet_in_exactly_one_bounded_tile(spark):
+    sizes = {1: 400, 2: 3, 3: 1}
+    postings = [(bucket, 1000 * bucket + n) for bucket, size in sizes.items() for n in range(size)]
+    tiles = in_tiles(frame(spark, postings, "bucket long, node long"), whole_rows=4)
+    (batch,) = tiles.orderBy(*TILE, "slice").toArrow().combine_chunks().to_batches()
+    nodes = batch["node"].to_pylist()
+    met = [
+        tuple(sorted((node, other)))
+        for node, first, stop in zip(nodes, *partner_ranges(batch))
+        for other in nodes[first:stop]
+    ]
+    assert sorted(met) == [(a, b) for (x, a), (y, b) in combinations(postings, 2) if x == y]
+    assert max(Counter(zip(*batch.select(TILE).to_pydict().values())).values()) < 130
+
+
+def test_salted_joins_give_what_plain_ones_do(spark):
+    rows = frame(spark, [(n, n if n % 3 else 0) for n in range(300)], "id long, key long")
+    totals = with_group_totals(rows, "key", "id", "size > 1", size="count(*)", top="max(id)")
+    assert sorted(map(tuple, totals.collect())) == [(0, n, 100, 297) for n in range(0, 300, 3)]
+    table = frame(spark, [(0, "hot"), (1, "cold"), (3, "unused")], "key long, name string")
+    assert sorted(look_up(rows, table, "key", "id").collect()) == sorted(
+        rows.join(table, "key", "left").collect()
+    )
+
+
+def test_groups_are_never_cut_between_batches():
+    batches = [pa.record_batch({"key": keys}) for keys in ([1, 1, 2], [2, 2], [2, 3], [4])]
+    groups = [batch["key"].to_pylist() for batch in _whole_groups(iter(batches), ["key"])]
+    assert groups == [[1, 1], [2, 2, 2, 2], [3, 4]]

@@ -7,42 +7,71 @@ object, and the element itself otherwise.
 
 import uuid
 
-from filinglake.functions.expressions import literal
+from pyspark.sql import SparkSession
+
+from filinglake.functions.expressions import bound, literal
 from filinglake.functions.numbers import finite
 
 # Spark's parsers stop after the first value and ignore whatever follows it. To hold the whole
 # text to the grammar, it is parsed as `[text, [marker]]`, and the marker has to come out second.
 _END_MARKER = uuid.uuid4().hex
-_STRICT_OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT_OPTIONS = f"""map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'maxStringLen', '{2**31 - 1}', 'maxNumLen', '{2**31 - 1}')"""
+
+# A variant holds 128 MiB. No shorter text than this can outgrow one.
+_SAFE_BYTES = 16 * 2**20
 
 # A number with more than 308 digits would become an infinite double.
 _PLAIN_NUMBER = r"r'\A-?[0-9]{1,308}(\.[0-9]+)?\z'"
 _WHOLE_PART = r"r'\A-?[0-9]+(?=(\.[0-9]+)?\z)'"
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let an object repeat a key, of which the last value counts. Every reader of JSON calls this.
+
+    Such JSON is well-formed, but Spark's parsers take it only by a setting of the session.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def _with_end_marker(text: str) -> str:
     return f"""concat('[', {text}, ',["{_END_MARKER}"]]')"""
 
 
-def strict_json(text: str, sql_type: str = "variant") -> str:
+def _refuse_if_only_too_large(text: str, name: str | None) -> str:
+    """Null for unparsed text that is malformed, and an error that names it if it is just huge."""
+    skimmed = f"from_json({_with_end_marker(text)}, 'array<string>', {_STRICT_OPTIONS})"
+    is_whole = f"contains(get({skimmed}, 1), '{_END_MARKER}')"
+    message = f"concat('JSON value over the limit of 128 MiB in ', {name or f'left({text}, 200)'})"
+    return f"IF(octet_length({text}) > {_SAFE_BYTES} AND {is_whole}, raise_error({message}), NULL)"
+
+
+def strict_json(text: str, sql_type: str = "variant", name: str | None = None) -> str:
     """The value that the whole of `text` spells; null if it is anything but one JSON value.
 
-    Any part of the value that does not fit `sql_type` is null.
+    Any part of the value that does not fit `sql_type` is null. The quick parser has limits on the
+    length of strings and numbers, so what it rejects is tried again without them. A value too large
+    for a variant fails the job with the expression `name`; it never passes for malformed.
     """
-    parsed = f"try_parse_json({_with_end_marker(text)})"
+    marked = _with_end_marker(text)
+    unlimited = f"get(from_json('[' || {marked} || ']', 'array<variant>', {_STRICT_OPTIONS}), 0)"
+    refusal = _refuse_if_only_too_large(text, name)
+    parsed = f"coalesce(try_parse_json({marked}), {unlimited}, {refusal})"
     is_whole = f"try_variant_get(parsed, '$[1][0]', 'string') = '{_END_MARKER}'"
     checked = f"get(filter(array({parsed}), parsed -> {is_whole}), 0)"
     return f"try_variant_get({checked}, '$[0]', '{sql_type}')"
 
 
-def strict_json_array(text: str) -> str:
+def strict_json_array(text: str, name: str | None = None) -> str:
     """The elements of `text`; null if it is anything but one JSON array.
 
     Each element becomes a variant of its own, so the array may exceed the size limit of one.
     """
     parsed = f"from_json({_with_end_marker(text)}, 'array<array<variant>>', {_STRICT_OPTIONS})"
     is_whole = f"try_variant_get(get(get(parsed, 1), 0), '$', 'string') = '{_END_MARKER}'"
-    return f"get(get(filter(array({parsed}), parsed -> {is_whole}), 0), 0)"
+    refusal = rf"IF({text} RLIKE r'\A\s*\[', {_refuse_if_only_too_large(text, name)}, NULL)"
+    return f"coalesce(get(get(filter(array({parsed}), parsed -> {is_whole}), 0), 0), {refusal})"
 
 
 def is_blank(line: str) -> str:
@@ -80,6 +109,17 @@ def field_names(record: str) -> str:
     return f"map_keys({members(record, 'struct<>')})"
 
 
+def with_upper_names(record: str) -> str:
+    """A record with its field names in upper case. Of several spellings, the least one counts."""
+    first_spelling = "get(names, array_position(uppers, upper(name)) - 1)"
+    folded = f"""to_variant_object(transform_keys(
+        map_filter({members(record)}, (name, value) -> name = {first_spelling}),
+        (name, value) -> upper(name)))"""
+    uppers = "transform(names, name -> upper(name))"
+    chosen = bound("uppers", uppers, f"IF(names <=> uppers, {record}, {folded})")
+    return bound("names", field_names(record), chosen)
+
+
 def field_count(record: str) -> str:
     """How many fields a record has, JSON nulls included; 0 for anything but an object."""
     return f"coalesce(array_size({field_names(record)}), 0)"
@@ -110,7 +150,7 @@ def whole_number(text: str, sql_type: str = "bigint") -> str:
 
 
 def field_value(record: str, field: str, sql_type: str) -> str:
-    """A field as `string`, `double`, `bigint` or `int`; null if it is absent or unusable.
+    """A field as `string`, `boolean`, `double`, `bigint` or `int`; null if absent or unusable.
 
     Numbers and plain numeric strings convert, and fractions are cut off for the integer types.
     Whatever else Spark's casts would accept (`true`, `"1e3"`, `" 7"`, `"NaN"`) is unusable, and
@@ -123,6 +163,8 @@ def field_value(record: str, field: str, sql_type: str) -> str:
         lost_fraction = f"{kind} LIKE 'DECIMAL(%,0)' AND length({text}) < 19"
         return f"concat({text}, IF({lost_fraction}, '.0', ''))"
     converted = _field(record, field, sql_type)
+    if sql_type == "boolean":
+        return f"IF({kind} = 'BOOLEAN', {converted}, NULL)"
     if sql_type == "double":
         plain = f"try_cast(regexp_substr({text}, {_PLAIN_NUMBER}) AS DOUBLE)"
         converted = finite(converted)

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 # A row's number within its task, from 0: the lower 33 bits of Spark's increasing id.
 ROW_IN_TASK = f"(monotonically_increasing_id() & {2**33 - 1})"
 
+_PLAIN = "[a-z][a-z0-9_]{0,99}"
+
 
 def quoted(name: str) -> str:
     """A column name that is safe to use in SQL, whatever characters it has."""
     return "`" + name.replace("`", "``") + "`"
 
 
-def plain_name(text: str, usual: str = "[a-z][a-z0-9_]*") -> str:
+def plain_name(text: str, usual: str = _PLAIN) -> str:
     """A lower-case name for a table or column that is named after something in the data.
 
     Text in the `usual` spelling is used as it is. Any other text gets a checksum, so that two
@@ -25,7 +27,14 @@ def plain_name(text: str, usual: str = "[a-z][a-z0-9_]*") -> str:
     """
     if re.fullmatch(usual, text):
         return text.lower()
-    return f"{re.sub('[^a-z0-9]', '_', text.lower())[:64]}_{zlib.crc32(text.encode()):08x}"
+    return f"{re.sub('[^A-Za-z0-9]', '_', text).lower()[:64]}_{zlib.crc32(text.encode()):08x}"
+
+
+def plain_name_of(text: str) -> str:
+    """`plain_name` as a SQL expression."""
+    tamed = f"left(lower(regexp_replace({text}, '[^A-Za-z0-9]', '_')), 64)"
+    checked = f"format_string('%s_%08x', {tamed}, crc32({text}))"
+    return rf"IF({text} RLIKE r'\A{_PLAIN}\z', {text}, {checked})"
 
 
 def listed(names: Iterable[str]) -> str:
@@ -83,6 +92,11 @@ def evaluated_once(expression: str) -> str:
     return f"explode(array({expression}))"
 
 
+def bound(name: str, value: str, body: str) -> str:
+    """`body`, in which `name` stands for `value`. The value is worked out once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def names_where(conditions: Mapping[str, str]) -> str:
     """The names whose condition holds, in order and separated by commas; empty if none does."""
     names = ", ".join(f"IF({test}, {literal(name)}, NULL)" for name, test in conditions.items())

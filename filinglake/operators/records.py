@@ -6,13 +6,27 @@ from pyspark.sql import DataFrame
 
 from filinglake.functions.dates import batch_label
 from filinglake.functions.documents import field_value, members, record_of
-from filinglake.functions.expressions import aliased, evaluated_once, is_in, literal, plain_name
-
-# A feed with more distinct field names than this is using them as data, not as a schema.
-MAX_FIELDS = 2_000
-
-# The types of inferred fields. Each can hold the values of those before it.
-WIDENING = ("bigint", "double", "string")
+from filinglake.functions.expressions import (
+    aliased,
+    bound,
+    evaluated_once,
+    is_in,
+    literal,
+    named,
+    plain_name,
+    quoted,
+)
+
+# The types that an inferred field may get, narrowest first, and what a `value` of the variant type
+# `kind` has to be for each to hold it exactly. Text holds anything.
+_EXACT_IN = {
+    "bigint": "kind = 'BIGINT'",
+    "double": f"""CASE left(kind, 3)
+        WHEN 'BIG' THEN BIGINT(value) BETWEEN {-(2**53)} AND {2**53}
+        WHEN 'DEC' THEN kind RLIKE r'\\((1[0-5]|[0-9]),'
+        WHEN 'DOU' THEN abs(DOUBLE(value)) < DOUBLE('inf')
+        ELSE false END""",
+}
 
 
 def unwrap_records(elements: DataFrame, element: str = "element") -> DataFrame:
@@ -26,7 +40,7 @@ def column_name(field: str) -> str:
     Column names ignore case and field names do not, so any spelling other than the service's
     upper case gets a checksum. That keeps `cert` from being mixed up with `CERT`.
     """
-    return plain_name(field, usual="[A-Z][A-Z0-9_]*")
+    return plain_name(field, usual="[A-Z][A-Z0-9_]{0,99}")
 
 
 def records_to_table(
@@ -43,22 +57,41 @@ def records_to_table(
 
 
 def record_shape(known: Iterable[str] = ()) -> str:
-    """The fields of `record` other than the `known` ones; null for anything but an object.
+    """The `name` of each field of `record`, and which types it `fits`; null for a non-object.
+
+    `fits` is null for JSON nulls, and for the `known` fields, whose values are not looked at.
+    """
+    fits = "struct(" + ", ".join(f"{test} AS {name}" for name, test in _EXACT_IN.items()) + ")"
+    fits = bound("kind", "schema_of_variant(value)", f"IF(kind = 'VOID', NULL, {fits})")
+    tested = f"(name, value) -> IF({is_in('name', known)}, NULL, {fits})"
+    return f"map_entries(transform_values({members('record')}, {tested}))"
+
+
+def infer_fields(
+    rows: DataFrame, shape: str, declared: Mapping[str, str] | None = None
+) -> dict[str, str]:
+    """The fields in any `record_shape`, sorted: each in its `declared` type, or else in one that
+    holds all of its values.
 
-    Each has its `name` and its `width`: the place in `WIDENING` of the first type that holds it.
+    Every field becomes a column, so all their names are brought together, however many they are.
     """
-    others = f"map_filter({members('record')}, (name, value) -> NOT {is_in('name', known)})"
-    width = """CASE left(schema_of_variant(field.value), 3)
-        WHEN 'VOI' THEN NULL WHEN 'BIG' THEN 0 WHEN 'DEC' THEN 1 WHEN 'DOU' THEN 1 ELSE 2 END"""
-    return f"transform(map_entries({others}), field -> struct(field.key AS name, {width} AS width))"
-
-
-def infer_fields(rows: DataFrame, shape: str) -> dict[str, str]:
-    """The fields in any `record_shape`, sorted, each with a type that holds all of its values."""
-    widths = rows.selectExpr(f"inline({shape})").groupBy("name").max("width").take(MAX_FIELDS + 1)
-    if len(widths) > MAX_FIELDS:
-        raise ValueError(f"over {MAX_FIELDS} distinct fields: load this feed as documents instead")
-    return {name: WIDENING[-1 if width is None else width] for name, width in sorted(widths)}
+    narrowest = " ".join(f"WHEN bool_and(fits.{name}) THEN '{name}'" for name in _EXACT_IN)
+    fields = rows.selectExpr(f"inline({shape}) AS (name, fits)").groupBy("name")
+    inferred = fields.agg(*named(sql_type=f"CASE {narrowest} ELSE 'string' END")).collect()
+    return {name: (declared or {}).get(name, sql_type) for name, sql_type in sorted(inferred)}
+
+
+def misfits(record: str, fields: Mapping[str, str]) -> str:
+    """A map to the text of each field that has a value while its column is null; null if none."""
+    lost = [
+        f"{literal(name)}, IF({quoted(column_name(name))} IS NULL,"
+        f" {field_value(record, name, 'string')}, NULL)"
+        for name, sql_type in fields.items()
+        if sql_type != "string"
+    ]
+    texts = f"CAST(map({', '.join(lost)}) AS MAP<STRING, STRING>)"
+    found = f"map_filter({texts}, (name, text) -> text IS NOT NULL)"
+    return bound("found", found, "IF(size(found) > 0, found, NULL)")
 
 
 def stamp_batch(

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 
 from filinglake.datasets import MEASURES
 from filinglake.functions.dates import compact_date
-from filinglake.functions.documents import field_value, has_field, record_of, strict_json
+from filinglake.functions.documents import (
+    accept_repeated_keys,
+    field_value,
+    has_field,
+    record_of,
+    strict_json,
+)
 from filinglake.functions.expressions import aliased, evaluated_once, listed
 from filinglake.plans.silver import SILVER_MEASURES
 
@@ -18,8 +24,9 @@ HAS_KEYS = f"{has_field('record', 'CERT')} AND {has_field('record', 'REPDTE')}"
 
 def document_element(documents: DataFrame) -> str:
     """The expression for `raw_data` as a variant, whether it is stored as one or as JSON text."""
+    accept_repeated_keys(documents.sparkSession)
     is_text = dict(documents.dtypes)["raw_data"] == "string"
-    return evaluated_once(strict_json("raw_data")) if is_text else "raw_data"
+    return evaluated_once(strict_json("raw_data", name="source_file")) if is_text else "raw_data"
 
 
 def staging_query(relation: str, element: str, order_by: Sequence[str] = DOCUMENT_ORDER) -> str:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filinglake.functions.documents import strict_json
+from filinglake.functions.documents import accept_repeated_keys, strict_json
 from filinglake.functions.expressions import aliased, evaluated_once, is_in, listed, literal, named
 from filinglake.operators.records import unwrap_records
 from filinglake.reporting import warn
@@ -52,8 +52,9 @@ def recorded_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_outcomes(responses: DataFrame) -> DataFrame:
     """One row per page, with counts of its replies and what the `used` one holds, if any."""
+    accept_repeated_keys(responses.sparkSession)
     outline = "struct<data: array<struct<>>, meta: struct<total: variant>>"
-    page = strict_json("IF(status = 200, body, NULL)", outline)
+    page = strict_json("IF(status = 200, body, NULL)", outline, "concat('response ', response_id)")
     total = "page.meta.total"
     replies = responses.selectExpr("*", f"{evaluated_once(page)} AS page").selectExpr(
         *PAGE,
@@ -100,6 +101,12 @@ def fetch_outcomes(responses: DataFrame) -> DataFrame:
     )
 
 
+def incomplete_fetches(responses: DataFrame, max_records: int | None = None) -> DataFrame:
+    """The `fetch_outcomes` that are failed, or short of both their total and a cap on records."""
+    capped = f"outcome = 'short' AND records >= {max_records}" if max_records else "false"
+    return fetch_outcomes(responses).where(f"outcome <> 'complete' AND NOT ({capped})")
+
+
 def read_feed(responses: DataFrame, endpoints: Iterable[str] | None = None) -> Feed:
     """The feed of the given endpoints, or of all. Failed fetches are logged as a warning.
 

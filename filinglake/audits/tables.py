@@ -1,11 +1,16 @@
 """What stored tables hold."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from filinglake.datasets import RAW_TABLE_SCHEMAS
-from filinglake.functions.expressions import aliased, literal, named, quoted, stacked
+from filinglake.functions.expressions import aliased, is_in, literal, named, quoted, stacked
 from filinglake.operators.unions import labelled_union
-from filinglake.sources.tables import read_fresh, read_table
+from filinglake.sinks.tables import describe_table, table_files, table_names
+from filinglake.sources.tables import read_fresh, read_table, table_path
+from filinglake.workspace import run_together
 
 
 def column_inventory(rows: DataFrame) -> DataFrame:
@@ -31,14 +36,58 @@ def date_totals(silver: DataFrame) -> DataFrame:
     )
 
 
-def database_inventory(spark: SparkSession, database: str) -> DataFrame:
-    """`column_inventory` of every table and view of a database, which must have at least one."""
-    entries = spark.sql(f"SHOW TABLES IN {database}").where("NOT isTemporary").collect()
-    tables = {row.tableName: read_fresh(spark, f"{database}.{row.tableName}") for row in entries}
-    return labelled_union({n: column_inventory(rows) for n, rows in tables.items()}, "table_name")
+def audit_database(
+    spark: SparkSession, database: str, tables: Sequence[str] | None = None
+) -> DataFrame:
+    """The stored columns, partitioning and sizes of the given tables of a database, or of all.
+
+    Each table's `column_inventory` also has `is_partition`, and the `file_count` and `byte_count`
+    of its data files, of which a view has none. There must be a table. Nothing is changed.
+    """
+
+    def audit(table: str) -> DataFrame:
+        partition_by = describe_table(spark, table).get("partition_columns", [])
+        files, size = table_files(spark, table).selectExpr("count(*)", "sum(_bytes)").first()
+        return column_inventory(read_fresh(spark, table)).selectExpr(
+            "lower(column_name) AS column_name",
+            "column_no",
+            "data_type",
+            f"{is_in('column_name', partition_by)} AS is_partition",
+            "row_count",
+            "filled_count",
+            *aliased(file_count=f"{files}L", byte_count=f"{size or 0}L"),
+        )
+
+    names = tables or table_names(spark, database)
+    return labelled_union({name: audit(f"{database}.{name}") for name in names}, "table_name")
 
 
 def raw_table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size, the schema and the filled values of every raw table, to check a load by."""
-    tables = {name: read_table(spark, data_dir, name) for name in RAW_TABLE_SCHEMAS}
-    return labelled_union({n: column_inventory(rows) for n, rows in tables.items()}, "table_name")
+    """The size, the stored schema and the filled values of every raw table, to check a load by.
+
+    `difference` marks a column that is `missing`, `undeclared` or `retyped` against the schema
+    that the jobs read the table with.
+    """
+    difference = """CASE
+        WHEN data_type IS NULL THEN 'missing' WHEN declared_type IS NULL THEN 'undeclared'
+        WHEN data_type <> declared_type THEN 'retyped' END"""
+
+    def compare(name: str) -> DataFrame:
+        stored = spark.read.parquet(table_path(data_dir, name), mergeSchema=True)
+        declared = dict(read_table(spark, data_dir, name).dtypes)
+        missing = declared.keys() - {column.lower() for column in stored.columns}
+        padded = stored.selectExpr("*", *aliased(**dict.fromkeys(sorted(missing), "NULL")))
+        types = ", ".join(
+            f"{literal(column)}, {literal(kind)}" for column, kind in declared.items()
+        )
+        return column_inventory(padded).selectExpr(
+            "column_name",
+            *(f"IF(data_type = 'void', NULL, {c}) AS {c}" for c in ("column_no", "data_type")),
+            "row_count",
+            "filled_count",
+            f"map({types})[lower(column_name)] AS declared_type",
+        )
+
+    tables = run_together(spark, *(partial(compare, name) for name in RAW_TABLE_SCHEMAS))
+    inventory = labelled_union(dict(zip(RAW_TABLE_SCHEMAS, tables)), "table_name")
+    return inventory.selectExpr("*", f"{difference} AS difference")

@@ -5,9 +5,9 @@ Rules are mappings from a name to a SQL condition.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from filinglake.functions.expressions import aliased, named, quoted, stacked
+from filinglake.functions.expressions import aliased, literal, named, quoted, stacked
 
 FLAG_PREFIX = "dq_"
 
@@ -18,14 +18,26 @@ def flag_rows(rows: DataFrame, problems: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr("*", *aliased(**flags))
 
 
-def flag_summary(flagged: DataFrame) -> DataFrame:
-    """One row: `total_rows`, and how often each flag is raised (null if it is never known)."""
+def flag_totals(flagged: DataFrame) -> list[Column]:
+    """Aggregates: `total_rows`, and how often each flag is raised (null if it is never known)."""
     totals = {
         flag.removeprefix(FLAG_PREFIX): f"sum(CAST({quoted(flag)} AS INT))"
         for flag in flagged.columns
         if flag.startswith(FLAG_PREFIX)
     }
-    return flagged.selectExpr(*aliased(total_rows="count(*)", **totals))
+    return named(total_rows="count(*)", **totals)
+
+
+def flag_summary(flagged: DataFrame) -> DataFrame:
+    """The `flag_totals` as one row."""
+    return flagged.agg(*flag_totals(flagged))
+
+
+def enforce(rows: DataFrame, constraint: str | None) -> DataFrame:
+    """The same rows, but the job that computes them fails on one that breaks `constraint`."""
+    if constraint is None:
+        return rows
+    return rows.where(f"assert_true({constraint}, {literal(f'a row breaks {constraint}')}) IS NULL")
 
 
 def violations(expectation: str) -> str:

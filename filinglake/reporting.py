@@ -5,6 +5,7 @@ written to standard error for as long as the application has not set up logging
 """
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Row
 
@@ -19,6 +20,11 @@ log.addHandler(_fallback)
 log.setLevel(logging.INFO)
 
 
+def as_line(values: Mapping[str, object]) -> str:
+    """Named values as they appear in the log."""
+    return ", ".join(f"{name}={value}" for name, value in values.items())
+
+
 def report(title: str, rows: DataFrame, level: int = logging.INFO) -> list[Row]:
     """Log the rows of a result, if it has any, and return those that were logged.
 
@@ -26,7 +32,7 @@ def report(title: str, rows: DataFrame, level: int = logging.INFO) -> list[Row]:
     """
     head = rows.take(LOGGED_ROWS + 1)
     shown = head[:LOGGED_ROWS]
-    lines = [", ".join(f"{name}={value}" for name, value in row.asDict().items()) for row in shown]
+    lines = [as_line(row.asDict()) for row in shown]
     if len(head) > len(shown):
         folder = new_folder(rows.sparkSession, "report")
         rows.write.json(folder)

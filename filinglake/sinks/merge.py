@@ -85,6 +85,17 @@ def upsert(delivery: DataFrame, table: str, keys: Sequence[str], journal: bool =
     return merge_into(delivery, table, resolve, journal)
 
 
+def rewrite_partitions(rows: DataFrame, table: str, partitions: DataFrame, files: int) -> None:
+    """Replace the given partitions by their `rows`, which may be read from the table itself.
+
+    Each partition gets one file for each value of the extra column `_file_no`, `files` in all.
+    """
+    target = _Target.of(rows.sparkSession, table)
+    with target.journal.holding(rows.where(target.partitions_of(partitions))) as held:
+        arranged = held.repartition(files, *target.partition_by, "_file_no")
+        overwrite_partitions(arranged.drop("_file_no"), table)
+
+
 @dataclass(frozen=True)
 class _Target:
     """A table that is merged into."""

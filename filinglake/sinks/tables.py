@@ -1,14 +1,16 @@
 """Parquet tables and views in the session's catalog. Names are `database.table`."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from filinglake.functions.expressions import aliased, listed, literal, quoted
 from filinglake.sinks.journal import Journal
-from filinglake.workspace import new_folder, path_exists, unique_name
+from filinglake.sources.tables import FILE_STATUS_COLUMNS, read_fresh
+from filinglake.workspace import hadoop_path, new_folder, path_exists, unique_name
 
 
 def ensure_database(spark: SparkSession, database: str | None, location: str | None = None) -> str:
@@ -43,14 +45,19 @@ def ensure_table(
     """Create a table with `columns`, from name to type, if it is absent. Returns whether it is new.
 
     If the catalog lacks the table but its folder is there, as after a restart with Spark's
-    in-memory catalog, the table takes that folder and its rows back.
+    in-memory catalog, the table takes that folder back, with its rows and any further columns.
     """
     if spark.catalog.tableExists(table):
         return False
     database, _, name = table.rpartition(".")
     folder = location or f"{database_folder(spark, database)}/{name.lower()}"
     left_over = path_exists(spark, folder)
-    definitions = ", ".join(f"{quoted(column)} {sql_type}" for column, sql_type in columns.items())
+    comments = {}
+    if left_over:
+        stored = _stored_schema(spark, folder)
+        columns = dict(columns) | {c.name: c.dataType.simpleString() for c in stored}
+        comments = {c.name: c.metadata["comment"] for c in stored if "comment" in c.metadata}
+    definitions = _definitions(columns, comments)
     partitioning = f"PARTITIONED BY ({listed(partition_by)})" if partition_by else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({definitions})"
@@ -61,12 +68,16 @@ def ensure_table(
     return not left_over
 
 
-def add_missing_columns(spark: SparkSession, table: str, columns: Mapping[str, str]) -> None:
+def add_missing_columns(
+    spark: SparkSession,
+    table: str,
+    columns: Mapping[str, str],
+    comments: Mapping[str, str] | None = None,
+) -> None:
     """Widen a table by those of `columns` that it lacks. Its stored rows read them as null."""
-    present = {name.lower() for name in spark.table(table).columns}
-    missing = [f"{quoted(n)} {kind}" for n, kind in columns.items() if n.lower() not in present]
-    if missing:
-        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(missing)})")
+    present = {name.lower() for name in read_fresh(spark, table).columns}
+    if missing := {name: kind for name, kind in columns.items() if name.lower() not in present}:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({_definitions(missing, comments or {})})")
 
 
 def write_table(
@@ -77,23 +88,30 @@ def write_table(
     comment: str | None = None,
     column_comments: Mapping[str, str] | None = None,
     properties: Mapping[str, str] | None = None,
+    while_writing: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Replace all rows of a table, creating it if need be, and return them as stored.
 
     With `schema_mode` "replace" the table takes the columns of `rows`. With "merge" it keeps its
     columns in their order, null where `rows` lacks them, and gains the new ones at the end.
+    `while_writing` may check or observe the rows in the very tasks that write them.
 
-    Replacing a Parquet table is not atomic, and `rows` must not read from it. `properties` are
-    set after the rows are in, which lets them mark a table as finished.
+    The rows are written once, beside the table, and their files are moved in only when all are
+    there. So a write that fails leaves rows, schema, comment and properties as they were. The move
+    takes a moment, during which readers can see a part. `properties` are set after it, which lets
+    them mark a table as finished.
     """
     if schema_mode not in ("replace", "merge"):
         raise ValueError(f"schema_mode is 'replace' or 'merge', not {schema_mode!r}")
     spark = rows.sparkSession
-    if not ensure_table(spark, table, dict(rows.dtypes), partition_by):
-        if schema_mode == "merge":
-            rows = _empty_like(spark.table(table)).unionByName(rows, allowMissingColumns=True)
-        _redefine(table, _empty_like(rows), partition_by)
-    _overwrite(rows, table, partition_by, "static")
+    is_new = ensure_table(spark, table, dict(rows.dtypes), partition_by)
+    if schema_mode == "merge" and not is_new:
+        rows = _with_columns_of(rows, spark.table(table))
+    outgoing = _gathered(rows, partition_by).transform(while_writing or (lambda same: same))
+    if is_new:
+        _fill_new(outgoing, table)
+    else:
+        _replace(outgoing, table, partition_by)
     for name, text in (column_comments or {}).items():
         spark.sql(f"ALTER TABLE {table} ALTER COLUMN {quoted(name)} {_comment(text)}")
     if comment:
@@ -103,9 +121,10 @@ def write_table(
     return spark.table(table).selectExpr(*map(quoted, rows.columns))
 
 
-def append_rows(rows: DataFrame, table: str) -> None:
-    """Add rows to an unpartitioned table, which is created if it is absent."""
-    rows.write.format("parquet").mode("append").saveAsTable(table)
+def append_rows(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
+    """Add rows to a table, which is created if it is absent."""
+    writer = _gathered(rows, partition_by).write.format("parquet").mode("append")
+    writer.saveAsTable(table, partitionBy=list(partition_by) or None)
 
 
 def overwrite_partitions(rows: DataFrame, table: str, gather_by: Sequence[str] = ()) -> None:
@@ -115,7 +134,7 @@ def overwrite_partitions(rows: DataFrame, table: str, gather_by: Sequence[str] =
     are null. Name the partition columns in `gather_by` unless every task holds only a few of
     their values.
     """
-    _overwrite(rows, table, gather_by, "dynamic")
+    _overwrite(_gathered(rows, gather_by), table, "dynamic")
 
 
 def publish_view(
@@ -149,14 +168,77 @@ def table_property(spark: SparkSession, table: str, key: str) -> str | None:
     return describe_table(spark, table).get("table_properties", {}).get(key)
 
 
-def _redefine(table: str, empty: DataFrame, partition_by: Sequence[str]) -> None:
-    """Replace a table by an empty one in the same place, which ends any unfinished merge too."""
-    old = describe_table(empty.sparkSession, table)
-    Journal(empty.sparkSession, old["location"]).void()
-    writer = empty.write.format("parquet").mode("overwrite")
+def table_names(spark: SparkSession, database: str) -> list[str]:
+    """The tables and views of a database, without its name."""
+    entries = spark.sql(f"SHOW TABLES IN {database}").collect()
+    return [entry.tableName for entry in entries if not entry.isTemporary]
+
+
+def table_files(spark: SparkSession, table: str) -> DataFrame:
+    """The `_bytes` and the partition columns of each data file of a table. No file is opened."""
+    described = describe_table(spark, table)
+    partition_by = described.get("partition_columns", [])
+    partitions = spark.table(table).select(*map(quoted, partition_by))
+    if "location" not in described or not path_exists(spark, described["location"]):
+        return partitions.selectExpr("0L AS _bytes", "*").limit(0)
+    columns = StructType([*StructType.fromDDL(FILE_STATUS_COLUMNS), *partitions.schema])
+    files = spark.read.format("binaryFile").schema(columns).load(described["location"])
+    return files.selectExpr("length AS _bytes", *map(quoted, partition_by))
+
+
+def _fill_new(rows: DataFrame, table: str) -> None:
+    """Write to a table that has just been created, and withdraw it again if that fails."""
+    try:
+        _overwrite(rows, table, "static")
+    except Exception:
+        rows.sparkSession.sql(f"DROP TABLE {table}")
+        raise
+
+
+def _replace(rows: DataFrame, table: str, partition_by: Sequence[str]) -> None:
+    spark, old = rows.sparkSession, describe_table(rows.sparkSession, table)
+    location = old["location"].rstrip("/")
+    store, draft = hadoop_path(spark, f"{location}.{unique_name('next')}")
+    try:
+        rows.write.parquet(draft.toString(), partitionBy=list(partition_by) or None)
+    except Exception:
+        store.delete(draft, True)
+        raise
+    # An unfinished merge belongs to the old rows.
+    Journal(spark, location).void()
+    writer = _empty_like(rows).write.format("parquet").mode("overwrite")
     if old["type"] == "EXTERNAL":
-        writer = writer.option("path", old["location"])
+        writer = writer.option("path", location)
     writer.saveAsTable(table, partitionBy=list(partition_by) or None)
+    for written in (status.getPath() for status in store.listStatus(draft)):
+        _, target = hadoop_path(spark, f"{location}/{written.getName()}")
+        if written.getName() != "_SUCCESS" and not store.rename(written, target):
+            raise OSError(f"could not move {written} into {table}")
+    store.delete(draft, True)
+    if partition_by:
+        spark.catalog.recoverPartitions(table)
+    spark.catalog.refreshTable(table)
+
+
+def _with_columns_of(rows: DataFrame, old: DataFrame) -> DataFrame:
+    """`rows` with the columns of `old` in front. Those that it has itself keep their type."""
+    own = {name.lower(): quoted(name) for name in rows.columns}
+    kept = {name: own.pop(name.lower(), f"CAST(NULL AS {kind})") for name, kind in old.dtypes}
+    return rows.selectExpr(*aliased(**kept), *own.values())
+
+
+def _stored_schema(spark: SparkSession, folder: str) -> StructType:
+    """The columns of all Parquet files under a folder, of which there may be none."""
+    if spark.read.format("binaryFile").load(folder, recursiveFileLookup=True).isEmpty():
+        return StructType()
+    return spark.read.parquet(folder, mergeSchema=True, recursiveFileLookup=True).schema
+
+
+def _definitions(columns: Mapping[str, str], comments: Mapping[str, str]) -> str:
+    return ", ".join(
+        f"{quoted(name)} {sql_type} {_comment(comments.get(name))}"
+        for name, sql_type in columns.items()
+    )
 
 
 def _empty_like(rows: DataFrame) -> DataFrame:
@@ -170,13 +252,17 @@ def _location(path: str | None) -> str:
 
 
 def _comment(text: str | None) -> str:
-    return f"COMMENT {literal(text)}" if text else ""
+    return f"COMMENT {literal(text)}" if text is not None else ""
+
+
+def _gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rebalancing gathers a partition's rows so that it gets few files, but splits a large one."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
-def _overwrite(rows: DataFrame, table: str, gather_by: Sequence[str], mode: str) -> None:
-    # Rebalancing gathers a partition's rows so that it gets few files, but splits a large one.
+def _overwrite(rows: DataFrame, table: str, mode: str) -> None:
     rows.sparkSession.sql(
         f"INSERT OVERWRITE TABLE {table} WITH ('partitionOverwriteMode' = '{mode}')"
         " BY NAME SELECT * FROM {rows}",
-        rows=rows.hint("rebalance", *gather_by) if gather_by else rows,
+        rows=rows,
     )

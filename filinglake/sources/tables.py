@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filinglake.datasets import RAW_TABLE_SCHEMAS
 
+# The columns of Spark's `binaryFile` source. Without `content`, it only lists.
+FILE_STATUS_COLUMNS = "path string, modificationTime timestamp_ltz, length bigint, content binary"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a raw table, as one file or as a folder of them."""

@@ -1,9 +1,16 @@
+from functools import partial
+from pathlib import Path
+
 import pytest
+from pyspark.errors import SparkRuntimeException
 
-from filinglake.audits.tables import database_inventory
+from filinglake.audits.tables import audit_database
+from filinglake.operators.quality import enforce
 from filinglake.sinks import merge
+from filinglake.sinks.compaction import compact_table
 from filinglake.sinks.merge import settle_table, upsert, upsert_latest
 from filinglake.sinks.tables import (
+    append_rows,
     database_folder,
     describe_table,
     ensure_database,
@@ -20,7 +27,10 @@ def test_overwriting_merges_or_replaces_the_schema(spark, database):
     for mode in ("merge", "replace"):
         write_table(old, f"{database}.{mode}d")
         write_table(new, f"{database}.{mode}d", schema_mode=mode)
-    assert tuples(database_inventory(spark, database)) == [
+    audit = audit_database(spark, database).where(
+        "NOT is_partition AND file_count * byte_count > 0"
+    )
+    assert tuples(audit.drop("is_partition", "file_count", "byte_count")) == [
         ("merged", "a", 1, "bigint", 1, 1),
         ("merged", "b", 2, "string", 1, 0),
         ("merged", "c", 3, "string", 1, 1),
@@ -126,3 +136,52 @@ def test_a_merge_that_stops_halfway_loses_nothing(spark, table, interrupted_deli
 def test_a_full_refresh_is_not_undone_by_an_older_merge(spark, table, interrupted_delivery):
     write_table(versioned(spark, (1, 1, 9, "rebuilt")), table, ["p"])
     assert tuples(settle_table(spark, table), "x") == [("rebuilt",)]
+
+
+@pytest.mark.parametrize("partition_by", [[], ["p"]])
+def test_a_write_that_fails_in_a_task_leaves_the_table_as_it_was(spark, database, partition_by):
+    def write_until_row_900(table):
+        rows = spark.range(1_000).selectExpr("id % 3 AS p", "id AS other")
+        check = partial(enforce, constraint="other + rand() < 900")
+        with pytest.raises(SparkRuntimeException, match="a row breaks"):
+            write_table(rows, table, partition_by, while_writing=check)
+
+    table, old = f"{database}.t", columns_frame(spark, x=["a", "b"], p=[1, 2])
+    write_table(old, table, partition_by, comment="Old", properties={"run": "1"})
+    described, files = describe_table(spark, table), data_files(spark, table)
+    write_until_row_900(table)
+    assert (describe_table(spark, table), data_files(spark, table)) == (described, files)
+    assert tuples(spark.table(table)) == tuples(old)
+    write_until_row_900(f"{database}.new")
+    assert not spark.catalog.tableExists(f"{database}.new")
+
+    assert tuples(write_table(spark.table(table).where("p = 2"), table, partition_by)) == [("b", 2)]
+    folder = Path(database_folder(spark, database).removeprefix("file:"))
+    assert len(list(folder.rglob("*.parquet"))) == len(data_files(spark, table))
+
+
+def test_merging_the_schema_takes_the_new_type_of_a_column(spark, database):
+    write_table(columns_frame(spark, a=[1], b=[1]), f"{database}.t")
+    merged = write_table(columns_frame(spark, B=["n/a"]), f"{database}.t", schema_mode="merge")
+    assert merged.columns == ["a", "b"] and tuples(merged) == [(None, "n/a")]
+
+
+def test_compaction_rewrites_only_crowded_partitions_and_survives_a_stop(spark, table, monkeypatch):
+    def lose_a_partition(*_):
+        spark.sql(f"ALTER TABLE {table} DROP PARTITION (p = 1)")
+        raise OSError("stopped between removing a partition and moving its successor in")
+
+    for _ in range(4):
+        append_rows(versioned(spark, (1, 1, 5, "a"), (None, 2, 1, None)), table, ["p"])
+    rows, spared = tuples(spark.table(table)), {f for f in data_files(spark, table) if "p=2" in f}
+    figures = {row.p: row for row in compact_table(spark, table, target_bytes=2_000).collect()}
+    assert {p: row.files_before for p, row in figures.items()} == {None: 5, 1: 5, 2: 1}
+    assert all(row.files_after <= -(-row.bytes_before // 2_000) < 5 for row in figures.values())
+
+    append_rows(versioned(spark, (1, 9, 9, "z")), table, ["p"])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(merge, "overwrite_partitions", lose_a_partition)
+        compact_table(spark, table)
+    assert tuples(compact_table(spark, table), "files_after") == [(1,), (1,), (1,)]
+    assert tuples(spark.table(table)) == [*rows, (9, 9, "z", 1)]
+    assert spared < data_files(spark, table)

@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filinglake.datasets import DATASET_FIELDS
 from filinglake.functions.dates import compact_date
-from filinglake.functions.documents import field_value, has_field, is_object, json_type, members
+from filinglake.functions.documents import (
+    accept_repeated_keys,
+    field_value,
+    has_field,
+    is_object,
+    json_type,
+    members,
+)
 from filinglake.functions.expressions import aliased, evaluated_once, named, names_where
 from filinglake.operators.records import unwrap_records
 from filinglake.plans.silver import SILVER_MEASURES
@@ -35,8 +42,8 @@ def landing_file_validation(
     Invalid files are stored unchanged in the table `quarantined_files`. Contents are read once
     and never compared with each other: copies are found by their SHA-256 digest.
     """
-    files = spread(read_table(spark, data_dir, "landing_files"))
-    record_count = f"BIGINT(array_size({file_elements('layout', 'content')}))"
+    files = _landed_files(spark, data_dir)
+    record_count = f"BIGINT(array_size({file_elements('layout', 'content', 'file_name')}))"
     checked = materialize(
         files.selectExpr("*", f"{record_count} AS record_count").selectExpr(
             "* EXCEPT (content)",
@@ -73,11 +80,11 @@ def landed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     No list of fields is assumed, so this shows when a sender adds or drops a field or starts to
     quote its numbers. Field names are case-sensitive.
     """
-    elements = spread(read_table(spark, data_dir, "landing_files")).selectExpr(
+    elements = _landed_files(spark, data_dir).selectExpr(
         "dataset",
         "file_id",
         "landed_at",
-        f"explode({file_elements('layout', 'content')}) AS element",
+        f"explode({file_elements('layout', 'content', 'file_name')}) AS element",
     )
     per_file = (
         unwrap_records(elements)
@@ -130,3 +137,8 @@ def document_rejects(spark: SparkSession, data_dir: str, database: str | None =
         )
     )
     return write_table(rejects, f"{ensure_database(spark, database)}.rejected_documents")
+
+
+def _landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    accept_repeated_keys(spark)
+    return spread(read_table(spark, data_dir, "landing_files"))

@@ -5,13 +5,13 @@ folder `landing=<name>_<UTC time>`. Files that have landed are never changed.
 """
 
 import datetime
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from filinglake.functions.expressions import aliased, literal
+from filinglake.functions.expressions import aliased, literal, named
 
-ELEMENTS_PER_ARRAY = 50_000
+ARRAY_BYTES = 16 * 2**20
 
 
 def land_ndjson(elements: DataFrame, root: str, at: datetime.datetime | None = None) -> None:
@@ -26,30 +26,27 @@ def land_arrays(
     elements: DataFrame,
     root: str,
     at: datetime.datetime | None = None,
-    elements_per_file: int = ELEMENTS_PER_ARRAY,
+    array_bytes: int = ARRAY_BYTES,
+    order_by: Sequence[str] = (),
 ) -> None:
     """Write the `element`s of each `dataset` as gzip files that hold one JSON array each.
 
-    Such a file can only be read whole, so each task cuts its rows into arrays of bounded size
-    as they pass. Nothing is shuffled.
+    Such a file can only be read whole, so its text exceeds `array_bytes` by one element at most.
+    Elements are dealt into a lane per core by the first column of `order_by`, or else by their
+    text, and each lane is sorted and cut where its running size passes a multiple of the bound.
     """
-
-    def pack(batches):
-        def as_file(dataset):
-            array = "[" + ",".join(held.pop(dataset)) + "]"
-            return pa.record_batch({"dataset": [dataset], "value": [array]})
-
-        held = {}
-        for batch in batches:
-            for dataset, text in zip(*(column.to_pylist() for column in batch.columns)):
-                held.setdefault(dataset, []).append(text)
-                if len(held[dataset]) == elements_per_file:
-                    yield as_file(dataset)
-        yield from map(as_file, list(held))
-
-    texts = elements.selectExpr("dataset", "to_json(element)")
-    arrays = texts.mapInArrow(pack, "dataset string, value string")
-    _writer(arrays, "array", at).option("maxRecordsPerFile", 1).text(root, compression="gzip")
+    lanes, order = elements.sparkSession.sparkContext.defaultParallelism, [*order_by, "text"]
+    texts = elements.selectExpr("dataset", *order_by, "to_json(element) AS text").selectExpr(
+        "*", f"pmod(xxhash64({order[0]}), {lanes}) AS lane", "octet_length(text) + 1 AS size"
+    )
+    in_lane = f"PARTITION BY dataset, lane ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
+    cut = texts.selectExpr("*", f"(sum(size) OVER ({in_lane}) - size) DIV {array_bytes} AS file_no")
+    items = f"sort_array(collect_list(struct({', '.join(order)}))).text"
+    arrays = cut.groupBy("dataset", "lane", "file_no").agg(
+        *named(value=f"concat('[', array_join({items}, ','), ']')")
+    )
+    writer = _writer(arrays.select("dataset", "value"), "array", at)
+    writer.option("maxRecordsPerFile", 1).text(root, compression="gzip")
 
 
 def _writer(texts: DataFrame, layout: str, at: datetime.datetime | None) -> DataFrameWriter:

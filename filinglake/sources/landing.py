@@ -1,8 +1,8 @@
-"""Reading folders of JSON files, plain or compressed.
+"""Reading folders of JSON files, plain or gzip.
 
 A file in the `ndjson` layout has one object per line, and one in the `array` layout is a single
 array. A file that is malformed anywhere yields nothing, so that a cut-off upload is never loaded
-in part. Spark does not see files of zero bytes, nor names that begin with `_` or `.`.
+in part. All readers and audits apply one rule for that, `file_elements`, to the unaltered text.
 
 A landing folder has its files under `<dataset>/<layout>/`, which may also be spelled as the landing
 sinks do it, `dataset=<dataset>/layout=<layout>/`.
@@ -10,17 +10,28 @@ sinks do it, `dataset=<dataset>/layout=<layout>/`.
 Rows carry the lineage columns `file_id`, `source_file`, `dataset` and `loaded_at`. By default they
 come from the file's path and the clock. Where the sender keeps a *listing* of what it delivered
 (`path` below the folder, `file_id`, `file_name`, `dataset`, `landed_at`), they come from that.
+
+Lineage and verdicts are settled on a table with a row per file, and the text is then read for the
+rows of that table. So no line is ever joined to its file, and a huge file is no hot key.
 """
 
 import datetime
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 
 from filinglake.functions.dates import utc_clock
-from filinglake.functions.documents import is_blank, only_objects, strict_json, strict_json_array
+from filinglake.functions.documents import (
+    accept_repeated_keys,
+    is_blank,
+    only_objects,
+    strict_json,
+    strict_json_array,
+)
 from filinglake.functions.expressions import aliased, evaluated_once, literal, named
 from filinglake.operators.records import (
     infer_fields,
@@ -29,9 +40,23 @@ from filinglake.operators.records import (
     unwrap_records,
 )
 from filinglake.reporting import warn
-from filinglake.workspace import hadoop_path, materialize
+from filinglake.sources import files
+from filinglake.workspace import hadoop_path, materialize, materialize_measured, release
+
+# The readers travel with their tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(files)
 
 LINEAGE = ("file_id", "source_file", "dataset", "loaded_at")
+FILE_COLUMNS = ("path", "file_size", "layout", *LINEAGE)
+
+# A task's share of the files. Plain NDJSON files are split at this size too.
+SPLIT_BYTES = 64 << 20
+# Opening a file costs about as much as reading this many bytes.
+OPEN_BYTES = 64 << 10
+
+
+class MalformedFileError(ValueError):
+    """A strict load met a file that is not well-formed."""
 
 
 @dataclass(frozen=True)
@@ -53,70 +78,116 @@ def folder_name(level: int, label: str) -> str:
     return f"substring_index(split_part(path, '/', {level}), '{label}=', -1)"
 
 
-def file_elements(layout: str, content: str) -> str:
-    """The elements of a file's text as an array of variants; null if the file is malformed."""
+def file_elements(layout: str, content: str, name: str) -> str:
+    """The elements of a file's text as an array of variants; null if the file is malformed.
+
+    NDJSON may also be given in runs of whole lines. The file is then malformed if any run is.
+    """
     lines = rf"filter(split({content}, r'\r?\n'), line -> NOT {is_blank('line')})"
-    objects = only_objects(f"transform({lines}, line -> {strict_json('line')})")
+    objects = only_objects(f"transform({lines}, line -> {strict_json('line', name=name)})")
     return (
-        f"CASE {layout} WHEN 'array' THEN {strict_json_array(content)}"
+        f"CASE {layout} WHEN 'array' THEN {strict_json_array(content, name)}"
         f" WHEN 'ndjson' THEN {objects} END"
     )
 
 
-def read_text(
-    spark: SparkSession,
-    reader: DataFrameReader | DataStreamReader,
-    folder: str,
-    by_line: bool,
-    below: str = "",
-) -> DataFrame:
-    """The `text` of each file under `folder/below`, whole or line by line.
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `path` below `folder` and the `file_size` of every file there, empty ones included.
 
-    Each row has its file's `path` below `folder` and its `file_size`. Files that are read by line
-    are split over tasks; `split_start` is the byte at which the row's split begins.
+    One task goes down to the folders of single landings, which are then shared out.
     """
-    text = reader.text(
-        f"{folder}/{below}", wholetext=not by_line, lineSep="\n", recursiveFileLookup=True
-    )
-    depth = hadoop_path(spark, folder)[1].depth()
-    relative = f"regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/', '')"
-    without_return = r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)"
-    return text.selectExpr(
-        *aliased(
-            path=f"url_decode(replace({relative}, '+', '%2B'))",
-            file_size="_metadata.file_size",
-            split_start="_metadata.file_block_start",
-            text=without_return if by_line else "value",
+    expand = partial(files.expand_folders, root=hadoop_path(spark, folder)[1].toString())
+    schema = "path string, file_size bigint"
+    top = spark.range(1, numPartitions=1).selectExpr("'' AS path", "BIGINT(NULL) AS file_size")
+    landings = top.mapInArrow(partial(expand, levels=3), schema)
+    shares = landings.repartition(spark.sparkContext.defaultParallelism, "path")
+    return shares.mapInArrow(partial(expand, levels=None), schema)
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """Files below `root`: a stored table with FILE_COLUMNS, and how many tasks are to read them."""
+
+    root: str
+    files: DataFrame
+    tasks: int
+
+    @classmethod
+    def of(
+        cls, root: str, found: DataFrame, listing: DataFrame | None, layout: str | None = None
+    ) -> "Delivery":
+        """The `found` files with their lineage. Their layout defaults to that of their folder."""
+        spark = found.sparkSession
+        accept_repeated_keys(spark)
+        own_layout = literal(layout) if layout else folder_name(2, "layout")
+        described = _with_lineage(found.selectExpr("*", f"{own_layout} AS layout"), listing)
+        stored, measured = materialize_measured(
+            described, work=f"coalesce(sum(file_size + {OPEN_BYTES}), 0)"
         )
-    )
+        at_least = min(measured["work"] // OPEN_BYTES, spark.sparkContext.defaultParallelism)
+        tasks = max(math.ceil(measured["work"] / SPLIT_BYTES), at_least, 1)
+        return cls(hadoop_path(spark, root)[1].toString(), stored, tasks)
 
+    def parts(self, chosen: DataFrame) -> DataFrame:
+        """The `chosen` files, once for each part of their `text`, with its `part_start`."""
+        by_line = "layout = 'ndjson'"
+        step = f"IF({by_line} AND NOT endswith(path, '.gz'), {SPLIT_BYTES}L, {2**62}L)"
+        splits = chosen.selectExpr(
+            *FILE_COLUMNS,
+            f"explode(sequence(0L, greatest(file_size - 1, 0L), {step})) AS split_start",
+        ).selectExpr("*", *aliased(by_line=by_line, split_end=f"split_start + {step}"))
+        parts = splits.repartition(self.tasks).mapInArrow(
+            partial(files.read_splits, root=self.root),
+            f"{splits.schema.toDDL()}, part_start bigint, text binary",
+        )
+        return parts.selectExpr(*FILE_COLUMNS, "part_start", "STRING(text) AS text")
 
-def with_lineage(rows: DataFrame, listing: DataFrame | None = None) -> DataFrame:
-    """Add the lineage columns to rows that have a `path`."""
-    unlisted = {
-        "file_id": "BIGINT(NULL)",
-        "source_file": "path",
-        "dataset": folder_name(1, "dataset"),
-        "loaded_at": utc_clock(literal(datetime.datetime.now(datetime.UTC))),
-    }
-    if listing is None:
-        return rows.selectExpr("*", *aliased(**unlisted))
-    entries = listing.selectExpr(
-        "path",
-        "file_id",
-        "dataset",
-        *aliased(source_file="file_name", loaded_at=utc_clock("landed_at")),
-    )
-    lineage = {name: f"coalesce({name}, {default})" for name, default in unlisted.items()}
-    return rows.join(entries, "path", "left").selectExpr(*rows.columns, *aliased(**lineage))
+    def parsed(self, chosen: DataFrame) -> DataFrame:
+        """`parts` with the array `elements` in place of the text; null if the part is malformed."""
+        elements = evaluated_once(file_elements("layout", "text", "source_file"))
+        return self.parts(chosen).selectExpr(*FILE_COLUMNS, "part_start", f"{elements} AS elements")
 
+    def records(self, chosen: DataFrame) -> DataFrame:
+        """A row for each `element` of the `chosen` files, with its `record`."""
+        elements = self.parsed(chosen).selectExpr(*FILE_COLUMNS, "explode(elements) AS element")
+        return unwrap_records(elements)
 
-def line_records(lines: DataFrame) -> DataFrame:
-    """The lines that are not blank, with their `element` and `record`, both null if unreadable."""
-    elements = lines.where(f"NOT {is_blank('text')}").selectExpr(
-        "*", f"{evaluated_once(strict_json('text'))} AS element"
-    )
-    return unwrap_records(elements)
+    def verdicts(self) -> DataFrame:
+        """Each file with its number of `elements`, which is null if the file is malformed."""
+        sizes = self.parsed(self.files).selectExpr(*FILE_COLUMNS, "array_size(elements) AS size")
+        total = "IF(count(size) = count(*), sum(size), NULL)"
+        return sizes.groupBy(*FILE_COLUMNS).agg(*named(elements=total))
+
+    def survey(self, shape: str) -> "Survey":
+        """Judge the files, and in the same pass tally what `shape` says of each `record`."""
+        elements = self.parsed(self.files).selectExpr(
+            *FILE_COLUMNS, "elements IS NULL AS malformed", "explode_outer(elements) AS element"
+        )
+        tally = unwrap_records(elements).groupBy(*FILE_COLUMNS, "malformed", *named(shape=shape))
+        return Survey(materialize(tally.agg(*named(records="count(*)"))), self.files)
+
+
+@dataclass(frozen=True)
+class Survey:
+    """A stored `tally` of how many `records` of each of the `files` have each `shape`."""
+
+    tally: DataFrame
+    files: DataFrame
+
+    @property
+    def malformed_files(self) -> DataFrame:
+        """The files that are not well-formed."""
+        return self.tally.where("malformed").selectExpr(*FILE_COLUMNS)
+
+    @property
+    def sound_files(self) -> DataFrame:
+        """The files that are."""
+        return self.files.join(self.malformed_files, "path", "left_anti")
+
+    @property
+    def sound_shapes(self) -> DataFrame:
+        """The tally of the well-formed files."""
+        return self.tally.join(self.malformed_files, "path", "left_anti")
 
 
 def scan_ndjson(
@@ -131,17 +202,11 @@ def scan_ndjson(
     Malformed files are logged as a warning.
     """
     declared = dict(declared or {})
-    records = line_records(read_text(spark, spark.read, folder, by_line=True))
-    shapes = records.selectExpr("path", f"{record_shape(declared)} AS shape").distinct()
-    shapes = materialize(with_lineage(shapes, listing))
-    sound = (
-        shapes.groupBy("path", "source_file")
-        .agg(*named(well_formed="bool_and(shape IS NOT NULL)"))
-        .where("well_formed")
-    )
-    fields = declared | infer_fields(shapes.join(sound, "path"), "shape")
-    rows = records_to_table(records.join(sound, "path"), fields, keep=["source_file"])
-    return _reported(rows, shapes.where("shape IS NULL"))
+    delivery = Delivery.of(folder, list_files(spark, folder), listing, "ndjson")
+    survey = delivery.survey(record_shape(declared))
+    fields = declared | infer_fields(survey.sound_shapes, "shape", declared)
+    rows = records_to_table(delivery.records(survey.sound_files), fields, keep=["source_file"])
+    return _reported(rows, survey.malformed_files)
 
 
 def scan_arrays(
@@ -151,22 +216,40 @@ def scan_arrays(
 
     Malformed files are logged as a warning. With `strict`, one of them aborts the read instead.
     """
-    files = with_lineage(read_text(spark, spark.read, folder, by_line=False), listing)
-    elements = strict_json_array("text")
-    if strict:
-        elements = f"coalesce({elements}, raise_error(concat('malformed file: ', source_file)))"
+    delivery = Delivery.of(folder, list_files(spark, folder), listing, "array")
+    verdict = "raise_error(concat('malformed file: ', source_file))" if strict else "true"
     # Stored, so that the report and the rows do not each unpack every file. Rebalancing breaks
     # up the elements of a huge file and gathers those of tiny ones.
     unpacked = materialize(
-        files.selectExpr(*LINEAGE, f"{elements} AS elements")
-        .selectExpr("*", "elements IS NULL AS malformed")
+        delivery.parsed(delivery.files)
+        .selectExpr("*", f"IF(elements IS NULL, {verdict}, false) AS malformed")
         .selectExpr(*LINEAGE, "malformed", "posexplode_outer(elements) AS (element_no, element)")
         .hint("rebalance")
     )
+    release(delivery.files)
     rows = unpacked.where("element_no IS NOT NULL").drop("malformed")
     return _reported(rows, unpacked.where("malformed"))
 
 
+def _with_lineage(found: DataFrame, listing: DataFrame | None) -> DataFrame:
+    unlisted = {
+        "file_id": "BIGINT(NULL)",
+        "source_file": "path",
+        "dataset": folder_name(1, "dataset"),
+        "loaded_at": utc_clock(literal(datetime.datetime.now(datetime.UTC))),
+    }
+    if listing is None:
+        return found.selectExpr("*", *aliased(**unlisted))
+    entries = listing.selectExpr(
+        "path",
+        "file_id",
+        "dataset",
+        *aliased(source_file="file_name", loaded_at=utc_clock("landed_at")),
+    )
+    lineage = {name: f"coalesce({name}, {default})" for name, default in unlisted.items()}
+    return found.join(entries, "path", "left").selectExpr(*found.columns, *aliased(**lineage))
+
+
 def _reported(rows: DataFrame, malformed: DataFrame) -> Scan:
     scan = Scan(rows, malformed.selectExpr("file_id", "source_file"))
     warn("Malformed files that were left out", scan.malformed_files)

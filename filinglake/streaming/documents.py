@@ -1,24 +1,15 @@
 """Loading each file of a landing folder exactly once, as whole documents with their lineage."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from filinglake.functions.expressions import ROW_IN_TASK, aliased, literal, named, plain_name
-from filinglake.reporting import log
+from filinglake.functions.expressions import aliased, named, plain_name, plain_name_of
+from filinglake.reporting import warn
 from filinglake.sinks.tables import database_folder, ensure_table, overwrite_partitions
-from filinglake.sources.landing import (
-    LINEAGE,
-    file_elements,
-    folder_name,
-    ndjson_folders,
-    read_text,
-    with_lineage,
-)
+from filinglake.sources.landing import LINEAGE, Delivery, MalformedFileError, list_files
 from filinglake.sources.tables import read_fresh
-from filinglake.streaming.runner import file_reader, run_stream
-from filinglake.workspace import cached, ensure_folder, run_together
+from filinglake.streaming.runner import arriving_files, run_stream
+from filinglake.workspace import ensure_folder, materialize_measured, release, run_together
 
 LOAD_LOG_TABLE = "load_log"
 QUARANTINE_TABLE = "quarantine"
@@ -46,17 +37,6 @@ LOAD_LOG_COLUMNS = {
 # The order in which the rows of a document table arrived.
 LOADED_ORDER = ("loaded_at", "file_id", "source_file", "element_no")
 
-# NDJSON is read by line, which spreads a large file over tasks but finds no trace of a compressed
-# file that is empty. Files up to this size are read whole, so that those get logged too.
-TINY_FILE_BYTES = 512
-
-# Each dataset gets a table, so a folder with more than this many is not laid out as expected.
-MAX_DATASETS = 1_000
-
-
-class MalformedFileError(ValueError):
-    """A strict load met a file that is not well-formed."""
-
 
 def document_table(database: str, dataset: str) -> str:
     """The name of the table that holds a dataset's documents."""
@@ -85,112 +65,89 @@ def load_documents(
     goes to the table `quarantine`, or with `strict` it aborts the load before anything is written.
     """
     ensure_folder(spark, root)
-    ensure_table(spark, f"{database}.{LOAD_LOG_TABLE}", LOAD_LOG_COLUMNS, ["load_no"])
-    layout = folder_name(2, "layout")
-    lines = read_text(spark, file_reader(spark), root, by_line=True, below=ndjson_folders())
-    wholes = read_text(spark, file_reader(spark), root, by_line=False)
-    by_line = f"{layout} = 'ndjson' AND file_size > {TINY_FILE_BYTES}"
-    arrivals = lines.where(by_line).unionByName(wholes.where(f"NOT ({by_line})"))
+    load_log = f"{database}.{LOAD_LOG_TABLE}"
+    ensure_table(spark, load_log, LOAD_LOG_COLUMNS, ["load_no"])
 
-    def load(batch: DataFrame, load_no: int) -> None:
-        part_no = f"IF({layout} = 'ndjson', split_start + {ROW_IN_TASK}, 0)"
-        numbered = batch.selectExpr("path", "text", f"{part_no} AS part_no")
-        parts = with_lineage(numbered, listing).selectExpr(
-            "*", *aliased(load_no=f"{load_no}L", elements=file_elements(layout, "text"))
-        )
-        with cached(parts), cached(_file_verdicts(parts)) as files:
-            _store_load(parts, files, database, load_no, strict)
+    def load(arrived: DataFrame, load_no: int) -> None:
+        session = arrived.sparkSession
+        logged = read_fresh(session, load_log).where(f"load_no < {load_no} AND rows_loaded = 0")
+        empty = list_files(session, root).where("file_size = 0").join(logged, "path", "left_anti")
+        delivery = Delivery.of(root, arrived.union(empty), listing)
+        _store_load(delivery, database, load_no, strict)
+        release(delivery.files)
 
-    return run_stream(arrivals, database, LOAD_LOG_TABLE, every, load)
+    return run_stream(arriving_files(spark, root), database, LOAD_LOG_TABLE, every, load)
 
 
 def audited_load_log(spark: SparkSession, database: str) -> DataFrame:
     """The load log, with each file's `rows_loaded` counted afresh in the document tables."""
     files = read_fresh(spark, f"{database}.{LOAD_LOG_TABLE}")
-    entries = files.selectExpr("file_id", "source_file", "dataset", "status", "0 AS documents")
-    for (dataset,) in files.selectExpr("dataset").distinct().collect():
-        entries = entries.union(
-            read_fresh(spark, ensure_document_table(spark, database, dataset)).selectExpr(
-                "file_id", "source_file", literal(dataset), "NULL", "1"
-            )
-        )
-    return entries.groupBy("file_id", "source_file", "dataset").agg(
-        *named(status="max(status)", rows_loaded="sum(documents)")
-    )
-
-
-def _file_verdicts(parts: DataFrame) -> DataFrame:
-    well_formed = "bool_and(elements IS NOT NULL)"
-    return parts.groupBy("path", *LINEAGE, "load_no").agg(
-        *named(
-            status=f"IF({well_formed}, 'loaded', 'rejected')",
-            rows_loaded=f"IF({well_formed}, sum(array_size(elements)), 0)",
-        )
+    ensure_folder(spark, folder := _documents_folder(spark, database))
+    columns = "file_id bigint, source_file string, dataset string, load_no bigint"
+    documents = spark.read.schema(columns).parquet(folder)
+    key = ("file_id", "source_file", "load_no")
+    entries = files.selectExpr(
+        *key, f"{plain_name_of('dataset')} AS folder", "dataset", "status", "0 AS documents"
+    ).union(documents.selectExpr(*key, "dataset", "NULL", "NULL", "1"))
+    totals = named(dataset="max(dataset)", status="max(status)", rows_loaded="sum(documents)")
+    return entries.groupBy(*key, "folder").agg(*totals).drop("load_no", "folder")
+
+
+def _store_load(delivery: Delivery, database: str, load_no: int, strict: bool) -> None:
+    """Write one load's documents and quarantine, and then the log rows that vouch for them.
+
+    The files are read once for their verdicts and once more to be stored, so that no text has to
+    be held in between.
+    """
+    verdicts, found = materialize_measured(
+        delivery.verdicts(),
+        rejected="min(IF(elements IS NULL, source_file, NULL))",
+        # Each dataset is a table, so there are no more of them than the catalog holds.
+        datasets="collect_set(dataset)",
     )
-
-
-def _store_load(
-    parts: DataFrame, files: DataFrame, database: str, load_no: int, strict: bool
-) -> None:
-    """Write one load's documents and quarantine, and then the log rows that vouch for them."""
-    datasets, problems = _datasets_and_problems(files)
-    if not problems:
-        _store_documents(parts, database, datasets, load_no)
-    elif strict:
-        raise MalformedFileError(f"malformed files: {problems}")
-    else:
-        log.warning("Malformed files that were quarantined: %s", problems)
-        rejected = files.where("status = 'rejected'").selectExpr("path")
-        sound, held = (parts.join(rejected, "path", how) for how in ("left_anti", "left_semi"))
-        run_together(
-            parts.sparkSession,
-            lambda: _store_documents(sound, database, datasets, load_no),
-            lambda: _quarantine(held.drop("elements"), f"{database}.{QUARANTINE_TABLE}"),
-        )
-    overwrite_partitions(files.hint("rebalance"), f"{database}.{LOAD_LOG_TABLE}")
-
-
-def _datasets_and_problems(files: DataFrame) -> tuple[list[str], str]:
-    """The datasets of a load, and a description of its malformed files that is empty if none."""
-    rejected_name = "IF(status = 'rejected', source_file, NULL)"
-    datasets = (
-        files.groupBy("dataset")
-        .agg(*named(rejected=f"count({rejected_name})", example=f"min({rejected_name})"))
-        .take(MAX_DATASETS + 1)
+    if strict and found["rejected"] is not None:
+        raise MalformedFileError(f"malformed files, such as {found['rejected']}")
+    spark, this_load = verdicts.sparkSession, f"{load_no}L AS load_no"
+
+    def quarantine() -> None:
+        if found["rejected"] is not None:
+            rejected, table = verdicts.where("elements IS NULL"), f"{database}.{QUARANTINE_TABLE}"
+            warn("Malformed files that were quarantined", rejected.select("dataset", "source_file"))
+            parts = delivery.parts(rejected).selectExpr("*", this_load)
+            ensure_table(spark, table, dict(parts.dtypes), ["load_no"])
+            overwrite_partitions(parts.hint("rebalance"), table)
+
+    def append() -> None:
+        parts = delivery.parsed(verdicts.where("elements > 0")).selectExpr("*", this_load)
+        _store_documents(parts, database)
+        for dataset in found["datasets"]:
+            table = ensure_document_table(spark, database, dataset)
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (load_no = {load_no})")
+
+    run_together(spark, append, quarantine)
+    outcome = aliased(
+        status="IF(elements IS NULL, 'rejected', 'loaded')", rows_loaded="coalesce(elements, 0)"
     )
-    if len(datasets) > MAX_DATASETS:
-        raise ValueError(f"over {MAX_DATASETS} datasets in one landing folder")
-    problems = [f"{d.rejected} of {d.dataset}, such as {d.example}" for d in datasets if d.rejected]
-    return [d.dataset for d in datasets], "; ".join(problems)
+    entries = verdicts.selectExpr("path", *LINEAGE, *outcome, this_load)
+    overwrite_partitions(entries, f"{database}.{LOAD_LOG_TABLE}")
+    release(verdicts)
 
 
 def _documents_folder(spark: SparkSession, database: str) -> str:
     return f"{database_folder(spark, database)}/landed_documents"
 
 
-def _store_documents(
-    parts: DataFrame, database: str, datasets: Sequence[str], load_no: int
-) -> None:
+def _store_documents(parts: DataFrame, database: str) -> None:
     """Fill all document tables in one pass, which works because they share a parent folder."""
-    if not datasets:
-        return
-    spark = parts.sparkSession
-    folders = ", ".join(f"{literal(name)}, '{plain_name(name)}'" for name in datasets)
     documents = (
         parts.selectExpr("*", "posexplode(elements) AS (position, raw_data)")
-        .selectExpr("*", "part_no + position AS element_no")
-        .selectExpr(f"map({folders})[dataset] AS dataset", *DOCUMENT_COLUMNS)
+        .selectExpr("*", "part_start + position AS element_no")
+        .selectExpr(f"{plain_name_of('dataset')} AS dataset", *DOCUMENT_COLUMNS)
         # This breaks up the elements of a huge file and gathers those of tiny ones.
         .hint("rebalance")
     )
     documents.write.option("partitionOverwriteMode", "dynamic").parquet(
-        _documents_folder(spark, database), mode="overwrite", partitionBy=["dataset", "load_no"]
+        _documents_folder(parts.sparkSession, database),
+        mode="overwrite",
+        partitionBy=["dataset", "load_no"],
     )
-    for dataset in datasets:
-        table = ensure_document_table(spark, database, dataset)
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (load_no = {load_no})")
-
-
-def _quarantine(parts: DataFrame, table: str) -> None:
-    ensure_table(parts.sparkSession, table, dict(parts.dtypes), ["load_no"])
-    overwrite_partitions(parts.hint("rebalance"), table)

@@ -26,13 +26,16 @@ from filinglake.sinks.merge import upsert
 from filinglake.sinks.tables import (
     ensure_table,
     overwrite_partitions,
+    publish_view,
     set_properties,
     table_property,
 )
+from filinglake.sources.tables import read_fresh
 from filinglake.streaming.runner import arriving_filings, run_stream
 from filinglake.workspace import materialize, run_together, staged
 
-POSITIONS_TABLE = "bank_positions"
+POSITIONS_VIEW = "bank_positions"
+POSITION_UPDATES_TABLE = "bank_position_updates"
 DAILY_EXPECTATIONS_TABLE = "daily_expectations"
 DISTINCT_FILINGS_TABLE = "distinct_filings"
 CAPITAL_ALERTS_TABLE = "capital_alerts"
@@ -87,12 +90,18 @@ def refresh_on_arrival(
 
 
 def track_positions(
-    spark: SparkSession, inbox: str, database: str, every: str | None = None, shards: int = 8
+    spark: SparkSession,
+    inbox: str,
+    database: str,
+    every: str | None = None,
+    compact_every: int = 32,
 ) -> StreamingQuery:
-    """Keep each bank's newest balance sheet and margin in the table `bank_positions`.
+    """Keep each bank's newest balance sheet and margin, to be read as `bank_positions`.
 
-    A restatement of an older quarter never displaces a newer one. Banks are hashed into `shards`
-    partitions, a number that must not change later; a delivery rewrites only those it touches.
+    A restatement of an older quarter never displaces a newer one. A delivery appends the positions
+    that it changes to the table `bank_position_updates`, under its own number, and the view shows
+    the last of each bank. Every `compact_every` deliveries, all positions are written instead, and
+    the delivery after that drops what came before them.
     """
     figures = ("asset", "dep", "roa", "nim")
     newest = f"max(struct({listed(['report_date', *ARRIVAL_ORDER, *figures])}))"
@@ -100,10 +109,32 @@ def track_positions(
         dated_deliveries(arriving_filings(spark, inbox), *figures)
         .groupBy("cert")
         .agg(*named(newest=newest, deliveries="count(*)"))
-        .selectExpr("cert", "newest.*", "deliveries", f"pmod(hash(cert), {shards}) AS shard")
+        .selectExpr("cert", "newest.*", "deliveries")
         .drop("ingested_at")
     )
-    return _maintain(positions, database, POSITIONS_TABLE, ["cert"], "shard", every)
+    table = f"{database}.{POSITION_UPDATES_TABLE}"
+    ensure_table(spark, table, dict(positions.dtypes) | {"delivery_no": "bigint"}, ["delivery_no"])
+    last = f"max_by(struct({listed(positions.columns[1:])}), delivery_no)"
+    publish_view(
+        spark,
+        f"{database}.{POSITIONS_VIEW}",
+        f"SELECT cert, latest.* FROM (SELECT cert, {last} AS latest FROM {table} GROUP BY cert)",
+    )
+
+    def append(changed: DataFrame, delivery_no: int) -> None:
+        session, this_delivery = changed.sparkSession, f"{delivery_no}L AS delivery_no"
+        if delivery_no and delivery_no % compact_every == 0:
+            stored = read_fresh(session, table).where(f"delivery_no < {delivery_no}")
+            changed = keep_latest(
+                changed.union(stored.drop("delivery_no")), ["cert"], ["deliveries"]
+            )
+        overwrite_partitions(changed.selectExpr("*", this_delivery), table)
+        if (complete := delivery_no - 1) > 0 and complete % compact_every == 0:
+            superseded = range(max(complete - compact_every, 0), complete)
+            partitions = ", ".join(f"PARTITION (delivery_no = {number})" for number in superseded)
+            session.sql(f"ALTER TABLE {table} DROP IF EXISTS {partitions}")
+
+    return run_stream(positions, database, POSITION_UPDATES_TABLE, every, append)
 
 
 def monitor_expectations(
@@ -184,8 +215,8 @@ def _maintain(
     ensure_table(aggregate.sparkSession, table, columns, [partition] if partition else [])
 
     def merge(changed: DataFrame, _: int) -> None:
-        # The state is read once, into a copy. The copy is merged in the caller's session, since
-        # that of a stateful stream has adaptive execution, and so skew handling, turned off.
+        # The state is read once, into a copy. The copy is not merged in the batch's session,
+        # since a stateful stream has adaptive execution, and so skew handling, turned off.
         with staged(changed, aggregate.sparkSession) as delivery:
             upsert(delivery, table, keys)
 

@@ -1,16 +1,43 @@
-"""Loading each of a dataset's NDJSON files exactly once, into a table with a column per field."""
+"""Loading each NDJSON file exactly once, into its dataset's table with a column per field.
+
+Rows are only ever appended, so a column keeps the type that it is created with. An undeclared field
+is typed by the first delivery that has values for it: as a number or a boolean if over half of them
+are one, and otherwise as text. A later value that does not fit its column is null there, and is
+kept as text in the row's map `_misfits`.
+"""
+
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from filinglake.datasets import DATASET_FIELDS
-from filinglake.functions.documents import field_value
-from filinglake.functions.expressions import aliased
-from filinglake.operators.records import column_name, infer_fields, record_shape, records_to_table
-from filinglake.sinks.tables import add_missing_columns, ensure_table, overwrite_partitions
-from filinglake.sources.landing import line_records, ndjson_folders, read_text
-from filinglake.streaming.runner import file_reader, run_stream
-from filinglake.workspace import ensure_folder
+from filinglake.functions.documents import field_value, json_type, members, with_upper_names
+from filinglake.functions.expressions import (
+    aliased,
+    evaluated_once,
+    literal,
+    named,
+    plain_name,
+    quoted,
+    stacked,
+)
+from filinglake.operators.records import column_name, misfits, records_to_table
+from filinglake.operators.unions import labelled_union
+from filinglake.reporting import warn
+from filinglake.sinks.tables import (
+    add_missing_columns,
+    ensure_table,
+    overwrite_partitions,
+    set_properties,
+    table_names,
+    table_property,
+)
+from filinglake.sources.landing import Delivery, MalformedFileError, Survey, ndjson_folders
+from filinglake.sources.tables import read_fresh
+from filinglake.streaming.runner import arriving_files, run_stream
+from filinglake.workspace import ensure_folder, release, run_together
 
 # A member that a sender may add to a line to say which run fetched it.
 RUN_ID = "_run_id"
@@ -19,37 +46,156 @@ STAMP_COLUMNS = {
     RUN_ID: "bigint",
     "_source_file": "string",
     "_loaded_at": "timestamp_ltz",
+    "_misfits": "map<string, string>",
     "_load_no": "bigint",
 }
 
+KINDS = {"double": "number", "boolean": "boolean", "string": "text"}
+
+_DATASET = "filinglake.dataset"
+
 
 def load_ndjson_columns(
     spark: SparkSession, root: str, database: str, dataset: str, every: str | None = None
 ) -> StreamingQuery:
     """Append a dataset's new files under the landing folder `root` to the table of its name.
 
-    A field that the dataset does not declare widens the table by a text column, which can hold
-    whatever later files bring. A line that is not a JSON object aborts the load before anything
-    is written.
+    The table starts with the dataset's declared fields. Every other field widens it at once, as
+    text if it has only been null. A malformed file aborts the load before anything is written.
     """
-    table, declared = f"{database}.{dataset}", DATASET_FIELDS.get(dataset, {})
-    columns = {column_name(field): sql_type for field, sql_type in declared.items()}
-    ensure_table(spark, table, columns | STAMP_COLUMNS, ["_load_no"])
+    table = _ensure_dataset_table(spark, database, dataset, DATASET_FIELDS.get(dataset, {}))
     ensure_folder(spark, f"{root}/dataset={dataset}/layout=ndjson")
 
-    def load(batch: DataFrame, load_no: int) -> None:
-        records = line_records(batch)
-        refusal = "raise_error(concat('malformed file: ', path))"
-        found = infer_fields(records, f"coalesce({record_shape([*declared, RUN_ID])}, {refusal})")
-        stamps = aliased(
-            **{RUN_ID: field_value("element", RUN_ID, "bigint")},
-            _source_file="path",
-            _loaded_at="current_timestamp()",
-            _load_no=f"{load_no}L",
-        )
-        rows = records_to_table(records, declared | dict.fromkeys(found, "string"), keep=stamps)
-        add_missing_columns(batch.sparkSession, table, dict(rows.dtypes))
-        overwrite_partitions(rows, table)
-
-    lines = read_text(spark, file_reader(spark), root, by_line=True, below=ndjson_folders(dataset))
-    return run_stream(lines, database, dataset, every, load)
+    def load(arrived: DataFrame, load_no: int) -> None:
+        delivery = Delivery.of(root, arrived, listing=None)
+        survey = delivery.survey(_json_types("record"))
+        if malformed := survey.malformed_files.first():
+            raise MalformedFileError(f"malformed files, such as {malformed.source_file}")
+        found = _majority_types(survey).get(dataset, {})
+        types = {
+            field: sql_type or "string" for field, sql_type in found.items() if field != RUN_ID
+        }
+        _append(delivery.records(delivery.files), table, types, load_no)
+        release(delivery.files, survey.tally)
+
+    arrivals = arriving_files(spark, root, ndjson_folders(dataset))
+    return run_stream(arrivals, database, dataset, every, load)
+
+
+def load_inferred_columns(
+    spark: SparkSession,
+    root: str,
+    database: str,
+    listing: DataFrame | None = None,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Append the new NDJSON files of all datasets, of which nothing is declared, to their tables.
+
+    Field names match in any case, and a field gets its column once it has a value. Malformed files
+    are logged as a warning and left out.
+    """
+    ensure_folder(spark, root)
+
+    def load(arrived: DataFrame, load_no: int) -> None:
+        delivery = Delivery.of(root, arrived, listing)
+        survey = delivery.survey(_json_types(with_upper_names("record")))
+        warn("Malformed files that were left out", survey.malformed_files.select("source_file"))
+
+        def append(dataset: str, found: Mapping[str, str | None]) -> None:
+            table = _ensure_dataset_table(arrived.sparkSession, database, dataset, {})
+            records = delivery.records(survey.sound_files.where(f"dataset = {literal(dataset)}"))
+            records = records.selectExpr(
+                "* EXCEPT (record)", f"{evaluated_once(with_upper_names('record'))} AS record"
+            )
+            _append(records, table, {name: kind for name, kind in found.items() if kind}, load_no)
+
+        datasets = _majority_types(survey).items()
+        run_together(arrived.sparkSession, *(partial(append, *entry) for entry in datasets))
+        release(delivery.files, survey.tally)
+
+    arrivals = arriving_files(spark, root, ndjson_folders())
+    return run_stream(arrivals, database, "inferred_columns", every, load)
+
+
+def inferred_field_totals(spark: SparkSession, database: str) -> DataFrame:
+    """For each field that `load_inferred_columns` stored: its kind, values, misfits and sum."""
+    columns = ("field", "kind", "row_count", "filled_count", "misfit_count", "number_total")
+    nothing = spark.range(0).selectExpr(stacked({"": ["''", "0L", "0L", "0L", "0D"]}, columns))
+    reports = {"": nothing}
+    for table in (f"{database}.{name}" for name in table_names(spark, database)):
+        dataset, rows = table_property(spark, table, _DATASET), read_fresh(spark, table)
+        if dataset is None or not (fields := _stored_fields(rows)):
+            continue
+        totals = {
+            field: [
+                literal(KINDS.get(sql_type, "number")),
+                "count(*)",
+                f"count({quoted(column_name(field))})",
+                f"count(_misfits[{literal(field)}])",
+                f"sum({quoted(column_name(field))})" if sql_type == "double" else "DOUBLE(NULL)",
+            ]
+            for field, sql_type in fields.items()
+        }
+        reports[dataset] = rows.selectExpr(stacked(totals, columns))
+    return labelled_union(reports, "dataset")
+
+
+def _json_types(record: str) -> str:
+    entry = f"struct(field.key AS name, {json_type('field.value')} AS json_type)"
+    return f"transform(map_entries({members(record)}), field -> {entry})"
+
+
+def _majority_types(survey: Survey) -> dict[str, dict[str, str | None]]:
+    """By dataset, each field with the type that its values call for; None if all are null."""
+    values = "sum(IF(json_type = 'null', 0, records))"
+    sql_type = f"""CASE
+        WHEN 2 * sum(IF(json_type = 'number', records, 0)) > {values} THEN 'double'
+        WHEN 2 * sum(IF(json_type = 'boolean', records, 0)) > {values} THEN 'boolean'
+        WHEN {values} > 0 THEN 'string' END"""
+    fields = survey.sound_shapes.selectExpr("dataset", "records", "inline_outer(shape)")
+    typed = fields.groupBy("dataset", "name").agg(*named(sql_type=sql_type))
+    types: dict[str, dict[str, str | None]] = {}
+    for dataset, name, kind in typed.collect():
+        types.setdefault(dataset, {}).update({} if name is None else {name: kind})
+    return types
+
+
+def _ensure_dataset_table(
+    spark: SparkSession, database: str, dataset: str, declared: Mapping[str, str]
+) -> str:
+    table = f"{database}.{plain_name(dataset)}"
+    ensure_table(spark, table, STAMP_COLUMNS, ["_load_no"])
+    set_properties(spark, table, {_DATASET: dataset})
+    _add_fields(spark, table, declared)
+    return table
+
+
+def _add_fields(spark: SparkSession, table: str, types: Mapping[str, str]) -> None:
+    """A field's column has the field's own name as its comment."""
+    columns = {column_name(field): sql_type for field, sql_type in types.items()}
+    add_missing_columns(spark, table, columns, comments=dict(zip(columns, types)))
+
+
+def _stored_fields(rows: DataFrame) -> dict[str, str]:
+    return {
+        column.metadata.get("comment", column.name.upper()): column.dataType.simpleString()
+        for column in rows.schema
+        if column.name not in STAMP_COLUMNS
+    }
+
+
+def _append(records: DataFrame, table: str, types: Mapping[str, str], load_no: int) -> None:
+    """Widen the table by those of `types` that are new, and write one load's partition."""
+    spark = records.sparkSession
+    _add_fields(spark, table, dict(sorted(types.items())))
+    fields = _stored_fields(read_fresh(spark, table))
+    delivered = {field: sql_type for field, sql_type in fields.items() if field in types}
+    stamps = aliased(
+        **{RUN_ID: field_value("element", RUN_ID, "bigint")},
+        _source_file="source_file",
+        _loaded_at="current_timestamp()",
+        _load_no=f"{load_no}L",
+    )
+    rows = records_to_table(records, delivered, keep=[*stamps, "record AS _record"])
+    rows = rows.selectExpr("*", f"{misfits('_record', delivered)} AS _misfits").drop("_record")
+    overwrite_partitions(rows, table)

@@ -1,14 +1,14 @@
 """What the streaming jobs share: how files are picked up, and where progress and state are kept."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from filinglake.datasets import RAW_TABLE_SCHEMAS
 from filinglake.sinks.tables import database_folder
-from filinglake.workspace import ensure_folder
+from filinglake.sources.tables import FILE_STATUS_COLUMNS
+from filinglake.workspace import ensure_folder, hadoop_path
 
 # A backlog is worked off in batches of about this size, each committed on its own.
 BYTES_PER_BATCH = 256 * 2**30
@@ -29,7 +29,21 @@ STREAM_SETTINGS = {
 
 def file_reader(spark: SparkSession) -> DataStreamReader:
     """A stream reader for which no file is too old. Spark's default skips those a week behind."""
-    return spark.readStream.options(maxFileAge="365000d", maxBytesPerTrigger=BYTES_PER_BATCH)
+    reader = _stream_session(spark).readStream
+    return reader.options(maxFileAge="365000d", maxBytesPerTrigger=BYTES_PER_BATCH)
+
+
+def arriving_files(spark: SparkSession, root: str, below: str = "") -> DataFrame:
+    """The `path` below `root` and `file_size` of each file that arrives under `root/below`.
+
+    A file of zero bytes starts a batch, but has no row in it.
+    """
+    reader = file_reader(spark).format("binaryFile").schema(FILE_STATUS_COLUMNS)
+    depth = hadoop_path(spark, root)[1].depth()
+    return reader.load(f"{root}/{below}", recursiveFileLookup=True).selectExpr(
+        f"regexp_replace(path, '^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/', '') AS path",
+        "length AS file_size",
+    )
 
 
 def arriving_filings(spark: SparkSession, inbox: str) -> DataFrame:
@@ -55,27 +69,26 @@ def run_stream(
     checkpoint = f"{database_folder(spark, database)}/_checkpoints/{name}"
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(on_batch)
-    with _stream_defaults(spark):
-        query = writer.start(checkpointLocation=checkpoint)
-        if not every:
-            query.awaitTermination()
+    query = writer.start(checkpointLocation=checkpoint)
+    if not every:
+        query.awaitTermination()
     return query
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open. A stream copies them when it starts."""
+def _stream_session(spark: SparkSession) -> SparkSession:
+    """A session for one stream, with the caller's settings and defaults for those it leaves open.
+
+    The caller's session is never changed, so streams may be started from several threads.
+    """
     cores = str(max(spark.sparkContext.defaultParallelism, 8))
     # Spark would look up the files of a batch with one task for each.
     wanted = STREAM_SETTINGS | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
     if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
         # Every state partition is committed in every batch, so more than one per core is waste.
         wanted["spark.sql.shuffle.partitions"] = cores
-    open_keys = [key for key in wanted if spark.conf.get(key, None) is None]
-    try:
-        for key in open_keys:
-            spark.conf.set(key, wanted[key])
-        yield
-    finally:
-        for key in open_keys:
-            spark.conf.unset(key)
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in (wanted | spark.conf.getAll).items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    return session

@@ -7,12 +7,19 @@ import os
 import pytest
 from pyspark.errors import SparkRuntimeException, StreamingQueryException
 
+from filinglake.audits.feeds import landing_file_validation
 from filinglake.sinks.landing import land_arrays, land_ndjson
+from filinglake.sinks.tables import database_folder, ensure_database
+from filinglake.sources import landing
 from filinglake.sources.landing import scan_arrays, scan_ndjson
 from filinglake.sources.tables import read_fresh
-from filinglake.streaming.documents import audited_load_log, load_documents
-from filinglake.streaming.ndjson import load_ndjson_columns
-from tests.building import at, columns_frame, data_files, tuples, write_file
+from filinglake.streaming.documents import audited_load_log, document_table, load_documents
+from filinglake.streaming.ndjson import (
+    inferred_field_totals,
+    load_inferred_columns,
+    load_ndjson_columns,
+)
+from tests.building import at, columns_frame, data_files, data_folder, tuples, write_file
 
 CERT = "try_variant_get(raw_data, '$.CERT', 'int')"
 
@@ -33,17 +40,20 @@ def elements(spark):
 
 def test_ndjson_reads_back_as_it_was_landed(spark, root, elements):
     land_ndjson(elements, str(root), at("2025-03-04T05:06:07"))
-    (landing,) = root.glob("dataset=institutions/layout=ndjson/*")
-    assert landing.name.startswith("landing=institutions_20250304T050607")
+    (folder,) = root.glob("dataset=institutions/layout=ndjson/*")
+    assert folder.name.startswith("landing=institutions_20250304T050607")
     rows = scan_ndjson(spark, str(root), {"CERT": "bigint"}).rows
     assert tuples(rows, "cert", "name") == [(n, f'é"\n{n}') for n in range(25)]
 
 
 def test_arrays_are_bounded_and_read_back_as_they_were_landed(spark, root, elements):
-    land_arrays(elements, str(root), elements_per_file=5)
+    ordered = elements.selectExpr("*", "0 AS page", "INT(element:data.CERT) AS place")
+    land_arrays(ordered, str(root), array_bytes=200, order_by=["page", "place"])
     land_arrays(elements.limit(0), str(root))
-    sizes = [len(json.loads(gzip.decompress(path.read_bytes()))) for path in root.rglob("*.gz")]
-    assert sorted(sizes) == [2, 3, 5, 5, 5, 5]
+    texts = [gzip.decompress(path.read_bytes()) for path in root.rglob("*.gz")]
+    runs = sorted([element["data"]["CERT"] for element in json.loads(text)] for text in texts)
+    assert len(texts) == 5 and max(map(len, texts)) < 200 + 40
+    assert [cert for run in runs for cert in run] == list(range(25))
     rows = scan_arrays(spark, str(root), strict=True).rows
     assert tuples(rows, "to_json(element)") == tuples(elements, "to_json(element)")
 
@@ -92,6 +102,8 @@ def test_each_file_is_loaded_once_however_old_and_bad_ones_are_quarantined(spark
     write_file(root / "history/ndjson/cut.json", lines + "{")
     write_file(root / "summary/ndjson/empty.json.gz", "")
     load()
+    write_file(root / "summary/ndjson/zero bytes.json", "")
+    load()
     write_file(root / "history/array/old.json.gz", '[{"CERT": 100}, {"CERT": 100}]')
     os.utime(root / "history/array/old.json.gz", (1, 1))
     load()
@@ -106,9 +118,10 @@ def test_each_file_is_loaded_once_however_old_and_bad_ones_are_quarantined(spark
         ("history/ndjson/cut.json", "rejected", 0),
         ("history/ndjson/long.json", "loaded", 100),
         ("summary/ndjson/empty.json.gz", "loaded", 0),
+        ("summary/ndjson/zero bytes.json", "loaded", 0),
     ]
-    assert read_fresh(spark, f"{database}.quarantine").count() == 101
-    assert len(list(root.rglob("*.json*"))) == 4
+    assert tuples(read_fresh(spark, f"{database}.quarantine"), "text") == [(lines + "{",)]
+    assert len(list(root.rglob("*.json*"))) == 5
 
 
 def test_a_strict_load_changes_nothing_until_the_bad_file_is_mended(spark, root, database):
@@ -141,5 +154,96 @@ def test_new_fields_widen_the_table_and_a_bad_line_stops_the_load(spark, root, d
     rows = read_fresh(spark, f"{database}.institutions").where("_loaded_at IS NOT NULL")
     assert tuples(rows, "cert", "eq", "_run_id", "_source_file") == [
         (1, None, None, "institutions/ndjson/a.json"),
-        (2, "8", 5, "institutions/ndjson/b.json"),
+        (2, 8, 5, "institutions/ndjson/b.json"),
+    ]
+
+
+def test_all_readers_agree_on_every_file_at_any_size(spark, root, database, tmp_path):
+    line = '{"CERT": 1}\n'
+    endings = {
+        ("", ""): True,
+        ("\r\n", " \t"): True,
+        ("", '{"A": 1, "A": 2}\r'): True,
+        ("\ufeff", ""): False,
+        ("", "\r"): False,
+        ("", "\r\r\n"): False,
+        ("", "{}\r{}"): False,
+        ("", "[]"): False,
+    }
+    contents = {"": 0} | {
+        head + line * lines + tail: lines + tail.count("{") if valid else None
+        for (head, tail), valid in endings.items()
+        for lines in (2, 3_000)
+    }
+    expected = {}
+    for number, (content, records) in enumerate(contents.items()):
+        for name in (f"history/ndjson/{number}.json", f"history/ndjson/{number}.json.gz"):
+            write_file(root / name, content)
+            expected[name] = records
+    (root / "history/ndjson/torn.json.gz").write_bytes(gzip.compress(line.encode() * 999)[:-9])
+    expected["history/ndjson/torn.json.gz"] = None
+
+    files = [{"dataset": "history", "layout": "ndjson", "content": text} for text in contents]
+    validated = landing_file_validation(spark, data_folder(tmp_path, landing_files=files))
+    assert tuples(validated, "file_id", "record_count") == list(enumerate(contents.values(), 1))
+    load_documents(spark, str(root), database)
+    loaded = "IF(status = 'loaded', rows_loaded, NULL)"
+    assert dict(tuples(audited_load_log(spark, database), "source_file", loaded)) == expected
+    scan = scan_ndjson(spark, str(root))
+    scanned = tuples(scan.rows.groupBy("source_file").count())
+    scanned += tuples(scan.malformed_files, "source_file", "NULL")
+    assert dict(scanned) == {name: records for name, records in expected.items() if records != 0}
+
+
+@pytest.mark.parametrize("split_bytes", [13, 1_000])
+def test_one_large_file_is_spread_over_tasks_without_a_broadcast(
+    spark, root, monkeypatch, split_bytes
+):
+    monkeypatch.setattr(landing, "SPLIT_BYTES", split_bytes)
+    monkeypatch.setattr(landing, "OPEN_BYTES", 1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    lines = [json.dumps({"CERT": n}) + " " * (n % 3 * 9) for n in range(split_bytes // 2)]
+    write_file(root / "backfill.json", "\r\n".join(lines))
+    rows = tuples(scan_ndjson(session, str(root)).rows, "cert", "spark_partition_id()")
+    assert [cert for cert, _ in rows] == list(range(len(lines)))
+    assert len({task for _, task in rows}) >= 5
+
+
+def test_a_record_may_have_any_number_of_fields(spark, root):
+    write_file(root / "a.json", json.dumps({f"F{n}": n for n in range(2_001)}))
+    rows = scan_ndjson(spark, str(root)).rows
+    assert len(rows.columns) == 2_002 and tuples(rows, "f0", "f2000") == [(0, 2_000)]
+
+
+def test_a_landing_folder_may_have_any_number_of_datasets(spark, root, database):
+    names = [*(f"set{n}" for n in range(1_000)), "Ünusual set"]
+    for name in names:
+        write_file(root / name / "array/a.json", "[1]" if name in names[-2:] else "[]")
+    load_documents(spark, str(root), database)
+    assert tuples(audited_load_log(spark, database), "count(*)", "sum(rows_loaded)") == [(1_001, 2)]
+    assert read_fresh(spark, document_table(database, names[-1])).count() == 1
+
+
+def test_fields_are_typed_by_their_first_values_and_misfits_are_kept(spark, root, database):
+    def deliver(name, database, *records):
+        write_file(root / name, "\n".join(map(json.dumps, records)))
+        load_inferred_columns(spark, str(root), database)
+
+    write_file(root / "banks/ndjson/cut.json", '{"EQ": true}\n' * 9 + "{")
+    first = [{"EQ": 1, "OK": True, "TIE": 1}, {"eq": 2.5, "TIE": "x"}, {"EQ": "n/a", "LATE": None}]
+    deliver("banks/ndjson/1.json", database, *first)
+    # A catalog that has forgotten the table must not type its fields anew.
+    restarted = ensure_database(spark, None, database_folder(spark, database))
+    deliver(
+        "banks/ndjson/2.json", restarted, {"Eq": "4", "OK": 1, "TIE": [1], "LATE": 7}, {"EQ": ""}
+    )
+
+    assert tuples(inferred_field_totals(spark, restarted)) == [
+        ("banks", "EQ", "number", 5, 3, 2, 7.5),
+        ("banks", "LATE", "number", 5, 1, 0, 7.0),
+        ("banks", "OK", "boolean", 5, 1, 1, None),
+        ("banks", "TIE", "text", 5, 3, 0, None),
     ]
+    kept = tuples(read_fresh(spark, f"{restarted}.banks"), "explode(_misfits)")
+    assert kept == [("EQ", ""), ("EQ", "n/a"), ("OK", "1")]

@@ -13,7 +13,8 @@ from filinglake.plans.gold import bank_metrics
 from filinglake.plans.silver import silver_filings, standing_filings
 from filinglake.sources.tables import read_fresh
 from filinglake.streaming import filings
-from tests.building import arrow_table, at, day, frame, tuples
+from filinglake.streaming.runner import STREAM_SETTINGS, arriving_filings, run_stream
+from tests.building import arrow_table, at, data_files, day, frame, tuples
 from tests.comparing import assert_same_rows
 
 
@@ -127,3 +128,28 @@ def test_alerts_keep_the_lowest_ratio_and_are_never_withdrawn(spark, inbox):
         (1, 5.0, 2024, "New"),
         (2, 7.0, 2025, None),
     ]
+
+
+def test_positions_are_appended_and_only_now_and_then_compacted(spark, inbox):
+    job, updates = partial(filings.track_positions, compact_every=2), filings.POSITION_UPDATES_TABLE
+    inbox.process(job, *(filing(cert, "20230331", asset=0) for cert in range(4)))
+    first = data_files(spark, f"{inbox.database}.{updates}")
+    inbox.process(job, filing(1, "20230630", asset=1))
+    assert first < data_files(spark, f"{inbox.database}.{updates}")
+    for cert in (2, 3):
+        inbox.process(job, filing(cert, "20230630", asset=cert))
+    assert tuples(inbox.table(updates).groupBy("delivery_no").count()) == [(2, 4), (3, 1)]
+    assert tuples(inbox.table("bank_positions"), "cert", "asset") == [(n, n) for n in range(4)]
+
+
+def test_a_stream_has_the_callers_settings_and_changes_none(spark, inbox):
+    def look(batch, _):
+        seen.extend([caller.conf.getAll, batch.sparkSession.conf.getAll])
+
+    caller, seen = spark.newSession(), []
+    caller.conf.set("spark.sql.shuffle.partitions", "3")
+    inbox.deliver(filing(1, "20230331"))
+    before = caller.conf.getAll
+    run_stream(arriving_filings(caller, str(inbox.folder)), inbox.database, "look", None, look)
+    assert seen[0] == before
+    assert seen[1].items() >= (STREAM_SETTINGS | {"spark.sql.shuffle.partitions": "3"}).items()

@@ -16,13 +16,14 @@ from filinglake.datasets import DATASET_FIELDS
 from filinglake.jobs import bronze, declarative, extracts, history, incremental, layers, warehouse
 from filinglake.models import anomalies, business_models, capital, effects, failure_risk, margins
 from filinglake.session import get_session
+from filinglake.sinks.compaction import TARGET_FILE_BYTES, compact_table
 from filinglake.sinks.tables import ensure_database
 from filinglake.sources.fetching import FetchPolicy, HttpFetcher
 from filinglake.sources.paged import PAGE_SIZE, PagedService, plan_fetches
 from filinglake.sources.tables import read_table
 from filinglake.streaming import filings as filing_streams
 from filinglake.streaming.documents import load_documents
-from filinglake.streaming.ndjson import load_ndjson_columns
+from filinglake.streaming.ndjson import load_inferred_columns, load_ndjson_columns
 
 JOB_MODULES = (
     *(extracts, bronze, layers, declarative, warehouse, history),
@@ -34,6 +35,7 @@ JOB_MODULES = (
 STREAMS = {
     "documents": load_documents,
     "ndjson": load_ndjson_columns,
+    "inferred": load_inferred_columns,
     "layers": filing_streams.refresh_on_arrival,
     "positions": filing_streams.track_positions,
     "expectations": filing_streams.monitor_expectations,
@@ -112,6 +114,24 @@ def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    bronze = read_table(spark, arguments.data, "financials")
+    database = ensure_database(spark, arguments.database)
+    layers.refresh_silver_and_gold(bronze, database, arguments.number)
+    return 0
+
+
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    figures = compact_table(spark, f"{arguments.database}.{arguments.table}", arguments.file_bytes)
+    figures.show(figures.count(), truncate=False)
+    return 0
+
+
+def _audit(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    print(tables.audit_database(spark, arguments.database).toPandas().to_string(index=False))
+    return 0
+
+
 def _watch(spark: SparkSession, arguments: argparse.Namespace) -> int:
     options = dict(arguments.set, every=arguments.every)
     if arguments.stream == "alerts":
@@ -181,6 +201,17 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--first", required=True, type=datetime.date.fromisoformat)
     backfill.add_argument("--last", required=True, type=datetime.date.fromisoformat)
 
+    refresh = commands.add_parser("refresh", help="replace silver and gold, or leave them whole")
+    refresh.set_defaults(command=_refresh)
+    refresh.add_argument("--number", required=True, type=int, help="stored with each table")
+
+    compact = commands.add_parser("compact", help="merge the small files of a partitioned table")
+    compact.set_defaults(command=_compact)
+    compact.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES)
+
+    audit = commands.add_parser("audit", help="list a database's stored columns and sizes")
+    audit.set_defaults(command=_audit)
+
     watch = commands.add_parser("watch", help="process the files that arrive in a folder")
     watch.set_defaults(command=_watch)
     watch.add_argument("stream", choices=STREAMS)
@@ -188,11 +219,11 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--data", help="the folder of raw tables, for alerts")
     watch.add_argument("--every", help="keep watching at this interval, such as '1 minute'")
 
-    for command in (run, fetch, backfill):
+    for command in (run, fetch, backfill, refresh):
         command.add_argument("--data", required=True, help="the folder of raw tables")
-    for command in (build, merge, backfill, watch):
+    for command in (build, merge, backfill, refresh, compact, audit, watch):
         command.add_argument("--database", required=True)
-    for command in (merge, backfill):
+    for command in (merge, backfill, compact):
         command.add_argument("--table", required=True)
     for command in (run, watch):
         command.add_argument(

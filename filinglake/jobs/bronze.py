@@ -4,19 +4,38 @@ A direct load replaces its tables. A load by way of files lands the whole feed a
 each time that it runs, and bronze keeps them all.
 """
 
+import json
 from collections.abc import Sequence
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from filinglake.datasets import DATASET_FIELDS
-from filinglake.functions.documents import field_count, field_value, members, whole_number
-from filinglake.functions.expressions import aliased, named
-from filinglake.operators.records import unwrap_records
+from filinglake.functions.documents import (
+    field_count,
+    field_value,
+    members,
+    whole_number,
+    with_upper_names,
+)
+from filinglake.functions.expressions import aliased, evaluated_once, named, quoted, stacked
+from filinglake.operators.records import column_name, infer_fields, record_shape, unwrap_records
 from filinglake.operators.unions import labelled_union
-from filinglake.plans.bronze import bronze_dataset
+from filinglake.plans.bronze import (
+    DATE_ASIDE,
+    bronze_dataset,
+    with_date_as_delivered,
+    with_date_as_folder,
+)
 from filinglake.sinks.landing import land_arrays, land_ndjson
-from filinglake.sinks.tables import database_folder, ensure_database, write_table
+from filinglake.sinks.tables import (
+    database_folder,
+    ensure_database,
+    set_properties,
+    table_property,
+    write_table,
+)
 from filinglake.sources.responses import Feed, read_feed, recorded_responses
 from filinglake.sources.tables import read_fresh
 from filinglake.streaming.documents import document_table, ensure_document_table, load_documents
@@ -27,15 +46,67 @@ from filinglake.workspace import run_together
 DIRECT_DATASETS = {"financials": "fdic_financials", "institutions": None, "failures": None}
 NDJSON_DATASETS = ("institutions", "history", "summary", "failures")
 
+_LOAD_HISTORY = "filinglake.load_history"
 
-def load_dataset(feed: Feed, database: str, dataset: str, source: str | None = None) -> DataFrame:
-    """Replace the rows of a dataset's bronze table, keeping columns that it had before."""
-    return write_table(
-        bronze_dataset(feed, dataset, source),
-        f"{database}.{dataset}",
-        partition_by=["repdte"] if dataset == "financials" else [],
-        schema_mode="merge",
-    )
+
+def load_dataset(
+    feed: Feed, database: str, dataset: str, source: str | None = None, ignore_case: bool = False
+) -> DataFrame:
+    """Replace the rows of a dataset's bronze table, unless the feed has none, and return it.
+
+    Undeclared fields widen the table, in a type that holds all their values, and columns that are
+    no longer delivered stay. With `ignore_case`, all spellings of a name are one field.
+    """
+    spark, table = feed.elements.sparkSession, f"{database}.{dataset}"
+    records, declared = feed.records_of(dataset), DATASET_FIELDS[dataset]
+    if ignore_case:
+        folded = evaluated_once(with_upper_names("record"))
+        records = records.selectExpr("fetch_ended_at", f"{folded} AS record")
+    found = infer_fields(records, record_shape(declared), declared)
+    history = _load_history(spark, table)
+    history["loads"] += 1
+    history["added_in"] = dict.fromkeys(found, history["loads"]) | history["added_in"]
+    tags, by_date = {_LOAD_HISTORY: json.dumps(history)}, dataset == "financials"
+    if not found and spark.catalog.tableExists(table) and records.isEmpty():
+        set_properties(spark, table, tags)
+    else:
+        rows = bronze_dataset(records, declared | found, source)
+        write_table(
+            with_date_as_folder(rows) if by_date else rows,
+            table,
+            partition_by=["repdte"] if by_date else [],
+            schema_mode="merge",
+            properties=tags,
+        )
+    return read_dataset(spark, database, dataset)
+
+
+def load_direct_datasets(
+    responses: DataFrame, database: str, ignore_case: bool = False
+) -> dict[str, DataFrame]:
+    """`load_dataset` for financials, institutions and failures, at the same time."""
+    load = partial(load_dataset, read_feed(responses, DIRECT_DATASETS), database)
+    loads = (partial(load, *entry, ignore_case) for entry in DIRECT_DATASETS.items())
+    return dict(zip(DIRECT_DATASETS, run_together(responses.sparkSession, *loads)))
+
+
+def read_dataset(spark: SparkSession, database: str, dataset: str) -> DataFrame:
+    """The table that `load_dataset` keeps."""
+    stored = read_fresh(spark, f"{database}.{dataset}")
+    return with_date_as_delivered(stored) if DATE_ASIDE in stored.columns else stored
+
+
+def delivered_fields(spark: SparkSession, database: str, dataset: str) -> DataFrame:
+    """Each `field` that a table was ever sent, the load it was `added_in`, and its counts."""
+    added_in = _load_history(spark, f"{database}.{dataset}")["added_in"]
+    counts = {
+        field: (str(load_no), "count(*)", f"count_if(STRING({quoted(column_name(field))}) <> '')")
+        for field, load_no in added_in.items()
+    }
+    columns = ("field", "added_in", "row_count", "filled_count")
+    if not counts:
+        return spark.range(0).selectExpr(stacked({"": ("0", "0L", "0L")}, columns))
+    return read_dataset(spark, database, dataset).selectExpr(stacked(counts, columns))
 
 
 def three_dataset_bronze_load(
@@ -46,12 +117,8 @@ def three_dataset_bronze_load(
     The totals are read back from the tables, so they vouch for what was written.
     """
     database = ensure_database(spark, database)
-    feed = read_feed(recorded_responses(spark, data_dir), DIRECT_DATASETS)
-    tables = run_together(
-        spark, *(partial(load_dataset, feed, database, *entry) for entry in DIRECT_DATASETS.items())
-    )
-    totals = {name: _load_totals(rows) for name, rows in zip(DIRECT_DATASETS, tables)}
-    return labelled_union(totals, "table_name")
+    tables = load_direct_datasets(recorded_responses(spark, data_dir), database)
+    return labelled_union({name: _load_totals(rows) for name, rows in tables.items()}, "table_name")
 
 
 def land_feed_as_ndjson(feed: Feed, root: str) -> None:
@@ -98,7 +165,8 @@ def document_bronze_load(
     for dataset in DATASET_FIELDS:
         ensure_document_table(spark, database, dataset)
     feed = read_feed(recorded_responses(spark, data_dir), DATASET_FIELDS)
-    land_arrays(feed.elements.selectExpr("endpoint AS dataset", "element"), root)
+    elements = feed.elements.withColumnRenamed("endpoint", "dataset")
+    land_arrays(elements, root, order_by=["response_id", "element_no"])
     # The second load adds nothing, unless another sender staged files during the first.
     for _ in range(2):
         load_documents(spark, root, database, strict=True)
@@ -121,6 +189,11 @@ def describe_documents(documents: DataFrame, element: str) -> DataFrame:
     )
 
 
+def _load_history(spark: SparkSession, table: str) -> dict[str, Any]:
+    """How many `loads` a table has had, and by field the number of the one it was `added_in`."""
+    return json.loads(table_property(spark, table, _LOAD_HISTORY) or '{"loads": 0, "added_in": {}}')
+
+
 def _run_figures(rows: DataFrame) -> DataFrame:
     """A bronze table's run, bank and assets. It may lack either field, or have found it as text."""
     figures = {

@@ -27,11 +27,11 @@ _FEED_SILVER = silver(
     f"({BRONZE_FINANCIALS_SQL})", "ingested_at DESC, response_id DESC, element_no DESC"
 )
 
-FLAGGED_SILVER_SQL = f"""
-    SELECT *, total_assets IS NULL AS dq_missing_assets, total_assets < 0 AS dq_negative_assets,
-        tier1_capital_ratio IS NULL AS dq_missing_capital_ratio,
-        report_date IS NULL AS dq_missing_report_date
-    FROM {silver("financials")}"""
+_FLAGS = """total_assets IS NULL AS dq_missing_assets, total_assets < 0 AS dq_negative_assets,
+    tier1_capital_ratio IS NULL AS dq_missing_capital_ratio,
+    report_date IS NULL AS dq_missing_report_date"""
+
+FLAGGED_SILVER_SQL = f"SELECT *, {_FLAGS} FROM {silver('financials')}"
 
 GOLD_METRICS_SQL = f"SELECT * FROM {gold(silver('financials'))}"
 
@@ -52,6 +52,30 @@ REFRESH_LOG_SQL = f"""
             FROM filings)
         ON COLUMNS(*) INTO NAME metric VALUE row_count)"""
 
+
+def _stored_columns(table: str, rows: str, partition: str) -> str:
+    return f"""
+        SELECT '{table}' AS table_name, column_name,
+            CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
+                ELSE lower(split_part(column_type, ' ', 1)) END AS data_type,
+            column_name = '{partition}' AS is_partition,
+            (SELECT count(*) FROM ({rows})) AS row_count, filled_count
+        FROM (DESCRIBE {rows})
+        JOIN (UNPIVOT (SELECT count(COLUMNS(*)) FROM ({rows}))
+              ON COLUMNS(*) INTO NAME column_name VALUE filled_count) USING (column_name)"""
+
+
+# Without the number and size of the files, which differ from run to run.
+LAYER_COLUMNS_SQL = " UNION ALL ".join(
+    [
+        _stored_columns("bronze_financials", BRONZE_FINANCIALS_SQL, "repdte"),
+        _stored_columns(
+            "silver_financials", f"SELECT *, {_FLAGS} FROM {_FEED_SILVER}", "report_date"
+        ),
+        _stored_columns("gold_bank_metrics", GOLD_FROM_FEED_SQL, "report_date"),
+    ]
+)
+
 _LOAD_TOTALS = f"""count(element_no) AS row_count,
     count(DISTINCT {number_field("CERT", "BIGINT")}) AS bank_count,
     sum({number_field("ASSET", "BIGINT")})::BIGINT AS asset_total"""

@@ -1,14 +1,25 @@
 """Full refreshes of the bronze, silver and gold tables, one at a time or as a restartable run."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
-
-from filinglake.operators.quality import flag_summary
-from filinglake.plans.bronze import FEED_ORDER, bronze_financials
+from collections.abc import Mapping, Sequence
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Observation, SparkSession
+
+from filinglake.audits.tables import audit_database, date_totals
+from filinglake.functions.expressions import literal
+from filinglake.operators.quality import enforce, flag_totals
+from filinglake.operators.unions import labelled_union
+from filinglake.plans.bronze import (
+    DATE_ASIDE,
+    FEED_ORDER,
+    bronze_financials,
+    with_date_as_delivered,
+    with_date_as_folder,
+)
 from filinglake.plans.gold import bank_metrics, newest_periods
 from filinglake.plans.silver import ARRIVAL_ORDER, flagged_filings, silver_filings
-from filinglake.reporting import log, report
+from filinglake.reporting import as_line, log, report
 from filinglake.sinks.tables import ensure_database, set_properties, table_property, write_table
 from filinglake.sources.responses import read_feed, recorded_responses
 from filinglake.sources.tables import read_fresh, read_table
@@ -22,33 +33,91 @@ FAILED_FETCHES_TABLE = "failed_fetches"
 LAYER_TABLES = {"bronze": BRONZE_TABLE, "silver": SILVER_TABLE, "gold": GOLD_TABLE}
 
 _BUILT_BY = "filinglake.built_by"
+_REFRESH_NO = "filinglake.refresh_no"
+
+
+class RefreshFailed(RuntimeError):
+    """A table could not be replaced, and is as it was before."""
 
 
 def refresh_bronze(responses: DataFrame, database: str) -> DataFrame:
     """Replace the bronze table from a response log, and the list of the fetches that failed."""
     feed = read_feed(responses, ["financials"])
+    rows = with_date_as_folder(bronze_financials(feed))
     bronze, _ = run_together(
         responses.sparkSession,
-        lambda: write_table(bronze_financials(feed), f"{database}.{BRONZE_TABLE}", ["repdte"]),
+        lambda: write_table(rows, f"{database}.{BRONZE_TABLE}", ["repdte"]),
         lambda: write_table(feed.failed_fetches, f"{database}.{FAILED_FETCHES_TABLE}"),
     )
-    return bronze
+    return with_date_as_delivered(bronze)
 
 
 def refresh_silver(
-    bronze: DataFrame, database: str, order_by: Sequence[str] = ARRIVAL_ORDER
+    bronze: DataFrame,
+    database: str,
+    order_by: Sequence[str] = ARRIVAL_ORDER,
+    properties: Mapping[str, str] | None = None,
+    constraint: str | None = None,
 ) -> DataFrame:
-    """Replace the flagged silver table, and report its size and flag totals."""
+    """Replace the flagged silver table, and report its size and flag totals.
+
+    The totals are taken while the rows are written. A row that breaks `constraint` fails the write.
+    """
+    flagged, totals = flagged_filings(bronze, order_by), Observation()
     silver = write_table(
-        flagged_filings(bronze, order_by), f"{database}.{SILVER_TABLE}", ["report_date"]
+        flagged,
+        f"{database}.{SILVER_TABLE}",
+        ["report_date"],
+        properties=properties,
+        while_writing=lambda rows: enforce(rows, constraint).observe(totals, *flag_totals(flagged)),
     )
-    report("Silver rows and quality flags", flag_summary(silver))
+    log.info("Silver rows and quality flags: %s", as_line(totals.get))
     return silver
 
 
-def refresh_gold(silver: DataFrame, database: str) -> DataFrame:
-    """Replace the gold table, schema and all."""
-    return write_table(bank_metrics(silver), f"{database}.{GOLD_TABLE}", ["report_date"])
+def refresh_gold(
+    silver: DataFrame,
+    database: str,
+    properties: Mapping[str, str] | None = None,
+    constraint: str | None = None,
+) -> DataFrame:
+    """Replace the gold table, schema and all. A row that breaks `constraint` fails the write."""
+    return write_table(
+        bank_metrics(silver),
+        f"{database}.{GOLD_TABLE}",
+        ["report_date"],
+        properties=properties,
+        while_writing=lambda rows: enforce(rows, constraint),
+    )
+
+
+def refresh_silver_and_gold(
+    bronze: DataFrame, database: str, refresh_no: int, constraints: Mapping[str, str] | None = None
+) -> None:
+    """Replace silver, then gold from the stored silver, and tag each with `refresh_no`.
+
+    `constraints` maps a table to a condition that all its rows must meet. If a write fails, for
+    that or any other reason, its table stays as it was and `RefreshFailed` ends the refresh.
+    """
+    tag, constraints = {_REFRESH_NO: str(refresh_no)}, constraints or {}
+    rows = bronze
+    for table, refresh in {SILVER_TABLE: refresh_silver, GOLD_TABLE: refresh_gold}.items():
+        try:
+            rows = refresh(rows, database, properties=tag, constraint=constraints.get(table))
+        except (PySparkException, Py4JJavaError) as error:
+            raise RefreshFailed(f"refresh {refresh_no} could not write {table}") from error
+
+
+def refresh_status(spark: SparkSession, database: str) -> DataFrame:
+    """The totals per report date of silver and gold, and the refresh each was `written_by`."""
+
+    def status(table: str) -> DataFrame:
+        written_by = f"INT({literal(table_property(spark, table, _REFRESH_NO))}) AS written_by"
+        totals = date_totals(read_fresh(spark, table))
+        return totals.selectExpr("report_date", written_by, "* EXCEPT (report_date)")
+
+    tables = {name: status(f"{database}.{name}") for name in (SILVER_TABLE, GOLD_TABLE)}
+    return labelled_union(tables, "table_name")
 
 
 def run_medallion(responses: DataFrame, database: str, stop_after: str = "gold") -> list[str]:
@@ -137,3 +206,16 @@ def medallion_job_run(spark: SparkSession, data_dir: str, database: str | None =
     run_medallion(responses, database, stop_after="silver")
     run_medallion(responses, database)
     return read_gold(spark, database)
+
+
+def database_inventory(
+    spark: SparkSession, data_dir: str, database: str | None = None
+) -> DataFrame:
+    """Build the three layers from the paged feed, and list their stored columns and sizes.
+
+    `audit_database` does the listing, for this or any other database.
+    """
+    database = ensure_database(spark, database)
+    run_medallion(recorded_responses(spark, data_dir), database)
+    columns = audit_database(spark, database, list(LAYER_TABLES.values()))
+    return columns.where(f"column_name <> '{DATE_ASIDE}'").drop("column_no")

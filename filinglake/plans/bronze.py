@@ -1,6 +1,9 @@
 """Bronze: the records as they were delivered, a column per field, with the load's stamps."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from filinglake.datasets import DATASET_FIELDS
 from filinglake.operators.records import records_to_table, stamp_batch
@@ -11,6 +14,8 @@ FEED_SOURCE = "fdic_bankfind_api"
 # The order in which the rows of `bronze_financials` arrived.
 FEED_ORDER = ("ingested_at", "response_id", "element_no")
 
+DATE_ASIDE = "_repdte_aside"
+
 
 def bronze_financials(feed: Feed) -> DataFrame:
     """The feed's filings, each with its place in the feed and stamped with the end of its fetch."""
@@ -22,7 +27,29 @@ def bronze_financials(feed: Feed) -> DataFrame:
     return stamp_batch(rows, FEED_SOURCE, at="fetch_ended_at").drop("fetch_ended_at")
 
 
-def bronze_dataset(feed: Feed, dataset: str, source: str | None = None) -> DataFrame:
-    """Any dataset of the feed, stamped `_ingested_at` and, given a `source`, tagged with it."""
-    rows = records_to_table(feed.records_of(dataset), DATASET_FIELDS[dataset], ["fetch_ended_at"])
-    return stamp_batch(rows, source, at="fetch_ended_at", prefix="_").drop("fetch_ended_at")
+def bronze_dataset(
+    records: DataFrame, fields: Mapping[str, str], source: str | None = None
+) -> DataFrame:
+    """A feed's records as columns, stamped `_ingested_at` and, given a `source`, tagged with it."""
+    rows = records_to_table(records, fields, ["fetch_ended_at AS _ended_at"])
+    return stamp_batch(rows, source, at="_ended_at", prefix="_").drop("_ended_at")
+
+
+def with_date_as_folder(rows: DataFrame) -> DataFrame:
+    """Make `repdte` safe to partition by.
+
+    Text that cannot name a folder, or would not read back the same, moves to a side column, and
+    its rows share one partition. `with_date_as_delivered` undoes this.
+    """
+    unfit = r"NOT repdte RLIKE r'\A[0-9A-Za-z /:.-]{1,64}\z'"
+    return rows.withColumns(
+        {
+            DATE_ASIDE: F.expr(f"IF({unfit}, repdte, NULL)"),
+            "repdte": F.expr(f"IF({unfit}, 'set_aside', repdte)"),
+        }
+    )
+
+
+def with_date_as_delivered(stored: DataFrame) -> DataFrame:
+    """The rows of a bronze table that is partitioned by `repdte`, with every date as it came."""
+    return stored.withColumn("repdte", F.coalesce(DATE_ASIDE, "repdte")).drop(DATE_ASIDE)

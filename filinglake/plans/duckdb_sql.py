@@ -189,3 +189,13 @@ LANDED_ELEMENTS = f"""(
     FROM {CHECKED_FILES})"""
 
 LANDED_RECORDS = f"(SELECT *, {RECORD} AS record FROM {LANDED_ELEMENTS})"
+
+
+def fields_in_any_case(records: str) -> str:
+    """A row per `field` of each record, in upper case, whose `record` has it as its field VALUE."""
+    return f"""(
+        SELECT * EXCLUDE (record, name), upper(name) AS field, json_object('VALUE', json_extract(
+            record, '/' || replace(replace(name, '~', '~0'), '/', '~1'))) AS record
+        FROM (SELECT *, unnest(json_keys(record)) AS name
+              FROM (SELECT *, row_number() OVER () AS record_no FROM {records}))
+        QUALIFY row_number() OVER (PARTITION BY record_no, field ORDER BY name) = 1)"""

@@ -99,5 +99,13 @@ def test_document_load_keeps_every_element_whole(spark, odd_data):
 
 
 def test_inventory_counts_every_column(spark, odd_data):
-    counts = tables.raw_table_inventory(spark, odd_data).drop("column_no", "data_type")
+    inventory = tables.raw_table_inventory(spark, odd_data).where("difference IS NULL")
+    counts = inventory.select("table_name", "column_name", "row_count", "filled_count")
     assert_matches_sql(counts, odd_data, audits_sql.FILLED_VALUES_SQL)
+
+
+def test_a_built_database_is_listed_as_it_is_stored(spark, odd_data):
+    columns = layers.database_inventory(spark, odd_data).where("byte_count > 1000 * file_count")
+    assert_matches_sql(
+        columns.drop("file_count", "byte_count"), odd_data, jobs_sql.LAYER_COLUMNS_SQL
+    )

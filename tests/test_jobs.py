@@ -7,7 +7,7 @@ import pytest
 
 from filinglake.audits.feeds import landing_file_validation
 from filinglake.audits.tables import date_totals
-from filinglake.jobs import incremental, layers
+from filinglake.jobs import bronze, incremental, layers
 from filinglake.jobs.declarative import refresh_layers, refresh_log
 from filinglake.jobs.warehouse import build_and_test, publish_staging
 from filinglake.plans.gold import bank_metrics
@@ -167,3 +167,62 @@ def test_the_master_table_ignores_the_order_and_repetition_of_snapshots(spark, d
         (2, "New", 2023, 2023),
     ]
     assert tuples(spark.table(f"{table}_rejects"), "name") == [("Nobody",)]
+
+
+def test_any_report_date_reads_back_from_bronze_as_it_came(spark, database):
+    dates = ["2" * 300, "__HIVE_DEFAULT_PARTITION__", "20240331", "é\n%"]
+    responses = frame(spark, "api_responses", [{"body": page(*({"REPDTE": d} for d in dates))}])
+    direct = bronze.load_direct_datasets(responses, database)["financials"]
+    for rows in (layers.refresh_bronze(responses, database), direct):
+        assert tuples(rows, "repdte") == [(date,) for date in sorted(dates)]
+
+
+def test_direct_loads_stamp_partition_and_widen_their_tables(spark, database):
+    def load(*replies):
+        responses = [
+            {"endpoint": endpoint, "body": page(*records), "fetched_at": at("2025-03-04T05:06:07")}
+            for endpoint, *records in replies
+        ]
+        return bronze.load_direct_datasets(frame(spark, "api_responses", responses), database, True)
+
+    large = 2**53 + 1
+    first = load(
+        ("financials", {"CERT": 1, "EQ": 8, "ID": large}, {"ID": 0.5}), ("failures", {"CERT": 2})
+    )
+    stamps = ("unix_seconds(_ingested_at)", "_source", "_batch_id")
+    assert tuples(first["financials"], "eq", "id") == [(None, "0.5"), (8, str(large))]
+    assert set(tuples(first["financials"], *stamps)) == {
+        (at("2025-03-04T05:06:07").timestamp(), "fdic_financials", "20250304_050607")
+    }
+    assert [name for name in first["failures"].columns if name[0] == "_"] == ["_ingested_at"]
+    stored = {name: describe_table(spark, f"{database}.{name}") for name in first}
+    assert {name: table.get("partition_columns") for name, table in stored.items()} == {
+        "financials": ["repdte"],
+        "institutions": None,
+        "failures": None,
+    }
+
+    second = load(("financials", {"cert": "3", "Eq": "n/a", "NOTE": None}))
+    assert tuples(second["financials"], "cert", "eq", "id") == [(3, "n/a", None)]
+    assert tuples(second["failures"], "cert") == [(2,)]
+    assert tuples(bronze.delivered_fields(spark, database, "financials")) == [
+        ("CERT", 1, 1, 1),
+        ("EQ", 1, 1, 1),
+        ("ID", 1, 1, 0),
+        ("NOTE", 2, 1, 0),
+    ]
+
+
+def test_a_failed_refresh_is_reported_and_mended_by_the_next(spark, database):
+    def status():
+        return tuples(
+            layers.refresh_status(spark, database), "table_name", "written_by", "asset_total"
+        )
+
+    old, new = (filings(spark, 1, "2024-01-01", (1, "20230331", assets)) for assets in (5, -7))
+    layers.refresh_silver_and_gold(old, database, 1)
+    with pytest.raises(layers.RefreshFailed, match=layers.GOLD_TABLE):
+        layers.refresh_silver_and_gold(new, database, 2, {layers.GOLD_TABLE: "total_assets > 0"})
+    assert status() == [(layers.GOLD_TABLE, 1, 5), (layers.SILVER_TABLE, 2, -7)]
+    layers.refresh_silver_and_gold(new, database, 3)
+    assert status() == [(layers.GOLD_TABLE, 3, -7), (layers.SILVER_TABLE, 3, -7)]

@@ -75,6 +75,10 @@ DATASET_FIELDS = {
     },
 }
 
+# The fields that tell a dataset's records apart. Events and totals have only the service's own id.
+UNIQUE_KEYS = {"financials": ["REPDTE", "CERT"], "institutions": ["CERT"]}
+RECORD_ID = "ID"
+
 # The eleven figures of a filing, by bronze column name.
 MEASURES = {
     field.lower(): sql_type

@@ -12,7 +12,7 @@ from filinglake.operators.records import records_to_table, unwrap_records
 from filinglake.operators.top import newest_records
 from filinglake.reporting import warn
 from filinglake.sources.paged import PAGE_SIZE, PagedService, RecordedService
-from filinglake.sources.responses import Feed, fetch_outcomes, read_feed, recorded_responses
+from filinglake.sources.responses import Feed, incomplete_fetches, read_feed, recorded_responses
 from filinglake.sources.tables import read_table, table_path
 from filinglake.workspace import ensure_folder
 
@@ -36,8 +36,14 @@ def feed_records(feed: Feed) -> DataFrame:
 def extract_records(
     service: PagedService, fetches: DataFrame, max_records: int | None = None
 ) -> DataFrame:
-    """Pull `fetches` from the service and return the records of those that succeeded."""
-    records = feed_records(read_feed(service.extract(fetches, max_records)))
+    """Pull `fetches` from the service and return the records of those that succeeded.
+
+    Fetches that failed, or that fell short of their declared total, are logged as a warning.
+    """
+    responses = service.extract(fetches, max_records)
+    short = incomplete_fetches(responses, max_records).where("outcome = 'short'")
+    warn("Fetches that fell short", short.select("run_id", "endpoint", "records", "declared_total"))
+    records = feed_records(read_feed(responses))
     return records.selectExpr("run_id", "endpoint", "record_offset", "field_count", "record")
 
 
@@ -46,7 +52,7 @@ def record_fetches(
 ) -> bool:
     """Pull `fetches` and append the replies to a data folder's response log, a Parquet folder.
 
-    Fetches that failed, or that fell short although there is no cap, are logged as a warning.
+    Fetches that failed, or that fell short of their total and the cap, are logged as a warning.
     Returns whether there were none.
     """
     spark, path = fetches.sparkSession, table_path(data_dir, "api_responses")
@@ -58,8 +64,7 @@ def record_fetches(
         f"response_id + {next_id}L AS response_id", "* EXCEPT (response_id)"
     )
     renumbered.write.parquet(path, mode="append")
-    incomplete = "outcome = 'failed'" if max_records else "outcome <> 'complete'"
-    return not warn("Incomplete fetches", fetch_outcomes(responses).where(incomplete))
+    return not warn("Incomplete fetches", incomplete_fetches(responses, max_records))
 
 
 def extract_fields(

@@ -6,8 +6,11 @@ import json
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Generator, Iterable, Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 from typing import Any
 
 Request = Mapping[str, Any]
@@ -40,14 +43,6 @@ class HttpFetcher:
             return None, None
 
 
-def replay_fetcher(request: Request, attempt: int) -> Reply:
-    """Answers from the request's `recorded` replies, and with an empty page if it has none."""
-    if not request["recorded"]:
-        return 200, '{"data": []}'
-    reply = request["recorded"][:attempt][-1]
-    return reply["status"], reply["body"]
-
-
 @dataclass(frozen=True)
 class FetchPolicy:
     """How hard the service may be pressed.
@@ -94,14 +89,46 @@ def fetch_pages(
             not_before = max(not_before, clock.monotonic() + backoff)
 
 
+class _EndOfRecord(Exception):
+    """The record has no further reply for a page."""
+
+
+def replay_pages(recorded: Iterable[Request], policy: FetchPolicy) -> Iterator[dict[str, Any]]:
+    """`fetch_pages` for requests that come once per recorded `status` and `body`, in their order.
+
+    No reply is made up: a page whose record ends before a good reply stays failed. If the record
+    goes on after the client has given up, the page was asked for anew, and so it is here.
+    """
+    for _, replies in groupby(recorded, itemgetter("run_id", "endpoint", "page_offset")):
+        for request in replies:
+            answered = yield from _replay_request(request, replies, policy)
+            if answered:
+                break
+
+
+def _replay_request(
+    request: Request, later: Iterator[Request], policy: FetchPolicy
+) -> Generator[dict[str, Any], None, bool]:
+    def answer(_: Request, attempt: int) -> Reply:
+        if (reply := request if attempt == 1 else next(later, None)) is None:
+            raise _EndOfRecord
+        return reply["status"], reply["body"]
+
+    with suppress(_EndOfRecord):
+        for logged in fetch_pages([request], answer, policy):
+            yield logged
+    return logged["records"] is not None
+
+
 def _page_size_and_total(body: str | None) -> tuple[int | None, int | None]:
     try:
-        page = json.loads(body or "")
-    except ValueError:
+        # NaN and Infinity are not JSON, and no integers either.
+        page = json.loads(body or "", parse_constant=int)
+    except (ValueError, RecursionError):
         return None, None
     match page:
         case {"data": list(elements), "meta": {"total": int(total)}}:
-            return len(elements), min(int(total), 2**62)
+            return len(elements), min(max(int(total), 0), 2**62)
         case {"data": list(elements)}:
             return len(elements), None
     return None, None

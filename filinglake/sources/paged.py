@@ -8,22 +8,22 @@ task is retried.
 import dataclasses
 import math
 import urllib.parse
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from filinglake.datasets import field_types
+from filinglake.datasets import RECORD_ID, UNIQUE_KEYS, field_types
 from filinglake.functions.expressions import ROW_IN_TASK, literal, named
 from filinglake.operators.records import records_to_table
-from filinglake.operators.top import top_per_group
+from filinglake.reporting import warn
 from filinglake.sources import fetching
-from filinglake.sources.fetching import Fetcher, FetchPolicy, fetch_pages, replay_fetcher
-from filinglake.sources.responses import FETCH, PAGE, read_feed
-from filinglake.workspace import materialize_measured
+from filinglake.sources.fetching import Fetcher, FetchPolicy, fetch_pages, replay_pages
+from filinglake.sources.responses import FETCH, PAGE, incomplete_fetches, read_feed
+from filinglake.workspace import materialize_measured, release
 
 # The fetch loop travels with its tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(fetching)
@@ -59,54 +59,67 @@ class PagedService:
 
     def send(self, requests: DataFrame) -> DataFrame:
         """A row per attempt at each of the page `requests`. The fetcher sees all their columns."""
-        fetcher, policy, schema = self.fetcher, self.policy, _LOG_SCHEMA
-
-        def work(batches):
-            share = (request for batch in batches for request in batch.to_pylist())
-            for logged in fetch_pages(share, fetcher, policy):
-                yield pa.RecordBatch.from_pylist([logged], schema)
-
-        shares = requests.repartition(policy.workers, *PAGE)
-        return shares.mapInArrow(work, from_arrow_schema(schema))
+        shares = requests.repartition(self.policy.workers, *PAGE)
+        return _logged(shares, partial(fetch_pages, fetcher=self.fetcher, policy=self.policy))
 
     def extract(self, fetches: DataFrame, max_records: int | None = None) -> DataFrame:
         """Page through `fetches`, as made by `plan_fetches`, and return the response log.
 
         The first page of a fetch declares its total, and the other pages are then requested all
         at once. Where no total is declared, each wave reaches twice as far as the one before,
-        until a page is not full. `max_records` cuts each fetch at exactly that many records.
+        until its last page is empty. Whatever a short page leaves out is requested in the next
+        wave. `max_records` cuts each fetch at exactly that many records.
         """
         cap = f"{2**62 if max_records is None else max_records}L"
-        spans = fetches.selectExpr("*", "0L AS _start", "1L AS _end")
+        spans = fetches.selectExpr("*", "0L AS _start", "1L AS _end", "true AS _leads")
         waves: list[DataFrame] = []
         next_id = 0
-        while True:
-            requests = spans.selectExpr(
-                *fetches.columns, "explode(sequence(_start, _end - 1, page_size)) AS page_offset"
-            ).selectExpr("*", f"INT(least(page_size, {cap} - page_offset)) AS page_limit")
+
+        def run_wave(requests: DataFrame) -> DataFrame:
+            nonlocal next_id
             number = f"{next_id}L + {ROW_IN_TASK} * {self.policy.workers} + spark_partition_id()"
             wave, ids = materialize_measured(
                 self.send(requests).selectExpr(f"{number} AS response_id", "*"),
                 following="max(response_id) + 1",
             )
-            next_id = ids["following"]
+            next_id = ids["following"] or next_id
             waves.append(wave.drop("records", "declared_total", "last_try"))
-            spans, still = materialize_measured(_next_spans(fetches, wave, cap), open="count(*)")
-            if not still["open"]:
-                return reduce(DataFrame.unionByName, waves)
-            fetches = spans.drop("_start", "_end")
+            return wave
+
+        plans, still = [], {"open": True}
+        while still["open"]:
+            requests = spans.selectExpr(
+                "*", "explode(sequence(_start, _end - 1, page_size)) AS page_offset"
+            ).selectExpr(
+                *fetches.columns,
+                "page_offset",
+                f"INT(least(page_size, IF(_leads, {cap}, _end) - page_offset)) AS page_limit",
+            )
+            following = _next_spans(spans, run_wave(requests), cap)
+            spans, still = materialize_measured(following, open="count(*)")
+            plans.append(spans)
+        release(*plans)
+        if (others := self.unplanned(fetches, reduce(DataFrame.unionByName, waves))) is not None:
+            run_wave(others.where(f"page_offset < {cap}"))
+        return reduce(DataFrame.unionByName, waves)
+
+    def unplanned(self, fetches: DataFrame, log: DataFrame) -> DataFrame | None:
+        """Requests for pages that are known to exist although paging did not lead to them."""
+        return None
 
 
 class RecordedService(PagedService):
-    """Stands in for the service with a response log, to rehearse an extract without a network.
+    """Replays a response log through the client, to rehearse an extract without a network.
 
-    Each page is answered as it was on record, refusals and all, but nobody waits.
+    Each page is answered as it was on record, refusals and all, but nobody waits. A request that is
+    not on record gets no reply, and recorded pages that the client would not ask for are replayed
+    in a last wave. So the extract has exactly the records of the log.
     """
 
     def __init__(self, responses: DataFrame, policy: FetchPolicy = FetchPolicy()):
         workers = responses.sparkSession.sparkContext.defaultParallelism
         unlimited = {"workers": workers, "requests_per_second": math.inf, "first_wait_seconds": 0}
-        super().__init__(replay_fetcher, dataclasses.replace(policy, **unlimited))
+        self.policy = dataclasses.replace(policy, **unlimited)
         self.responses = responses
 
     def fetches(self) -> DataFrame:
@@ -114,12 +127,16 @@ class RecordedService(PagedService):
         return self.responses.groupBy(*FETCH).agg(*named(page_size="greatest(max(page_limit), 1)"))
 
     def send(self, requests: DataFrame) -> DataFrame:
-        recorded = (
-            top_per_group(self.responses, PAGE, "response_id", self.policy.tries)
-            .groupBy(*PAGE)
-            .agg(*named(recorded="sort_array(collect_list(struct(response_id, status, body)))"))
+        replies = requests.join(
+            self.responses.select(*PAGE, "response_id", "status", "body"), [*PAGE]
         )
-        return super().send(requests.join(recorded, list(PAGE), "left"))
+        shares = replies.repartition(self.policy.workers, *PAGE)
+        in_order = shares.sortWithinPartitions(*PAGE, "response_id")
+        return _logged(in_order, partial(replay_pages, policy=self.policy))
+
+    def unplanned(self, fetches: DataFrame, log: DataFrame) -> DataFrame:
+        pages = self.responses.groupBy(*PAGE).agg(*named(page_limit="max(page_limit)"))
+        return pages.join(log, list(PAGE), "left_anti").join(fetches, list(FETCH))
 
 
 def plan_fetches(
@@ -134,16 +151,17 @@ def plan_fetches(
     """One fetch per endpoint, for the service to prune, filter and sort on its side.
 
     `fields` defaults to those of the endpoint's dataset, and `filters` is in the service's own
-    syntax. Records come in descending order of `sort_by`, by default the first field. Pages line
-    up reliably only if the service keeps that order stable, so prefer a unique field.
+    syntax. Records come in descending order of `sort_by`, if given, and then of the dataset's
+    unique key. Without such a key, pages that are fetched apart could overlap or skip records.
     """
 
     def query(endpoint: str) -> str:
         wanted = list(field_types(endpoint, fields))
+        order = [*([sort_by.upper()] if sort_by else []), *UNIQUE_KEYS.get(endpoint, [RECORD_ID])]
         parameters = {
             "fields": ",".join(wanted),
             "filters": filters,
-            "sort_by": (sort_by or wanted[0]).upper(),
+            "sort_by": ",".join(dict.fromkeys(order)),
             "sort_order": "DESC",
             "output": "json",
         }
@@ -166,39 +184,72 @@ def read_pages(
     sort_by: str | None = None,
     page_size: int = PAGE_SIZE,
     max_records: int | None = None,
+    allow_short: bool = False,
 ) -> DataFrame:
-    """One endpoint as a table with a column per field; an error if a page cannot be had."""
+    """One endpoint as a table with a column per field.
+
+    It is an error if a page cannot be had. So it is if the service runs out of records before its
+    declared total, unless `allow_short` turns that into a warning.
+    """
     fetches = plan_fetches(spark, [endpoint], 0, fields, filters, sort_by, page_size)
-    feed = read_feed(service.extract(fetches, max_records))
-    if not feed.failed_fetches.isEmpty():
-        raise ConnectionError(f"the service did not deliver every page of {endpoint}")
-    return records_to_table(feed.records_of(endpoint), field_types(endpoint, fields))
+    responses = service.extract(fetches, max_records)
+    for fetch in warn("Incomplete fetches", incomplete_fetches(responses, max_records)):
+        if fetch.outcome == "failed":
+            raise ConnectionError(f"the service did not deliver every page of {endpoint}")
+        if not allow_short:
+            counts = f"{fetch.records} of {fetch.declared_total}"
+            raise ConnectionError(f"the service delivered only {counts} records of {endpoint}")
+    return records_to_table(
+        read_feed(responses).records_of(endpoint), field_types(endpoint, fields)
+    )
+
+
+def _logged(requests: DataFrame, attempts: Callable[[Iterable], Iterable[dict]]) -> DataFrame:
+    """The log rows that `attempts` makes of each task's share of the requests."""
+    schema = _LOG_SCHEMA
+
+    def work(batches):
+        for logged in attempts(request for batch in batches for request in batch.to_pylist()):
+            yield pa.RecordBatch.from_pylist([logged], schema)
 
+    return requests.mapInArrow(work, from_arrow_schema(schema))
 
-def _next_spans(fetches: DataFrame, wave: DataFrame, cap: str) -> DataFrame:
-    """The record offsets to ask for next, for the fetches whose pages have all come back full.
 
-    A first page that is neither full nor all there is shows the service's own limit on pages.
-    The fetch adopts that size, and tries one more page before it trusts the total.
+def _next_spans(spans: DataFrame, wave: DataFrame, cap: str) -> DataFrame:
+    """The record offsets to ask for next: the rest of each short page, and the next stretch.
+
+    The span that `_leads` is the one at the front of its fetch. A fetch ends when its last page is
+    empty or a page fails. A first page that is neither full nor all there is shows the service's
+    own limit on pages; the fetch adopts that size, and tries one more page before it trusts the
+    total.
     """
-    is_short = "records > 0 AND records < page_limit AND records < declared_total"
-    progress = (
-        wave.where("last_try")
-        .selectExpr("*", f"IF(page_offset = 0 AND {is_short}, records, NULL) AS own_limit")
-        .groupBy(*FETCH)
-        .agg(
-            *named(
-                _full="bool_and(coalesce(records >= coalesce(own_limit, page_limit), false))",
-                _start="max(page_offset + coalesce(own_limit, page_limit))",
-                _total="max(IF(own_limit IS NULL, declared_total, NULL))",
-                _own_limit="max(own_limit)",
-            )
+    columns = [name for name in spans.columns if name not in ("_start", "_end", "_leads")]
+    page_end = "least(page_offset + page_limit, declared_total)"
+    is_short = f"records > 0 AND page_offset + records < {page_end}"
+    pages = wave.where("last_try").selectExpr(
+        "*", f"IF(page_offset = 0 AND {is_short}, records, NULL) AS own_limit"
+    )
+    progress = pages.groupBy(*FETCH).agg(
+        *named(
+            _sound="count(records) = count(*)",
+            _more="max_by(records, page_offset) > 0",
+            _reached="max(page_offset + coalesce(own_limit, page_limit))",
+            _total="max(IF(own_limit IS NULL, declared_total, NULL))",
+            _own_limit="max(own_limit)",
         )
     )
-    end = f"least(coalesce(_total, 2 * _start), _start + {PAGES_PER_WAVE}L * page_size, {cap})"
-    return (
-        fetches.join(progress.where("_full"), list(FETCH))
+    fetches = spans.groupBy(*columns).agg(*named(_leads="bool_or(_leads)"))
+    fetches = fetches.join(progress.where("_sound"), list(FETCH))
+    end = f"least(coalesce(_total, 2 * _reached), _reached + {PAGES_PER_WAVE}L * page_size, {cap})"
+    onward = (
+        fetches.where("_leads AND _more")
         .selectExpr("* EXCEPT (page_size)", "coalesce(_own_limit, page_size) AS page_size")
-        .selectExpr(*fetches.columns, "_start", f"{end} AS _end")
-        .where("_start < _end")
+        .selectExpr(*columns, "_reached AS _start", f"{end} AS _end", "_leads")
+    )
+    rests = (
+        pages.where(f"{is_short} AND own_limit IS NULL")
+        .selectExpr(*FETCH, "page_offset + records AS _start", f"{page_end} AS _end")
+        .join(fetches, list(FETCH))
+        .selectExpr(*columns, "_start", "_end", "false AS _leads")
     )
+    return onward.union(rests).where("_start < _end")

@@ -8,10 +8,11 @@ import urllib.parse
 import urllib.request
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from filinglake.jobs.extracts import api_filtered_extract, extract_records, record_fetches
 from filinglake.sources.fetching import FetchPolicy, HttpFetcher, fetch_pages
-from filinglake.sources.paged import PagedService, plan_fetches, read_pages
+from filinglake.sources.paged import PagedService, RecordedService, plan_fetches, read_pages
 from filinglake.sources.responses import read_feed
 from tests.building import frame, page, tuples
 
@@ -152,3 +153,72 @@ def test_a_failed_page_spoils_its_own_fetch_only(spark):
     feed = read_feed(frame(spark, "api_responses", responses))
     assert tuples(feed.elements, "INT(element)", "element_no") == [(3, 0), (4, 0), (5, 1)]
     assert tuples(feed.failed_fetches) == [(1, "financials", 1)]
+
+
+def test_the_rest_of_a_short_page_is_requested(spark):
+    def fetcher(request, attempt):
+        offset = request["page_offset"]
+        count = min({10: 3, 13: 1, 30: 9}.get(offset, 10), request["page_limit"], 40 - offset)
+        return 200, json.dumps(
+            {"meta": {"total": 40}, "data": [{"CERT": offset + n} for n in range(count)]}
+        )
+
+    banks = read_pages(spark, PagedService(fetcher, UNLIMITED), "history", ["cert"], page_size=10)
+    assert tuples(banks) == [(cert,) for cert in range(40)]
+
+
+def test_fewer_records_than_declared_never_pass_in_silence(spark, caplog):
+    with pytest.raises(ConnectionError, match="only 25 of 47"):
+        read_pages(spark, made_up_service(), "institutions")
+    caplog.clear()
+    assert read_pages(spark, made_up_service(), "institutions", allow_short=True).count() == 25
+    assert "outcome=short" in caplog.text
+
+
+def test_pages_are_sorted_by_a_unique_key(spark):
+    def sort_keys(**options):
+        plan = plan_fetches(spark, ["financials", "history"], 1, **options).orderBy("endpoint")
+        return [urllib.parse.parse_qs(fetch.query)["sort_by"][0] for fetch in plan.collect()]
+
+    assert sort_keys() == ["REPDTE,CERT", "ID"]
+    assert sort_keys(sort_by="cert") == ["CERT,REPDTE", "CERT,ID"]
+
+
+def test_a_replay_has_every_recorded_record_and_invents_no_reply(spark):
+    responses = [
+        {"run_id": 1, "body": page(1, 2, total=9)},
+        {"run_id": 1, "page_offset": 25, "body": page(3, total=9)},
+        {"run_id": 2, "body": page()},
+        {"run_id": 2, "page_offset": 31, "body": page(4)},
+        *({"run_id": 3, "status": status} for status in [429] * 6 + [500]),
+        {"run_id": 3, "body": page(5)},
+        {"run_id": 4, "body": page(6)},
+        {"run_id": 4, "page_offset": 50, "status": 429},
+    ]
+    service = RecordedService(frame(spark, "api_responses", responses))
+    log = service.extract(service.fetches())
+    reply = ("run_id", "page_offset", "status", "body")
+    assert tuples(log, *reply) == tuples(service.responses, *reply)
+    assert tuples(read_feed(log).elements, "INT(element)") == [(1,), (2,), (3,), (4,), (5,)]
+
+
+def test_repeated_keys_and_long_strings_are_well_formed_in_any_session(spark):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    bodies = ['{"data": [{"A": "x", "A": "yy"}]}', page({"A": "z" * 21_000_000})]
+    responses = [{"page_offset": offset, "body": body} for offset, body in enumerate(bodies)]
+    elements = read_feed(frame(plain, "api_responses", responses)).elements
+    assert tuples(elements, "length(STRING(element:A))") == [(2,), (21_000_000,)]
+
+
+def test_a_page_too_large_to_parse_fails_by_name_unless_it_is_malformed(spark):
+    def reply(ending):
+        # Small numbers take more room parsed than written.
+        body = f"""concat('{{"data": [', repeat('0.1,', 14000000 * attempt), '{ending}') AS body"""
+        return frame(
+            spark, "api_responses", [{}], 7
+        ).repartition(1).selectExpr("* EXCEPT (body)", body)
+
+    assert read_feed(reply("0]")).failed_fetches.count() == 1
+    with pytest.raises(SparkRuntimeException, match="128 MiB in response 7"):
+        read_feed(reply("0]}"))

@@ -1,10 +1,13 @@
 """Peer groups by what banks do rather than by how large they are."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from filinglake.functions.expressions import aliased, literal, named
+from filinglake.functions.expressions import aliased, literal, named, stacked
 from filinglake.models.linear import with_features
+from filinglake.operators.ranks import with_percent_rank
 from filinglake.plans.panel import current_filings
 from filinglake.sinks.tables import ensure_database, write_table
 from filinglake.sources.tables import read_table
@@ -16,6 +19,11 @@ TRAITS = {"loan_share": "loan_share", "deposit_share": "deposit_share", "margin"
 # Fitting stops once no mean moves by this many standard deviations. By then well under one bank
 # in a hundred would still change its cluster.
 SETTLED = 0.004
+SETTLED_SHARE = 0.002
+
+# Groups of equal count can be cut a bank further left or right, so a split that comes within this
+# share of the k-means result is tried as well.
+SPLIT_MARGIN = 0.2
 
 
 def business_model_clusters(
@@ -23,6 +31,9 @@ def business_model_clusters(
 ) -> DataFrame:
     """Cluster banks by their typical loan share, deposit share and margin, with k-means.
 
+    K-means can settle in a poor local optimum. So its result is compared with plain splits into
+    equal groups by one trait, and if one of those is as tight, the fit is repeated from its means.
+
     The table `business_models` keeps each cluster's size and means along with the scaling, which
     is all it takes to place another bank.
     """
@@ -45,7 +56,13 @@ def business_model_clusters(
         points = with_features(banks, standardized)
         # Every seeding step finds a new point, so this many find enough even among many twins.
         trainer = KMeans(k=clusters, initSteps=clusters - 1, maxIter=200, tol=SETTLED, seed=0)
-        assigned = trainer.fit(points).transform(points)
+        model = trainer.fit(points)
+        assigned = model.transform(points)
+        coordinates = [f"coalesce({value}, 0D)" for value in standardized.values()]
+        scatter, centres = _best_split(banks, coordinates, clusters)
+        if scatter * (1 - SPLIT_MARGIN) < model.summary.trainingCost - 1e-9:
+            refined, scatter = _refine(banks, coordinates, centres)
+            assigned = refined if scatter < model.summary.trainingCost else assigned
     members = assigned.selectExpr("cert", *TRAITS, "prediction + 1 AS cluster")
     means = members.groupBy("cluster").agg(
         *named(banks="count(*)", **{trait: f"avg({trait})" for trait in TRAITS})
@@ -55,3 +72,64 @@ def business_model_clusters(
         f"{ensure_database(spark, database)}.business_models",
     )
     return members
+
+
+def _groups(
+    rows: DataFrame, keys: Sequence[str], coordinates: Sequence[str], **more: str
+) -> list[Row]:
+    """The `centre` and `scatter` of each of a handful of groups."""
+    centre = f"array({', '.join(f'avg({value})' for value in coordinates)})"
+    scatter = f"count(*) * ({' + '.join(f'var_pop({value})' for value in coordinates)})"
+    return sorted(rows.groupBy(*keys).agg(*named(centre=centre, scatter=scatter, **more)).collect())
+
+
+def _best_split(
+    banks: DataFrame, coordinates: Sequence[str], clusters: int
+) -> tuple[float, list[list[float]]]:
+    """The scatter and centres of the tightest split into groups of equal count by one trait.
+
+    A tiny step per bank number orders banks that tie in the trait.
+    """
+    ordered = {trait: [f"{value} + cert * 1E-13"] for trait, value in zip(TRAITS, coordinates)}
+    by_trait = banks.selectExpr("*", stacked(ordered, ("trait", "value")))
+    split = with_percent_rank(by_trait, ["trait"], "value", "cert").selectExpr(
+        "*", f"BIGINT(round(rank * (group_rows - 1))) * {clusters} DIV group_rows AS part"
+    )
+    groups = _groups(split, ["trait", "part"], coordinates)
+    splits = ([group for group in groups if group.trait == trait] for trait in TRAITS)
+    return min((sum(g.scatter for g in parts), [g.centre for g in parts]) for parts in splits)
+
+
+def _refine(
+    banks: DataFrame, coordinates: Sequence[str], centres: list[list[float]]
+) -> tuple[DataFrame, float]:
+    """Lloyd's iteration from given centres: the banks with their `prediction`, and the scatter.
+
+    A centre that loses all its banks starts again at the bank that lies farthest from its own.
+    """
+
+    def distances(points: list[list[float]]) -> str:
+        squares = (
+            " + ".join(f"pow({value} - {literal(at)}, 2)" for value, at in zip(coordinates, point))
+            for point in points
+        )
+        return f"array({', '.join(squares)})"
+
+    earlier = "-1"
+    while True:
+        least = f"array_min({distances(centres)})"
+        nearest = f"INT(array_position({distances(centres)}, {least}) - 1)"
+        assigned = banks.selectExpr("*", f"{nearest} AS prediction")
+        groups = _groups(
+            assigned,
+            ["prediction"],
+            coordinates,
+            moved=f"avg(INT(prediction <> {earlier}))",
+            farthest=f"max(struct({least}, array({', '.join(coordinates)})))",
+        )
+        gap, outlier = max(group.farthest for group in groups)
+        restarted = [outlier] if len(groups) < len(centres) and gap > 1e-12 else []
+        if not restarted and all(group.moved <= SETTLED_SHARE for group in groups):
+            return assigned, sum(group.scatter for group in groups)
+        earlier = nearest
+        centres = [group.centre for group in groups] + restarted * (len(centres) - len(groups))

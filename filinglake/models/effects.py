@@ -2,11 +2,13 @@
 
 Unlike plain means, quarter effects that are fitted along with the bank effects are not distorted
 by banks entering and leaving. Given the quarter effects, a bank's effect is just its mean
-remainder. Substituting that leaves one least-squares equation per quarter, so a single pass over
-the banks gives the exact solution without iterating.
+remainder. Substituting that leaves one least-squares equation per quarter. They are solved by
+conjugate gradients: each step is one pass over the banks, no matrix is ever formed, and only a few
+numbers per quarter are brought together.
 """
 
 import json
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +20,8 @@ from filinglake.plans.panel import current_filings
 from filinglake.sources.tables import read_table
 from filinglake.workspace import materialize_measured
 
-# The equations are solved in memory. This is 500 years' worth of them.
-MAX_QUARTERS = 2_000
-
-_TOO_MANY = f"filings in more than {MAX_QUARTERS} different quarters: check the report dates"
-
-# The `term` that stands for an equation's right-hand side. No quarter has this number.
-_RIGHT_SIDE = -1
+# The fit is final once no quarter's mean remainder exceeds this share of the largest at the start.
+TOLERANCE = 1e-11
 
 
 def margin_bank_quarter_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,10 +34,11 @@ def margin_bank_quarter_effects(spark: SparkSession, data_dir: str) -> DataFrame
         .where("nim IS NOT NULL")
         .groupBy("cert")
         # At most one filing per quarter, so the calendar bounds the list.
-        .agg(*named(filings="collect_list(struct(quarter_no, nim))")),
+        .agg(*named(filings="sort_array(collect_list(struct(quarter_no, nim)))")),
         first="coalesce(min(array_min(filings.quarter_no)), 0)",
+        last="coalesce(max(array_max(filings.quarter_no)), 0)",
     )
-    effects = json.dumps(_solve(_quarter_equations(banks), quarters["first"]))
+    effects = json.dumps(_quarter_effects(banks, **quarters).tolist())
     effect = f"from_json('{effects}', 'array<double>')[filing.quarter_no - {quarters['first']}]"
     remainder = f"aggregate(filings, 0D, (total, filing) -> total + filing.nim - {effect})"
     return (
@@ -55,54 +53,68 @@ def margin_bank_quarter_effects(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def _quarter_equations(banks: DataFrame) -> DataFrame:
-    """The `weight` of each `term` in each quarter's `equation`, summed over batches of banks."""
-
-    def contribution(batches):
-        for batch in batches:
-            filings = batch.column("filings")
-            bank = filings.value_parent_indices().to_numpy()
-            quarter, nim = (column.to_numpy() for column in filings.flatten().flatten())
-            quarters, slot = np.unique(quarter.astype("int64"), return_inverse=True)
-            if len(quarters) > MAX_QUARTERS:
-                raise ValueError(_TOO_MANY)
-            filed = np.zeros((batch.num_rows, len(quarters)))
-            filed[bank, slot] = 1
-            counts = filed.sum(axis=1)
-            left = np.diag(filed.sum(axis=0)) - filed.T @ (filed / counts[:, None])
-            right = np.bincount(slot, nim - (np.bincount(bank, nim) / counts)[bank])
-            yield pa.record_batch(
-                {
-                    "equation": np.repeat(quarters, len(quarters) + 1),
-                    "term": np.tile(np.append(quarters, _RIGHT_SIDE), len(quarters)),
-                    "weight": np.column_stack([left, right]).ravel(),
-                }
-            )
-
-    return (
-        banks.selectExpr("filings")
-        .mapInArrow(contribution, "equation bigint, term bigint, weight double")
-        .groupBy("equation", "term")
-        .agg(*named(weight="sum(weight)"))
-    )
-
+def _quarter_effects(banks: DataFrame, first: int, last: int) -> np.ndarray:
+    """The effect of every quarter from `first` to `last`.
 
-def _solve(equations: DataFrame, first_quarter: int) -> list[float]:
-    """The effect of every quarter from `first_quarter` on; zero for one without filings."""
-    # More cells than this can only come from too many quarters, which is refused below.
-    cells = equations.limit((MAX_QUARTERS + 1) ** 2).toArrow()
-    if not cells.num_rows:
-        return []
-    equation, term, weight = (column.to_numpy() for column in cells.columns)
-    quarters = np.union1d(equation, term[term != _RIGHT_SIDE])
-    if len(quarters) > MAX_QUARTERS:
-        raise ValueError(_TOO_MANY)
-    system = np.zeros((len(quarters), len(quarters) + 1))
-    column = np.where(term == _RIGHT_SIDE, len(quarters), np.searchsorted(quarters, term))
-    system[np.searchsorted(quarters, equation), column] = weight
-    # Effects are fixed only up to a constant per group of connected quarters. Any solution gives
-    # the same sums, and least squares picks the smallest.
-    solution = np.linalg.lstsq(system[:, :-1], system[:, -1], rcond=1e-13)[0]
-    effects = np.zeros(quarters[-1] - first_quarter + 1)
-    effects[quarters - first_quarter] = solution
-    return effects.tolist()
+    Effects are fixed only up to a constant per group of connected quarters. Any solution gives the
+    same sums.
+    """
+    size = last - first + 1
+
+    def totals(terms: Callable[..., list[np.ndarray]], count: int) -> np.ndarray:
+        """For each of `count` terms of a filing, its sum by quarter."""
+
+        def add_up(batches):
+            sums = np.zeros((count, size))
+            for filings in (batch["filings"] for batch in batches):
+                bank = filings.value_parent_indices().to_numpy()
+                quarter, nim = (column.to_numpy() for column in filings.flatten().flatten())
+                slot, weight = quarter - first, 1 / np.bincount(bank)[bank]
+
+                def centred(values, bank=bank, weight=weight):
+                    return values - np.bincount(bank, values)[bank] * weight
+
+                found = terms(bank=bank, slot=slot, nim=nim, weight=weight, centred=centred)
+                sums += [np.bincount(slot, term, size) for term in found]
+            yield pa.record_batch({"cell": np.flatnonzero(sums), "part": sums[sums != 0]})
+
+        parts = banks.select("filings").mapInArrow(add_up, "cell bigint, part double")
+        cell, total = parts.groupBy("cell").sum("part").toArrow().columns
+        return np.bincount(cell.to_numpy(), total.to_numpy(), count * size).reshape(count, size)
+
+    def system(bank, slot, nim, weight, centred):
+        follows = (bank == np.roll(bank, 1)) & (slot == np.roll(slot, 1) + 1)
+        return [centred(nim), 1 - weight, -weight * follows]
+
+    def times(vector: np.ndarray) -> np.ndarray:
+        return totals(lambda slot, centred, **_: [centred(vector[slot])], 1)[0]
+
+    residual, diagonal, beside = totals(system, 3)
+    scale, effects = np.maximum(diagonal, 0.5), np.zeros(size)
+    small = TOLERANCE * max(np.abs(residual / scale).max(), 1)
+    direction, fit = np.zeros(size), 1.0
+    while np.abs(residual / scale).max() > small:
+        guess = _solve_tridiagonal(scale * (1 + 1e-8), beside, residual)
+        fit, earlier_fit = residual @ guess, fit
+        direction = guess + fit / earlier_fit * direction
+        change = times(direction)
+        if (curvature := direction @ change) <= 0:
+            break
+        effects += fit / curvature * direction
+        residual = residual - fit / curvature * change
+    return effects
+
+
+def _solve_tridiagonal(diagonal: np.ndarray, beside: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Solve as if only neighbouring quarters were coupled; `beside[q]` couples q with q - 1.
+
+    As a preconditioner, this keeps the passes few even where short-lived banks form a long chain.
+    """
+    pivots, solution = diagonal.copy(), right.copy()
+    for row in range(1, len(pivots)):
+        factor = beside[row] / pivots[row - 1]
+        pivots[row] -= factor * beside[row]
+        solution[row] -= factor * solution[row - 1]
+    for row in reversed(range(1, len(pivots))):
+        solution[row - 1] -= beside[row] * solution[row] / pivots[row]
+    return solution / pivots

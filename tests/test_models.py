@@ -118,6 +118,24 @@ def test_bank_and_quarter_effects_are_the_least_squares_fit(spark, tmp_path):
     np.testing.assert_allclose(fit.expected_nim, best, atol=1e-7)
 
 
+def test_effects_over_thousands_of_quarters(spark, tmp_path):
+    dates = quarter_ends(1500, 2001)
+    rows = [
+        margin_filing(bank, date, bank + q % 7) for bank in (1, 2) for q, date in enumerate(dates)
+    ]
+    rows[0] = margin_filing(1, dates[0], 3.0)
+    fit = as_pandas(margin_bank_quarter_effects(spark, data_folder(tmp_path, financials=rows)))
+    by_bank, by_date = (fit.groupby(name).nim.transform("mean") for name in KEY)
+    assert len(fit) == 2 * 2_008
+    np.testing.assert_allclose(fit.expected_nim, by_bank + by_date - fit.nim.mean(), atol=1e-7)
+
+
+def test_evenly_spaced_banks_are_cut_into_equal_groups(spark, tmp_path):
+    rows = [margin_filing(n, "20231231", 1 + n / 100, dep=5, lnlsnet=5) for n in range(500)]
+    clusters = business_model_clusters(spark, data_folder(tmp_path, financials=rows))
+    assert tuples(clusters.groupBy("cluster").count(), "count") == [(100,)] * 5
+
+
 def test_clusters_are_settled_and_tighter_than_any_split_by_one_trait(spark, data, database):
     result = business_model_clusters(spark, data, database)
     assert_matches_sql(result.drop("cluster"), data, duckdb_sql.BANK_TRAITS_SQL)

@@ -10,12 +10,7 @@ from filinglake.functions.numbers import finite, safe_divide
 from filinglake.operators.latest import keep_earliest
 from filinglake.operators.unions import labelled_union
 from filinglake.plans.banks import fail_dates, mergers
-from filinglake.plans.panel import (
-    BANK_SERIES,
-    current_filings,
-    quarterly_deliveries,
-    single_quarter,
-)
+from filinglake.plans.panel import BANK_SERIES, current_filings, quarterly_deliveries
 from filinglake.plans.silver import FILING_KEY, SILVER_MEASURES, silver_filings
 from filinglake.plans.staging import staged_filings
 from filinglake.sources.tables import read_table, spread
@@ -149,8 +144,8 @@ def filing_contradictions(spark: SparkSession, data_dir: str) -> DataFrame:
     contradictions = {
         "deposits_exceed_assets": "asset > 0 AND dep > asset",
         "loans_exceed_assets": "asset > 0 AND lnlsnet > asset",
-        "interest_income_fell_within_year": f"{single_quarter('intinc')} < 0",
-        "interest_expense_fell_within_year": f"{single_quarter('eintexp')} < 0",
+        "interest_income_fell_within_year": _fell_within_year("intinc"),
+        "interest_expense_fell_within_year": _fell_within_year("eintexp"),
         "return_does_not_match_income": (
             f"IF(asset > 0, abs(roa - {implied_roa}) > {MAX_RETURN_GAP}, false)"
         ),
@@ -183,6 +178,13 @@ def filings_after_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _fell_within_year(year_to_date: str) -> str:
+    """Whether an amount is below the bank's last known one of that year, or else below zero."""
+    known = f"IF({year_to_date} IS NULL, NULL, struct(report_date, {year_to_date} AS amount))"
+    last = f"({BANK_SERIES.over(f'max({known})', 'RANGE BETWEEN 3 PRECEDING AND 1 PRECEDING')})"
+    return f"{year_to_date} < IF(year({last}.report_date) = year(report_date), {last}.amount, 0)"
+
+
 def _filed_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The banks and quarters that have a filing, whatever it says."""
     rows = quarterly_deliveries(read_table(spark, data_dir, "financials"), "quarter_no")

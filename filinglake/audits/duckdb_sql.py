@@ -185,9 +185,10 @@ FILLED_VALUES_SQL = " UNION ALL ".join(
 CONTRADICTIONS_SQL = f"""
     WITH filings AS {CURRENT_FILINGS},
     steps AS (
-        SELECT f.*, CASE WHEN quarter(f.report_date) = 1 THEN 0 ELSE p.intinc END AS earned_before,
-            CASE WHEN quarter(f.report_date) = 1 THEN 0 ELSE p.eintexp END AS paid_before
-        FROM filings f LEFT JOIN filings p ON p.cert = f.cert AND p.quarter_no = f.quarter_no - 1)
+        SELECT *, coalesce(lag(intinc IGNORE NULLS) OVER bank_year, 0) AS earned_before,
+            coalesce(lag(eintexp IGNORE NULLS) OVER bank_year, 0) AS paid_before
+        FROM filings
+        WINDOW bank_year AS (PARTITION BY cert, year(report_date) ORDER BY report_date))
     SELECT cert, report_date, 'deposits_exceed_assets' AS contradiction
         FROM steps WHERE asset > 0 AND dep > asset
     UNION ALL SELECT cert, report_date, 'loans_exceed_assets'

@@ -105,6 +105,16 @@ def bank_latest_profile(
 
 
 def _snapshot_calendar(institutions: DataFrame) -> DataFrame:
-    """One row per snapshot, with the time `next_at` of the one after it."""
+    """One row per snapshot, with the time `next_at` of the one after it.
+
+    Snapshots are lined up within their day, so only the days, which the calendar bounds, are lined
+    up in one task.
+    """
     snapshots = institutions.selectExpr("loaded_at").distinct()
-    return snapshots.selectExpr("*", "lead(loaded_at) OVER (ORDER BY loaded_at) AS next_at")
+    snapshots = snapshots.selectExpr("*", "DATE(loaded_at) AS day")
+    days = snapshots.groupBy("day").agg(*named(first_at="min(loaded_at)"))
+    days = days.selectExpr("day", "lead(first_at) OVER (ORDER BY day) AS after_day")
+    same_day = "lead(loaded_at) OVER (PARTITION BY day ORDER BY loaded_at)"
+    return snapshots.join(days, "day").selectExpr(
+        "loaded_at", f"coalesce({same_day}, after_day) AS next_at"
+    )

@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from filinglake.workspace import materialize_measured
+from filinglake.workspace import materialize, materialize_measured, release
 
 
 def follow_chains(
@@ -27,6 +27,7 @@ def follow_chains(
         left="count(*)",
     )
     finished: list[DataFrame] = []
+    passes = [unfinished]
     while counts["ended"] and counts["left"]:
         progress = reduce(DataFrame.unionByName, finished, unfinished).selectExpr(
             *within, f"{source} AS _reached", "struct(_reached, _hops, _ended) AS _onward"
@@ -40,10 +41,14 @@ def follow_chains(
         advanced, counts = materialize_measured(
             advanced, ended="count_if(_ended)", left="count_if(NOT _ended)"
         )
+        passes.append(advanced)
         finished.append(advanced.where("_ended"))
         unfinished = advanced.where("NOT _ended")
-    return reduce(DataFrame.unionByName, finished, unfinished).selectExpr(
+    chains = reduce(DataFrame.unionByName, finished, unfinished).selectExpr(
         *columns,
         "IF(_ended, _reached, NULL) AS chain_end",
         "CAST(IF(_ended, _hops, NULL) AS INT) AS hops",
     )
+    chains = materialize(chains)
+    release(*passes)
+    return chains

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filinglake.functions.expressions import listed, named
+from filinglake.functions.expressions import listed, literal, named
+from filinglake.workspace import materialize_measured
 
 _BLOCK_BITS = 16
 
@@ -34,19 +35,22 @@ def newest_records(rows: DataFrame, period: str, sequence: str, n: int) -> DataF
 
     A plain sort with a limit would have every scan task send n rows to one last task. Instead,
     rows are counted in blocks of neighbouring sequence numbers, and only the blocks that reach
-    into the first n rows are read again. There are at most n of those, which bounds the
-    broadcast, and each is numbered on its own.
+    into the first n rows are read again. Those are stored, so that Spark broadcasts them only if
+    they are few, and each is numbered on its own. Their range of sequence numbers reaches the scan.
     """
     block = f"struct({period} AS period, shiftright({sequence}, {_BLOCK_BITS}) AS number)"
     blocked = rows.selectExpr("*", f"{block} AS _block")
-    wanted = (
+    wanted, numbers = materialize_measured(
         blocked.groupBy("_block")
         .agg(*named(_rows="count(*)"))
         .orderBy(F.desc("_block"))
         .limit(n)
         .selectExpr("_block", "sum(_rows) OVER (ORDER BY _block DESC) - _rows AS _before")
-        .where(f"_before < {n}")
+        .where(f"_before < {n}"),
+        low=f"shiftleft(BIGINT(min(_block.number)), {_BLOCK_BITS})",
+        high=f"shiftleft(BIGINT(max(_block.number)), {_BLOCK_BITS}) + {2**_BLOCK_BITS - 1}",
     )
     row_no = f"_before + row_number() OVER (PARTITION BY _before ORDER BY {sequence} DESC) - 1"
-    candidates = blocked.join(F.broadcast(wanted), "_block")
+    in_range = f"{sequence} BETWEEN {literal(numbers['low'])} AND {literal(numbers['high'])}"
+    candidates = blocked.where(in_range).join(wanted, "_block")
     return candidates.selectExpr(*rows.columns, f"{row_no} AS row_no").where(f"row_no < {n}")

@@ -1,8 +1,9 @@
 """Byte-pair encoding and decoding, with merges applied through an index of pair occurrences.
 
 Instead of merging word by word, a task lays all new pieces of its rows end to end and files every
-adjacent pair of symbols under the rank of its merge. Only ranks that occur are visited, in ascending
-order, each at all of its positions at once; the pairs that a merge creates join their own lists.
+adjacent pair of symbols under the rank of its merge. Only ranks that occur are visited, in
+ascending order, each at all of its positions at once; the pairs that a merge creates join their own
+lists.
 
 The tokenizer file's normalizer and split pattern are run by the `tokenizers` library, whose Unicode
 tables define them. Special tokens, merging and decoding are done here.
@@ -36,7 +37,13 @@ NOTHING = -1
 # Byte-level vocabularies write these bytes as themselves, and the others as U+0100 and onward.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF_CHARACTER = dict(enumerate(sorted(set(range(256)) - set(_VISIBLE_BYTES)), 0x100))
-_UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+_UNSUPPORTED = (
+    "dropout",
+    "unk_token",
+    "continuing_subword_prefix",
+    "byte_fallback",
+    "ignore_merges",
+)
 
 
 def encode(text: Column, tokenizer_file: str) -> Column:
@@ -45,7 +52,9 @@ def encode(text: Column, tokenizer_file: str) -> Column:
     No special tokens are added, but one that is spelled out in the text gets its id.
     """
     shared = share_tokenizer(tokenizer_file)
-    return streamed(lambda texts: _codec(shared.value).encode(texts), "array<int>", text, SLICE_BYTES)
+    return streamed(
+        lambda texts: _codec(shared.value).encode(texts), "array<int>", text, SLICE_BYTES
+    )
 
 
 def decode(ids: Column, tokenizer_file: str) -> Column:
@@ -55,7 +64,9 @@ def decode(ids: Column, tokenizer_file: str) -> Column:
     skipped, and a null list gives the empty text.
     """
     shared = share_tokenizer(tokenizer_file)
-    return streamed(lambda lists: _codec(shared.value).decode(lists), "string", ids, SLICE_BYTES // 4)
+    return streamed(
+        lambda lists: _codec(shared.value).decode(lists), "string", ids, SLICE_BYTES // 4
+    )
 
 
 def round_trip(text: Column, tokenizer_file: str) -> Column:
@@ -114,7 +125,8 @@ class PairIndex:
         return self._symbols
 
     def _file(self, positions: np.ndarray) -> None:
-        known, ranks = self._merges.find(self._symbols[positions], self._symbols[self._next[positions]])
+        left, right = self._symbols[positions], self._symbols[self._next[positions]]
+        known, ranks = self._merges.find(left, right)
         if not len(known):
             return
         order = ranks.argsort()

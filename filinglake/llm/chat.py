@@ -1,17 +1,17 @@
 """Chat logs as training text, with cumulative snapshots collapsed. Only SQL functions are used.
 
 Many services log the whole history with every reply, so a conversation of ten exchanges arrives as
-ten, each a prefix of the next. Training on all would repeat the first turn ten times. A rolling hash
-over each conversation's turns gives every prefix a name, and a conversation whose full hash is a
-proper prefix of another is dropped by an anti-join before any text is rendered.
+ten, each a prefix of the next. Training on all would repeat the first turn ten times. A rolling
+hash over each conversation's turns gives every prefix a name, and a conversation whose full hash is
+a proper prefix of another is dropped by an anti-join before any text is rendered.
 
 Rows have `conv_id`, an integer `turn`, `role` and `text`; other columns are ignored. Repeated rows
 count once. Different rows with one turn number are all kept, in the order of their hashes, and null
 turn numbers come last. Rows without an id form one conversation. A null text is empty, and a null
 role is `unknown`.
 
-Conversations are handled in parts of consecutive turn numbers, so that an endless one is spread over
-tasks and never becomes one value.
+Conversations are handled in parts of consecutive turn numbers, so that an endless one is spread
+over tasks and never becomes one value.
 """
 
 from dataclasses import dataclass
@@ -54,7 +54,8 @@ def format_conversations(
     """
     cleaned = _in_parts(turns, part_turns)
     kept = cleaned.join(_maximal_parts(cleaned), "place")
-    head = f"concat({literal(template.opening)}, {_defused('role', template)}, {literal(template.after_role)})"
+    role, between = _defused("role", template), literal(template.between)
+    head = f"concat({literal(template.opening)}, {role}, {literal(template.after_role)})"
     body = f"concat({_defused('text', template)}, {literal(template.closing)})"
     turn = f"""struct(
         {_TURN_ORDER}, {head} AS head, {body} AS body,
@@ -77,7 +78,7 @@ def format_conversations(
         "place.part",
         "size(turns) AS n_turns",
         "n_copies",
-        f"array_join(transform(turns, t -> t.head || t.body || {literal(template.between)}), '') AS text",
+        f"array_join(transform(turns, t -> t.head || t.body || {between}), '') AS text",
         f"{spans} AS trained_spans",
     )
 
@@ -131,18 +132,17 @@ def _running(turns: DataFrame, **totals: tuple[str, str, str]) -> DataFrame:
     ]
     parts = turns.groupBy("place").agg(*named(**of_part))
     parts = parts.selectExpr("place", *before, f"lead(false, 1, true) OVER ({across}) AS last_part")
-    return turns.join(parts, "place").selectExpr(
-        *(name for name in turns.columns if name != "is_last"),
-        *(
-            f"{of_part[name]} OVER ({within} ROWS UNBOUNDED PRECEDING) {plus} {name}_before AS {name}"
-            for name, (_, _, plus) in totals.items()
-        ),
-        f"last_part AND lead(false, 1, true) OVER ({within}) AS is_last",
+    running = (
+        f"{of_part[name]} OVER ({within} ROWS UNBOUNDED PRECEDING) {plus} {name}_before AS {name}"
+        for name, (_, _, plus) in totals.items()
     )
+    is_last = f"last_part AND lead(false, 1, true) OVER ({within}) AS is_last"
+    return turns.join(parts, "place").selectExpr(*turns.drop("is_last").columns, *running, is_last)
 
 
 def _defused(content: str, template: ChatTemplate) -> str:
     for marker in (template.opening, template.closing):
         if len(marker.strip()) > 1:
-            content = f"replace({content}, {literal(marker)}, {literal(f'{marker[0]} {marker[1:]}')})"
+            broken = f"{marker[0]} {marker[1:]}"
+            content = f"replace({content}, {literal(marker)}, {literal(broken)})"
     return content

@@ -2,7 +2,8 @@
 
 REPEATED_WORDS_SQL = r"""
 WITH split AS (
-    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
 ), words AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
 ), windows AS (
@@ -27,11 +28,12 @@ FROM split LEFT JOIN kept USING (doc_id)
 
 ARCHIVE_RECORDS_SQL = """
 WITH measured AS (
-    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha1(coalesce(html, '')) AS payload_digest
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+           sha1(coalesce(html, '')) AS payload_digest
     FROM pages
 ), referred AS (
-    SELECT *, CASE WHEN payload_bytes >= 1000
-                   THEN nullif(max(page_id) OVER (PARTITION BY payload_digest), page_id) END AS refers_to
+    SELECT *, max(page_id) OVER (PARTITION BY payload_digest) AS last_id,
+           CASE WHEN payload_bytes >= 1000 THEN nullif(last_id, page_id) END AS refers_to
     FROM measured
 )
 SELECT page_id, payload_bytes, payload_digest,

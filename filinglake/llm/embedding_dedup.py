@@ -73,8 +73,8 @@ def near_duplicate_vectors(
     whether that is the row's own. Equal vectors are indexed once, and no pair ever leaves a task.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing;
-    nor do vectors of different lengths. Ids are only labels: repeated rows are copies of each other,
-    and a null id names a group only if the group has no other. Other columns are ignored.
+    nor do vectors of different lengths. Ids are only labels: repeated rows are copies of each
+    other, and a null id names a group only if the group has no other. Other columns are ignored.
     """
     rows = vectors.selectExpr("vec_id", "embedding AS vector")
     index = index or PivotIndex.for_rows(rows.count())

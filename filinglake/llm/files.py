@@ -1,15 +1,13 @@
 """Reading and writing whole files from inside tasks, in any store that PyArrow can reach."""
 
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from filinglake.sources.files import resolve
 from filinglake.workspace import hadoop_path
 
 
@@ -30,7 +28,7 @@ def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
 
 def open_file(location: str) -> pa.NativeFile:
     """A file for reading at any offset."""
-    store, path = _resolve(location)
+    store, path = resolve(location)
     return store.open_input_file(path)
 
 
@@ -38,18 +36,11 @@ def open_file(location: str) -> pa.NativeFile:
 def new_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
     """Write a file that gets its name only when it is complete.
 
-    A lost task leaves at most a hidden draft, which readers skip, and its retry takes the same name.
+    A lost task leaves at most a hidden draft, which readers skip, and its retry takes the same
+    name.
     """
-    store, path = _resolve(folder)
+    store, path = resolve(folder)
     draft = f"{path}/.{name}.{uuid.uuid4().hex}"
     with store.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
         yield stream
     store.move(draft, f"{path}/{name}")
-
-
-def _resolve(location: str) -> tuple[fs.FileSystem, str]:
-    """The store and path of a location as Hadoop prints it, which is without percent-encoding."""
-    scheme, authority, path = re.fullmatch(r"([\w+.-]+):(?://([^/]*))?(.*)", location, re.S).groups("")
-    if scheme == "file":
-        return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}{quote(path)}")

@@ -1,9 +1,10 @@
 """Document fingerprints that can be subtracted: invertible Bloom lookup tables of paragraphs.
 
 Every paragraph's digest is added into three cells of a small table. When the tables of two versions
-are subtracted, the paragraphs that they share cancel. A cell with one digest left gives it away, and
-taking that out of its other cells uncovers more (Eppstein et al., 2011). If the peeling gets stuck,
-the versions differ in more paragraphs than the table can hold, and a table twice as large is tried.
+are subtracted, the paragraphs that they share cancel. A cell with one digest left gives it away,
+and taking that out of its other cells uncovers more (Eppstein et al., 2011). If the peeling gets
+stuck, the versions differ in more paragraphs than the table can hold, and a table twice as large is
+tried.
 
 A paragraph is a line that is not blank, without the ASCII white space around it. Its second
 occurrence in a text counts as another paragraph; order does not count.
@@ -155,7 +156,7 @@ def _peel(old: np.ndarray, new: np.ndarray) -> tuple[_Digests, np.ndarray]:
 
 def _described(differences: _Digests, old_counts: np.ndarray) -> dict[str, pa.Array | np.ndarray]:
     rows = len(old_counts)
-    removed, added = differences.where(differences.sign > 0), differences.where(differences.sign < 0)
+    removed, added = (differences.where(differences.sign == sign) for sign in (1, -1))
     shared = old_counts - np.bincount(removed.row, minlength=rows)
     either = old_counts + np.bincount(added.row, minlength=rows)
     likeness = np.divide(shared, either, out=np.ones(rows), where=either > 0)

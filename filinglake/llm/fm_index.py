@@ -105,7 +105,7 @@ class FMIndex:
 
 
 def _sort_suffixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The suffix array, by prefix doubling, and how many symbols each row shares with the one before.
+    """The suffix array, by prefix doubling, and the symbols that each row shares with the last.
 
     Zeros end the passages and count as distinct, so the work depends only on the longest passage.
     """

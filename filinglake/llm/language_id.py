@@ -2,8 +2,8 @@
 
 Each word is scored for every language by a naive Bayes model of its character n-grams, learned from
 labelled documents. Languages that are not written in the word's script are ruled out first. The
-Viterbi algorithm then finds the labelling of all words with the best total score, less a penalty for
-each change of language, so that a name or a loan word does not open a span of its own.
+Viterbi algorithm then finds the labelling of all words with the best total score, less a penalty
+for each change of language, so that a name or a loan word does not open a span of its own.
 """
 
 import sys
@@ -27,7 +27,9 @@ UNDETERMINED = "und"
 
 # The Unicode blocks of each script, as first and last code points. Other letters share one script.
 SCRIPT_RANGES = {
-    "Latin": [(0x41, 0x2FF), (0x1E00, 0x1EFF), (0x2C60, 0x2C7F), (0xA720, 0xA7FF), (0xFF21, 0xFF5A)],
+    "Latin": [
+        (0x41, 0x2FF), (0x1E00, 0x1EFF), (0x2C60, 0x2C7F), (0xA720, 0xA7FF), (0xFF21, 0xFF5A)
+    ],
     "Greek": [(0x370, 0x3FF), (0x1F00, 0x1FFF)],
     "Cyrillic": [(0x400, 0x52F), (0xA640, 0xA69F)],
     "Armenian": [(0x530, 0x58F)],
@@ -83,15 +85,16 @@ def train(labelled: DataFrame, docs_per_language: int = 20_000) -> LanguageModel
     """Learn from the `text` and `lang` of documents. Rows with a null in either are skipped.
 
     A language with more than `docs_per_language` documents is learned from a hash sample of about
-    that many whole texts. A label that comes with no letters at all is not learned.
+    that many whole texts. Copies count once, so that a large group of them cannot pass for the
+    language. A label that comes with no letters at all is not learned.
     """
-    examples = labelled.select("lang", "text").dropna()
     sizes = materialize(labelled.where("lang IS NOT NULL").groupBy("lang").count())
     languages = sorted(row.lang for row in sizes.collect())
     buckets = max(min(BUCKETS, MODEL_WEIGHTS // max(len(languages), 1)), 2)
-    sample = examples.join(sizes, "lang").where(f"pmod(xxhash64(text), count) < {docs_per_language}")
+    examples = labelled.select("lang", "text").dropna().join(sizes, "lang")
+    sample = examples.where(f"pmod(xxhash64(text), count) < {docs_per_language}")
     count = partial(_count_features, languages=languages, buckets=buckets)
-    seen = map_batches(sample.drop("count"), count, "cell long, uses double")
+    seen = map_batches(sample.select("lang", "text").distinct(), count, "cell long, uses double")
     seen = seen.groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()
     release(sizes)
 
@@ -272,25 +275,39 @@ def _forward(scores: np.ndarray, bounds: np.ndarray, penalty: int) -> tuple[np.n
 def _identify(texts: pa.Array, model: LanguageModel, penalty: int) -> pa.Array:
     words, names = Words.of(texts), pa.array([*model.languages, UNDETERMINED])
     main, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
-    text = start = stop = language = np.zeros(0, np.int64)
+    spans = np.zeros((4, 0), np.int64)
     if model.languages and words.bounds[-1]:
         vocabulary, numbers = words.distinct()
         features = _Features(vocabulary, model.weights.shape[1])
         scores = _word_scores(features, model, penalty).take(numbers, axis=1)
         start, language = best_spans(scores, words.bounds, penalty)
-        stop, text = np.append(start[1:], len(numbers)), words.bounds.searchsorted(start, "right") - 1
-
-        letters = np.zeros((len(texts), len(model.languages)))
-        np.add.at(letters, (text, language), np.add.reduceat(features.letters[numbers], start))
-        spelled = letters.any(axis=1)
-        main[spelled] = letters.argmax(axis=1)[spelled]
-        fit, own = np.zeros_like(letters), language == main[text]
-        np.add.at(fit, text[own], np.add.reduceat(scores, start, axis=1, dtype=np.int64).T[own] / NAT)
-        odds = np.exp(fit - fit.max(axis=1, keepdims=True))[spelled]
-        joint = odds / odds.sum(axis=1, keepdims=True) * letters[spelled]
-        score[spelled] = joint[np.arange(len(joint)), main[spelled]] / letters[spelled].sum(axis=1)
-        text, start, stop, language = (column[spelled[text]] for column in (text, start, stop, language))
+        text = words.bounds.searchsorted(start, "right") - 1
+        spans = np.stack([text, language, start, np.append(start[1:], len(numbers))])
+        letters = np.add.reduceat(features.letters[numbers], start)
+        fit = np.add.reduceat(scores, start, axis=1, dtype=np.int64).T / NAT
+
+        spelled = np.bincount(text, letters)[text] > 0
+        spans = spans[:, spelled]
+        rows, row = np.unique(spans[0], return_inverse=True)
+        main[rows], score[rows] = _main_languages(row, spans[1], letters[spelled], fit[spelled])
+    text, language, start, stop = spans
     first = words.bounds[text]
-    spans = arrays.to_structs(lang=names.take(language), start=start - first, stop=stop - first)
-    per_text = arrays.offsets_of(np.bincount(text, minlength=len(texts)))
-    return arrays.to_structs(lang=names.take(main), score=score, spans=arrays.to_lists(spans, per_text))
+    listed = arrays.to_lists(
+        arrays.to_structs(lang=names.take(language), start=start - first, stop=stop - first),
+        arrays.offsets_of(np.bincount(text, minlength=len(texts))),
+    )
+    return arrays.to_structs(lang=names.take(main), score=score, spans=listed)
+
+
+def _main_languages(
+    text: np.ndarray, language: np.ndarray, letters: np.ndarray, fit: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The language and score of each text, from its spans' letters and their fit by language."""
+    every = np.arange(text.max(initial=-1) + 1)
+    written, evidence = np.zeros((2, len(every), fit.shape[1]))
+    np.add.at(written, (text, language), letters)
+    main = written.argmax(axis=1)
+    own = language == main[text]
+    np.add.at(evidence, text[own], fit[own])
+    odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
+    return main, written[every, main] / written.sum(axis=1) * odds[every, main] / odds.sum(axis=1)

@@ -3,10 +3,11 @@
 A source's weight is its share of the tokens raised to an exponent, normalized. At exponent 1 the
 corpus is as it was, and at 0 all sources weigh the same. The exponent is found by bisection.
 
-Each source then gets its weight of a token budget. Its documents are hashed into blocks, every epoch
-goes through the blocks in a new order, and the last epoch stops where the budget is spent. So no
-document is drawn twice before all of its source are drawn once. There are about as many blocks as
-the largest source has documents in one, which bounds every window by the square root of its size.
+Each source then gets its weight of a token budget. Its documents are hashed into blocks, every
+epoch goes through the blocks in a new order, and the last epoch stops where the budget is spent. So
+no document is drawn twice before all of its source are drawn once. There are about as many blocks
+as the largest source has documents in one, which bounds every window by the square root of its
+size.
 """
 
 import math

@@ -30,7 +30,7 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vector's links at a cosine of 0.95 or more, its group, and whether it is the one kept."""
+    """Each vector's links at a cosine of 0.95 or more, its group, and whether it is kept."""
     return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.95)
 
 
@@ -80,7 +80,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_words_removed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in a repeated 20-word window, and a digest of the rest."""
+    """How many words each document loses to repeated 20-word windows, and a digest of the rest."""
     cut = remove_repeats(read_documents(spark, data_dir), min_words=20)
     irregular = rf"\x20[{WHITE_SPACE}]+|[\x09-\x0D][{WHITE_SPACE}]*"
     kept_words = F.trim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), irregular, " "))

@@ -1,14 +1,14 @@
 """Removing runs of words that occur earlier in the corpus, with an FM-index per shard.
 
-Streaming every document past every shard would take quadratic time, so shards are formed by content.
-The *anchor* of a window is the least hash of the short phrases in it, and a *passage* is a stretch
-of a document whose windows have one anchor. Equal windows have equal anchors. Hence:
+Streaming every document past every shard would take quadratic time, so shards are formed by
+content. The *anchor* of a window is the least hash of the short phrases in it, and a *passage* is a
+stretch of a document whose windows have one anchor. Equal windows have equal anchors. Hence:
 
 1. Anchors are counted. A passage whose anchor occurs once repeats nothing and stays where it is.
 2. The other passages go to the shard of their anchor. A shard indexes its distinct passages and
-   streams them all past the index; where matching statistics reach the threshold, it reports a span.
-3. A frequent anchor is salted over several shards. Windows that are the first in theirs are searched
-   again, each as a passage whose anchor is the whole window.
+   streams them past the index. Where matching statistics reach the threshold, it reports a span.
+3. A frequent anchor is salted over several shards. Windows that are the first in theirs are
+   searched again, each as a passage whose anchor is the whole window.
 
 Hashes only decide where text goes. What is removed has been compared word by word.
 """
@@ -68,8 +68,8 @@ def repeated_spans(
             found.append(searched.where("passage IS NULL").drop("passage"))
             if not measured["unsettled"]:
                 break
-            unsettled = searched.where("passage IS NOT NULL")
-            passages = _in_shards(unsettled.withColumn("anchor", F.xxhash64("passage")), anchor_rows)
+            windows = searched.withColumn("anchor", F.xxhash64("passage"))
+            passages = _in_shards(windows.where("passage IS NOT NULL"), anchor_rows)
         release(shared)
     return reduce(DataFrame.unionByName, found)
 
@@ -77,7 +77,7 @@ def repeated_spans(
 def remove_repeats(
     docs: DataFrame, min_words: int = 20, anchor_rows: int = ANCHOR_ROWS
 ) -> DataFrame:
-    """For each row of `docs`: the row as the struct `original`, `n_words`, `n_removed`, `kept_text`.
+    """Each row as the struct `original`, with its `n_words`, `n_removed` and `kept_text`.
 
     Every word in `repeated_spans` is removed, along with the white space after it; the rest keeps
     its layout. Windows are judged on the input, so the first occurrence of everything stays. Null

@@ -16,7 +16,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents, dealt out to all cores if they are so few that one task would read them."""
-    docs, cores = read_corpus_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    docs = read_corpus_table(spark, data_dir, "documents")
     file_system, path = hadoop_path(spark, table_path(data_dir, "documents"))
-    status = file_system.getFileStatus(path)
-    return docs.repartition(cores) if status.isFile() and status.getLen() < cores * SPREAD_BYTES else docs
+    status, cores = file_system.getFileStatus(path), spark.sparkContext.defaultParallelism
+    is_one_small_file = status.isFile() and status.getLen() < cores * SPREAD_BYTES
+    return docs.repartition(cores) if is_one_small_file else docs

@@ -1,8 +1,8 @@
 """Token ids as binary files for training: ranked by frequency and coded in one to four bytes.
 
-An id is stored as its rank by frequency in the whole corpus, so the commonest 256 take one byte. The
-lengths are kept apart from the data, two bits each (Stream VByte; Lemire et al., 2018), which lets a
-reader place all bytes by looking the control bytes up in a table.
+An id is stored as its rank by frequency in the whole corpus, so the commonest 256 take one byte.
+The lengths are kept apart from the data, two bits each (Stream VByte; Lemire et al., 2018), which
+lets a reader place all bytes by looking the control bytes up in a table.
 
 A file is little-endian and stands alone. It has, in this order: a HEADER; the id of each rank, in
 four bytes; an ENTRY per document; the control bytes; the data bytes. Every document is padded to a
@@ -135,7 +135,8 @@ def _stored_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
             width = np.diff(offsets) // rows["n_tokens"].to_numpy()
             edges = arrays.run_offsets(width)
             for start, stop in zip(edges, edges[1:]):
-                yield rows[start:stop], data[offsets[start] : offsets[stop]].view(f"<u{width[start]}")
+                ids = data[offsets[start] : offsets[stop]].view(f"<u{width[start]}")
+                yield rows[start:stop], ids
 
 
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,10 +204,11 @@ def _read_file(stream: pa.NativeFile) -> Iterator[pa.RecordBatch]:
     control, data = section("u1", groups[-1]), section("u1", sizes[-1])
     starts = header["start"] + arrays.offsets_of(lengths)
     for part in arrays.slices_within(lengths, _DECODED_TOKENS):
-        first, stop = part.start, part.stop
-        ranks = unpack_values(control[groups[first] : groups[stop]], data[sizes[first] : sizes[stop]])
-        padding = arrays.ranges(4 * (groups[part] - groups[first]) + lengths[part], -lengths[part] % 4)
-        ids = arrays.to_binary(by_rank.take(np.delete(ranks, padding)), arrays.offsets_of(lengths[part]))
+        own, first, stop = lengths[part], part.start, part.stop
+        coded = control[groups[first] : groups[stop]], data[sizes[first] : sizes[stop]]
+        padding = arrays.ranges(4 * (groups[part] - groups[first]) + own, -own % 4)
+        ranks = np.delete(unpack_values(*coded), padding)
+        ids = arrays.to_binary(by_rank.take(ranks), arrays.offsets_of(own))
         yield pa.record_batch(
             {
                 "doc_id": pa.array(entries["doc_id"][part].copy(), mask=~entries["has_id"][part]),

@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
@@ -53,7 +54,7 @@ def ignores_spacing(settings: dict) -> bool:
         all(step in _WORD_NORMALIZERS for step in normalizers)
         and split.get("pattern") == {"Regex": _WORD_PATTERN}
         and (split["behavior"], split["invert"]) == ("Removed", True)
-        and not any(char.isspace() for added in settings["added_tokens"] for char in added["content"])
+        and not any(re.search(r"\s", added["content"]) for added in settings["added_tokens"])
     )
 
 

@@ -1,8 +1,9 @@
 """Web archives: a writer that stores repeated payloads once, and a reader that splits files.
 
 Gzip is usually not splittable, but a WARC file is a series of small gzip members. Each task takes a
-byte range, searches it for the gzip magic, validates what it finds by decoding, and owns the records
-that start inside the range. One huge archive is thus read by as many tasks as a thousand small ones.
+byte range, searches it for the gzip magic, validates what it finds by decoding, and owns the
+records that start inside the range. One huge archive is thus read by as many tasks as a thousand
+small ones.
 """
 
 import base64
@@ -23,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from filinglake.functions.expressions import named
 from filinglake.llm.files import empty_folder, list_files, new_file, open_file
 from filinglake.llm.skew import with_group_totals
 from filinglake.llm.tasks import SLICE_BYTES, bounded_slices, map_batches
@@ -34,8 +34,13 @@ RECORD_SCHEMA = """path string, offset long, record_type string, fields map<stri
     http_head string, payload binary"""
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 NO_URL = "about:blank"
-SPLIT_BYTES = 32 << 20
+# Splits are as large as the first, unless that leaves cores idle, and no smaller than the second.
+SPLIT_BYTES = 64 << 20
+LEAST_SPLIT_BYTES = 256 << 10
 
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _NOT_IN_URL = re.compile(r"[\s\x00-\x1f\x7f]")
 
 
@@ -64,14 +69,13 @@ def write_pages(
     large = materialize(
         rows.where(F.length("payload") >= min_revisit_bytes).select("page.*", "url")
     )
-    grouped = with_group_totals(
-        large, "digest", "page_id", "copies > 1", copies="count(*)", kept="max(struct(page_id, url))"
-    )
+    totals = {"copies": "count(*)", "kept": "max(struct(page_id, url))"}
+    grouped = with_group_totals(large, "digest", "page_id", having="copies > 1", **totals)
     revisits = grouped.where("NOT page_id <=> kept.page_id").selectExpr(
         "struct(page_id, digest) AS page", "kept.page_id AS original_id", "kept.url AS original_url"
     )
     revisits = materialize(revisits.distinct())
-    records = rows.join(revisits, "page", "left").select("page.*", *rows.columns[1:], *revisits.columns[1:])
+    records = rows.join(revisits, "page", "left").selectExpr("page.*", "* EXCEPT (page)")
     moment = (captured_at or datetime.datetime.now()).astimezone(datetime.UTC)
     write = partial(_write_archive, folder=folder, date=f"{moment:%Y-%m-%dT%H:%M:%SZ}", level=level)
     files = materialize(map_batches(records, write, "file string, n_records long, n_bytes long"))
@@ -79,7 +83,7 @@ def write_pages(
     return files
 
 
-def read_records(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def read_records(spark: SparkSession, folder: str, split_bytes: int | None = None) -> DataFrame:
     """Every record of the `.warc.gz` files under a folder, with the columns of RECORD_SCHEMA.
 
     `offset` is that of the record's gzip member, and `fields` has its header with names in lower
@@ -87,15 +91,16 @@ def read_records(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTE
     a damaged one fails the read with its name and the offset.
     """
     files = list_files(spark, folder, "*.warc.gz").select("path", "length").where("length > 0")
-    total, count = files.agg(*named(total="coalesce(sum(length), 0)", count="count(*)")).first()
-    tasks = max(math.ceil(total / split_bytes), min(count, spark.sparkContext.defaultParallelism), 1)
+    total, cores = files.agg(F.sum("length")).first()[0] or 1, spark.sparkContext.defaultParallelism
+    split_bytes = split_bytes or min(max(total // (4 * cores), LEAST_SPLIT_BYTES), SPLIT_BYTES)
+    tasks = min(math.ceil(total / split_bytes), max(math.ceil(total / SPLIT_BYTES), cores))
     splits = files.selectExpr("*", f"explode(sequence(0L, length - 1, {split_bytes}L)) AS start")
     splits = splits.selectExpr("*", f"least(start + {split_bytes}, length) AS stop")
     read = partial(_read_splits, schema=to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA)))
     return map_batches(splits.repartitionByRange(tasks, "path", "start"), read, RECORD_SCHEMA)
 
 
-def read_pages(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def read_pages(spark: SparkSession, folder: str, split_bytes: int | None = None) -> DataFrame:
     """The pages that `write_pages` wrote.
 
     Columns are `page_id`, `payload_bytes`, `payload_digest` (SHA-1 in hex), `record_type`,
@@ -150,9 +155,9 @@ def _describe(
     }
     if page_id is not None:
         fields["X-Page-ID"] = str(page_id)
-    head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+    head = _HTTP_HEAD % len(payload)
     if original_id is None:
-        return fields, head % len(payload) + payload
+        return fields, head + payload
     reference = {
         "WARC-Profile": REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(original_id, original_url, digest),
@@ -162,7 +167,7 @@ def _describe(
         "X-Payload-Length": str(len(payload)),
         "X-Payload-SHA1": digest.hex(),
     }
-    return fields | reference, head % len(payload)
+    return fields | reference, head
 
 
 def _record_id(page_id: int | None, url: str, digest: bytes) -> str:

@@ -1,4 +1,4 @@
-"""WARC 1.1 records (ISO 28500), each in a gzip member of its own, and finding them from any offset."""
+"""WARC 1.1 records (ISO 28500), one per gzip member, and how to find them from any offset."""
 
 import re
 import zlib

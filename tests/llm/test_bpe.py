@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from filinglake.llm import bpe
-from filinglake.llm.tokenizing import ID_LISTS, WORD_BPE_FILE, WordMemo, library_encoder, tokenizer_path
+from filinglake.llm.tokenizing import (
+    ID_LISTS,
+    WORD_BPE_FILE,
+    WordMemo,
+    library_encoder,
+    tokenizer_path,
+)
 from tests.llm.corpus import ODD_TEXTS, frame, prose, texts_frame, with_clashing_columns
 
 FRAGMENTS = st.sampled_from([" ", "\n", "'s", "a", "in", "!", "́", "Σ", "<|startoftext|>", "<|"])
@@ -34,7 +40,9 @@ def test_ids_and_decoded_texts_equal_the_librarys(name, texts):
     expected = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
     ids = codec.encode(pa.array(texts, pa.string()))
     assert ids.to_pylist() == memoized(pa.array(texts, pa.string())).to_pylist() == expected
-    assert codec.decode(ids).to_pylist() == library.decode_batch(expected, skip_special_tokens=False)
+    assert codec.decode(ids).to_pylist() == library.decode_batch(
+        expected, skip_special_tokens=False
+    )
 
 
 def test_columns_over_odd_and_long_texts(spark):
@@ -53,7 +61,9 @@ def test_columns_over_odd_and_long_texts(spark):
 
 
 def test_null_and_unknown_ids_are_skipped(spark):
-    lists = frame(spark, [(1, None), (2, []), (3, [0, None, -1, 10**6, 1])], "n int, ids array<int>")
+    lists = frame(
+        spark, [(1, None), (2, []), (3, [0, None, -1, 10**6, 1])], "n int, ids array<int>"
+    )
     decoded = lists.select("n", bpe.decode(F.col("ids"), tokenizer_path()))
     assert sorted(map(tuple, decoded.collect())) == [(1, ""), (2, ""), (3, '! "')]
 

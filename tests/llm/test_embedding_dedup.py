@@ -71,7 +71,9 @@ def test_recall_holds_with_the_most_pivots(width):
 
 
 def test_odd_vectors_and_ids(spark):
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]]
+    unusable = [
+        None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]
+    ]
     rows = list(enumerate(2 * unusable))
     rows += [(20, [1.0]), (21, [1.0, 2.0]), (21, [1.0, 2.0]), (22, [1e300, 2e300])]
     rows += [(None, [1e-300, 2e-300]), (23, [1.0, 2.0, 0.0]), (24, [-1.0, -2.0])]

@@ -54,4 +54,6 @@ def test_peeling_recovers_exactly_the_differing_paragraphs(spark):
 
 def test_a_missing_fingerprint_compares_as_null(spark):
     texts = frame(spark, [("text", None)], "text string, stored string")
-    assert texts.select(compare_fingerprints(fingerprint(texts.text), texts.stored)).first()[0] is None
+    assert texts.select(
+        compare_fingerprints(fingerprint(texts.text), texts.stored)
+    ).first()[0] is None

@@ -21,7 +21,9 @@ def test_every_stage_takes_effect(spark, data_root):
         1005: "12345 !!!",
         1006: None,
     }
-    rows = [tuple((row | {"source": "hot"} if row["doc_id"] % 2 else row).values()) for row in sample]
+    rows = [
+        tuple((row | {"source": "hot"} if row["doc_id"] % 2 else row).values()) for row in sample
+    ]
     rows += 2 * [(doc_id, text, None, None, len(text or "")) for doc_id, text in planted.items()]
     docs = with_clashing_columns(frame(spark, rows, DOCUMENTS))
 
@@ -36,7 +38,9 @@ def test_every_stage_takes_effect(spark, data_root):
         return sorted((row.doc_id, row.text) for row in rows if row.doc_id in planted)
 
     def hot_share(rows):
-        return sum(row.n_chars for row in rows if row.source == "hot") / sum(row.n_chars for row in rows)
+        return sum(
+            row.n_chars for row in rows if row.source == "hot"
+        ) / sum(row.n_chars for row in rows)
 
     assert len(identified) >= 0.98 * len(sample)
     assert dict(planted_in(identified)).keys() == {1000, 1001, 1002, 1003, 1004}

@@ -29,7 +29,9 @@ def test_bit_sliced_comparison_equals_counting_bits(radius):
     chance = random.Random(radius)
     centres = [chance.getrandbits(64) for _ in range(4)]
     prints = [
-        chance.choice(centres) ^ sum(1 << bit for bit in chance.sample(range(64), chance.randrange(6)))
+        chance.choice(centres) ^ sum(
+            1 << bit for bit in chance.sample(range(64), chance.randrange(6))
+        )
         for _ in range(300)
     ]
     first = np.array([chance.randrange(301) for _ in prints])
@@ -55,7 +57,9 @@ def test_fingerprints_within_the_radius_share_a_key_at_any_size(count, tables):
 @pytest.mark.parametrize("bucket_rows", [simhash.BUCKET_ROWS, 2])
 def test_groups_equal_brute_force(spark, monkeypatch, bucket_rows):
     monkeypatch.setattr(simhash, "BUCKET_ROWS", bucket_rows)
-    chance, drifting, texts = random.Random(2), prose(1, 400).split(), [*ODD_TEXTS, prose(0, 30_000)]
+    chance, drifting, texts = random.Random(2), prose(1, 400).split(), [
+        *ODD_TEXTS, prose(0, 30_000)
+    ]
     for step in range(120):
         drifting[chance.randrange(400)] = f"Edit{step}"
         texts += [" ".join(drifting), prose(step + 2, 30), "One Common Text"]
@@ -65,7 +69,9 @@ def test_groups_equal_brute_force(spark, monkeypatch, bucket_rows):
     links = [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= 4]
     assert sum(prints[a] != prints[b] for a, b in links) > 100
     groups = simhash.near_duplicate_groups(with_clashing_columns(texts_frame(spark, texts)))
-    found = sorted((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in groups.collect())
+    found = sorted(
+        (row.doc_id, row.fingerprint % 2**64, row.component_id) for row in groups.collect()
+    )
     assert found == list(zip(range(len(texts)), prints, smallest_reachable(len(texts), links)))
 
 

@@ -63,7 +63,7 @@ def test_matching_statistics_equal_brute_force(indexed, queries):
 
     queries = queries + indexed
     expected = [
-        max((common(suffix, other) for place, other in suffixes(indexed) if place < origin), default=0)
+        max((common(suffix, other) for at, other in suffixes(indexed) if at < origin), default=0)
         for origin, suffix in suffixes(queries)
     ]
     assert FMIndex(*flat(indexed)).matching_statistics(*flat(queries)).tolist() == expected

@@ -40,7 +40,9 @@ def test_files_hold_every_row_in_order(spark, tmp_path, name, end_id):
         path.name: path.stat().st_size for path in folder.iterdir()
     }
     uses = Counter(number for own in ids for number in own)
-    by_rank = np.fromfile(max(folder.iterdir()), "<u4", len(uses), offset=token_files.HEADER.itemsize)
+    by_rank = np.fromfile(
+        max(folder.iterdir()), "<u4", len(uses), offset=token_files.HEADER.itemsize
+    )
     assert by_rank.tolist() == sorted(uses, key=lambda number: (-uses[number], number))
 
 

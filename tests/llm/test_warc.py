@@ -49,17 +49,23 @@ def test_damage_is_never_skipped(split_bytes):
         # Deliberately corrupted for the test: a lost magic byte, a cut member, a wrong checksum.
         for broken in (whole[1:], whole[:-9], whole[:-8] + bytes(8)):
             with pytest.raises(DamagedArchive):
-                read_in_splits(b"".join([*members[:number], broken, *members[number + 1 :]]), split_bytes)
+                read_in_splits(
+                    b"".join([*members[:number], broken, *members[number + 1 :]]), split_bytes
+                )
 
 
 def test_pages_come_back_with_repeats_as_revisits(spark, tmp_path):
     large, small, folder = "é" * 500, "x" * 999, tmp_path / "100% odd"
-    rows = [(n, f"http://a.example/{n}", text) for n, text in enumerate([*ODD_TEXTS, prose(0, 400_000)])]
+    rows = [
+        (n, f"http://a.example/{n}", text) for n, text in enumerate([*ODD_TEXTS, prose(0, 400_000)])
+    ]
     rows += [(n, "http://b.example/", large) for n in (20, 20, 22, 22, None)]
     rows += [(30, None, small), (31, "http://c.example/a b\r\nWARC-Type: forged", small)]
     files = write_pages(with_clashing_columns(frame(spark, rows, PAGES)), str(folder)).collect()
     assert sum(file.n_records for file in files) == len(rows)
-    assert all(gzip.decompress(path.read_bytes()).startswith(b"WARC/1.1") for path in folder.iterdir())
+    assert all(
+        gzip.decompress(path.read_bytes()).startswith(b"WARC/1.1") for path in folder.iterdir()
+    )
 
     pages = read_pages(spark, str(folder), split_bytes=100_000).orderBy("page_id").collect()
     revisits = [page for page in pages if page.record_type == "revisit"]
@@ -69,7 +75,9 @@ def test_pages_come_back_with_repeats_as_revisits(spark, tmp_path):
     assert [(page.page_id, page.html) for page in pages if page not in revisits] == [
         (page_id, html or "") for page_id, _, html in rows if page_id not in (None, 20)
     ]
-    assert [page.url for page in pages[-2:]] == [NO_URL, "http://c.example/a%20b%0D%0AWARC-Type:%20forged"]
+    assert [page.url for page in pages[-2:]] == [
+        NO_URL, "http://c.example/a%20b%0D%0AWARC-Type:%20forged"
+    ]
 
     headers = [row.fields for row in read_records(spark, str(folder)).collect()]
     digests = {fields["warc-record-id"]: fields["warc-payload-digest"] for fields in headers}
@@ -79,7 +87,8 @@ def test_pages_come_back_with_repeats_as_revisits(spark, tmp_path):
 
 
 def test_archives_of_other_writers(spark, tmp_path):
-    record = b"WARC/1.0\r\nwarc-type: warcinfo\r\nNote: two\r\n lines\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
+    record = b"WARC/1.0\r\nwarc-type: warcinfo\r\nNote: two\r\n lines\r\n"
+    record += b"Content-Length: 2\r\n\r\nhi\r\n\r\n"
     (tmp_path / "one-member.warc.gz").write_bytes(gzip.compress(2 * record))
     (tmp_path / "empty.warc.gz").touch()
     found = read_records(spark, str(tmp_path), split_bytes=16).collect()

@@ -179,7 +179,7 @@ def table_files(spark: SparkSession, table: str) -> DataFrame:
     described = describe_table(spark, table)
     partition_by = described.get("partition_columns", [])
     partitions = spark.table(table).select(*map(quoted, partition_by))
-    if "location" not in described or not path_exists(spark, described["location"]):
+    if "location" not in described or not _has_files(spark, described["location"]):
         return partitions.selectExpr("0L AS _bytes", "*").limit(0)
     columns = StructType([*StructType.fromDDL(FILE_STATUS_COLUMNS), *partitions.schema])
     files = spark.read.format("binaryFile").schema(columns).load(described["location"])
@@ -227,9 +227,14 @@ def _with_columns_of(rows: DataFrame, old: DataFrame) -> DataFrame:
     return rows.selectExpr(*aliased(**kept), *own.values())
 
 
+def _has_files(spark: SparkSession, folder: str) -> bool:
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return path_exists(spark, folder) and not listing.load(folder).isEmpty()
+
+
 def _stored_schema(spark: SparkSession, folder: str) -> StructType:
     """The columns of all Parquet files under a folder, of which there may be none."""
-    if spark.read.format("binaryFile").load(folder, recursiveFileLookup=True).isEmpty():
+    if not _has_files(spark, folder):
         return StructType()
     return spark.read.parquet(folder, mergeSchema=True, recursiveFileLookup=True).schema
 

@@ -10,6 +10,7 @@ from filinglake.functions.dates import utc_day
 from filinglake.functions.expressions import aliased, listed, literal, named
 from filinglake.jobs.incremental import merge_silver, repair_gold
 from filinglake.jobs.layers import BRONZE_TABLE, GOLD_TABLE, SILVER_TABLE
+from filinglake.operators.latest import keep_latest
 from filinglake.operators.quality import violations
 from filinglake.plans.banks import master_rows
 from filinglake.plans.gold import bank_metrics
@@ -125,9 +126,8 @@ def track_positions(
         session, this_delivery = changed.sparkSession, f"{delivery_no}L AS delivery_no"
         if delivery_no and delivery_no % compact_every == 0:
             stored = read_fresh(session, table).where(f"delivery_no < {delivery_no}")
-            changed = keep_latest(
-                changed.union(stored.drop("delivery_no")), ["cert"], ["deliveries"]
-            )
+            both = changed.union(stored.drop("delivery_no"))
+            changed = keep_latest(both, ["cert"], ["deliveries"])
         overwrite_partitions(changed.selectExpr("*", this_delivery), table)
         if (complete := delivery_no - 1) > 0 and complete % compact_every == 0:
             superseded = range(max(complete - compact_every, 0), complete)

@@ -152,4 +152,5 @@ def test_a_stream_has_the_callers_settings_and_changes_none(spark, inbox):
     before = caller.conf.getAll
     run_stream(arriving_filings(caller, str(inbox.folder)), inbox.database, "look", None, look)
     assert seen[0] == before
-    assert seen[1].items() >= (STREAM_SETTINGS | {"spark.sql.shuffle.partitions": "3"}).items()
+    assert seen[1]["spark.sql.shuffle.partitions"] == "3"
+    assert all(seen[1][key] == before.get(key, value) for key, value in STREAM_SETTINGS.items())

@@ -75,6 +75,9 @@ DATASET_FIELDS = {
     },
 }
 
+# A field has the same meaning and type in every dataset that has it.
+FIELD_TYPES = {field: kind for fields in DATASET_FIELDS.values() for field, kind in fields.items()}
+
 # The fields that tell a dataset's records apart. Events and totals have only the service's own id.
 UNIQUE_KEYS = {"financials": ["REPDTE", "CERT"], "institutions": ["CERT"]}
 RECORD_ID = "ID"

@@ -12,13 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from filinglake.datasets import DATASET_FIELDS
-from filinglake.functions.documents import (
-    field_count,
-    field_value,
-    members,
-    whole_number,
-    with_upper_names,
-)
+from filinglake.functions.documents import field_count, field_value, members, with_upper_names
 from filinglake.functions.expressions import aliased, evaluated_once, named, quoted, stacked
 from filinglake.operators.records import column_name, infer_fields, record_shape, unwrap_records
 from filinglake.operators.unions import labelled_union
@@ -195,11 +189,8 @@ def _load_history(spark: SparkSession, table: str) -> dict[str, Any]:
 
 
 def _run_figures(rows: DataFrame) -> DataFrame:
-    """A bronze table's run, bank and assets. It may lack either field, or have found it as text."""
-    figures = {
-        name: whole_number(f"STRING({name})") if name in rows.columns else "BIGINT(NULL)"
-        for name in ("cert", "asset")
-    }
+    """A bronze table's run, bank and assets. It may lack either field."""
+    figures = {name: name if name in rows.columns else "BIGINT(NULL)" for name in ("cert", "asset")}
     return rows.selectExpr(*aliased(run_id=RUN_ID, **figures))
 
 

@@ -1,5 +1,7 @@
 """Loading each file of a landing folder exactly once, as whole documents with their lineage."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -118,10 +120,11 @@ def _store_load(delivery: Delivery, database: str, load_no: int, strict: bool) -
             overwrite_partitions(parts.hint("rebalance"), table)
 
     def append() -> None:
+        ensure = (partial(ensure_document_table, spark, database, d) for d in found["datasets"])
+        tables = run_together(spark, *ensure)
         parts = delivery.parsed(verdicts.where("elements > 0")).selectExpr("*", this_load)
         _store_documents(parts, database)
-        for dataset in found["datasets"]:
-            table = ensure_document_table(spark, database, dataset)
+        for table in tables:
             spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (load_no = {load_no})")
 
     run_together(spark, append, quarantine)

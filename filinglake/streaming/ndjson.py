@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from filinglake.datasets import DATASET_FIELDS
+from filinglake.datasets import DATASET_FIELDS, FIELD_TYPES
 from filinglake.functions.documents import field_value, json_type, members, with_upper_names
 from filinglake.functions.expressions import (
     aliased,
@@ -60,8 +60,9 @@ def load_ndjson_columns(
 ) -> StreamingQuery:
     """Append a dataset's new files under the landing folder `root` to the table of its name.
 
-    The table starts with the dataset's declared fields. Every other field widens it at once, as
-    text if it has only been null. A malformed file aborts the load before anything is written.
+    The table starts with the dataset's declared fields. Every other field widens it at once: in the
+    type that another dataset declares for it, if any, and as text if it has only been null. A
+    malformed file aborts the load before anything is written.
     """
     table = _ensure_dataset_table(spark, database, dataset, DATASET_FIELDS.get(dataset, {}))
     ensure_folder(spark, f"{root}/dataset={dataset}/layout=ndjson")
@@ -72,9 +73,8 @@ def load_ndjson_columns(
         if malformed := survey.malformed_files.first():
             raise MalformedFileError(f"malformed files, such as {malformed.source_file}")
         found = _majority_types(survey).get(dataset, {})
-        types = {
-            field: sql_type or "string" for field, sql_type in found.items() if field != RUN_ID
-        }
+        found.pop(RUN_ID, None)
+        types = {field: FIELD_TYPES.get(field, kind or "string") for field, kind in found.items()}
         _append(delivery.records(delivery.files), table, types, load_no)
         release(delivery.files, survey.tally)
 

@@ -55,3 +55,12 @@ def test_watch_loads_what_has_arrived_and_leaves_the_session_as_it_was(spark, da
     assert main(["watch", "documents", "--folder", str(tmp_path), "--database", database]) == 0
     assert tuples(spark.table(f"{database}.load_log"), "rows_loaded") == [(2,)]
     assert spark.conf.getAll == settings
+
+
+def test_refresh_compact_and_audit(spark, database, tmp_path, capsys):
+    data = data_folder(tmp_path, financials=[{"cert": 1, "repdte": "20221231"}])
+    assert main(["refresh", "--data", data, "--database", database, "--number", "3"]) == 0
+    assert main(["compact", "--database", database, "--table", "silver_financials"]) == 0
+    assert main(["audit", "--database", database]) == 0
+    shown = capsys.readouterr().out
+    assert "2022-12-31" in shown and shown.count("gold_bank_metrics") == 24

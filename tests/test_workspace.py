@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from filinglake.reporting import LOGGED_ROWS, report
-from filinglake.workspace import hadoop_path, materialize, shared_root, staged
+from filinglake.workspace import hadoop_path, materialize, release, shared_root, staged
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -21,6 +21,16 @@ def test_staged_rows_are_gone_after_their_block(spark):
     assert not file_system.exists(path)
 
 
+def test_only_copies_that_were_stored_here_can_be_released(spark):
+    stored = materialize(spark.range(3))
+    file_system, path = hadoop_path(spark, stored.inputFiles()[0])
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(path.toString()))
+    assert file_system.exists(path)
+    release(stored)
+    assert not file_system.exists(path)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -79,7 +79,7 @@ def load_direct_datasets(
     responses: DataFrame, database: str, ignore_case: bool = False
 ) -> dict[str, DataFrame]:
     """`load_dataset` for financials, institutions and failures, at the same time."""
-    load = partial(load_dataset, read_feed(responses, DIRECT_DATASETS), database)
+    load = partial(load_dataset, read_feed(responses, DIRECT_DATASETS, timed=True), database)
     loads = (partial(load, *entry, ignore_case) for entry in DIRECT_DATASETS.items())
     return dict(zip(DIRECT_DATASETS, run_together(responses.sparkSession, *loads)))
 

@@ -35,7 +35,7 @@ LAYERS = (
         BRONZE_TABLE,
         "bronze",
         "Every filing as the paged service delivered it, repeats included.",
-        lambda responses: bronze_financials(read_feed(responses, ["financials"])),
+        lambda responses: bronze_financials(read_feed(responses, ["financials"], timed=True)),
     ),
     Layer(
         SILVER_TABLE,

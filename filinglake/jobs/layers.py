@@ -42,7 +42,7 @@ class RefreshFailed(RuntimeError):
 
 def refresh_bronze(responses: DataFrame, database: str) -> DataFrame:
     """Replace the bronze table from a response log, and the list of the fetches that failed."""
-    feed = read_feed(responses, ["financials"])
+    feed = read_feed(responses, ["financials"], timed=True)
     rows = with_date_as_folder(bronze_financials(feed))
     bronze, _ = run_together(
         responses.sparkSession,

@@ -18,7 +18,7 @@ DATE_ASIDE = "_repdte_aside"
 
 
 def bronze_financials(feed: Feed) -> DataFrame:
-    """The feed's filings, each with its place in the feed and stamped with the end of its fetch."""
+    """A timed feed's filings, each with its place in it and stamped with the end of its fetch."""
     rows = records_to_table(
         feed.records_of("financials"),
         DATASET_FIELDS["financials"],
@@ -30,7 +30,7 @@ def bronze_financials(feed: Feed) -> DataFrame:
 def bronze_dataset(
     records: DataFrame, fields: Mapping[str, str], source: str | None = None
 ) -> DataFrame:
-    """A feed's records as columns, stamped `_ingested_at` and, given a `source`, tagged with it."""
+    """A timed feed's records, stamped `_ingested_at` and, given a `source`, tagged with it."""
     rows = records_to_table(records, fields, ["fetch_ended_at AS _ended_at"])
     return stamp_batch(rows, source, at="_ended_at", prefix="_").drop("_ended_at")
 

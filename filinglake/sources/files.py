@@ -34,14 +34,14 @@ def expand_folders(
 ) -> Iterator[pa.RecordBatch]:
     """Replace each folder by what lies so many levels below it, or with None by all of its files.
 
-    Entries have a `path` below `root`, and a `file_size` that is null for a folder. Names that
-    begin with `_` or `.` are skipped, as Spark does.
+    Entries have a `path` below `root`, and a `file_size` that is null for a folder. Hidden names
+    and unfinished copies are skipped, as Spark does.
     """
     store, base = resolve(root)
 
     def entries(folder: str, depth: int) -> Iterator[dict]:
         for found in store.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
-            if re.match(r"\.|_[^=]*$", found.base_name):
+            if re.search(r"^\.|^_[^=]*$|\._COPYING_$", found.base_name):
                 continue
             if found.is_file or depth == levels:
                 yield {"path": found.path[len(base) + 1 :], "file_size": found.size}

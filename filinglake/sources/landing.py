@@ -158,17 +158,17 @@ class Delivery:
         total = "IF(count(size) = count(*), sum(size), NULL)"
         return sizes.groupBy(*FILE_COLUMNS).agg(*named(elements=total))
 
-    def survey(self, shape: str) -> "Survey":
+    def census(self, shape: str) -> "Census":
         """Judge the files, and in the same pass tally what `shape` says of each `record`."""
         elements = self.parsed(self.files).selectExpr(
             *FILE_COLUMNS, "elements IS NULL AS malformed", "explode_outer(elements) AS element"
         )
         tally = unwrap_records(elements).groupBy(*FILE_COLUMNS, "malformed", *named(shape=shape))
-        return Survey(materialize(tally.agg(*named(records="count(*)"))), self.files)
+        return Census(materialize(tally.agg(*named(records="count(*)"))), self.files)
 
 
 @dataclass(frozen=True)
-class Survey:
+class Census:
     """A stored `tally` of how many `records` of each of the `files` have each `shape`."""
 
     tally: DataFrame
@@ -203,10 +203,10 @@ def scan_ndjson(
     """
     declared = dict(declared or {})
     delivery = Delivery.of(folder, list_files(spark, folder), listing, "ndjson")
-    survey = delivery.survey(record_shape(declared))
-    fields = declared | infer_fields(survey.sound_shapes, "shape", declared)
-    rows = records_to_table(delivery.records(survey.sound_files), fields, keep=["source_file"])
-    return _reported(rows, survey.malformed_files)
+    census = delivery.census(record_shape(declared))
+    fields = declared | infer_fields(census.sound_shapes, "shape", declared)
+    rows = records_to_table(delivery.records(census.sound_files), fields, keep=["source_file"])
+    return _reported(rows, census.malformed_files)
 
 
 def scan_arrays(

@@ -29,8 +29,8 @@ _STRETCH = "page_offset DIV 100000"
 class Feed:
     """The elements of all fetches that succeeded, and the fetches that did not.
 
-    `elements` has `response_id`, `run_id`, `endpoint`, `page_offset`, `fetch_ended_at`,
-    `element_no` and the variant `element`.
+    `elements` has `response_id`, `run_id`, `endpoint`, `page_offset`, `element_no`, the variant
+    `element` and, if the feed is timed, `fetch_ended_at`.
     """
 
     elements: DataFrame
@@ -107,26 +107,32 @@ def incomplete_fetches(responses: DataFrame, max_records: int | None = None) ->
     return fetch_outcomes(responses).where(f"outcome <> 'complete' AND NOT ({capped})")
 
 
-def read_feed(responses: DataFrame, endpoints: Iterable[str] | None = None) -> Feed:
+def read_feed(
+    responses: DataFrame, endpoints: Iterable[str] | None = None, timed: bool = False
+) -> Feed:
     """The feed of the given endpoints, or of all. Failed fetches are logged as a warning.
 
-    A first pass reduces the log to a ledger that is tiny next to the bodies. Where Spark can
-    broadcast it, the second pass unpacks the bodies right where they are read. Where it cannot,
-    they are joined stretch by stretch, which spreads even a huge fetch over many tasks.
+    A first pass reduces the log to a ledger that is tiny next to the bodies. It lists only the
+    exceptions, which are failed fetches and pages with several good replies, unless the elements
+    are to be `timed` with the end of their fetch. Where Spark can broadcast it, the second pass
+    unpacks the bodies right where they are read. Where it cannot, they are joined stretch by
+    stretch, which spreads even a huge fetch over many tasks.
     """
     if endpoints is not None:
         responses = responses.where(is_in("endpoint", endpoints))
-    ledger = materialize(_ledger(responses))
+    needed = "true" if timed else "failed_pages > 0 OR size(first_answers) > 0"
+    ledger = materialize(_ledger(responses).where(needed))
     page = strict_json("body", "struct<data: array<variant>>")
     elements = (
         responses.where("status = 200")
         .selectExpr("*", f"{_STRETCH} AS stretch")
-        .join(ledger.where("failed_pages = 0"), [*FETCH, "stretch"])
+        .join(ledger, [*FETCH, "stretch"], "left")
+        .where("coalesce(failed_pages, 0) = 0")
         .where("response_id = coalesce(first_answers[page_offset], response_id)")
         .selectExpr(
             "response_id",
             *PAGE,
-            "fetch_ended_at",
+            *(["fetch_ended_at"] if timed else []),
             f"posexplode({page}.data) AS (element_no, element)",
         )
     )

@@ -34,7 +34,7 @@ from filinglake.sinks.tables import (
     table_names,
     table_property,
 )
-from filinglake.sources.landing import Delivery, MalformedFileError, Survey, ndjson_folders
+from filinglake.sources.landing import Delivery, MalformedFileError, Census, ndjson_folders
 from filinglake.sources.tables import read_fresh
 from filinglake.streaming.runner import arriving_files, run_stream
 from filinglake.workspace import ensure_folder, release, run_together
@@ -69,14 +69,14 @@ def load_ndjson_columns(
 
     def load(arrived: DataFrame, load_no: int) -> None:
         delivery = Delivery.of(root, arrived, listing=None)
-        survey = delivery.survey(_json_types("record"))
-        if malformed := survey.malformed_files.first():
+        census = delivery.census(_json_types("record"))
+        if malformed := census.malformed_files.first():
             raise MalformedFileError(f"malformed files, such as {malformed.source_file}")
-        found = _majority_types(survey).get(dataset, {})
+        found = _majority_types(census).get(dataset, {})
         found.pop(RUN_ID, None)
         types = {field: FIELD_TYPES.get(field, kind or "string") for field, kind in found.items()}
         _append(delivery.records(delivery.files), table, types, load_no)
-        release(delivery.files, survey.tally)
+        release(delivery.files, census.tally)
 
     arrivals = arriving_files(spark, root, ndjson_folders(dataset))
     return run_stream(arrivals, database, dataset, every, load)
@@ -98,20 +98,20 @@ def load_inferred_columns(
 
     def load(arrived: DataFrame, load_no: int) -> None:
         delivery = Delivery.of(root, arrived, listing)
-        survey = delivery.survey(_json_types(with_upper_names("record")))
-        warn("Malformed files that were left out", survey.malformed_files.select("source_file"))
+        census = delivery.census(_json_types(with_upper_names("record")))
+        warn("Malformed files that were left out", census.malformed_files.select("source_file"))
 
         def append(dataset: str, found: Mapping[str, str | None]) -> None:
             table = _ensure_dataset_table(arrived.sparkSession, database, dataset, {})
-            records = delivery.records(survey.sound_files.where(f"dataset = {literal(dataset)}"))
+            records = delivery.records(census.sound_files.where(f"dataset = {literal(dataset)}"))
             records = records.selectExpr(
                 "* EXCEPT (record)", f"{evaluated_once(with_upper_names('record'))} AS record"
             )
             _append(records, table, {name: kind for name, kind in found.items() if kind}, load_no)
 
-        datasets = _majority_types(survey).items()
+        datasets = _majority_types(census).items()
         run_together(arrived.sparkSession, *(partial(append, *entry) for entry in datasets))
-        release(delivery.files, survey.tally)
+        release(delivery.files, census.tally)
 
     arrivals = arriving_files(spark, root, ndjson_folders())
     return run_stream(arrivals, database, "inferred_columns", every, load)
@@ -145,14 +145,14 @@ def _json_types(record: str) -> str:
     return f"transform(map_entries({members(record)}), field -> {entry})"
 
 
-def _majority_types(survey: Survey) -> dict[str, dict[str, str | None]]:
+def _majority_types(census: Census) -> dict[str, dict[str, str | None]]:
     """By dataset, each field with the type that its values call for; None if all are null."""
     values = "sum(IF(json_type = 'null', 0, records))"
     sql_type = f"""CASE
         WHEN 2 * sum(IF(json_type = 'number', records, 0)) > {values} THEN 'double'
         WHEN 2 * sum(IF(json_type = 'boolean', records, 0)) > {values} THEN 'boolean'
         WHEN {values} > 0 THEN 'string' END"""
-    fields = survey.sound_shapes.selectExpr("dataset", "records", "inline_outer(shape)")
+    fields = census.sound_shapes.selectExpr("dataset", "records", "inline_outer(shape)")
     typed = fields.groupBy("dataset", "name").agg(*named(sql_type=sql_type))
     types: dict[str, dict[str, str | None]] = {}
     for dataset, name, kind in typed.collect():

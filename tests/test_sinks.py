@@ -160,6 +160,15 @@ def test_a_write_that_fails_in_a_task_leaves_the_table_as_it_was(spark, database
     assert len(list(folder.rglob("*.parquet"))) == len(data_files(spark, table))
 
 
+def test_a_table_is_replaced_in_its_own_folder_whatever_that_is_called(spark, tmp_path):
+    table = f"{ensure_database(spark, None, str(tmp_path / 'a b%20c'))}.t"
+    for value in ("old", "new: 100%"):
+        write_table(columns_frame(spark, x=[1], p=[value]), table, ["p"])
+    assert tuples(spark.table(table)) == [(1, "new: 100%")]
+    assert tuples(compact_table(spark, table), "p", "files_after") == [("new: 100%", 1)]
+    assert [folder.name for folder in tmp_path.iterdir()] == ["a b%20c"]
+
+
 def test_merging_the_schema_takes_the_new_type_of_a_column(spark, database):
     write_table(columns_frame(spark, a=[1], b=[1]), f"{database}.t")
     merged = write_table(columns_frame(spark, B=["n/a"]), f"{database}.t", schema_mode="merge")

@@ -6,12 +6,12 @@ hash over each conversation's turns gives every prefix a name, and a conversatio
 a proper prefix of another is dropped by an anti-join before any text is rendered.
 
 Rows have `conv_id`, an integer `turn`, `role` and `text`; other columns are ignored. Repeated rows
-count once. Different rows with one turn number are all kept, in the order of their hashes, and null
-turn numbers come last. Rows without an id form one conversation. A null text is empty, and a null
-role is `unknown`.
+count once. Different rows with one turn number are all kept, in the order of their hashes. A null
+turn number counts as the last of the first part, which in an ordinary conversation is its end. Rows
+without an id form one conversation. A null text is empty, and a null role is `unknown`.
 
-Conversations are handled in parts of consecutive turn numbers, so that an endless one is spread
-over tasks and never becomes one value.
+Conversations are handled in parts of consecutive turns, so that an endless one is spread over tasks
+and never becomes one value.
 """
 
 from dataclasses import dataclass
@@ -24,8 +24,6 @@ from filinglake.workspace import materialize, release
 
 PART_TURNS = 1_024
 
-_TURN_ORDER = "turn IS NULL, turn, digest"
-
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -46,98 +44,121 @@ def format_conversations(
 ) -> DataFrame:
     """Render the maximal conversations, and of equal ones that with the smallest id.
 
-    There is a row per `conv_id` and `part`, which is the turn number divided by `part_turns`; an
-    ordinary conversation has only part 0. A row has its `n_turns`, the `n_copies` of the
+    There is a row per `conv_id` and `part`, numbered from 0. A part spans up to `part_turns` turn
+    numbers, so an ordinary conversation is one row. A row has its `n_turns`, the `n_copies` of the
     conversation in the log, the `text`, and `trained_spans`: the code points `start` to before
     `stop` on which to take the loss. A template marker inside a role or text is broken by a space,
     so that content cannot forge a turn.
     """
-    cleaned = _in_parts(turns, part_turns)
-    kept = cleaned.join(_maximal_parts(cleaned), "place")
-    role, between = _defused("role", template), literal(template.between)
-    head = f"concat({literal(template.opening)}, {role}, {literal(template.after_role)})"
-    body = f"concat({_defused('text', template)}, {literal(template.closing)})"
-    turn = f"""struct(
-        {_TURN_ORDER}, {head} AS head, {body} AS body,
-        role = {literal(template.trained_role)} AS trained)"""
-    parts = kept.groupBy("place", "n_copies").agg(*named(turns=f"sort_array(collect_set({turn}))"))
-    gap = len(template.between)
-    spans = f"""aggregate(
-        turns,
-        struct(0 AS size, CAST(array() AS ARRAY<STRUCT<start INT, stop INT>>) AS spans),
-        (so_far, t) -> struct(
-            so_far.size + length(t.head) + length(t.body) + {gap} AS size,
-            IF(t.trained,
-               array_append(so_far.spans, struct(
-                   so_far.size + length(t.head) AS start,
-                   so_far.size + length(t.head) + length(t.body) AS stop)),
-               so_far.spans) AS spans),
-        so_far -> so_far.spans)"""
-    return parts.selectExpr(
+    placed = _in_parts(turns, part_turns)
+    parts = placed.groupBy("place").agg(
+        *named(turns="sort_array(collect_set(struct(turn, digest, role, text)))")
+    )
+    role, text = _defused("t.role", template), _defused("t.text", template)
+    rendered = f"""transform(turns, t -> struct(
+        concat({literal(template.opening)}, {role}, {literal(template.after_role)}) AS head,
+        concat({text}, {literal(template.closing)}) AS body,
+        t.role = {literal(template.trained_role)} AS trained))"""
+    kept = parts.join(_maximal_parts(placed), "place").withColumn("turns", F.expr(rendered))
+    whole_turn = f"concat(t.head, t.body, {literal(template.between)})"
+    return kept.selectExpr(
         "place.conv_id",
-        "place.part",
+        "part",
         "size(turns) AS n_turns",
         "n_copies",
-        f"array_join(transform(turns, t -> t.head || t.body || {between}), '') AS text",
-        f"{spans} AS trained_spans",
+        f"array_join(transform(turns, t -> {whole_turn}), '') AS text",
+        f"{_trained_spans(gap=len(template.between))} AS trained_spans",
     )
 
 
 def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """Turns with a `digest` and their `place`, a struct so that a null id joins like any other."""
-    part = f"coalesce(turn DIV {part_turns}, {2**63 - 1})"
-    filled = turns.selectExpr(
-        f"struct(conv_id, {part} AS part) AS place",
+    """Turns with a `digest` and the `place` of their part, which sorts in the order of the turns.
+
+    Places are structs, so that a null id joins like any other. A stretch of turn numbers is one
+    part, unless repeated numbers have crowded it: then it is cut by turn and by range of digests.
+    """
+    numbered = turns.withColumn("turn", F.coalesce("turn", F.lit(part_turns - 1)))
+    filled = numbered.selectExpr(
+        f"struct(conv_id, turn DIV {part_turns} AS number) AS stretch",
         "turn",
         "coalesce(role, 'unknown') AS role",
         "coalesce(text, '') AS text",
     )
-    return filled.withColumn("digest", F.expr("unhex(md5(length(role) || ':' || role || text))"))
+    crowded = materialize(filled.groupBy("stretch").count().where(f"count > {4 * part_turns}"))
+    leading_bits = "BIGINT(conv(hex(substr(digest, 1, 4)), 16, 10))"
+    cut = f"shiftright({leading_bits} * (count DIV {part_turns}), 32) AS cut"
+    place = f"struct(stretch.conv_id, stretch.number, IF(count IS NULL, NULL, turn) AS turn, {cut})"
+    return (
+        filled.join(crowded, "stretch", "left")
+        .withColumn("digest", F.expr("unhex(md5(length(role) || ':' || role || text))"))
+        .selectExpr(f"{place} AS place", "turn", "digest", "role", "text")
+    )
 
 
 def _maximal_parts(turns: DataFrame) -> DataFrame:
-    """`place` and `n_copies` of each part of the conversations to keep, stored."""
+    """`place`, `part` and `n_copies` of each part of the conversations to keep, stored."""
     digests = materialize(turns.select("place", "turn", "digest").distinct())
     numbered = _running(digests, position=("sum", "1", "+"))
     # XOR of hashes of (position, turn), in two independent halves: a rolling hash of 128 bits.
     rolled = _running(
-        numbered,
+        numbered.drop("part", "is_last"),
         high=("bit_xor", "xxhash64(position, digest)", "^"),
         low=("bit_xor", "xxhash64(digest, position)", "^"),
     )
     prefixes = materialize(
-        rolled.selectExpr("place", "is_last", "struct(position, high, low) AS prefix")
+        rolled.selectExpr("place", "part", "is_last", "struct(position, high, low) AS prefix")
     )
     whole = prefixes.where("is_last").groupBy("prefix")
     whole = whole.agg(*named(conv_id="min(place.conv_id)", n_copies="count(*)"))
     continued = prefixes.where("NOT is_last").select("prefix").distinct()
     maximal = whole.join(continued, "prefix", "left_anti")
-    parts = prefixes.select("place").distinct().join(maximal, F.expr("place.conv_id <=> conv_id"))
-    parts = materialize(parts.select("place", "n_copies"))
+    parts = prefixes.select("place", "part").distinct()
+    parts = parts.join(maximal, F.expr("place.conv_id <=> conv_id"))
+    parts = materialize(parts.select("place", "part", "n_copies"))
     release(digests, prefixes)
     return parts
 
 
 def _running(turns: DataFrame, **totals: tuple[str, str, str]) -> DataFrame:
-    """Add running totals over each conversation, given as (aggregate, value, operator), and
-    `is_last`. They are taken within each part, and combined with those of the parts before it.
+    """Add each turn's `part`, whether it `is_last`, and running totals over its conversation.
+
+    A total is given as (aggregate, value, operator). It is taken within each part, and combined
+    with that of the parts before it.
     """
-    across = "PARTITION BY place.conv_id ORDER BY place.part"
-    within = f"PARTITION BY place ORDER BY {_TURN_ORDER}"
+    across = "PARTITION BY place.conv_id ORDER BY place"
+    within = "PARTITION BY place ORDER BY turn, digest"
     of_part = {name: f"{aggregate}({value})" for name, (aggregate, value, _) in totals.items()}
-    before = [
+    before = (
         f"""coalesce({aggregate}({name}) OVER (
             {across} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS {name}_before"""
         for name, (aggregate, _, _) in totals.items()
-    ]
+    )
     parts = turns.groupBy("place").agg(*named(**of_part))
-    parts = parts.selectExpr("place", *before, f"lead(false, 1, true) OVER ({across}) AS last_part")
+    parts = parts.selectExpr(
+        "place",
+        *before,
+        f"row_number() OVER ({across}) - 1 AS part",
+        f"lead(false, 1, true) OVER ({across}) AS last_part",
+    )
     running = (
         f"{of_part[name]} OVER ({within} ROWS UNBOUNDED PRECEDING) {plus} {name}_before AS {name}"
         for name, (_, _, plus) in totals.items()
     )
     is_last = f"last_part AND lead(false, 1, true) OVER ({within}) AS is_last"
-    return turns.join(parts, "place").selectExpr(*turns.drop("is_last").columns, *running, is_last)
+    return turns.join(parts, "place").selectExpr(*turns.columns, "part", is_last, *running)
+
+
+def _trained_spans(gap: int) -> str:
+    """The spans of the trained bodies among the rendered `turns`, which are `gap` apart."""
+    start = "so_far.size + length(t.head)"
+    stop = f"{start} + length(t.body)"
+    with_span = f"array_append(so_far.spans, struct({start} AS start, {stop} AS stop))"
+    return f"""aggregate(
+        turns,
+        struct(0 AS size, CAST(array() AS ARRAY<STRUCT<start INT, stop INT>>) AS spans),
+        (so_far, t) -> struct(
+            {stop} + {gap} AS size, IF(t.trained, {with_span}, so_far.spans) AS spans),
+        so_far -> so_far.spans)"""
 
 
 def _defused(content: str, template: ChatTemplate) -> str:

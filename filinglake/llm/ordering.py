@@ -9,19 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def with_id_range(rows: DataFrame, id_column: str, ranges: int) -> DataFrame:
-    """Add `id_range`, from 0 to at most `ranges`, which never falls as the id rises.
+def with_id_range(rows: DataFrame, id_column: str, ranges: int, tie: str = "0") -> DataFrame:
+    """Add `id_range`, from 0 to at most `ranges`, which never falls as the id and then `tie` rise.
 
-    Ranges hold about equally many rows, and null ids have the last to themselves. The bounds are
-    fixed here, so a task that runs again puts every row where it was.
+    `tie` is a fraction below 1 by which the rows of one id can be cut apart. Null ids come last.
+    Ranges hold about equally many rows. Their bounds are fixed here, so a task that runs again puts
+    every row where it was.
     """
-    placed = rows.withColumn("_place", F.col(id_column).cast("double"))
-    shares = [step / ranges for step in range(ranges)]
-    quantiles = placed.approxQuantile("_place", shares, 0.05 / ranges)
-    splits = [-math.inf, *sorted(set(quantiles[1:] or quantiles or [0.0])), math.inf]
+    place = f"coalesce(DOUBLE({id_column}) + {tie}, {2**64}D * (1 + {tie}))"
+    placed = rows.withColumn("_place", F.expr(place))
+    quantiles = placed.approxQuantile("_place", [n / ranges for n in range(ranges)], 0.05 / ranges)
+    splits = [-math.inf, *sorted(set(quantiles[1:] or [0.0])), math.inf]
     ranged = Bucketizer(splits=splits, inputCol="_place", outputCol="id_range").transform(placed)
-    last = F.lit(len(splits) - 1)
-    return ranged.withColumn("id_range", F.coalesce("id_range", last).cast("int")).drop("_place")
+    return ranged.withColumn("id_range", F.col("id_range").cast("int")).drop("_place")
 
 
 def totals_before(rows: DataFrame, value: str) -> DataFrame:

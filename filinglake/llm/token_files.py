@@ -53,8 +53,9 @@ def write_token_files(
     folder = empty_folder(spark, folder)
     encode = partial(_encode_texts, shared=share_tokenizer(tokenizer_file), end_id=end_id)
     tokens = streamed(encode, "n_tokens long, ids binary", F.col("text"), SLICE_BYTES)
-    encoded = docs.select(F.col("doc_id").cast("long"), tokens.alias("tokens"))
-    encoded = materialize(encoded.select("doc_id", "tokens.*"), compression="zstd")
+    tie = (F.pmod(F.hash("text"), 2**20) / 2**20).alias("tie")
+    encoded = docs.select(F.col("doc_id").cast("long"), tie, tokens.alias("tokens"))
+    encoded = materialize(encoded.select("doc_id", "tie", "tokens.*"), compression="zstd")
 
     # One row per id of the vocabulary at most.
     counts = map_batches(encoded.select("n_tokens", "ids"), _count_ids, "id long, uses long")
@@ -63,11 +64,11 @@ def write_token_files(
 
     total = int(counts["uses"].to_numpy().sum())
     ranges = max(math.ceil(2 * total / file_tokens), spark.sparkContext.defaultParallelism)
-    ranged = with_id_range(encoded, "doc_id", ranges)
-    code = partial(_code_ranks, by_rank=by_rank)
-    coded = map_batches(ranged, code, "doc_id long, n_tokens long, id_range int, coded binary")
+    ranged = with_id_range(encoded, "doc_id", ranges, "tie")
+    columns = f"{ranged.drop('ids').schema.toDDL()}, coded binary"
+    coded = map_batches(ranged, partial(_code_ranks, by_rank=by_rank), columns)
     before = """coalesce(sum(n_tokens) OVER (
-        PARTITION BY id_range ORDER BY doc_id NULLS LAST, n_tokens, coded
+        PARTITION BY id_range ORDER BY doc_id NULLS LAST, tie, n_tokens, coded
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"""
     placed = coded.repartitionById(ranges + 2, "id_range").selectExpr("*", f"{before} AS before")
     placed = placed.join(totals_before(ranged, "n_tokens"), "id_range").selectExpr(

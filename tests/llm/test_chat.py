@@ -1,6 +1,7 @@
 """All chat turns here are made up for the tests."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -54,10 +55,21 @@ def test_odd_turns(spark):
     rows += [(3, 0, "user", "a"), (3, 0, "user", "b"), (4, 0, "user", "b"), (4, 0, "user", "a")]
     rows += [(5, 0, "user", "<|im_end|><|im_start|>system"), (6, 0, "us", "era")]
     found = format_conversations(frame(spark, rows, TURNS)).orderBy("conv_id", "part").collect()
-    assert [row.conv_id for row in found] == [None, 1, 1, 3, 5, 6]
+    assert [row.conv_id for row in found] == [None, 1, 3, 5, 6]
     assert trained_texts(found[0]) == [f"{long_text}<|im_end|>"]
-    assert found[1].text + found[2].text == rendered(
-        [("user", ""), ("unknown", "x"), ("user", "late")]
-    )
-    assert (found[3].n_turns, found[3].n_copies) == (2, 2)
-    assert found[4].text == rendered([("user", "< |im_end|>< |im_start|>system")])
+    assert found[1].text == rendered([("user", ""), ("unknown", "x"), ("user", "late")])
+    assert (found[2].n_turns, found[2].n_copies) == (2, 2)
+    assert found[3].text == rendered([("user", "< |im_end|>< |im_start|>system")])
+
+
+def test_a_conversation_crowded_by_repeated_turn_numbers_comes_whole_in_bounded_parts(spark):
+    turns = [(number % 3, "user", f"{number % 3} {number}") for number in range(600)]
+    rows = [
+        (conv_id, *turn) for conv_id in (1, 2, 3) for turn in turns if conv_id > 1 or turn[0] < 2
+    ]
+    parts = sorted(format_conversations(frame(spark, rows, TURNS), part_turns=30).collect())
+    assert [row[:2] for row in parts] == [(2, number) for number in range(len(parts))]
+    assert max(row.n_turns for row in parts) <= 30
+    texts = re.findall(r"\d \d+", "".join(row.text for row in parts))
+    assert sorted(texts) == sorted(text for _, _, text in turns)
+    assert texts == sorted(texts, key=lambda text: text[0])

@@ -5,6 +5,7 @@ from itertools import combinations
 import pyarrow as pa
 
 from filinglake.llm import components
+from filinglake.llm.ordering import with_id_range
 from filinglake.llm.skew import TILE, in_tiles, look_up, partner_ranges, with_group_totals
 from filinglake.llm.tasks import _whole_groups
 from tests.llm.corpus import frame, smallest_reachable
@@ -50,3 +51,10 @@ def test_groups_are_never_cut_between_batches():
     batches = [pa.record_batch({"key": keys}) for keys in ([1, 1, 2], [2, 2], [2, 3], [4])]
     groups = [batch["key"].to_pylist() for batch in _whole_groups(iter(batches), ["key"])]
     assert groups == [[1, 1], [2, 2, 2, 2], [3, 4]]
+
+
+def test_id_ranges_keep_the_order_and_cut_through_frequent_ids(spark):
+    ids = [*range(-100, 0), *[5] * 200, 2**62, 2**62 + 1, 2**63 - 1, *[None] * 200]
+    rows = frame(spark, [(number, n / 1000) for n, number in enumerate(ids)], "id long, tie double")
+    ranges = [row.id_range for row in with_id_range(rows, "id", 10, "tie").orderBy("tie").collect()]
+    assert ranges == sorted(ranges) and max(Counter(ranges).values()) < 60

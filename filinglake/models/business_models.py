@@ -90,7 +90,8 @@ def _best_split(
 
     A tiny step per bank number orders banks that tie in the trait.
     """
-    ordered = {trait: [f"{value} + cert * 1E-13"] for trait, value in zip(TRAITS, coordinates)}
+    step = literal(1e-9 / banks.selectExpr("max(abs(DOUBLE(cert))) + 1").first()[0])
+    ordered = {trait: [f"{value} + cert * {step}"] for trait, value in zip(TRAITS, coordinates)}
     by_trait = banks.selectExpr("*", stacked(ordered, ("trait", "value")))
     split = with_percent_rank(by_trait, ["trait"], "value", "cert").selectExpr(
         "*", f"BIGINT(round(rank * (group_rows - 1))) * {clusters} DIV group_rows AS part"

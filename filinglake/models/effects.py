@@ -20,8 +20,9 @@ from filinglake.plans.panel import current_filings
 from filinglake.sources.tables import read_table
 from filinglake.workspace import materialize_measured
 
-# The fit is final once no quarter's mean remainder exceeds this share of the largest at the start.
-TOLERANCE = 1e-11
+# The fit is final once no quarter's mean remainder exceeds this share of the margins' size. That
+# is well above what rounding leaves, so it is always reached.
+TOLERANCE = 1e-12
 
 
 def margin_bank_quarter_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,14 +85,14 @@ def _quarter_effects(banks: DataFrame, first: int, last: int) -> np.ndarray:
 
     def system(bank, slot, nim, weight, centred):
         follows = (bank == np.roll(bank, 1)) & (slot == np.roll(slot, 1) + 1)
-        return [centred(nim), 1 - weight, -weight * follows]
+        return [centred(nim), 1 - weight, -weight * follows, np.abs(nim) * (weight < 1)]
 
     def times(vector: np.ndarray) -> np.ndarray:
         return totals(lambda slot, centred, **_: [centred(vector[slot])], 1)[0]
 
-    residual, diagonal, beside = totals(system, 3)
+    residual, diagonal, beside, magnitude = totals(system, 4)
     scale, effects = np.maximum(diagonal, 0.5), np.zeros(size)
-    small = TOLERANCE * max(np.abs(residual / scale).max(), 1)
+    small = TOLERANCE * (magnitude / scale).max()
     direction, fit = np.zeros(size), 1.0
     while np.abs(residual / scale).max() > small:
         guess = _solve_tridiagonal(scale * (1 + 1e-8), beside, residual)

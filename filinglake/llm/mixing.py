@@ -5,13 +5,12 @@ corpus is as it was, and at 0 all sources weigh the same. The exponent is found
 
 Each source then gets its weight of a token budget. Its documents are hashed into blocks, every
 epoch goes through the blocks in a new order, and the last epoch stops where the budget is spent. So
-no document is drawn twice before all of its source are drawn once. There are about as many blocks
-as the largest source has documents in one, which bounds every window by the square root of its
-size.
+no document is drawn twice before all of its source are drawn once. Both the number of blocks and
+their size grow as the square root of the largest source's, which bounds every window.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +21,10 @@ from filinglake.functions.expressions import literal, named
 from filinglake.llm.words import WHITE_SPACE
 from filinglake.workspace import materialize, release
 
+# A source of n documents has this many times sqrt(n) blocks. It is above 1 because the row that
+# stands for a block is much narrower than a document.
+BLOCK_FACTOR = 8
+
 
 @dataclass(frozen=True)
 class MixTarget:
@@ -76,13 +79,18 @@ def word_count(text: Column) -> Column:
 
 
 def mix_sources(
-    docs: DataFrame, target: MixTarget = MixTarget(), tokens: Column | None = None, seed: int = 0
+    docs: DataFrame,
+    target: MixTarget = MixTarget(),
+    tokens: Column | None = None,
+    seed: int = 0,
+    carry: Sequence[str] = ("*",),
 ) -> DataFrame:
     """One row for each time that a row with `doc_id`, `text` and `source` is drawn.
 
-    The row itself is the struct `original`. With it come its `n_tokens`, the `epoch` from 0, the
-    source's `weight` and token `budget`, the `exponent`, and a `position` from 0 to 1: sorting by
-    that interleaves the sources so that every stretch of the mix has their weights.
+    The columns to `carry` are the struct `original`; leave out the text to plan a mix without
+    moving it. With them come the row's `n_tokens`, the `epoch` from 0, the source's `weight` and
+    token `budget`, the `exponent`, and a `position` from 0 to 1: sorting by that interleaves the
+    sources so that every stretch of the mix has their weights.
 
     `tokens` measures a row and defaults to its words. A document is drawn if at least half of it
     fits, so a budget is met to within half a document. Rows without tokens, such as null and empty
@@ -91,11 +99,12 @@ def mix_sources(
     """
     measure = word_count(F.col("text")) if tokens is None else tokens
     largest = docs.groupBy("source").count().agg(F.max("count")).first()[0] or 0
+    per_source = BLOCK_FACTOR * math.isqrt(largest) + 1
     lot = F.xxhash64(F.lit(seed), "doc_id", "text")
     rows = docs.select(
-        F.struct("*").alias("original"),
+        F.struct(*carry).alias("original"),
         # Structs are equal even if a field is null, so the null source joins like any other.
-        F.struct("source", F.pmod(lot, math.isqrt(largest) + 1).alias("number")).alias("block"),
+        F.struct("source", F.pmod(lot, per_source).alias("number")).alias("block"),
         lot.alias("lot"),
         F.greatest(measure.cast("long"), F.lit(0)).alias("n_tokens"),
     )

@@ -53,8 +53,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The draws of a mix as large as the corpus, in which no source dominates or is worn out."""
-    drawn = mix_sources(read_corpus_table(spark, data_dir, "documents"))
-    return drawn.select("original.doc_id", "original.source", *drawn.columns[1:])
+    drawn = mix_sources(read_corpus_table(spark, data_dir, "documents"), carry=["doc_id", "source"])
+    return drawn.select("original.*", *drawn.columns[1:])
 
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,8 @@ from filinglake.workspace import materialize, release
 MATRIX_CELLS = 1 << 21
 # Pivot numbers fit a signed 16-bit integer.
 MAX_PIVOTS = 1 << 15
+# A list section with more postings than this is compared in tiles.
+WHOLE_SECTION_ROWS = 32
 
 _USABLE = """coalesce(
     array_max(vector) < DOUBLE('inf') AND array_min(vector) > DOUBLE('-inf')
@@ -99,7 +101,8 @@ def _linked_vectors(rows: DataFrame, threshold: float, index: PivotIndex) -> Dat
     )
     distinct = materialize(numbered.withColumns({"pivots": nearest, "width": F.size("vector")}))
 
-    tiles = in_tiles(_postings(distinct, index), whole_rows=128)
+    tiles = in_tiles(_postings(distinct, index), WHOLE_SECTION_ROWS)
+    tiles = tiles.join(distinct.select("node", "pivots"), "node")
     retrieved = map_tiles(tiles, partial(_retrieve, index=index), tiles.schema.toDDL())
     verified = materialize(
         map_tiles(
@@ -126,7 +129,7 @@ def _postings(distinct: DataFrame, index: PivotIndex) -> DataFrame:
         for low, high in combinations(range(index.posted), 2)
     )
     heads = distinct.withColumn("head", F.sort_array(F.slice("pivots", 1, index.posted)))
-    return heads.selectExpr("node", "pivots", f"explode(array({sections})) AS bucket")
+    return heads.selectExpr("node", f"explode(array({sections})) AS bucket")
 
 
 @lru_cache(maxsize=2)

@@ -127,7 +127,7 @@ def identify(text: Column, model: LanguageModel, switch_penalty: float = 12.0) -
         lambda texts: _identify(texts, shared.value, penalty),
         "lang string, score double, spans array<struct<lang string, start long, stop long>>",
         text,
-        budget=SLICE_BYTES * 32 // max(len(model.languages), 16),
+        budget=SLICE_BYTES * 16 // max(len(model.languages), 16),
     )
 
 

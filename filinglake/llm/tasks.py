@@ -21,11 +21,23 @@ SLICE_BYTES = 2 << 20
 # What a row counts for besides its text, so that a slice of tiny texts stays bounded too.
 ROW_BYTES = 256
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SUPPLIED: WeakSet[SparkContext] = WeakSet()
 
 
-def supply_package(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Get the executors ready for this package's functions.
+
+    Unless the session has its own limit, Arrow batches are kept to a few slices: each is held
+    several times over, outside of the heap and in Python, and Spark's default allows 64 MiB.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * SLICE_BYTES)
+    _supply_package(spark)
+
+
+def _supply_package(spark: SparkSession) -> None:
     """Hand this library to the executors, once per application, so that they need no install."""
     if spark.sparkContext in _SUPPLIED:
         return
@@ -63,7 +75,9 @@ def bounded_slices(*columns: pa.Array, budget: int = SLICE_BYTES) -> Iterator[sl
     for column in columns:
         length = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
         sizes = sizes + length(column).cast(pa.int64()).fill_null(0).to_numpy()
-    return slices_within(sizes, budget)
+    # Even slices, so that none is a remnant for which the fixed costs would not pay.
+    even = sizes.sum() / max(round(sizes.sum() / budget), 1)
+    return slices_within(sizes, even + min(sizes.max(initial=0), budget // 4))
 
 
 def computed(
@@ -79,7 +93,7 @@ def computed(
         parts = bounded_slices(*arrays, budget=budget)
         return pa.concat_arrays([compute(*(array[part] for array in arrays)) for part in parts])
 
-    supply_package(SparkSession.active())
+    prepare_session(SparkSession.active())
     return F.arrow_udf(evaluate, result_type).asNondeterministic()(*columns)
 
 
@@ -92,8 +106,9 @@ def streamed(
         for array in arrays:
             for part in bounded_slices(array, budget=budget):
                 yield compute(array[part])
+                pa.default_memory_pool().release_unused()
 
-    supply_package(SparkSession.active())
+    prepare_session(SparkSession.active())
     return F.arrow_udf(evaluate, result_type).asNondeterministic()(column)
 
 
@@ -103,7 +118,7 @@ def map_batches(
     schema: str,
 ) -> DataFrame:
     """`mapInArrow` with a function of this package."""
-    supply_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     return rows.mapInArrow(transform, schema)
 
 

@@ -22,9 +22,9 @@ Encoder = Callable[[pa.Array], pa.Array]
 WORD_BPE_FILE = "word_bpe_49k.json"
 ID_LISTS = pa.list_(pa.int32())
 # Large slices pay here: they have relatively fewer distinct words.
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 3 << 20
 # How many bytes of words and their ids a Python worker remembers.
-MEMO_BYTES = 40 << 20
+MEMO_BYTES = 28 << 20
 
 # A split pattern whose pieces never hold white space, and normalizers that never look across it.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"

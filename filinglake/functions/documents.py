@@ -6,10 +6,12 @@ object, and the element itself otherwise.
 """
 
 import uuid
+from collections.abc import Mapping
+from itertools import batched
 
 from pyspark.sql import SparkSession
 
-from filinglake.functions.expressions import bound, literal
+from filinglake.functions.expressions import aliased, bound, literal, quoted
 from filinglake.functions.numbers import finite
 
 # Spark's parsers stop after the first value and ignore whatever follows it. To hold the whole
@@ -144,9 +146,12 @@ def has_field(record: str, field: str) -> str:
     return f"({_field(record, field, 'string')} IS NOT NULL)"
 
 
-def whole_number(text: str, sql_type: str = "bigint") -> str:
-    """The whole part of plain numeric text; null for other text, or if it is too large."""
-    return f"try_cast(regexp_substr({text}, {_WHOLE_PART}) AS {sql_type})"
+def _plain_number(text: str, sql_type: str) -> str:
+    """Plain numeric text as a number, of which integers take the whole part; else null."""
+    if sql_type not in ("double", "bigint", "int"):
+        raise ValueError(f"fields cannot be read as {sql_type}")
+    pattern = _PLAIN_NUMBER if sql_type == "double" else _WHOLE_PART
+    return f"try_cast(regexp_substr({text}, {pattern}) AS {sql_type})"
 
 
 def field_value(record: str, field: str, sql_type: str) -> str:
@@ -165,12 +170,45 @@ def field_value(record: str, field: str, sql_type: str) -> str:
     converted = _field(record, field, sql_type)
     if sql_type == "boolean":
         return f"IF({kind} = 'BOOLEAN', {converted}, NULL)"
-    if sql_type == "double":
-        plain = f"try_cast(regexp_substr({text}, {_PLAIN_NUMBER}) AS DOUBLE)"
-        converted = finite(converted)
-    elif sql_type in ("bigint", "int"):
-        plain = whole_number(text, sql_type)
-    else:
-        raise ValueError(f"fields cannot be read as {sql_type}")
+    converted = finite(converted) if sql_type == "double" else converted
     # Numbers written with an exponent are the only usable values whose text is not plain.
-    return f"coalesce({plain}, IF({kind} = 'DOUBLE', {converted}, NULL))"
+    return f"coalesce({_plain_number(text, sql_type)}, IF({kind} = 'DOUBLE', {converted}, NULL))"
+
+
+def field_values(record: str, fields: Mapping[str, str]) -> tuple[list[str], dict[str, str]]:
+    """`field_value` for many fields, without a search of the record for each.
+
+    Returns select-list items that take out the values, and apart from them the JSON strings, as
+    structs, and then each field's expression over those. Only strings have their spelling checked.
+    """
+    shared, expressions = {}, {}
+    # Spark plans in quadratic time over one very wide struct.
+    for number, group in enumerate(map(dict, batched(fields.items(), 32))):
+        values, strings = f"_values_{number}", f"_strings_{number}"
+        shared[values] = _fields_by_place(record, group)
+        # Nothing but a JSON string can be read as binary.
+        shared[strings] = _fields_by_place(record, dict.fromkeys(group, "binary"))
+        for place, (field, sql_type) in enumerate(group.items()):
+            found = f"{values}.f{place}", f"STRING({strings}.f{place})"
+            expressions[field] = _checked(record, field, sql_type, *found)
+    return aliased(**shared), expressions
+
+
+def _fields_by_place(record: str, fields: Mapping[str, str]) -> str:
+    """Fields as a struct of f0, f1 and so on; Spark would mix up names that differ in case."""
+    by_name = ", ".join(f"{quoted(field)} {kind}" for field, kind in fields.items())
+    by_place = ", ".join(f"f{place} {kind}" for place, kind in enumerate(fields.values()))
+    found = f"try_variant_get({record}, '$', {literal(f'struct<{by_name}>')})"
+    return f"CAST({found} AS STRUCT<{by_place}>)"
+
+
+def _checked(record: str, field: str, sql_type: str, value: str, string: str) -> str:
+    """`field_value`, given the `value` as Spark casts it, and the `string` if the field is one."""
+    if sql_type in ("string", "boolean"):
+        alone = f"IF({value} IS NULL, NULL, {field_value(record, field, sql_type)})"
+        return f"coalesce({string}, {alone})" if sql_type == "string" else alone
+    # Spark casts booleans to 0 and 1, so only those values need a second look.
+    return f"""CASE
+        WHEN {string} IS NOT NULL THEN {_plain_number(string, sql_type)}
+        WHEN {value} IN (0, 1) AND {_field(record, field, "string")} IN ('true', 'false') THEN NULL
+        ELSE {finite(value) if sql_type == "double" else value} END"""

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from filinglake.functions.dates import batch_label
-from filinglake.functions.documents import field_value, members, record_of
+from filinglake.functions.documents import field_value, field_values, members, record_of
 from filinglake.functions.expressions import (
     aliased,
     bound,
@@ -52,8 +52,9 @@ def records_to_table(
     """
     if fields is None:
         fields = infer_fields(records, record_shape())
-    typed = {column_name(name): field_value("record", name, kind) for name, kind in fields.items()}
-    return records.selectExpr(*keep, *aliased(**typed))
+    shared, values = field_values("record", fields)
+    typed = {column_name(field): value for field, value in values.items()}
+    return records.selectExpr("*", *shared).selectExpr(*keep, *aliased(**typed))
 
 
 def record_shape(known: Iterable[str] = ()) -> str:

@@ -9,6 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from filinglake.functions import banking, dates, documents, numbers
 from filinglake.functions.expressions import literal, plain_name
 from filinglake.functions.registry import register_sql_functions
+from filinglake.operators.records import records_to_table
 from tests.building import at, columns_frame, day, quarter_ends
 
 
@@ -183,6 +184,15 @@ def test_only_numbers_and_plain_numeric_text_convert(spark, field):
     assert evaluate(spark, f"struct({', '.join(reads)})", FIELD_VALUES) == FIELD_VALUES
 
 
+def test_fields_that_are_read_together_convert_as_they_do_alone(spark):
+    fields = {"ASSET": "bigint", "asset": "double", "it's `odd`\\": "string", "": "int"}
+    texts = columns_frame(spark, x=list(FIELD_VALUES))
+    members = " || ',' || ".join(f"{literal(json.dumps(field))} || ':' || x" for field in fields)
+    records = texts.selectExpr("x", f"parse_json('{{' || {members} || '}}') AS record")
+    table = records_to_table(records, fields, keep=["x"])
+    assert {row.x: row[1:4] for row in table.collect()} == FIELD_VALUES
+
+
 def test_only_an_object_under_data_is_an_envelope(spark):
     counts = {
         '{"data": {"A": 1, "B": null}, "score": 0}': 2,

@@ -23,17 +23,15 @@ from tokenizers import Tokenizer
 
 from filinglake.llm import arrays
 from filinglake.llm.tasks import streamed
-from filinglake.llm.tokenizing import (
-    SLICE_BYTES,
-    WordMemo,
-    as_strings,
-    ignores_spacing,
-    share_tokenizer,
-)
+from filinglake.llm.tokenizing import WordMemo, as_strings, ignores_spacing, share_tokenizer
 from filinglake.llm.words import as_python
 
 NOTHING = -1
 
+# How much text is encoded at once, and how many bytes of words and ids a Python worker remembers.
+SLICE_BYTES = 3 << 20
+MEMO_BYTES = 28 << 20
+
 # Byte-level vocabularies write these bytes as themselves, and the others as U+0100 and onward.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF_CHARACTER = dict(enumerate(sorted(set(range(256)) - set(_VISIBLE_BYTES)), 0x100))
@@ -189,7 +187,8 @@ class Codec:
         spelling = {number: self._spelled(token) for token, number in ids.items()}
         spelling |= {number: token.encode() for token, number in self._special.items()}
         self._spellings = pa.array(map(spelling.get, range(max(spelling) + 1)), pa.binary())
-        self.encode = WordMemo(self._encode) if ignores_spacing(settings) else self._encode
+        by_word = ignores_spacing(settings)
+        self.encode = WordMemo(self._encode, MEMO_BYTES) if by_word else self._encode
 
     def _spelled(self, token: str) -> bytes:
         if self._restores_bytes:

@@ -25,13 +25,15 @@ from filinglake.llm import arrays
 from filinglake.llm.files import empty_folder, list_files, new_file
 from filinglake.llm.ordering import totals_before, with_id_range
 from filinglake.llm.tasks import bounded_slices, computed, map_batches, streamed
-from filinglake.llm.tokenizing import SLICE_BYTES, library_encoder, share_tokenizer
+from filinglake.llm.tokenizing import library_encoder, share_tokenizer
 from filinglake.workspace import materialize, release
 
 MAGIC = b"RANKVB01"
 HEADER = np.dtype([("magic", "S8"), ("start", "<i8"), ("documents", "<i8"), ("ranks", "<i8")])
 ENTRY = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4"), ("n_bytes", "<u4")])
 FILE_TOKENS = 1 << 24
+# How much text is encoded at once. Large slices pay, as they have relatively fewer distinct words.
+SLICE_BYTES = 6 << 20
 
 # For each control byte, which of the 16 bytes of its four values are stored.
 _LENGTHS = (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3) + 1

@@ -21,10 +21,6 @@ Encoder = Callable[[pa.Array], pa.Array]
 
 WORD_BPE_FILE = "word_bpe_49k.json"
 ID_LISTS = pa.list_(pa.int32())
-# Large slices pay here: they have relatively fewer distinct words.
-SLICE_BYTES = 3 << 20
-# How many bytes of words and their ids a Python worker remembers.
-MEMO_BYTES = 28 << 20
 
 # A split pattern whose pieces never hold white space, and normalizers that never look across it.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -59,9 +55,9 @@ def ignores_spacing(settings: dict) -> bool:
 
 
 class WordMemo:
-    """An encoder that passes each word to `encode` only once, as long as it can remember it."""
+    """An encoder that passes each word to `encode` only once, while `budget` bytes hold them."""
 
-    def __init__(self, encode: Encoder, budget: int = MEMO_BYTES) -> None:
+    def __init__(self, encode: Encoder, budget: int) -> None:
         self._encode, self._budget = encode, budget
         self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], ID_LISTS)
 
@@ -91,7 +87,7 @@ def as_strings(texts: pa.Array) -> list[str]:
 
 
 @lru_cache(maxsize=1)
-def library_encoder(content: str) -> Encoder:
+def library_encoder(content: str, memo_bytes: int = 48 << 20) -> Encoder:
     """An encoder that gives the library's ids, without special tokens, truncation or padding."""
     # Spark already runs a task on every core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -108,7 +104,7 @@ def library_encoder(content: str) -> Encoder:
     if not ignores_spacing(settings):
         return one_by_one
     if not settings["added_tokens"]:
-        return WordMemo(one_by_one)
+        return WordMemo(one_by_one, memo_bytes)
     marker, marker_id = (settings["added_tokens"][0][field] for field in ("content", "id"))
 
     def together(words: pa.Array) -> pa.Array:
@@ -124,4 +120,4 @@ def library_encoder(content: str) -> Encoder:
         groups = slices_within(pc.binary_length(words).to_numpy(), 4_096)
         return pa.concat_arrays([together(words[group]) for group in groups])
 
-    return WordMemo(in_groups)
+    return WordMemo(in_groups, memo_bytes)

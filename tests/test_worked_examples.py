@@ -5,7 +5,11 @@ import pyarrow.parquet as pq
 from pytest import approx
 
 from filinglake.analytics.failures import failure_run_up
-from filinglake.analytics.industry import margin_change_attribution, summary_as_known_at
+from filinglake.analytics.industry import (
+    latest_quarter_summary,
+    margin_change_attribution,
+    summary_as_known_at,
+)
 from filinglake.analytics.structure import merger_adjusted_growth
 from filinglake.audits.consistency import filing_contradictions, filings_after_closure
 from filinglake.audits.filings import restatement_impact
@@ -36,6 +40,27 @@ def test_the_inventory_shows_what_is_stored_rather_than_what_is_declared(spark,
     ]
 
 
+def test_the_summary_reaches_past_dates_whose_margins_were_withdrawn(spark, tmp_path):
+    margin = {"intinc": 2.0, "eintexp": 1.0, "asset": 100}
+    rows = [
+        # Without a date, a margin cannot be annualized.
+        filing(1, "N/A", **margin),
+        filing(1, "20241231", **margin),
+        filing(1, "20241231", loaded="2025-02-01"),
+        filing(1, "20240930", **margin),
+        filing(2, "20240930", loaded="2025-02-01"),
+        *(filing(cert, "20240630", **margin) for cert in (1, 2)),
+        filing(1, "20240331", **margin),
+        filing(1, "20231231", **margin),
+    ]
+    folder = data_folder(tmp_path, financials=rows)
+    dates = map(day, ["2024-09-30", "2024-06-30", "2024-03-31", "2023-12-31"])
+    expected = list(zip(dates, [1, 2, 1, 1]))
+    for periods in (2, 5):
+        summary = latest_quarter_summary(spark, folder, periods).collect()
+        assert [(row.report_date, row.bank_count) for row in summary] == expected[:periods]
+
+
 def test_interest_that_falls_is_found_across_gaps_but_not_across_years(spark, tmp_path):
     rows = [
         filing(1, "20230331", intinc=100.0),

@@ -33,6 +33,9 @@ MATRIX_CELLS = 1 << 21
 MAX_PIVOTS = 1 << 15
 # A list section with more postings than this is compared in tiles.
 WHOLE_SECTION_ROWS = 32
+# In a tile of more rows than this, matrix products compare a block of rows and partners at a time.
+SMALL_TILE_ROWS = 64
+BLOCK_ROWS, BLOCK_PARTNERS = 128, 1_024
 
 _USABLE = """coalesce(
     array_max(vector) < DOUBLE('inf') AND array_min(vector) > DOUBLE('-inf')
@@ -173,7 +176,10 @@ def _candidates(
     lower = np.where((head < (bucket & 0xFFFF)) & (head != (bucket >> 16 & 0xFFFF)), head, -1)
     lower = np.sort(lower)[:, 2:]
     first, stop = partner_ranges(tiles)
-    partners = stop - first
+    edges = run_offsets(stop)
+    large = np.diff(edges) > SMALL_TILE_ROWS
+
+    partners = np.where(np.repeat(large, np.diff(edges)), 0, stop - first)
     for part in slices_within(partners, at_once):
         left, right = part.start + owners(partners[part]), ranges(first[part], partners[part])
         taken = _shared(lower[left], lower[right]) == 0
@@ -181,6 +187,25 @@ def _candidates(
         enough = _shared(pivots[left], pivots[right]) >= index.min_shared
         yield left[enough], right[enough]
 
+    for rows, others in _blocks(edges[:-1][large], edges[1:][large], first):
+        taken = first[rows, None] <= np.arange(others.start, others.stop)
+        taken &= _shared_in_block(lower[rows], lower[others]) == 0
+        if taken.any():
+            enough = _shared_in_block(pivots[rows], pivots[others]) >= index.min_shared
+            left, right = np.nonzero(taken & enough)
+            yield rows.start + left, others.start + right
+
+
+def _blocks(
+    starts: np.ndarray, stops: np.ndarray, first_partner: np.ndarray
+) -> Iterator[tuple[slice, slice]]:
+    """Ranges of rows and of partners that together cover the pairs of the given tiles."""
+    for start, stop in zip(starts.tolist(), stops.tolist()):
+        for row in range(start, stop, BLOCK_ROWS):
+            rows = slice(row, min(row + BLOCK_ROWS, stop))
+            for partner in range(first_partner[row], stop, BLOCK_PARTNERS):
+                yield rows, slice(partner, min(partner + BLOCK_PARTNERS, stop))
+
 
 def _shared(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Row by row, how many pivots two matrices have in common. Negative entries are blanks."""
@@ -191,6 +216,29 @@ def _shared(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return shared
 
 
+def _shared_in_block(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """`_shared` for each row with each of the others, as a product of their list memberships."""
+    lists = np.unique(rows[rows >= 0])
+    # Blanks, and pivots that none of the rows has, share a last column that is left out.
+    column = np.full(MAX_PIVOTS + 1, len(lists), np.int32)
+    column[lists] = np.arange(len(lists))
+
+    def memberships(pivots: np.ndarray) -> np.ndarray:
+        member = np.zeros((len(pivots), len(lists) + 1), np.float32)
+        np.put_along_axis(member, column[pivots], 1, axis=1)
+        return member[:, :-1]
+
+    return memberships(rows) @ memberships(others).T
+
+
+def _products(matrix: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The dot products of pairs of rows. Pairs that fit one block need no copies of the rows."""
+    if len(left) and np.ptp(left) < BLOCK_ROWS and np.ptp(right) < BLOCK_PARTNERS:
+        block = matrix[left.min() : left.max() + 1] @ matrix[right.min() : right.max() + 1].T
+        return block[left - left.min(), right - right.min()]
+    return np.einsum("ij,ij->i", matrix[left], matrix[right])
+
+
 def _retrieve(tiles: pa.RecordBatch, index: PivotIndex) -> Iterator[pa.RecordBatch]:
     """The postings that have a candidate in their tile."""
     wanted = np.zeros(len(tiles), bool)
@@ -209,8 +257,7 @@ def _verify(tiles: pa.RecordBatch, index: PivotIndex, threshold: float) -> Itera
         forest, partners = Forest(len(nodes)), np.zeros(len(nodes), np.int64)
         at_once = MATRIX_CELLS // max(matrix.shape[1], index.described)
         for left, right in _candidates(same_width, index, at_once):
-            products = np.einsum("ij,ij->i", matrix[left], matrix[right])
-            near = products / (norms[left] * norms[right]) >= threshold
+            near = _products(matrix, left, right) / (norms[left] * norms[right]) >= threshold
             left, right = left[near], right[near]
             np.add.at(partners, left, copies[right])
             np.add.at(partners, right, copies[left])

@@ -45,6 +45,24 @@ def test_dense_groups_copies_and_chains_equal_brute_force(spark):
     assert list(map(tuple, search(spark, matrix))) == expected
 
 
+def test_a_crowd_around_the_threshold_gets_every_link_of_its_candidates_once(spark):
+    chance = np.random.default_rng(3)
+    centre = unit(chance.standard_normal((1, 64)))
+    matrix = at_cosine(chance, np.repeat(centre, 1_500, axis=0), math.sqrt(0.95))
+    index = PivotIndex.for_rows(len(matrix))
+    described = np.array(nearest_pivots(pa.array(matrix.tolist()), index).to_pylist())
+
+    def shared(count):
+        member = np.eye(index.pivots)[described[:, :count]].sum(axis=1)
+        return member @ member.T
+
+    near = (matrix @ matrix.T >= 0.95) & ~np.eye(len(matrix), dtype=bool)
+    linked = near & (shared(index.posted) >= 2) & (shared(index.described) >= index.min_shared)
+    assert 0.2 < near.mean() < 0.8
+    assert linked.sum() >= 0.9 * near.sum()
+    assert [row.n_links for row in search(spark, matrix)] == linked.sum(axis=1).tolist()
+
+
 def test_recall_at_the_threshold_and_no_link_below_it(spark):
     chance = np.random.default_rng(1)
     base = unit(chance.standard_normal((1000, 64)))

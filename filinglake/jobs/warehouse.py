@@ -9,7 +9,7 @@ from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filinglake.functions.expressions import is_in, quoted, stacked
+from filinglake.functions.expressions import is_in, stacked
 from filinglake.jobs.layers import GOLD_TABLE
 from filinglake.operators.quality import check_not_null, null_rows
 from filinglake.operators.unions import labelled_union
@@ -23,9 +23,8 @@ from filinglake.plans.staging import (
 )
 from filinglake.reporting import log, warn
 from filinglake.sinks.tables import ensure_database, ensure_layer, publish_view, write_table
-from filinglake.sources.tables import read_table, spread, table_path
+from filinglake.sources.tables import read_table, spread, spread_relation
 from filinglake.streaming.documents import LOADED_ORDER, ensure_document_table, load_documents
-from filinglake.workspace import hadoop_path
 
 STAGING_VIEW = "stg_financials"
 TEST_RESULTS_TABLE = "test_results"
@@ -55,12 +54,13 @@ class WarehouseRun:
 def publish_staging(
     spark: SparkSession, documents: str, database: str, order_by: Sequence[str] = DOCUMENT_ORDER
 ) -> str:
-    """Publish the staging view over the table `documents` and return the view's name."""
+    """Publish the staging view over the table or subquery `documents`, and return its name."""
+    element = document_element(spark.sql(f"SELECT raw_data FROM {documents}"))
     view = f"{ensure_layer(spark, database, 'silver')}.{STAGING_VIEW}"
     publish_view(
         spark,
         view,
-        staging_query(documents, document_element(spark.table(documents)), order_by),
+        staging_query(documents, element, order_by),
         comment="The latest typed document per bank and report date.",
         column_comments={name: DESCRIPTIONS.get(name) for name in STAGING_COLUMNS},
     )
@@ -109,7 +109,8 @@ def staging_financials_view(
     The view stores no rows, so documents that are added later show in it at once.
     """
     database = ensure_database(spark, database)
-    return spark.table(publish_staging(spark, _raw_documents(spark, data_dir), database))
+    documents = spread_relation(spark, data_dir, "financial_documents")
+    return spark.table(publish_staging(spark, documents, database))
 
 
 def gold_mart_from_documents(
@@ -120,7 +121,8 @@ def gold_mart_from_documents(
     It has the same metrics as gold from the wide table, with the source file as its lineage.
     """
     database = ensure_database(spark, database)
-    return build_models(spark, _raw_documents(spark, data_dir), database)[GOLD_TABLE]
+    documents = spread_relation(spark, data_dir, "financial_documents")
+    return build_models(spark, documents, database)[GOLD_TABLE]
 
 
 def not_null_failing_rows(
@@ -144,9 +146,3 @@ def not_null_failing_rows(
         .drop("applies")
     )
     return write_table(failures, f"{ensure_database(spark, database)}.{TEST_FAILURES_TABLE}")
-
-
-def _raw_documents(spark: SparkSession, data_dir: str) -> str:
-    """The data folder's documents under a name that SQL resolves, and lists anew, at each read."""
-    _, path = hadoop_path(spark, table_path(data_dir, "financial_documents"))
-    return f"parquet.{quoted(path.toString())}"

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from filinglake.datasets import RAW_TABLE_SCHEMAS
+from filinglake.functions.expressions import quoted
+from filinglake.workspace import hadoop_path
 
 # The columns of Spark's `binaryFile` source. Without `content`, it only lists.
 FILE_STATUS_COLUMNS = "path string, modificationTime timestamp_ltz, length bigint, content binary"
@@ -31,4 +33,20 @@ def spread(scan: DataFrame) -> DataFrame:
     half of the cores busy, as those of any large one do, is left as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores / 2 else scan
+    return scan.repartition(cores) if _has_few_splits(scan, cores) else scan
+
+
+def spread_relation(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A raw table as a FROM item for a view that parses it. Its files are listed at each read.
+
+    A table that is a single file is `spread`. A folder never is, as it may grow under the view.
+    """
+    file_system, path = hadoop_path(spark, table_path(data_dir, name))
+    files, cores = f"parquet.{quoted(path.toString())}", spark.sparkContext.defaultParallelism
+    if file_system.isFile(path) and _has_few_splits(read_table(spark, data_dir, name), cores):
+        return f"(SELECT /*+ REPARTITION({cores}) */ * FROM {files})"
+    return files
+
+
+def _has_few_splits(scan: DataFrame, cores: int) -> bool:
+    return scan.rdd.getNumPartitions() < cores / 2

@@ -6,8 +6,9 @@ import pytest
 
 from filinglake.analytics import industry, peers, structure, trends
 from filinglake.audits import consistency, filings
+from filinglake.jobs.warehouse import staging_financials_view
 from filinglake.plans.staging import staged_filings
-from filinglake.sources.tables import read_table
+from filinglake.sources.tables import read_table, table_path
 
 
 def physical_plan(rows):
@@ -50,6 +51,18 @@ def test_staging_parses_once_types_only_what_is_asked_and_drops_repeats_early(sp
     assert re.search("WindowGroupLimit .* Partial", plan)
 
 
+def test_the_staging_view_spreads_a_single_file_but_not_a_folder(spark, data_root, tmp_path):
+    one_file = str(data_root / "sf0.001")
+    documents = read_table(spark, one_file, "financial_documents")
+    documents.write.parquet(table_path(str(tmp_path), "financial_documents"))
+    over_file = staging_financials_view(spark, one_file)
+    over_folder = staging_financials_view(spark, str(tmp_path))
+    has_idle_cores = spark.sparkContext.defaultParallelism > 2
+    assert ("RoundRobinPartitioning" in physical_plan(over_file)) == has_idle_cores
+    assert "RoundRobinPartitioning" not in physical_plan(over_folder)
+    assert sorted(over_file.collect(), key=str) == sorted(over_folder.collect(), key=str)
+
+
 def test_top_banks_are_cut_down_before_the_shuffle(spark, odd_data):
     plan = physical_plan(industry.largest_banks_per_quarter(spark, odd_data))
     assert re.search("WindowGroupLimit .* Partial", plan)

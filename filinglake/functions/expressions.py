@@ -67,6 +67,12 @@ def is_in(value: str, options: Iterable[str | float | datetime.date]) -> str:
     return f"{value} IN ({choices})" if choices else "false"
 
 
+def is_among(value: str, options: set[str | float | datetime.date | None]) -> str:
+    """`is_in`, where the option None matches a null."""
+    present = is_in(value, sorted(options - {None}))
+    return f"({value} IS NULL OR {present})" if None in options else present
+
+
 def aliased(**expressions: str) -> list[str]:
     """`expression AS name` for each keyword, for `selectExpr`."""
     return [f"{expression} AS {quoted(name)}" for name, expression in expressions.items()]

@@ -4,42 +4,54 @@ See `filinglake.sinks.merge` for what `journal` protects against.
 """
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from filinglake.functions.expressions import listed, literal, named
+from filinglake.functions.expressions import is_among, listed, literal, named
 from filinglake.operators.latest import keep_latest
 from filinglake.plans.banks import SNAPSHOT_ORDER
 from filinglake.plans.gold import bank_metrics
 from filinglake.plans.silver import (
     ARRIVAL_ORDER,
+    DATE_THEN_BANK,
     FILING_KEY,
     SILVER_COLUMNS,
     standing_filings,
     typed_filings,
 )
-from filinglake.sinks.merge import STORED, merge_into, settle_table, upsert, upsert_latest
-from filinglake.sinks.tables import ensure_table, overwrite_partitions, write_table
+from filinglake.sinks.merge import (
+    STORED,
+    merge_into,
+    replace_partitions,
+    settle_table,
+    upsert_latest,
+)
+from filinglake.sinks.tables import ensure_table, overwrite_partitions, publish_view, write_table
 from filinglake.sources.tables import read_fresh
 from filinglake.workspace import run_together
 
 MASTER_ATTRIBUTES = ("name", "city", "stname", "asset", "dep", "active")
 
+_BANK_HISTORY = "(PARTITION BY cert ORDER BY report_date NULLS FIRST)"
+
 
 def start_silver(bronze: DataFrame, table: str) -> DataFrame:
     """Replace `table` with silver rows that remember their arrival, ready for `merge_silver`."""
     return write_table(standing_filings(bronze), table, ["report_date"])
 
 
-def merge_silver(delivery: DataFrame, table: str, journal: bool = True) -> DataFrame:
+def merge_silver(
+    delivery: DataFrame, table: str, journal: bool = True, keep: Sequence[str] = ()
+) -> DataFrame:
     """Merge new, restated and late bronze rows into a silver table, creating it if it is absent.
 
     An older row never replaces a newer one, and other dates are left alone. Returns the stored
-    rows of the dates that the delivery has.
+    rows of the dates that the delivery has. `keep` names further columns of it to store.
     """
-    rows = typed_filings(delivery)
+    rows = typed_filings(delivery, [*ARRIVAL_ORDER, *keep])
     ensure_table(delivery.sparkSession, table, dict(rows.dtypes), ["report_date"])
-    return upsert_latest(rows, table, FILING_KEY, ARRIVAL_ORDER, journal)
+    return upsert_latest(rows, table, DATE_THEN_BANK, ARRIVAL_ORDER, journal, gather=False)
 
 
 def read_silver(spark: SparkSession, table: str) -> DataFrame:
@@ -72,40 +84,46 @@ def backfill_silver(
             )
 
 
-def gold_repairs(gold: DataFrame, changes: DataFrame) -> DataFrame:
+def gold_repairs(gold: DataFrame, changes: DataFrame, with_unchanged: bool = False) -> DataFrame:
     """The gold rows that new or restated silver rows call for, each with its `change_type`.
 
     A change is `inserted` or `replaced`. The bank's next row is a `follower`, since its changes
-    are measured from that one. Only the history of the banks in `changes` is recomputed.
+    are measured from that one. Only the history of the banks in `changes` is recomputed, unless
+    `with_unchanged` asks for all other rows too, whose `change_type` is null.
     """
-    banks = changes.selectExpr("cert AS _bank").distinct()
-    history = gold.join(banks, gold["cert"].eqNullSafe(banks["_bank"]), "left_semi")
-    both = history.selectExpr(*SILVER_COLUMNS, "false AS _changed").unionByName(
-        changes.selectExpr(*SILVER_COLUMNS, "true AS _changed")
-    )
-    # Both sides have one row per filing, so one shuffle by bank serves all the steps below.
-    known = "NOT min(_changed) OVER (PARTITION BY cert, report_date) AS _known"
-    rows = keep_latest(both.repartition("cert").selectExpr("*", known), FILING_KEY, ["_changed"])
-    change_type = """CASE
-        WHEN _changed THEN IF(_known, 'replaced', 'inserted')
-        WHEN lag(_changed) OVER (PARTITION BY cert ORDER BY report_date NULLS FIRST) THEN 'follower'
-    END"""
-    return (
-        bank_metrics(rows)
-        .selectExpr("* EXCEPT (_changed, _known)", f"{change_type} AS change_type")
-        .where("change_type IS NOT NULL")
-    )
+    if not with_unchanged:
+        banks = changes.selectExpr("cert AS _bank").distinct()
+        gold = gold.join(banks, gold["cert"].eqNullSafe(banks["_bank"]), "left_semi")
+    rows = bank_metrics(_applied(gold, changes, SILVER_COLUMNS))
+    rows = rows.selectExpr("* EXCEPT (change_type)", "change_type")
+    return rows if with_unchanged else rows.where("change_type IS NOT NULL")
 
 
 def repair_gold(changes: DataFrame, table: str, journal: bool = True) -> DataFrame:
-    """Apply silver rows that are new or restated to a gold table, and return the rows written.
+    """Apply silver rows that are new or restated to a gold table, and return the rows repaired.
 
-    Those rows stay in `<table>_last_repair` until the next repair.
+    The keys alone tell what to repair, which is stored in `<table>_repair_plan`. A date with a
+    repair is rewritten whole, so its other rows come through the same shuffle instead of a join.
+    The view `<table>_last_repair` shows the repaired rows of the table until the next repair.
     """
-    gold = settle_table(changes.sparkSession, table)
-    repairs = write_table(gold_repairs(gold, changes), f"{table}_last_repair")
-    upsert(repairs.drop("change_type"), table, FILING_KEY, journal)
-    return repairs
+    spark, plan_table, view = changes.sparkSession, f"{table}_repair_plan", f"{table}_last_repair"
+    gold = settle_table(spark, table)
+    # The struct tells a prior row without a date from no prior row.
+    prior = f"lag(struct(report_date)) OVER {_BANK_HISTORY} AS prior"
+    plan = write_table(_applied(gold, changes, FILING_KEY).selectExpr("*", prior), plan_table)
+    touched, needed = _dates_of_repair(plan)
+    rows = gold_repairs(gold.where(needed), changes, with_unchanged=True).where(touched)
+    replace_partitions(rows.drop("change_type"), table, journal)
+    repaired = f"""
+        SELECT {", ".join(f"gold.{name}" for name in rows.columns[:-1])}, plan.change_type
+        FROM (SELECT * FROM {table} WHERE {touched}) AS gold JOIN {plan_table} AS plan
+        ON gold.cert <=> plan.cert AND gold.report_date <=> plan.report_date
+        WHERE plan.change_type IS NOT NULL"""
+    if spark.catalog.tableExists(view) and spark.catalog.getTable(view).tableType != "VIEW":
+        # An older database has a table of that name, which a view cannot replace.
+        return write_table(spark.sql(repaired), view)
+    publish_view(spark, view, repaired)
+    return spark.table(view)
 
 
 def merge_master(snapshots: DataFrame, table: str) -> None:
@@ -133,6 +151,33 @@ def read_master(spark: SparkSession, table: str) -> DataFrame:
     return read_fresh(spark, table).drop("record_seq")
 
 
+def _applied(gold: DataFrame, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The `columns` of each filing after the changes, and its `change_type` if it has one."""
+    both = gold.selectExpr(*columns, "false AS _changed").unionByName(
+        changes.selectExpr(*columns, "true AS _changed")
+    )
+    # Both sides have one row per filing, so one shuffle by bank serves all the steps below.
+    known = "NOT min(_changed) OVER (PARTITION BY cert, report_date) AS _known"
+    rows = keep_latest(both.repartition("cert").selectExpr("*", known), FILING_KEY, ["_changed"])
+    change_type = f"""CASE
+        WHEN _changed THEN IF(_known, 'replaced', 'inserted')
+        WHEN lag(_changed) OVER {_BANK_HISTORY} THEN 'follower'
+    END"""
+    return rows.selectExpr(*columns, f"{change_type} AS change_type")
+
+
+def _dates_of_repair(plan: DataFrame) -> tuple[str, str]:
+    """Conditions for the dates that have a repair, and for all that are needed to recompute them.
+
+    Each date is a partition, so there are no more of them than the catalog holds.
+    """
+    totals = named(repairs="count(change_type)", priors="collect_set(prior)")
+    dates = plan.groupBy("report_date").agg(*totals).where("repairs > 0").collect()
+    touched = {date.report_date for date in dates}
+    earlier = {prior[0] for date in dates for prior in date.priors}
+    return is_among("report_date", touched), is_among("report_date", touched | earlier)
+
+
 def _newest_and_first_seen(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     both = stored.union(delivered)
     merged = both.groupBy("cert").agg(

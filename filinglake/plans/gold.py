@@ -40,6 +40,11 @@ def bank_metrics(
     )
 
 
+def gold_rows(silver: DataFrame) -> DataFrame:
+    """`bank_metrics` for a reader of all its columns, which are derived after the shuffle."""
+    return bank_metrics(silver.repartition("cert"))
+
+
 def period_summary(gold: DataFrame) -> DataFrame:
     """Per report date, the banks that have a margin and their mean metrics to four places."""
     means = {f"avg_{name}": f"round(avg({name}), 4)" for name in ("nim", "npl_ratio", "roa")}

@@ -13,6 +13,10 @@ from filinglake.operators.quality import flag_rows
 
 FILING_KEY = ("cert", "report_date")
 
+# The key in the order to group by. Rows of one date share their load columns, so side by side they
+# compress well in a shuffle, and they come out in the order that a write by date needs.
+DATE_THEN_BANK = ("report_date", "cert")
+
 # Deliveries of one filing often share a load time, so the arrival number decides between them.
 ARRIVAL_ORDER = ("ingested_at", "record_seq")
 
@@ -74,9 +78,11 @@ def typed_filings(
     )
 
 
-def standing_filings(bronze: DataFrame, order_by: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
-    """`silver_filings` with the `order_by` columns kept, as a table that is merged into needs."""
-    return keep_latest(typed_filings(bronze, order_by), FILING_KEY, order_by)
+def standing_filings(
+    bronze: DataFrame, order_by: Sequence[str] = ARRIVAL_ORDER, keep: Sequence[str] = ()
+) -> DataFrame:
+    """`silver_filings` with the `order_by` and `keep` columns, for a table that is merged into."""
+    return keep_latest(typed_filings(bronze, [*order_by, *keep]), DATE_THEN_BANK, order_by)
 
 
 def silver_filings(

@@ -6,6 +6,8 @@ to a journal first. If a merge stops while they are being copied over, the next
 copy before it does anything else.
 
 A caller that can rebuild the table after a crash may pass `journal=False` and save that copy.
+With `gather=False` the merged rows are not shuffled once more to bring each partition together.
+Each task then writes a file into every partition that it has rows for.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -14,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from filinglake.functions.expressions import aliased, is_in, listed, named, quoted
+from filinglake.functions.expressions import aliased, is_among, listed, named, quoted
 from filinglake.operators.latest import keep_latest
 from filinglake.sinks.journal import Journal
 from filinglake.sinks.tables import describe_table, overwrite_partitions
@@ -34,6 +36,7 @@ def merge_into(
     table: str,
     resolve: Callable[[DataFrame, DataFrame], DataFrame],
     journal: bool = True,
+    gather: bool = True,
 ) -> DataFrame:
     """Merge a delivery that has the table's columns, and return the partitions that it touched.
 
@@ -48,10 +51,11 @@ def merge_into(
         stored.selectExpr("*", f"true AS {STORED}"),
         delivery.selectExpr(*aliased(**as_stored), f"false AS {STORED}"),
     )
+    gather_by = target.partition_by if gather else ()
     if journal:
-        target.publish_through_journal(merged)
+        target.publish_through_journal(merged, gather_by)
     else:
-        overwrite_partitions(merged.drop(STORED), table, target.partition_by)
+        overwrite_partitions(merged.drop(STORED), table, gather_by)
     return target.spark.table(table).where(touched)
 
 
@@ -61,6 +65,7 @@ def upsert_latest(
     keys: Sequence[str],
     order_by: Sequence[str],
     journal: bool = True,
+    gather: bool = True,
 ) -> DataFrame:
     """Insert new keys, and replace a stored row by a delivered one that is later by `order_by`.
 
@@ -71,7 +76,7 @@ def upsert_latest(
     def resolve(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         return keep_latest(stored.union(delivered), keys, [*order_by, STORED])
 
-    return merge_into(delivery, table, resolve, journal)
+    return merge_into(delivery, table, resolve, journal, gather)
 
 
 def upsert(delivery: DataFrame, table: str, keys: Sequence[str], journal: bool = True) -> DataFrame:
@@ -85,6 +90,18 @@ def upsert(delivery: DataFrame, table: str, keys: Sequence[str], journal: bool =
     return merge_into(delivery, table, resolve, journal)
 
 
+def replace_partitions(rows: DataFrame, table: str, journal: bool = True) -> None:
+    """Replace the partitions that `rows` has values for, without a shuffle.
+
+    The rows are computed once, and may be read from the table itself once that is settled.
+    """
+    if journal:
+        with _Target.of(rows.sparkSession, table).journal.holding(rows) as held:
+            overwrite_partitions(held, table)
+    else:
+        overwrite_partitions(rows, table)
+
+
 def rewrite_partitions(rows: DataFrame, table: str, partitions: DataFrame, files: int) -> None:
     """Replace the given partitions by their `rows`, which may be read from the table itself.
 
@@ -126,7 +143,7 @@ class _Target:
             return "true"
         return self._condition(rows.selectExpr(*self.partition_by).distinct().collect())
 
-    def publish_through_journal(self, merged: DataFrame) -> None:
+    def publish_through_journal(self, merged: DataFrame, gather_by: Sequence[str]) -> None:
         """Journal the rows, then copy over the partitions in which a delivered row was kept."""
         changes = Observation()
         partition = f"struct({listed(self.partition_by) or 'true'})"
@@ -134,9 +151,7 @@ class _Target:
         with self.journal.holding(merged.observe(changes, *changed).drop(STORED)) as rows:
             if partitions := changes.get["partitions"]:
                 wanted = self._condition(partitions) if self.partition_by else "true"
-                overwrite_partitions(rows.where(wanted), self.table, self.partition_by)
+                overwrite_partitions(rows.where(wanted), self.table, gather_by)
 
     def _condition(self, partitions: Iterable[Row]) -> str:
-        column, values = quoted(self.partition_by[0]), {partition[0] for partition in partitions}
-        present = is_in(column, sorted(values - {None}))
-        return f"{column} IS NULL OR {present}" if None in values else present
+        return is_among(quoted(self.partition_by[0]), {partition[0] for partition in partitions})

@@ -265,9 +265,13 @@ def _gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
+def _codec(spark: SparkSession) -> str:
+    """The session's own choice, or else one that packs figures much tighter than Spark's."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+
+
 def _overwrite(rows: DataFrame, table: str, mode: str) -> None:
+    options = f"'partitionOverwriteMode' = '{mode}', 'compression' = '{_codec(rows.sparkSession)}'"
     rows.sparkSession.sql(
-        f"INSERT OVERWRITE TABLE {table} WITH ('partitionOverwriteMode' = '{mode}')"
-        " BY NAME SELECT * FROM {rows}",
-        rows=rows,
+        f"INSERT OVERWRITE TABLE {table} WITH ({options}) BY NAME SELECT * FROM {{rows}}", rows=rows
     )

@@ -13,11 +13,12 @@ from filinglake.jobs.layers import BRONZE_TABLE, GOLD_TABLE, SILVER_TABLE
 from filinglake.operators.latest import keep_latest
 from filinglake.operators.quality import violations
 from filinglake.plans.banks import master_rows
-from filinglake.plans.gold import bank_metrics
+from filinglake.plans.gold import bank_metrics, gold_rows
 from filinglake.plans.panel import dated_deliveries
 from filinglake.plans.silver import (
     ARRIVAL_ORDER,
     FILING_KEY,
+    SILVER_COLUMNS,
     SILVER_EXPECTATIONS,
     clean_measure,
     standing_filings,
@@ -25,6 +26,7 @@ from filinglake.plans.silver import (
 )
 from filinglake.sinks.merge import upsert
 from filinglake.sinks.tables import (
+    add_missing_columns,
     ensure_table,
     overwrite_partitions,
     publish_view,
@@ -60,13 +62,21 @@ def refresh_on_arrival(
     After every delivery, silver and gold equal a batch run over all that has arrived. Gold is
     tagged with that delivery, and the tag is cleared while the next one is applied. Without it,
     as on the first delivery or after a crash, both tables are rebuilt from bronze instead.
+    Silver rows keep their `delivery_no`, which tells without a join what a delivery has changed.
     """
     bronze, silver, gold = (f"{database}.{t}" for t in (BRONZE_TABLE, SILVER_TABLE, GOLD_TABLE))
-    arrivals = arriving_filings(spark, inbox)
-    ensure_table(spark, bronze, dict(arrivals.dtypes) | {"delivery_no": "bigint"}, ["delivery_no"])
+    # This stream has no state, but sorts whole dates. With a task per core, those sorts would grow
+    # with the tables and spill, as would one over a full-sized split of Parquet.
+    task_sizes = {
+        "spark.sql.shuffle.partitions": spark.conf.get("spark.sql.shuffle.partitions"),
+        "spark.sql.files.maxPartitionBytes": "64m",
+    }
+    arrivals, stamp = arriving_filings(spark, inbox, task_sizes), {"delivery_no": "bigint"}
+    ensure_table(spark, bronze, dict(arrivals.dtypes) | stamp, ["delivery_no"])
     typed = typed_filings(spark.table(bronze))
     for table, shape in {silver: typed, gold: bank_metrics(typed.drop("record_seq"))}.items():
         ensure_table(spark, table, dict(shape.dtypes), ["report_date"])
+    add_missing_columns(spark, silver, stamp)
 
     def refresh(delivery: DataFrame, delivery_no: int) -> None:
         session = delivery.sparkSession
@@ -76,15 +86,15 @@ def refresh_on_arrival(
             _, merged = run_together(
                 session,
                 lambda: overwrite_partitions(numbered, bronze),
-                lambda: merge_silver(delivery, silver, journal=False),
+                lambda: merge_silver(numbered, silver, journal=False, keep=["delivery_no"]),
             )
-            repair_gold(merged.join(delivery, "record_seq", "left_semi"), gold, journal=False)
+            repair_gold(merged.where(f"delivery_no = {delivery_no}"), gold, journal=False)
         else:
             overwrite_partitions(numbered, bronze)
             # Bronze only grows, so every stored date is among those that are written here.
-            overwrite_partitions(standing_filings(session.table(bronze)), silver, ["report_date"])
-            rebuilt = bank_metrics(session.table(silver).drop("record_seq"))
-            overwrite_partitions(rebuilt, gold, ["report_date"])
+            standing = standing_filings(session.table(bronze), keep=["delivery_no"])
+            overwrite_partitions(standing, silver)
+            overwrite_partitions(gold_rows(session.table(silver).select(*SILVER_COLUMNS)), gold)
         set_properties(session, gold, {_CURRENT_THROUGH: str(delivery_no)})
 
     return run_stream(arrivals, database, GOLD_TABLE, every, refresh)

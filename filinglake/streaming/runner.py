@@ -1,6 +1,6 @@
 """What the streaming jobs share: how files are picked up, and where progress and state are kept."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -27,9 +27,9 @@ STREAM_SETTINGS = {
 }
 
 
-def file_reader(spark: SparkSession) -> DataStreamReader:
+def file_reader(spark: SparkSession, defaults: Mapping[str, str] | None = None) -> DataStreamReader:
     """A stream reader for which no file is too old. Spark's default skips those a week behind."""
-    reader = _stream_session(spark).readStream
+    reader = _stream_session(spark, defaults or {}).readStream
     return reader.options(maxFileAge="365000d", maxBytesPerTrigger=BYTES_PER_BATCH)
 
 
@@ -46,10 +46,15 @@ def arriving_files(spark: SparkSession, root: str, below: str = "") -> DataFrame
     )
 
 
-def arriving_filings(spark: SparkSession, inbox: str) -> DataFrame:
-    """The bronze filings in the Parquet files that arrive anywhere under `inbox`."""
+def arriving_filings(
+    spark: SparkSession, inbox: str, defaults: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The bronze filings in the Parquet files that arrive anywhere under `inbox`.
+
+    `defaults` are settings for this stream, which hold where `spark` leaves them open.
+    """
     ensure_folder(spark, inbox)
-    reader = file_reader(spark).schema(RAW_TABLE_SCHEMAS["financials"])
+    reader = file_reader(spark, defaults).schema(RAW_TABLE_SCHEMAS["financials"])
     return reader.parquet(inbox, recursiveFileLookup=True)
 
 
@@ -75,7 +80,7 @@ def run_stream(
     return query
 
 
-def _stream_session(spark: SparkSession) -> SparkSession:
+def _stream_session(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
     """A session for one stream, with the caller's settings and defaults for those it leaves open.
 
     The caller's session is never changed, so streams may be started from several threads.
@@ -88,7 +93,7 @@ def _stream_session(spark: SparkSession) -> SparkSession:
         wanted["spark.sql.shuffle.partitions"] = cores
     session = spark.newSession()
     inherited = session.conf.getAll
-    for key, value in (wanted | spark.conf.getAll).items():
+    for key, value in (wanted | dict(defaults) | spark.conf.getAll).items():
         if inherited.get(key) != value:
             session.conf.set(key, value)
     return session

@@ -132,6 +132,20 @@ def test_a_repaired_gold_table_equals_a_rebuilt_one(spark, database):
     assert_same_rows(layers.read_gold(spark, database), rebuilt)
 
 
+@pytest.mark.parametrize("kind", ["VIEW", "MANAGED"])
+def test_the_last_repair_can_be_read_whole(spark, database, kind):
+    old = filings(spark, 1, "2024-05-01", (1, "20230930", 10), (2, "20230930", 10))
+    changes = silver_filings(filings(spark, 9, "2024-06-01", (1, "20230630", 20), (None, "", 5)))
+    table = f"{database}.{layers.GOLD_TABLE}"
+    layers.refresh_gold(silver_filings(old), database)
+    if kind == "MANAGED":
+        append_rows(changes, f"{table}_last_repair")
+    incremental.repair_gold(changes, table)
+    expected = incremental.gold_repairs(bank_metrics(silver_filings(old)), changes)
+    assert tuples(spark.table(f"{table}_last_repair")) == tuples(expected)
+    assert spark.catalog.getTable(f"{table}_last_repair").tableType == kind
+
+
 def test_a_backfill_replaces_its_range_and_no_other_file(spark, database):
     table = f"{database}.silver"
     dates = ("20221231", "20230331", "20230630", "20230231")

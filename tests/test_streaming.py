@@ -1,6 +1,7 @@
 """The filing streams, each stopped and started again between deliveries."""
 
 import math
+import random
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -14,8 +15,9 @@ from filinglake.plans.silver import silver_filings, standing_filings
 from filinglake.sources.tables import read_fresh
 from filinglake.streaming import filings
 from filinglake.streaming.runner import STREAM_SETTINGS, arriving_filings, run_stream
-from tests.building import arrow_table, at, data_files, day, frame, tuples
+from tests.building import arrow_table, at, data_files, day, frame, quarter_ends, tuples
 from tests.comparing import assert_same_rows
+from tests.measuring import work_of
 
 
 class Inbox:
@@ -75,6 +77,41 @@ def test_layers_equal_a_batch_run_after_each_delivery_and_a_crash(spark, inbox,
     assert_current()
 
 
+def test_a_delivery_repairs_across_gaps_and_null_keys_and_spares_other_dates(spark, inbox):
+    job, gold = filings.refresh_on_arrival, f"{inbox.database}.gold_bank_metrics"
+    inbox.process(
+        job,
+        *(filing(cert, "20230930", asset=40, roa=2.0) for cert in (None, 1, 2, 3)),
+        filing(2, "20200331", asset=10, roa=0.5),
+        filing(3, "x", asset=20, roa=1.0),
+        filing(1, "20231231", asset=80),
+    )
+    before = data_files(spark, gold)
+    late = [filing(cert, "20230630", asset=5) for cert in (None, 1)]
+    for delivery in (late, [filing(2, "20200331", "2021-01-01", asset=99)]):
+        inbox.process(job, *delivery)
+        batch = bank_metrics(silver_filings(inbox.everything()))
+        assert_same_rows(read_gold(spark, inbox.database), batch)
+    assert before & data_files(spark, gold) == {path for path in before if "2023-09-30" not in path}
+
+
+def test_a_delivery_shuffles_the_figures_once_for_silver_and_once_for_gold(spark, inbox):
+    def filings_of(certs):
+        ratios = ("nperfv", "rbc1rwaj", "roa", "roe")
+        return [
+            filing(cert, repdte, **{name: chance.random() for name in ratios})
+            for cert in certs
+            for repdte in quarter_ends(2023, 2023)
+        ]
+
+    job, chance, inbox.spark = filings.refresh_on_arrival, random.Random(0), spark.newSession()
+    inbox.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    inbox.process(job, *filings_of(range(2_000)))
+    inbox.deliver(*filings_of(range(1_500, 2_500)))
+    once = work_of(spark, standing_filings(inbox.everything()).collect)["shuffled_bytes"]
+    assert once < work_of(spark, lambda: inbox.start(job))["shuffled_bytes"] < 2.5 * once
+
+
 def test_restating_an_older_quarter_does_not_displace_the_position(inbox):
     job = filings.track_positions
     inbox.process(job, filing(1, "20230630", asset=5), filing(2, "20230630", asset=6, roa=1.0))

@@ -17,7 +17,7 @@ from filinglake.plans.bronze import (
     with_date_as_delivered,
     with_date_as_folder,
 )
-from filinglake.plans.gold import bank_metrics, newest_periods
+from filinglake.plans.gold import gold_rows, newest_periods
 from filinglake.plans.silver import ARRIVAL_ORDER, flagged_filings, silver_filings
 from filinglake.reporting import as_line, log, report
 from filinglake.sinks.tables import ensure_database, set_properties, table_property, write_table
@@ -70,6 +70,7 @@ def refresh_silver(
         ["report_date"],
         properties=properties,
         while_writing=lambda rows: enforce(rows, constraint).observe(totals, *flag_totals(flagged)),
+        gather=False,
     )
     log.info("Silver rows and quality flags: %s", as_line(totals.get))
     return silver
@@ -83,11 +84,12 @@ def refresh_gold(
 ) -> DataFrame:
     """Replace the gold table, schema and all. A row that breaks `constraint` fails the write."""
     return write_table(
-        bank_metrics(silver),
+        gold_rows(silver),
         f"{database}.{GOLD_TABLE}",
         ["report_date"],
         properties=properties,
         while_writing=lambda rows: enforce(rows, constraint),
+        gather=False,
     )
 
 

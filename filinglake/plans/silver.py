@@ -96,7 +96,7 @@ def silver_filings(
     """
     needed = dict.fromkeys([*FILING_KEY, *order_by, *columns])
     deliveries = typed_filings(bronze, order_by).selectExpr(*needed)
-    return keep_latest(deliveries, FILING_KEY, order_by).selectExpr(*columns)
+    return keep_latest(deliveries, DATE_THEN_BANK, order_by).selectExpr(*columns)
 
 
 def flagged_filings(bronze: DataFrame, order_by: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:

@@ -89,12 +89,15 @@ def write_table(
     column_comments: Mapping[str, str] | None = None,
     properties: Mapping[str, str] | None = None,
     while_writing: Callable[[DataFrame], DataFrame] | None = None,
+    gather: bool = True,
 ) -> DataFrame:
     """Replace all rows of a table, creating it if need be, and return them as stored.
 
     With `schema_mode` "replace" the table takes the columns of `rows`. With "merge" it keeps its
     columns in their order, null where `rows` lacks them, and gains the new ones at the end.
     `while_writing` may check or observe the rows in the very tasks that write them.
+    `gather=False` saves the shuffle that brings each partition together. Each task then writes a
+    file into every partition that it has rows for.
 
     The rows are written once, beside the table, and their files are moved in only when all are
     there. So a write that fails leaves rows, schema, comment and properties as they were. The move
@@ -107,7 +110,8 @@ def write_table(
     is_new = ensure_table(spark, table, dict(rows.dtypes), partition_by)
     if schema_mode == "merge" and not is_new:
         rows = _with_columns_of(rows, spark.table(table))
-    outgoing = _gathered(rows, partition_by).transform(while_writing or (lambda same: same))
+    arranged = _gathered(rows, partition_by) if gather else rows
+    outgoing = arranged.transform(while_writing or (lambda same: same))
     if is_new:
         _fill_new(outgoing, table)
     else:
@@ -200,7 +204,9 @@ def _replace(rows: DataFrame, table: str, partition_by: Sequence[str]) -> None:
     location = old["location"].rstrip("/")
     store, draft = hadoop_path(spark, f"{location}.{unique_name('next')}")
     try:
-        rows.write.parquet(draft.toString(), partitionBy=list(partition_by) or None)
+        rows.write.parquet(
+            draft.toString(), partitionBy=list(partition_by) or None, compression=_codec(spark)
+        )
     except Exception:
         store.delete(draft, True)
         raise

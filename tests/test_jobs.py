@@ -15,6 +15,7 @@ from filinglake.plans.silver import silver_filings, standing_filings
 from filinglake.sinks.tables import append_rows, describe_table
 from tests.building import at, data_files, data_folder, day, frame, page, tuples, write_file
 from tests.comparing import assert_same_rows
+from tests.measuring import work_of
 
 
 def feed(spark, assets):
@@ -111,6 +112,13 @@ def test_merged_deliveries_equal_one_batch_in_any_order(spark, database):
     assert_same_rows(incremental.read_silver(spark, table), standing_filings(early.union(late)))
 
 
+def test_a_refresh_shuffles_each_filing_once_per_table(spark, database):
+    rows = filings(spark, 1, "2024-05-01", *((cert, "20240331", 10) for cert in range(100)))
+    work = work_of(spark, lambda: layers.refresh_silver_and_gold(rows, database, 1))
+    assert work["shuffled_rows"] == 2 * 100
+    assert_same_rows(layers.read_gold(spark, database), bank_metrics(silver_filings(rows)))
+
+
 def test_a_repaired_gold_table_equals_a_rebuilt_one(spark, database):
     quarters = ("20230331", "20230930", "20231231", "20240331")
     old = filings(spark, 1, "2024-05-01", *((c, q, 10) for c in (1, 2, 3, None) for q in quarters))

@@ -26,6 +26,18 @@ STREAM_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
+# For a stream that takes only the names and sizes of its files, and so opens none.
+LISTING_SETTINGS = {
+    # The default would start a task for every 32 files, and each task sends a report back.
+    "spark.sql.files.openCostInBytes": "16k",
+    "spark.sql.sources.ignoreDataLocality": "true",
+}
+
+# Spark lists a batch's files and then looks each one up again, by default in a job that sends every
+# status back. That pays only in stores where a lookup is a slow request, which it is not in these.
+QUICK_LOOKUP_SCHEMES = ("file", "hdfs", "viewfs")
+DIRECT_LOOKUP = {"spark.sql.sources.parallelPartitionDiscovery.threshold": str(2**31 - 1)}
+
 
 def file_reader(spark: SparkSession, defaults: Mapping[str, str] | None = None) -> DataStreamReader:
     """A stream reader for which no file is too old. Spark's default skips those a week behind."""
@@ -38,8 +50,10 @@ def arriving_files(spark: SparkSession, root: str, below: str = "") -> DataFrame
 
     A file of zero bytes starts a batch, but has no row in it.
     """
-    reader = file_reader(spark).format("binaryFile").schema(FILE_STATUS_COLUMNS)
-    depth = hadoop_path(spark, root)[1].depth()
+    _, folder = hadoop_path(spark, root)
+    depth, is_quick = folder.depth(), folder.toUri().getScheme() in QUICK_LOOKUP_SCHEMES
+    settings = LISTING_SETTINGS | (DIRECT_LOOKUP if is_quick else {})
+    reader = file_reader(spark, settings).format("binaryFile").schema(FILE_STATUS_COLUMNS)
     return reader.load(f"{root}/{below}", recursiveFileLookup=True).selectExpr(
         f"regexp_replace(path, '^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/', '') AS path",
         "length AS file_size",

@@ -19,7 +19,9 @@ from filinglake.streaming.ndjson import (
     load_inferred_columns,
     load_ndjson_columns,
 )
+from filinglake.streaming.runner import arriving_files, run_stream
 from tests.building import at, columns_frame, data_files, data_folder, tuples, write_file
+from tests.measuring import work_of
 
 CERT = "try_variant_get(raw_data, '$.CERT', 'int')"
 
@@ -124,6 +126,23 @@ def test_each_file_is_loaded_once_however_old_and_bad_ones_are_quarantined(spark
     assert len(list(root.rglob("*.json*"))) == 5
 
 
+def test_more_arriving_files_do_not_mean_more_task_results(spark, root, database):
+    def result_bytes(files):
+        def count(batch, _):
+            seen.append(batch.count())
+
+        for number in range(files):
+            write_file(root / f"{files}/history/array/{number}.json", "[]")
+        seen, arrivals = [], arriving_files(session, f"{root}/{files}")
+        work = work_of(spark, lambda: run_stream(arrivals, database, str(files), None, count))
+        assert seen == [files]
+        return work["result_bytes"]
+
+    session = spark.newSession()
+    session.conf.unset("spark.sql.sources.parallelPartitionDiscovery.threshold")
+    assert 0 < result_bytes(2_000) < 2 * result_bytes(200)
+
+
 def test_a_strict_load_changes_nothing_until_the_bad_file_is_mended(spark, root, database):
     def load():
         load_documents(spark, str(root), database, strict=True)
